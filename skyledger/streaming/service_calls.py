@@ -1,0 +1,119 @@
+"""Watching the services live: their failure rates, and the calls that get no answer in time."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from skyledger.functions.calls import call_succeeded
+from skyledger.functions.times import day_text
+from skyledger.lake import Lake, TableSpec, by_day, by_month
+from skyledger.operators.monitoring import sliding_health
+from skyledger.schemas import BOOLEAN, DOUBLE, LONG, RESPONSES, RUN_REQUESTS, TEXT, TIMESTAMP, columns
+from skyledger.scratch import materialize
+from skyledger.sources.calls import CALL_KEY, plan_calls
+from skyledger.sources.run_requests import resolve_requests
+from skyledger.streaming.runner import CATCH_UP, Pace, read_landing, start_stream
+
+MINUTES_TO_ANSWER = 10
+
+FEED_HEALTH = TableSpec(
+    "gold",
+    "feed_health",
+    columns(feed=TEXT, window_start=TIMESTAMP, calls=LONG, failures=LONG, throttled=LONG, failure_rate=DOUBLE),
+    key=["feed", "window_start"],
+    partition_by=[by_month("window_start")],
+)
+
+# `day` is that of `moment`: when the call was asked for, or when the attempt was made.
+CALL_STATUS = TableSpec(
+    "gold",
+    "call_status",
+    columns(request_id=LONG, feed=TEXT, day=TEXT, moment=TIMESTAMP, city=TEXT, attempts=LONG, answered=BOOLEAN),
+    key=[*CALL_KEY, "day"],
+    partition_by=[by_day("day")],
+)
+CALL_ATTEMPTS = TableSpec(
+    "state",
+    "call_attempts",
+    columns(request_id=LONG, feed=TEXT, day=TEXT, moment=TIMESTAMP, response_id=LONG, succeeded=BOOLEAN),
+    partition_by=[by_day("day")],
+)
+
+_CALL = [*CALL_KEY, "day", "moment", "city"]
+
+
+def start_feed_health(lake: Lake, responses_folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep `FEED_HEALTH` current: each feed's calls over the last hour, every quarter of an hour."""
+    windows = sliding_health(read_landing(lake, responses_folder, RESPONSES, pace))
+
+    def store(changed: DataFrame, _: int) -> None:
+        lake.table(FEED_HEALTH).upsert(changed)
+
+    return start_stream(lake, "feed_health", windows, store, pace)
+
+
+def start_call_watch(
+    lake: Lake, requests_folder: str, responses_folder: str, catalogue: DataFrame, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Keep the table behind `read_overdue_calls` current, whichever of a call and its attempts lands first."""
+    requests = read_landing(lake, requests_folder, RUN_REQUESTS, pace)
+    calls = plan_calls(resolve_requests(requests, catalogue)).select(
+        *CALL_KEY, F.col("requested_at").alias("moment"), "city"
+    )
+    attempts = read_landing(lake, responses_folder, RESPONSES, pace).select(
+        *CALL_KEY, F.col("fetched_at").alias("moment"), "response_id", call_succeeded().alias("succeeded")
+    )
+    events = calls.unionByName(attempts, allowMissingColumns=True).withColumn("day", day_text(F.col("moment")))
+    return start_stream(lake, "call_watch", events, lambda batch, _: _merge_events(lake, batch), pace)
+
+
+def read_overdue_calls(lake: Lake, now: datetime | None = None) -> DataFrame:
+    """The calls without a successful attempt by their deadline; with `now`, only those already due."""
+    overdue = (
+        lake.table(CALL_STATUS)
+        .read_or_empty()
+        .where(~F.col("answered"))
+        .select(*CALL_KEY, "city", _shifted(MINUTES_TO_ANSWER).alias("deadline"), "attempts")
+    )
+    return overdue if now is None else overdue.where(F.col("deadline") < F.lit(str(now)).cast(TIMESTAMP))
+
+
+def _merge_events(lake: Lake, batch: DataFrame) -> None:
+    """Log the new attempts, then judge each call that is new or has new attempts from all of its attempts.
+
+    Attempts are counted by their id, so it does no harm if one is logged twice.
+    """
+    status, log = lake.table(CALL_STATUS), lake.table(CALL_ATTEMPTS)
+    events = materialize(batch.distinct(), "events", lake.spark)
+    new_attempts = events.where(F.col("response_id").isNotNull()).select(*CALL_ATTEMPTS.columns)
+    log.append(new_attempts)
+
+    new_calls = events.where(F.col("response_id").isNull())
+    known_calls = status.read_matching(_keys_within(new_attempts, -MINUTES_TO_ANSWER))
+    calls = materialize(new_calls.select(*_CALL).unionByName(known_calls.select(*_CALL)).distinct(), "calls")
+    attempts = log.read_partitions_of(_keys_within(calls, MINUTES_TO_ANSWER)).select(
+        *CALL_KEY, F.col("moment").alias("fetched_at"), "response_id", "succeeded"
+    )
+    in_time = F.col("fetched_at").between(F.col("moment"), _shifted(MINUTES_TO_ANSWER))
+    status.upsert(
+        calls.join(attempts, CALL_KEY, "left")
+        .groupBy(*_CALL)
+        .agg(
+            F.count_distinct(F.when(in_time, F.col("response_id"))).alias("attempts"),
+            (F.count_if(in_time & F.col("succeeded")) > 0).alias("answered"),
+        )
+    )
+
+
+def _keys_within(events: DataFrame, minutes: int) -> DataFrame:
+    """Each event's call, under its own day and under the day that lies `minutes` away."""
+    days = F.array_distinct(F.array("day", day_text(_shifted(minutes))))
+    return events.select(*CALL_KEY, F.explode(days).alias("day"))
+
+
+def _shifted(minutes: int) -> Column:
+    return F.timestamp_add("MINUTE", F.lit(minutes), "moment")

@@ -65,6 +65,7 @@ REJECTED_RESPONSES = TableSpec(
     key=["response_id", "fetched_at"],
     partition_by=[by_month("fetched_at")],
 )
+REJECTED = (REJECTED_REQUESTS, REJECTED_RESPONSES)
 
 
 def _set_aside(name: str, bronze: TableSpec) -> TableSpec:
@@ -88,8 +89,7 @@ BUILT_IN = (
     *CORE,
     SUMMARY_CELLS,
     LANDED_RESPONSES,
-    REJECTED_REQUESTS,
-    REJECTED_RESPONSES,
+    *REJECTED,
     *UNPLACED_HOURS.values(),
     *FAULTY_HOURS.values(),
     *CLEAN_HOURS.values(),

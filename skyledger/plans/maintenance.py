@@ -16,6 +16,8 @@ from skyledger.plans.derived import Derivation
 from skyledger.schemas import SNAPSHOT
 from skyledger.scratch import materialize
 
+LIVE_DAYS = 14
+
 
 def reload_snapshots(
     lake: Lake, spec: TableSpec, batch: DataFrame, dependents: Sequence[Derivation]
@@ -48,7 +50,7 @@ def merge_spellings(lake: Lake, catalogue: DataFrame) -> DataFrame:
     return report
 
 
-def archive_snapshots(lake: Lake, spec: TableSpec = tables.FORECAST, live_days: int = 14) -> None:
+def archive_snapshots(lake: Lake, spec: TableSpec = tables.FORECAST, live_days: int = LIVE_DAYS) -> None:
     """Move old snapshots to `archive/<name>`, which has a folder per month instead of per day.
 
     A snapshot stays if it is from the table's last `live_days` days or is its city's newest. The archive is

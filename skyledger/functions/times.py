@@ -13,17 +13,18 @@ DEFAULT_LOOKBACK_DAYS = 7
 
 def parse_time(text: Column) -> Column:
     """The timestamp that `text` names, or null if it is no valid time."""
-    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    return F.when(_looks_like_whole_hour(text) | text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def parse_hour(text: Column) -> Column:
     """Like `parse_time`, cut to the hour."""
-    return F.when(text.rlike(TIME_PATTERN), F.substring(text, 1, 13).try_cast("timestamp_ntz"))
+    hour = F.when(_looks_like_whole_hour(text), text).when(text.rlike(TIME_PATTERN), F.substring(text, 1, 13))
+    return hour.try_cast("timestamp_ntz")
 
 
 def parse_day(text: Column) -> Column:
     """Like `parse_time`, cut to the date."""
-    return F.when(text.rlike(TIME_PATTERN), F.substring(text, 1, 10).try_cast("date"))
+    return parse_time(text).cast("date")
 
 
 def day_text(moment: Column) -> Column:
@@ -59,3 +60,10 @@ def from_minute_number(minutes: Column) -> Column:
 def lookback_start(end_date: Column, days: Column) -> Column:
     """The first day of an archive range. Both ends count, so the default covers eight days."""
     return F.date_sub(end_date, F.coalesce(days, F.lit(DEFAULT_LOOKBACK_DAYS)))
+
+
+def _looks_like_whole_hour(text: Column) -> Column:
+    """A shortcut past the costly pattern for nearly all rows: text that passes this and a cast matches it."""
+    return (
+        (F.octet_length(text) == 16) & text.endswith(":00") & (F.instr(text, "-") == 5) & (F.instr(text, "T") == 11)
+    )

@@ -74,3 +74,7 @@ class TableSpec:
     @property
     def partitions(self) -> list[Partition]:
         return [by_value(level) if isinstance(level, str) else level for level in self.partition_by]
+
+    def partitions_follow_from(self, columns: Sequence[str]) -> bool:
+        """Whether the table is partitioned, and rows that agree in `columns` share their partition."""
+        return bool(self.partition_by) and all(partition.column in columns for partition in self.partitions)

@@ -15,26 +15,22 @@ from __future__ import annotations
 
 import dataclasses
 import operator
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.files import Files
+from skyledger.lake.folders import Folders, Labels, place_of
 from skyledger.lake.layout import TableSpec
 from skyledger.lake.versions import Version, VersionFiles
-from skyledger.schemas import TEXT, extended
+from skyledger.parallel import leaves_cores_idle
 from skyledger.scratch import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_WRITE_ID = "write_id"
-_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
-
 
 class TableNotFoundError(LookupError):
     """The table, or the version asked for, was never written."""
@@ -54,23 +50,22 @@ class WriteResult:
 
     def rows_before(self) -> DataFrame:
         """The table as the write found it."""
-        return self.table.scan(self.previous)
+        return self.table.folders.read(self.previous)
 
     def rows_written(self) -> DataFrame:
         """The batch as it was stored."""
-        return self.table.scan(Version(folders=self.batch_folders))
+        return self.table.folders.read(Version(folders=self.batch_folders))
 
 
 class Table:
     """The table that `spec` describes, under a root folder on any storage."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
-        self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.layer}/{spec.name}"
-        self._files = Files(spark, self.path)
-        self._versions = VersionFiles(self._files, self.path)
-        self._levels = [partition.name for partition in spec.partitions]
+        files = Files(spark, self.path)
+        self.folders = Folders(spark, files, self.path, spec)
+        self._versions = VersionFiles(files, self.path)
 
     def versions(self) -> list[int]:
         """The numbers of the stored versions, oldest first."""
@@ -86,48 +81,39 @@ class Table:
             raise TableNotFoundError(f"there is no table at {self.path}")
         if version is not None and version not in numbers:
             raise TableNotFoundError(f"{self.path} has no version {version}")
-        return self.scan(self._versions.load(version or numbers[-1]))
+        return self.folders.read(self._versions.load(version or numbers[-1]))
 
     def read_or_empty(self) -> DataFrame:
         """The current rows; none if the table was never written."""
-        return self.scan(self._versions.newest())
+        return self.folders.read(self._versions.newest())
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that `rows` would fall into; all if their columns do not tell."""
-        version = self._versions.newest()
-        if version.folders and self._levels and self._fixes_partition(rows.columns):
-            labels = rows.select(*(partition.label() for partition in self.spec.partitions))
-            version = _in_partitions(version, _distinct_labels(labels))
-        return self.scan(version)
+        """The stored rows of the partitions that `rows` fall into; all if their columns do not tell."""
+        current = self._versions.newest()
+        can_prune = current.has_data and self.spec.partitions_follow_from(rows.columns)
+        return self.folders.read(current, self.folders.partitions_of(rows) if can_prune else None)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with some row of `keys` in all its columns."""
-        stored = self.read_partitions_of(keys).alias("tgt")
-        return stored.join(keys.alias("src"), _equal_in(keys.columns), "left_semi")
-
-    def scan(self, version: Version) -> DataFrame:
-        """The rows in a version's folders, with the declared types and column order."""
-        reader = self.spark.read.schema(self.spec.schema)
-        parts = [reader.parquet(version.attached)] if version.attached else []
-        if version.folders:
-            parts.append(self._scan_with_labels(version.folders).select(*self.spec.columns))
-        return reduce(DataFrame.unionByName, parts) if parts else self._no_rows()
+        return _joined(keys, _equal_in(keys.columns), "left_semi")(self.read_partitions_of(keys))
 
     def attach(self, path: str) -> Table:
-        """Start the table from existing Parquet data without copying it. That data is never changed."""
+        """Start the table from existing Parquet data, which is read in place and never changed.
+
+        A partition is copied into the table's own folders only when a write first changes it.
+        """
         self._versions.publish(Version(number=1, attached=path))
         return self
 
     def append(self, batch: DataFrame) -> WriteResult:
         """Add the batch to the stored rows."""
-        current = self._versions.newest()
-        return self._publish(current, current, self._write_batch(batch))
+        write = self._begin(batch)
+        return self._publish(write, write.previous)
 
     def overwrite(self, batch: DataFrame) -> WriteResult:
         """Make the batch the whole table. It may be computed from the table itself."""
-        current = self._versions.newest()
-        emptied = dataclasses.replace(current, folders=[], attached=None)
-        return self._publish(current, emptied, self._write_batch(batch))
+        write = self._begin(batch)
+        return self._publish(write, dataclasses.replace(write.previous, folders=[], attached=None, rewritten=[]))
 
     def upsert(
         self,
@@ -147,20 +133,18 @@ class Table:
         `has_merged` to find.
         """
         key = self._identifying(on or self.spec.key)
-        current = self._versions.newest()
-        folders = self._write_batch(batch)
-        kept = current
-        if folders:
-            stored_batch = self.scan(Version(folders=folders))
+        write = self._begin(batch)
+        kept = write.previous
+        if write.batch_folders:
+            stored_batch = write.rows_written()
             self._reject_repeats(stored_batch, key)
             if condition is None:
-                candidates, match = self._candidates(current, key, folders), _equal_in(key)
+                kept = self._without(kept, stored_batch, _equal_in(key), self._partitions_to_search(write, key))
             else:
-                candidates, match = current, F.expr(condition) if isinstance(condition, str) else condition
-            kept = self._without_matches(current, candidates, stored_batch, match)
+                kept = self._without(kept, stored_batch, F.expr(condition) if isinstance(condition, str) else condition)
             if stream_batch:
                 kept = dataclasses.replace(kept, stream_batches=kept.stream_batches | dict([stream_batch]))
-        return self._publish(current, kept, folders)
+        return self._publish(write, kept)
 
     def replace(self, batch: DataFrame, on: Sequence[str]) -> WriteResult:
         """Delete the stored rows that share their values in `on` with any batch row, and add the batch.
@@ -171,30 +155,27 @@ class Table:
         scope = self._identifying(on)
         if set(scope) == set(self.spec.columns):
             raise ValueError("the columns that identify a group of rows must leave some others")
-        current = self._versions.newest()
-        folders = self._write_batch(batch)
-        candidates = self._candidates(current, scope, folders)
-        kept = current
-        if folders and (candidates.folders or candidates.attached):
-            groups = materialize(self.scan(Version(folders=folders)).select(*scope).distinct(), "replaced")
-            kept = self._without_matches(current, candidates, groups, _equal_in(scope))
-        return self._publish(current, kept, folders)
+        write = self._begin(batch)
+        kept = write.previous
+        if write.batch_folders and kept.has_data:
+            groups = materialize(write.rows_written().select(*scope).distinct(), "replaced")
+            kept = self._without(kept, groups, _equal_in(scope), self._partitions_to_search(write, scope))
+        return self._publish(write, kept)
 
     def delete(self, keys: DataFrame, then_insert: DataFrame | None = None) -> WriteResult:
         """Remove the rows that agree with some row of `keys`, and optionally add others in the same step."""
-        current = self._versions.newest()
-        folders = [] if then_insert is None else self._write_batch(then_insert)
-        kept = self._without_matches(current, current, keys, _equal_in(self._identifying(keys.columns)))
-        return self._publish(current, kept, folders)
+        match = _equal_in(self._identifying(keys.columns))
+        write = self._begin(then_insert)
+        return self._publish(write, self._without(write.previous, keys, match))
 
     def update(self, values: Mapping[str, Column]) -> WriteResult:
-        """Set columns to new values computed from each row. Folders in which nothing changes stay as they are."""
-        current = self._versions.newest()
+        """Set columns to values computed from each row. Folders in which nothing changes are left alone."""
         changes = reduce(operator.or_, (~F.col(name).eqNullSafe(value) for name, value in values.items()))
-        updated = self._rewritten(
-            current, current, lambda rows: rows.where(changes), lambda rows: rows.withColumns(dict(values))
+        write = self._begin(None)
+        updated = self._rewrite(
+            write.previous, lambda rows: rows.where(changes), lambda rows: rows.withColumns(dict(values))
         )
-        return self._publish(current, updated, [])
+        return self._publish(write, updated)
 
     def has_merged(self, stream: str, batch_number: int) -> bool:
         """Whether an upsert of this micro-batch is already part of the table."""
@@ -209,43 +190,54 @@ class Table:
             raise ValueError("the current version must be kept")
         kept = (self._versions.load(number) for number in self.versions()[-keep_versions:])
         used = {folder for version in kept for folder in version.folders}
-        writes = [name for name in self._files.names(self.path) if name.startswith(f"{_WRITE_ID}=")]
-        return [f"{self.path}/{folder}" for folder in self._leaf_folders(writes) if folder not in used]
+        return [f"{self.path}/{folder}" for folder in self.folders.on_disk() if folder not in used]
 
-    def _identifying(self, names: Sequence[str]) -> list[str]:
-        if isinstance(names, str) or not names or not set(names) <= set(self.spec.columns):
-            raise ValueError(f"rows of {self.spec.name} cannot be matched on {names!r}")
-        return list(names)
-
-    def _fixes_partition(self, names: Sequence[str]) -> bool:
-        return all(partition.column in names for partition in self.spec.partitions)
+    def _begin(self, batch: DataFrame | None) -> WriteResult:
+        current = self._versions.newest()
+        return WriteResult(self, current, [] if batch is None else self.folders.write(batch))
 
-    def _candidates(self, current: Version, on: Sequence[str], batch_folders: list[str]) -> Version:
-        """The part of the table in which a batch can have matches."""
-        if not self._fixes_partition(on):
+    def _publish(self, write: WriteResult, kept: Version) -> WriteResult:
+        # A write that changes nothing needs no new version, unless it is the one that creates the table.
+        if write.batch_folders or kept != write.previous or kept.number == 0:
+            folders = kept.folders + write.batch_folders
+            self._versions.publish(dataclasses.replace(kept, number=kept.number + 1, folders=folders))
+        return write
+
+    def _without(
+        self, current: Version, source: DataFrame, match: Column, partitions: set[Labels] | None = None
+    ) -> Version:
+        """`current` less its rows that match `source`."""
+        matched, unmatched = _joined(source, match, "left_semi"), _joined(source, match, "left_anti")
+        return self._rewrite(current, matched, unmatched, partitions)
+
+    def _rewrite(
+        self, current: Version, affected: Transform, rewrite: Transform, partitions: set[Labels] | None = None
+    ) -> Version:
+        """`current` after rewriting the folders that hold affected rows, which all lie in `partitions`."""
+        if not current.has_data:
             return current
-        return _in_partitions(current, {_labels(folder)[1:] for folder in batch_folders})
-
-    def _without_matches(self, current: Version, candidates: Version, source: DataFrame, match: Column) -> Version:
-        """`current` less its rows that match `source`, which must all lie in `candidates`."""
-
-        def joined(how: str) -> Transform:
-            return lambda rows: rows.alias("tgt").join(source.alias("src"), match, how)
+        places = self.folders.places_of(affected(self.folders.read_labelled(current, partitions)))
+        if not places:
+            return current
+        touched = [folder for folder in current.folders if place_of(folder) in places]
+        rows = self.folders.read(dataclasses.replace(current, folders=touched), {labels for _, labels in places})
+        # Stored rows are already grouped by partition, so they are shuffled only to gain parallelism.
+        copies = self.folders.write(rewrite(rows), rebalance=leaves_cores_idle(rows))
+        return dataclasses.replace(
+            current,
+            folders=sorted(set(current.folders) - set(touched)) + copies,
+            rewritten=current.rewritten + [labels for write_id, labels in places if write_id is None],
+        )
 
-        return self._rewritten(current, candidates, joined("left_semi"), joined("left_anti"))
+    def _partitions_to_search(self, write: WriteResult, on: Sequence[str]) -> set[Labels] | None:
+        if not self.spec.partitions_follow_from(on):
+            return None
+        return {place_of(folder)[1] for folder in write.batch_folders}
 
-    def _rewritten(self, current: Version, candidates: Version, affected: Transform, rewrite: Transform) -> Version:
-        """`current` with new folders for its attached data and for the candidates that hold affected rows."""
-        touched = []
-        if candidates.folders:
-            found = affected(self._scan_with_labels(candidates.folders))
-            labels = _distinct_labels(found.select(_WRITE_ID, *self._levels))
-            touched = [folder for folder in candidates.folders if _labels(folder) in labels]
-        if not touched and not current.attached:
-            return current
-        rows = rewrite(self.scan(Version(folders=touched, attached=current.attached)))
-        folders = sorted(set(current.folders) - set(touched)) + self._write_folders(self._labelled(rows))
-        return dataclasses.replace(current, folders=folders, attached=None)
+    def _identifying(self, names: Sequence[str]) -> list[str]:
+        if isinstance(names, str) or not names or not set(names) <= set(self.spec.columns):
+            raise ValueError(f"rows of {self.spec.name} cannot be matched on {names!r}")
+        return list(names)
 
     def _reject_repeats(self, batch: DataFrame, key: list[str]) -> None:
         repeated = batch.groupBy(*key).agg(F.count("*").alias("_copies")).where("_copies > 1").first()
@@ -253,69 +245,10 @@ class Table:
             example = {name: repeated[name] for name in key}
             raise DuplicateKeyError(f"the batch for {self.spec.name} repeats the key {example}")
 
-    def _publish(self, current: Version, kept: Version, batch_folders: list[str]) -> WriteResult:
-        # A write that changes nothing needs no new version, unless it is the one that creates the table.
-        if batch_folders or kept != current or current.number == 0:
-            folders = kept.folders + batch_folders
-            self._versions.publish(dataclasses.replace(kept, number=current.number + 1, folders=folders))
-        return WriteResult(self, current, batch_folders)
-
-    def _write_batch(self, batch: DataFrame) -> list[str]:
-        declared = {(field.name, field.dataType.simpleString()) for field in self.spec.schema}
-        if mismatched := declared ^ set(batch.dtypes):
-            raise ValueError(f"the batch and {self.spec.name} differ in the columns {sorted(mismatched)}")
-        # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
-        return self._write_folders(self._labelled(batch).hint("rebalance", *self._levels))
-
-    def _labelled(self, rows: DataFrame) -> DataFrame:
-        labels = {partition.name: partition.label() for partition in self.spec.partitions}
-        return rows.select(*self.spec.columns).withColumns(labels)
-
-    def _write_folders(self, labelled: DataFrame) -> list[str]:
-        """Write rows under a new write id, and return the folders that got any."""
-        write = f"{_WRITE_ID}={uuid.uuid4().hex}"
-        order = [*self._levels, *self.spec.sort_by]
-        ordered = labelled.sortWithinPartitions(*order) if order else labelled
-        ordered.write.partitionBy(*self._levels).parquet(f"{self.path}/{write}")
-        if not self._levels and self._scan_with_labels([write]).isEmpty():
-            return []
-        return self._leaf_folders([write])
-
-    def _leaf_folders(self, folders: list[str]) -> list[str]:
-        for level in self._levels:
-            folders = [
-                f"{parent}/{name}"
-                for parent in folders
-                for name in self._files.names(f"{self.path}/{parent}")
-                if name.startswith(f"{level}=")
-            ]
-        return folders
-
-    def _scan_with_labels(self, folders: list[str]) -> DataFrame:
-        labels = {name: TEXT for name in (_WRITE_ID, *self._levels) if name not in self.spec.columns}
-        reader = self.spark.read.schema(extended(self.spec.schema, **labels)).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _no_rows(self) -> DataFrame:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.spec.schema)
-        return self.spark.range(0).select(*nulls).limit(0)
-
-
-def _equal_in(names: Sequence[str]) -> Column:
-    return reduce(operator.and_, (F.col(f"tgt.{name}").eqNullSafe(F.col(f"src.{name}")) for name in names))
 
+def _joined(source: DataFrame, match: Column, how: str) -> Transform:
+    return lambda rows: rows.alias("tgt").join(source.alias("src"), match, how)
 
-def _labels(folder: str) -> tuple[str | None, ...]:
-    """The write id and partition labels in a folder's name, as Spark reads them."""
-    labels = (unquote(level.partition("=")[2]) for level in folder.split("/"))
-    return tuple(None if label == _NULL_LABEL else label for label in labels)
 
-
-def _distinct_labels(labels: DataFrame) -> set[tuple]:
-    """Collect folder labels: one row per folder, however many rows the folders hold."""
-    return {tuple(row) for row in labels.distinct().collect()}
-
-
-def _in_partitions(version: Version, partitions: set[tuple]) -> Version:
-    folders = [folder for folder in version.folders if _labels(folder)[1:] in partitions]
-    return dataclasses.replace(version, folders=folders)
+def _equal_in(names: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"tgt.`{name}` <=> src.`{name}`" for name in names))

@@ -15,16 +15,22 @@ from skyledger.files import Files
 
 @dataclass(frozen=True)
 class Version:
-    """`folders` are relative to the table; `attached` is Parquet data elsewhere that is read in place.
+    """`folders` are relative to the table.
 
-    `stream_batches` holds the last micro-batch that each stream has merged into the table.
+    `attached` is Parquet data elsewhere that is read in place, except for the partitions that have since
+    been `rewritten` into folders. `stream_batches` holds the last micro-batch that each stream has merged.
     """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     attached: str | None = None
+    rewritten: list[tuple[str | None, ...]] = field(default_factory=list)
     stream_batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def has_data(self) -> bool:
+        return bool(self.folders or self.attached)
+
 
 class VersionFiles:
     """The version files of the table at `table_path`."""
@@ -38,7 +44,8 @@ class VersionFiles:
         return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
 
     def load(self, number: int) -> Version:
-        return Version(**json.loads(self._files.read_text(self._path(number))))
+        stored = json.loads(self._files.read_text(self._path(number)))
+        return Version(**stored | {"rewritten": list(map(tuple, stored["rewritten"]))})
 
     def newest(self) -> Version:
         """The current version, which is number 0 and empty for a table that was never written."""

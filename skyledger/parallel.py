@@ -1,4 +1,4 @@
-"""Submit independent Spark jobs side by side, so that one job's tail does not idle the cluster."""
+"""Keeping all cores busy."""
 
 from __future__ import annotations
 
@@ -7,14 +7,22 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run all jobs to their end and return their results in order, or raise the first one's failure."""
+    """Run independent jobs side by side to their end. Returns their results, or raises the first failure."""
     targets = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:
         futures = [pool.submit(target) for target in targets]
     return [future.result() for future in futures]
+
+
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a plain scan has so few tasks that costly work on its rows is worth a shuffle first.
+
+    Spark splits files by size, and hourly rows compress to a few bytes each.
+    """
+    return scan.rdd.getNumPartitions() * 3 <= scan.sparkSession.sparkContext.defaultParallelism

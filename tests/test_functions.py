@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date, datetime
 
 import pytest
@@ -164,6 +165,20 @@ def test_only_real_times_in_the_exact_form_are_valid(check):
         check(parse, valid | dict.fromkeys(invalid), "string")
 
 
+def test_no_slip_in_one_or_two_characters_is_taken_for_a_valid_time(check):
+    def slips(written: str) -> set[str]:
+        marks = ["", *"09 \t\0+-:.TZ*/é٣"]
+        return {written[:at] + mark + written[at + cut :] for at in range(17) for mark in marks for cut in (0, 1)}
+
+    def strictly_parsed(written: str) -> datetime | None:
+        with suppress(ValueError):
+            moment = datetime.fromisoformat(written).replace(tzinfo=None)
+            return moment if moment.isoformat(timespec="minutes") == written else None
+
+    texts = {twice for once in slips("2124-02-29T23:00") for twice in slips(once)}
+    check(times.parse_time, {written: strictly_parsed(written) for written in texts}, "string")
+
+
 def test_hour_numbers_ignore_clock_changes(check):
     moments = [datetime(2024, 3, 10, 2), datetime(2024, 11, 3, 1), datetime(1969, 12, 31, 23)]
     numbers = {moment: (moment - datetime(1970, 1, 1)).total_seconds() // 3600 for moment in moments}

@@ -108,11 +108,11 @@ def test_earlier_versions_stay_readable(table, batch):
         table.read(version=3)
 
 
-def test_unused_folders_are_those_of_dropped_versions(table, batch):
+def test_unused_folders_are_those_of_dropped_versions(spark, table, batch):
     table.replace(batch(("d5", "a", 5)), ["city"])
     assert table.unused_folders(keep_versions=2) == []
     (unused,) = table.unused_folders()
-    assert tuples(table.spark.read.parquet(unused)) == [("d1", "a", 1), ("d2", "a", 2)]
+    assert tuples(spark.read.parquet(unused)) == [("d1", "a", 1), ("d2", "a", 2)]
 
 
 def test_any_text_survives_as_a_partition_column(lake, batch):
@@ -123,19 +123,31 @@ def test_any_text_survives_as_a_partition_column(lake, batch):
     assert dict(tuples(table.read(), "city", "value")) == dict.fromkeys(names, 1) | {"a": 2, "": 2}
 
 
-def test_attached_data_is_read_in_place_and_never_changed(lake, batch, tmp_path):
-    extract = tmp_path / "extract.parquet"
-    write_parquet(extract, START, SCHEMA)
+@pytest.fixture
+def extract(tmp_path):
+    write_parquet(tmp_path / "extract.parquet", [*START, (None, "b", 0), (None, "c", 0)], SCHEMA)
+    return tmp_path / "extract.parquet"
+
+
+@pytest.mark.parametrize("layout", [*LAYOUTS.values(), [by_day("date")]])
+def test_attached_data_is_read_in_place_and_never_changed(lake, batch, extract, layout):
     original = extract.read_bytes()
-    table = new_table(lake, ["city"]).attach(str(extract))
+    table = new_table(lake, layout).attach(str(extract))
     table.append(batch(("d3", "b", 4)))
+    table.upsert(batch(("d2", "a", 20)))
     table.replace(batch(("d4", "b", 5)), ["city"])
-    assert tuples(table.read()) == [("d1", "a", 1), ("d2", "a", 2), ("d4", "b", 5)]
+    assert tuples(table.read()) == [(None, "c", 0), ("d1", "a", 1), ("d2", "a", 20), ("d4", "b", 5)]
     assert extract.read_bytes() == original
     with pytest.raises(FileExistsError):
         table.attach(str(extract))
 
 
+def test_only_the_changed_partitions_of_attached_data_are_copied(spark, lake, batch, extract):
+    table = new_table(lake, [by_day("date")]).attach(str(extract))
+    table.upsert(batch(("d1", "a", 10)))
+    assert tuples(spark.read.parquet(table.path), *SCHEMA.names) == [("d1", "a", 10), ("d1", "b", 3)]
+
+
 def test_reading_by_key_skips_other_partitions(table, batch):
     matching = table.read_matching(batch(("d1", "a", 0)).select("date", "city"))
     assert tuples(matching) == [("d1", "a", 1)]

@@ -35,8 +35,8 @@ REPORTS = {
     "cities": (tables.FORECAST_COMBINED, reports.compare_cities),
     "labels": (tables.FORECAST_COMBINED, reports.count_labels),
     "areas": (tables.FORECAST_COMBINED, reports.area_rollup),
-    "scores": (tables.FORECAST_COMBINED, lambda gold: profiling.describe({"outdoor_score": gold})),
-    "air": (tables.AIR_QUALITY_DAILY, lambda air: profiling.describe({"aqi_simplified": air})),
+    "scores": (tables.FORECAST_COMBINED, lambda gold: profiling.describe(gold, ["outdoor_score"])),
+    "air": (tables.AIR_QUALITY_DAILY, lambda air: profiling.describe(air, ["aqi_simplified"])),
     "mornings": (tables.HOURLY_HISTORICAL_ANALYSIS, reports.hours_of_profile),
 }
 

@@ -1 +1,5 @@
-"""Column expressions. All are made of Spark's built-in functions, so none runs Python per row."""
+"""Column expressions. All are made of Spark's built-in functions, so none runs Python per row.
+
+Every operation on a column is a call into the JVM, which adds up to a noticeable part of a short job or a
+micro-batch. Columns are immutable, so throughout the library the large fixed ones are built once and cached.
+"""

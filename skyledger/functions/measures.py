@@ -6,6 +6,8 @@ The pooled roll-ups take every *present* value, however implausible. The hourly
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ TEMPERATURE_RANGE = (-90.0, 60.0)
 AMOUNT_RANGE = (0.0, 9000.0)
 
 
+@cache
 def present(measure: str) -> Column:
     """The value with NaN turned into null. Spark would otherwise rank NaN above every number."""
     return F.nanvl(F.col(measure), F.lit(None).cast("double"))
@@ -23,6 +26,7 @@ def is_usable(measure: str) -> Column:
     return F.col(measure).between(*(TEMPERATURE_RANGE if measure == "temperature_2m" else AMOUNT_RANGE))
 
 
+@cache
 def usable(measure: str) -> Column:
     """The value if it is usable, else null."""
     return F.when(is_usable(measure), F.col(measure))

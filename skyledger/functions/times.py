@@ -16,12 +16,6 @@ def parse_time(text: Column) -> Column:
     return F.when(_looks_like_whole_hour(text) | text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def parse_hour(text: Column) -> Column:
-    """Like `parse_time`, cut to the hour."""
-    hour = F.when(_looks_like_whole_hour(text), text).when(text.rlike(TIME_PATTERN), F.substring(text, 1, 13))
-    return hour.try_cast("timestamp_ntz")
-
-
 def parse_day(text: Column) -> Column:
     """Like `parse_time`, cut to the date."""
     return parse_time(text).cast("date")
@@ -64,6 +58,5 @@ def lookback_start(end_date: Column, days: Column) -> Column:
 
 def _looks_like_whole_hour(text: Column) -> Column:
     """A shortcut past the costly pattern for nearly all rows: text that passes this and a cast matches it."""
-    return (
-        (F.octet_length(text) == 16) & text.endswith(":00") & (F.instr(text, "-") == 5) & (F.instr(text, "T") == 11)
-    )
+    has_separators = (F.instr(text, "-") == 5) & (F.instr(text, "T") == 11)
+    return (F.octet_length(text) == 16) & text.endswith(":00") & has_separators

@@ -34,12 +34,12 @@ class Folders:
     def __init__(self, spark: SparkSession, files: Files, path: str, spec: TableSpec):
         self._spark, self._files, self._path, self._spec = spark, files, path, spec
         self._levels = [partition.name for partition in spec.partitions]
-        labels = {name: TEXT for name in (_WRITE_ID, *self._levels) if name not in spec.columns}
-        self._labelled_schema = extended(spec.schema, **labels)
+        labels = [name for name in (_WRITE_ID, *self._levels) if name not in spec.columns]
+        self._labelled_schema = extended(spec.schema, **dict.fromkeys(labels, TEXT))
 
     def read(self, version: Version, partitions: Collection[Labels] | None = None) -> DataFrame:
         """A version's rows, or those in some of its partitions, in the declared column order."""
-        return self.read_labelled(version, partitions).select(*self._spec.columns)
+        return self.read_labelled(version, partitions).to(self._spec.schema)
 
     def read_labelled(self, version: Version, partitions: Collection[Labels] | None = None) -> DataFrame:
         """Like `read`, with the further columns that `places_of` needs."""

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.files import Files
 from skyledger.lake.layout import TableSpec
 from skyledger.lake.table import Table, TableNotFoundError
 from skyledger.lake.tables import BUILT_IN
@@ -21,11 +22,12 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str, tables: Iterable[TableSpec] = ()):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._files = Files(spark, self.root)
         self._declared = {(spec.layer, spec.name): spec for spec in tables}
 
     def table(self, spec: TableSpec) -> Table:
         """The table of that layer and name, in the layout that this lake declares for it, if any."""
-        return Table(self.spark, self.root, self._declared.get((spec.layer, spec.name), spec))
+        return Table(self.spark, self._files, self.root, self._declared.get((spec.layer, spec.name), spec))
 
     def open(self, layer: str, name: str) -> Table:
         """A built-in or declared table by layer and name."""

@@ -27,6 +27,11 @@ def by_day(column: str) -> Partition:
     return Partition(column, column, lambda day: day)
 
 
+def by_week(column: str) -> Partition:
+    """A folder per week of a date or timestamp, named after its Monday."""
+    return Partition(f"{column}_week", column, lambda moment: F.trunc(moment.cast("date"), "week"))
+
+
 def by_month(column: str) -> Partition:
     """A folder per month of a date, a timestamp or `YYYY-MM-DD` text."""
     return Partition(f"{column}_month", column, lambda moment: F.substring(moment.cast("string"), 1, 7))

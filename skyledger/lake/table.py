@@ -14,10 +14,11 @@ can simply be repeated. A table takes one writer at a time.
 from __future__ import annotations
 
 import dataclasses
+import logging
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,10 @@ from skyledger.files import Files
 from skyledger.lake.folders import Folders, Labels, place_of
 from skyledger.lake.layout import TableSpec
 from skyledger.lake.versions import Version, VersionFiles
-from skyledger.parallel import leaves_cores_idle
-from skyledger.scratch import materialize
+from skyledger.parallel import leaves_cores_idle, run_together
+from skyledger.scratch import cached
+
+logger = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -48,6 +51,11 @@ class WriteResult:
     previous: Version
     batch_folders: list[str]
 
+    @property
+    def partitions(self) -> set[Labels]:
+        """The partitions that the batch has rows for."""
+        return {place_of(folder)[1] for folder in self.batch_folders}
+
     def rows_before(self) -> DataFrame:
         """The table as the write found it."""
         return self.table.folders.read(self.previous)
@@ -60,11 +68,11 @@ class WriteResult:
 class Table:
     """The table that `spec` describes, under a root folder on any storage."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, files: Files, root: str, spec: TableSpec):
         self.spec = spec
         self.path = f"{root}/{spec.layer}/{spec.name}"
-        files = Files(spark, self.path)
         self.folders = Folders(spark, files, self.path, spec)
+        self._spark = spark
         self._versions = VersionFiles(files, self.path)
 
     def versions(self) -> list[int]:
@@ -110,40 +118,48 @@ class Table:
         write = self._begin(batch)
         return self._publish(write, write.previous)
 
+    def insert_new(self, batch: DataFrame) -> WriteResult:
+        """Add the batch's rows whose key the table does not hold yet. No stored row is rewritten."""
+        key = self._identifying(self.spec.key)
+        only_new = _joined(self.read_partitions_of(batch.select(*key)), _equal_in(key), "left_anti")
+        return self.append(only_new(batch))
+
     def overwrite(self, batch: DataFrame) -> WriteResult:
         """Make the batch the whole table. It may be computed from the table itself."""
         write = self._begin(batch)
         return self._publish(write, dataclasses.replace(write.previous, folders=[], attached=None, rewritten=[]))
 
+    def overwrite_partitions(self, batch: DataFrame) -> WriteResult:
+        """Make the batch the whole content of the partitions that it has rows for, and keep the others."""
+        write = self._begin(batch)
+        partitions, current = write.partitions, write.previous
+        kept = dataclasses.replace(
+            current,
+            folders=[folder for folder in current.folders if place_of(folder)[1] not in partitions],
+            rewritten=current.rewritten + list(partitions - set(current.rewritten)) if current.attached else [],
+        )
+        return self._publish(write, kept)
+
     def upsert(
-        self,
-        batch: DataFrame,
-        on: Sequence[str] | None = None,
-        *,
-        condition: str | Column | None = None,
-        stream_batch: tuple[str, int] | None = None,
+        self, batch: DataFrame, on: Sequence[str] | None = None, *, condition: str | Column | None = None
     ) -> WriteResult:
         """Replace matched rows in every column, insert the others, and keep the rest of the table.
 
         Rows match if they are equal in the columns `on`, by default the table's key. A batch that repeats
         those columns is rejected. `condition` states another match over the aliases `tgt` and `src`; it
         should include an equality so that Spark can partition the join.
-
-        `stream_batch` is a stream's name and micro-batch number, stored along with the rows for
-        `has_merged` to find.
         """
         key = self._identifying(on or self.spec.key)
         write = self._begin(batch)
-        kept = write.previous
-        if write.batch_folders:
-            stored_batch = write.rows_written()
-            self._reject_repeats(stored_batch, key)
-            if condition is None:
-                kept = self._without(kept, stored_batch, _equal_in(key), self._partitions_to_search(write, key))
-            else:
-                kept = self._without(kept, stored_batch, F.expr(condition) if isinstance(condition, str) else condition)
-            if stream_batch:
-                kept = dataclasses.replace(kept, stream_batches=kept.stream_batches | dict([stream_batch]))
+        if not write.batch_folders:
+            return self._publish(write, write.previous)
+        if condition is None:
+            match, partitions = _equal_in(key), self._partitions_to_search(write, key)
+        else:
+            match, partitions = F.expr(condition) if isinstance(condition, str) else condition, None
+        written = write.rows_written()
+        check = partial(self._reject_repeats, written, key)
+        _, kept = run_together(self._spark, [check, partial(self._without, write.previous, written, match, partitions)])
         return self._publish(write, kept)
 
     def replace(self, batch: DataFrame, on: Sequence[str]) -> WriteResult:
@@ -158,8 +174,8 @@ class Table:
         write = self._begin(batch)
         kept = write.previous
         if write.batch_folders and kept.has_data:
-            groups = materialize(write.rows_written().select(*scope).distinct(), "replaced")
-            kept = self._without(kept, groups, _equal_in(scope), self._partitions_to_search(write, scope))
+            with cached(write.rows_written().select(*scope).distinct()) as groups:
+                kept = self._without(kept, groups, _equal_in(scope), self._partitions_to_search(write, scope))
         return self._publish(write, kept)
 
     def delete(self, keys: DataFrame, then_insert: DataFrame | None = None) -> WriteResult:
@@ -177,10 +193,6 @@ class Table:
         )
         return self._publish(write, updated)
 
-    def has_merged(self, stream: str, batch_number: int) -> bool:
-        """Whether an upsert of this micro-batch is already part of the table."""
-        return self._versions.newest().stream_batches.get(stream, -1) >= batch_number
-
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The data folders that the newest versions do not need, for a retention job to clear away.
 
@@ -201,6 +213,7 @@ class Table:
         if write.batch_folders or kept != write.previous or kept.number == 0:
             folders = kept.folders + write.batch_folders
             self._versions.publish(dataclasses.replace(kept, number=kept.number + 1, folders=folders))
+            logger.info("%s is at version %d, with %d folders", self.path, kept.number + 1, len(folders))
         return write
 
     def _without(
@@ -230,9 +243,7 @@ class Table:
         )
 
     def _partitions_to_search(self, write: WriteResult, on: Sequence[str]) -> set[Labels] | None:
-        if not self.spec.partitions_follow_from(on):
-            return None
-        return {place_of(folder)[1] for folder in write.batch_folders}
+        return write.partitions if self.spec.partitions_follow_from(on) else None
 
     def _identifying(self, names: Sequence[str]) -> list[str]:
         if isinstance(names, str) or not names or not set(names) <= set(self.spec.columns):

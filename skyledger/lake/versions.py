@@ -18,14 +18,13 @@ class Version:
     """`folders` are relative to the table.
 
     `attached` is Parquet data elsewhere that is read in place, except for the partitions that have since
-    been `rewritten` into folders. `stream_batches` holds the last micro-batch that each stream has merged.
+    been `rewritten` into folders.
     """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     attached: str | None = None
     rewritten: list[tuple[str | None, ...]] = field(default_factory=list)
-    stream_batches: dict[str, int] = field(default_factory=dict)
 
     @property
     def has_data(self) -> bool:

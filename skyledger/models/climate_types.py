@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -87,12 +88,12 @@ def _step(cities: DataFrame, cluster: Column, former: Column) -> tuple[Centres,
 
 
 def _nearest(centres: Centres, deviation: Sequence[float]) -> Column:
+    """The cluster whose centre is closest in standardised features. A constant feature plays no part."""
     if not centres:
         return F.lit(None).cast(INT)
-
-    def squared_distance(centre: Sequence[float]) -> str:
-        varying = (term for term in zip(FEATURES, centre, deviation, strict=True) if term[2] > TOLERANCE)
-        return " + ".join(f"pow(({name} - {at!r}D) / {scale!r}D, 2)" for name, at, scale in varying) or "0D"
-
-    options = (f"named_struct('gap', {squared_distance(at)}, 'id', {cluster})" for cluster, at in centres.items())
-    return F.expr(f"array_min(array({', '.join(options)})).id")
+    weights = [scale**-2 if scale > TOLERANCE else 0.0 for scale in deviation]
+    gap = " + ".join(f"pow({name} - c.at[{i}], 2) * {weights[i]!r}D" for i, name in enumerate(FEATURES))
+    # As one constant, the centres stay out of the generated code, so every step reuses the compiled stages.
+    listed = json.dumps([{"id": cluster, "at": centre} for cluster, centre in centres.items()])
+    options = f"from_json('{listed}', 'array<struct<id: int, at: array<double>>>')"
+    return F.expr(f"array_min(transform({options}, c -> struct({gap} AS gap, c.id))).id")

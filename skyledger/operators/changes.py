@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import present, total
 from skyledger.functions.thresholds import SAME_READING
+from skyledger.operators.grouping import union_all
 from skyledger.schemas import SNAPSHOT
 
 
@@ -43,9 +44,14 @@ def with_membership(rows: DataFrame, others: DataFrame, key: Sequence[str], name
 
 def snapshot_origins(stored: DataFrame, before: DataFrame, loaded: DataFrame, measure: str) -> DataFrame:
     """Each stored snapshot's size and sum of `measure`, and whether a load `kept`, `replaced` or `added` it."""
-    snapshots = stored.groupBy(*SNAPSHOT).agg(
-        F.count("*").alias("row_count"), total(present(measure)).alias("value_sum")
+    sides = {
+        "stored": stored.select(*SNAPSHOT, measure),
+        "before": before.select(*SNAPSHOT),
+        "loaded": loaded.select(*SNAPSHOT),
+    }
+    rows = union_all(part.withColumn(side, F.lit(True)) for side, part in sides.items())
+    origin = F.when(F.count("loaded") == 0, "kept").when(F.count("before") > 0, "replaced").otherwise("added")
+    snapshots = rows.groupBy(*SNAPSHOT).agg(
+        F.count("stored").alias("row_count"), total(present(measure)).alias("value_sum"), origin.alias("origin")
     )
-    flagged = with_membership(with_membership(snapshots, before, SNAPSHOT, "existed"), loaded, SNAPSHOT, "loaded")
-    origin = F.when(~F.col("loaded"), "kept").when(F.col("existed"), "replaced").otherwise("added")
-    return flagged.select(*snapshots.columns, origin.alias("origin"))
+    return snapshots.where(F.col("row_count") > 0)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,7 +18,8 @@ def computed_once(value: Column) -> Column:
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+    """The rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def stacked(parts: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -13,7 +13,7 @@ from skyledger.functions.thresholds import SAME_READING, clamp
 from skyledger.functions.times import hour_number
 from skyledger.operators.grouping import keep_first
 from skyledger.operators.scored_forecast import with_scores
-from skyledger.operators.settling import HOUR_KEY, hourly_versions, settle
+from skyledger.operators.settling import HOUR_KEY, settle, version_blocks
 from skyledger.schemas import AIR_MEASURES, WEATHER_MEASURES
 
 # Output column: the pollutant, the hours that its trailing mean spans, and how many must have a value.
@@ -28,10 +28,10 @@ def hourly_outlook(
     forecast: DataFrame, air_quality: DataFrame, pollutants: Sequence[str] = AIR_MEASURES, by_city: bool = False
 ) -> DataFrame:
     """Settled weather and pollutants side by side. Settling both feeds together takes no join."""
-    versions = hourly_versions(forecast, WEATHER_MEASURES).unionByName(
-        hourly_versions(air_quality, pollutants), allowMissingColumns=True
+    versions = version_blocks(forecast, WEATHER_MEASURES).unionByName(
+        version_blocks(air_quality, pollutants), allowMissingColumns=True
     )
-    return settle(versions, by_city).drop("snapshots")
+    return settle(versions, [*WEATHER_MEASURES, *pollutants], by_city).drop("snapshots")
 
 
 def daily_outlook(hours: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from skyledger.functions.measures import present
-from skyledger.operators.grouping import stacked, with_rows_before
+from skyledger.operators.grouping import with_rows_before
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -41,16 +41,14 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def describe(measures: Mapping[str, DataFrame]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of the named column of each table.
+def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of each of the columns `measures`.
 
     Spark's exact `percentile` gathers every distinct value in one task. Here the distinct values are
     ranked across the cluster instead, and each quartile is interpolated between two of them.
     """
-    values = stacked(
-        {name: rows.select(present(name).cast("double").alias("value")) for name, rows in measures.items()},
-        "measure",
-    )
+    numbers = rows.select(*(present(name).cast("double").alias(name) for name in measures))
+    values = numbers.unpivot([], list(measures), "measure", "value")
     counts = values.groupBy("measure", "value").agg(F.count("value").alias("copies")).where("copies > 0")
     ranked = with_rows_before(counts, ["measure", "value"], weight="copies")
     value, copies, count = F.col("value"), F.col("copies"), F.col("value_count")
@@ -68,6 +66,7 @@ def describe(measures: Mapping[str, DataFrame]) -> DataFrame:
         lower, upper = value_at(F.floor(rank)), value_at(F.ceil(rank))
         return lower + (upper - lower) * (rank - F.floor(rank))
 
+    # The totals have one row per measure.
     statistics = (
         ranked.join(F.broadcast(totals), "measure")
         .groupBy("measure", "value_count", "mean")

@@ -13,7 +13,7 @@ from skyledger.functions import bitsets
 from skyledger.functions.geo import geohash, is_valid_point, unpack_point
 from skyledger.functions.measures import is_out_of_range, present
 from skyledger.functions.text import normalize_city
-from skyledger.functions.times import from_hour_number, hour_number, parse_day, parse_hour
+from skyledger.functions.times import from_hour_number, hour_number, parse_time
 from skyledger.operators.grouping import computed_once, stacked, union_all, value_periods
 from skyledger.schemas import SNAPSHOT, measures_of
 
@@ -23,7 +23,7 @@ def with_fault(hourly: DataFrame, check_values: bool = True) -> DataFrame:
 
     A missing measure is no fault. Without `check_values`, only time and point are judged.
     """
-    reason = F.when(parse_day(F.col("time")).isNull(), "bad_time").when(
+    reason = F.when(parse_time(F.col("time")).isNull(), "bad_time").when(
         ~is_valid_point(*unpack_point(F.col("station_coordinates"))), "bad_point"
     )
     if check_values:
@@ -46,7 +46,7 @@ def audit_snapshots(hourly: DataFrame) -> DataFrame:
     hour = F.col("hour")
     is_empty = F.coalesce(*map(present, measures_of(hourly.schema))).isNull()
     by_point = (
-        hourly.withColumn("hour", computed_once(parse_hour(F.col("time"))))
+        hourly.withColumn("hour", computed_once(parse_time(F.col("time"))))
         .withColumn("hour", hour_number(hour))
         .groupBy(*SNAPSHOT, bitsets.block(hour).alias("block"), *unpack_point(F.col("requested_coordinates")))
         .agg(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from skyledger.functions import bitsets
 from skyledger.functions.geo import geohash, geohash_cell, is_valid_point, unpack_point
 from skyledger.functions.measures import present, total
 from skyledger.functions.scoring import simplified_aqi
-from skyledger.functions.times import day_number, day_text, parse_day, parse_hour
+from skyledger.functions.times import day_number, day_text, parse_day, parse_time
 from skyledger.operators.grouping import computed_once, keep_greatest
 
 DAY_KEY = ("date", "city")
@@ -27,32 +28,36 @@ DAY_KEY = ("date", "city")
 def daily_weather(hourly: DataFrame, per_snapshot: bool = False) -> DataFrame:
     """Temperature, rain and wind per date, city and geohash, from forecasts or from the archive."""
     cells = daily_cells(hourly, weather_aggregates(), ["retrieved"] if per_snapshot else [])
-    return cells.select(*schemas.DAILY_WEATHER.names)
+    return cells.selectExpr(*schemas.DAILY_WEATHER.names)
 
 
 def daily_air_quality(hourly: DataFrame, per_snapshot: bool = False) -> DataFrame:
     """Pollutant levels and the simplified index per date, city and geohash."""
     cells = daily_cells(hourly, air_aggregates(), ["retrieved"] if per_snapshot else [])
-    return cells.select(*schemas.DAILY_AIR.names)
+    return cells.selectExpr(*schemas.DAILY_AIR.names)
 
 
-def weather_aggregates() -> list[Column]:
+@cache
+def weather_aggregates() -> tuple[Column, ...]:
+    """A day's figures in `schemas.DAILY_WEATHER`."""
     temperature = present("temperature_2m")
-    return [
+    return (
         *_min_max_avg(temperature, "temp"),
         (F.max(temperature) - F.min(temperature)).alias("temp_range"),
         total(present("precipitation")).alias("total_precipitation"),
         F.avg(present("windspeed_10m")).alias("avg_windspeed"),
-    ]
+    )
 
 
-def air_aggregates() -> list[Column]:
-    return [
+@cache
+def air_aggregates() -> tuple[Column, ...]:
+    """A day's figures in `schemas.DAILY_AIR`."""
+    return (
         *_min_max_avg(present("pm10"), "pm10"),
         *_min_max_avg(present("pm2_5"), "pm2_5"),
         *_min_max_avg(present("carbon_monoxide"), "co"),
         simplified_aqi(F.avg(present("pm2_5"))).alias("aqi_simplified"),
-    ]
+    )
 
 
 def daily_cells(hourly: DataFrame, aggregates: Sequence[Column], also_by: Sequence[str] = ()) -> DataFrame:
@@ -60,27 +65,17 @@ def daily_cells(hourly: DataFrame, aggregates: Sequence[Column], also_by: Sequen
 
     Rows without a valid time or point are left out. `date_retrieved` is the group's earliest, and the
     point its most south-westerly, so that neither depends on the order of the rows.
+
+    Everything is grouped and aggregated as numbers and dates, and turned into text once per group. That
+    keeps Spark's hash aggregation, where a minimum of text or of a struct would force a sort.
     """
-    latitude, longitude = unpack_point(F.col("station_coordinates"))
-    placed = (
-        hourly.withColumns({"latitude": latitude, "longitude": longitude})
-        .where(is_valid_point(F.col("latitude"), F.col("longitude")))
-        .withColumn("retrieved", F.col("date_retrieved").cast("date"))
-        .withColumn("date", computed_once(parse_day(F.col("time"))))
-        .where(F.col("date").isNotNull())
-    )
-    # Numbers and dates keep Spark's hash aggregation; a minimum of text or of a struct would force a sort.
-    north_east = F.col("latitude") * math.pi + F.col("longitude")
-    cell = geohash_cell(F.col("latitude"), F.col("longitude"))
     return (
-        placed.groupBy("date", "city", cell.alias("geohash"), *also_by)
-        .agg(
-            *aggregates,
-            F.min_by("latitude", north_east).alias("latitude"),
-            F.min_by("longitude", north_east).alias("longitude"),
-            day_text(F.min("retrieved")).alias("date_retrieved"),
-        )
-        .withColumns({"date": day_text(F.col("date")), "geohash": geohash(F.col("latitude"), F.col("longitude"))})
+        hourly.withColumns(_placement())
+        .where("date IS NOT NULL")
+        .groupBy("date", "city", "cell", *also_by)
+        .agg(*aggregates, *_origin())
+        .withColumns(_labels())
+        .drop("cell")
     )
 
 
@@ -92,11 +87,10 @@ def leading_cells(daily: DataFrame, key: Sequence[str] = DAY_KEY) -> DataFrame:
 def hour_of_day_profile(hourly: DataFrame) -> DataFrame:
     """Each city's weather by hour of the day, with the exact number of dates behind each hour."""
     temperature = present("temperature_2m")
-    day = day_number(F.col("hour_start"))
     blocks = (
-        hourly.withColumn("hour_start", computed_once(parse_hour(F.col("time"))))
-        .where(F.col("hour_start").isNotNull())
-        .withColumns({"hour": F.hour("hour_start"), "day": day})
+        hourly.withColumn("moment", computed_once(parse_time(F.col("time"))))
+        .where(F.col("moment").isNotNull())
+        .withColumns({"hour": F.hour("moment"), "day": day_number(F.col("moment"))})
         .groupBy("hour", "city", bitsets.block(F.col("day")))
         .agg(
             F.min(temperature).alias("temp_min"),
@@ -120,6 +114,35 @@ def hour_of_day_profile(hourly: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _placement() -> dict[str, Column]:
+    """Where and when an hourly row belongs. It has no `date` if its time or its point is invalid."""
+    latitude, longitude = unpack_point(F.col("station_coordinates"))
+    return {
+        "latitude": latitude,
+        "longitude": longitude,
+        "cell": geohash_cell(latitude, longitude),
+        "retrieved": F.col("date_retrieved").cast("date"),
+        "date": computed_once(F.when(is_valid_point(latitude, longitude), parse_day(F.col("time")))),
+    }
+
+
+@cache
+def _origin() -> tuple[Column, ...]:
+    # An irrational weight keeps two points of one cell from tying.
+    north_east = F.col("latitude") * math.pi + F.col("longitude")
+    return (
+        F.min_by("latitude", north_east).alias("latitude"),
+        F.min_by("longitude", north_east).alias("longitude"),
+        day_text(F.min("retrieved")).alias("date_retrieved"),
+    )
+
+
+@cache
+def _labels() -> dict[str, Column]:
+    return {"date": day_text(F.col("date")), "geohash": geohash(F.col("latitude"), F.col("longitude"))}
+
+
 def _min_max_avg(value: Column, prefix: str) -> list[Column]:
     return [
         F.min(value).alias(f"{prefix}_min"),

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
@@ -14,20 +15,20 @@ from skyledger.operators.rollups import DAY_KEY, daily_air_quality, daily_weathe
 
 def with_scores(days: DataFrame) -> DataFrame:
     """Add `health_alert`, `allergy_risk` and `outdoor_score` to rows of daily weather and air figures."""
-    aqi, temperature, wind = F.col("aqi_simplified"), F.col("temp_avg"), F.col("avg_windspeed")
-    return days.withColumns(
-        {
-            "health_alert": health_alert(aqi, temperature),
-            "allergy_risk": allergy_risk(F.col("pm10_avg"), F.col("pm2_5_avg"), wind),
-            "outdoor_score": outdoor_score(aqi, temperature, F.col("total_precipitation"), wind),
-        }
-    )
+    return days.withColumns(_scores())
 
 
 def combine_forecast(weather: DataFrame, air: DataFrame, key: Sequence[str] = DAY_KEY) -> DataFrame:
     """Score the days that both daily tables have. Place and retrieval day are those of the weather."""
     pollution = air.select(*key, "pm10_avg", "pm2_5_avg", "co_avg", "aqi_simplified")
-    return with_scores(weather.join(pollution, list(key))).select(*schemas.SCORED_FORECAST.names)
+    return with_scores(weather.join(pollution, list(key))).selectExpr(*schemas.SCORED_FORECAST.names)
+
+
+def index_and_score(weather: DataFrame, air: DataFrame) -> DataFrame:
+    """The `aqi_simplified` of every day in `air`, with its `outdoor_score` if `weather` has that day too."""
+    days = air.join(weather.withColumn("has_weather", F.lit(True)), list(DAY_KEY), "left")
+    score = F.when(F.col("has_weather"), _scores()["outdoor_score"])
+    return days.select(*DAY_KEY, "aqi_simplified", score.alias("outdoor_score"))
 
 
 def score_hourly_feeds(forecast: DataFrame, air_quality: DataFrame, per_snapshot: bool = False) -> DataFrame:
@@ -36,3 +37,13 @@ def score_hourly_feeds(forecast: DataFrame, air_quality: DataFrame, per_snapshot
     weather = leading_cells(daily_weather(forecast, per_snapshot), key)
     air = leading_cells(daily_air_quality(air_quality, per_snapshot), key)
     return combine_forecast(weather, air, key)
+
+
+@cache
+def _scores() -> dict[str, Column]:
+    aqi, temperature, wind = F.col("aqi_simplified"), F.col("temp_avg"), F.col("avg_windspeed")
+    return {
+        "health_alert": health_alert(aqi, temperature),
+        "allergy_risk": allergy_risk(F.col("pm10_avg"), F.col("pm2_5_avg"), wind),
+        "outdoor_score": outdoor_score(aqi, temperature, F.col("total_precipitation"), wind),
+    }

@@ -3,57 +3,104 @@
 A *version* is what one snapshot says of one hour: the mean of its usable values, over all points at which
 the city is polled. Each measure is *settled* on its own by its newest version, so a newer null never
 hides an older value.
+
+Most snapshots have a single row per hour, so grouping by the hour would shrink nothing before a shuffle. The
+work is done on *blocks* instead: rows that hold six consecutive hours side by side, in the columns
+`<measure>_0` to `<measure>_5`. Only the result is turned back into one row per hour.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import usable
-from skyledger.functions.times import parse_hour
+from skyledger.functions.times import from_hour_number, hour_number, parse_time
 from skyledger.operators.grouping import computed_once
 from skyledger.schemas import WEATHER_MEASURES
 
 HOUR_KEY = ("city", "hour_start")
-VERSION_KEY = (*HOUR_KEY, "retrieved")
+BLOCK_KEY = ("city", "block")
+
+# Longer blocks of all six measures would pass the 100 columns up to which Spark generates code for a stage.
+_HOURS_PER_BLOCK = 6
+_OFFSETS = range(_HOURS_PER_BLOCK)
+
+
+def settled_hours(hourly: DataFrame, measures: Sequence[str] = WEATHER_MEASURES, by_city: bool = False) -> DataFrame:
+    """The settled `measures` of one bronze table, as `settle` gives them. Only those measures are read."""
+    return settle(version_blocks(hourly, measures), measures, by_city)
+
+
+def settle(versions: DataFrame, measures: Sequence[str], by_city: bool = False) -> DataFrame:
+    """From `version_blocks` to one row per city and hour, with each measure and the number of `snapshots`.
+
+    `by_city` partitions the result by city, which saves a shuffle for windows and totals per city.
+    """
+    blocks = settled_blocks(versions.repartition("city") if by_city else versions, measures)
+    hours = as_hours(blocks, {name: name for name in (*measures, "snapshots")})
+    return hours.dropna("all", subset=list(measures))
+
+
+def successive_versions(hourly: DataFrame, measure: str) -> DataFrame:
+    """Each version of a measure by city, hour and `retrieved` day, beside the `previous` one, if any."""
+    earlier = Window.partitionBy(*BLOCK_KEY).orderBy("retrieved").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = version_blocks(hourly, [measure]).withColumns(
+        {f"previous_{offset}": F.last(f"{measure}_{offset}", ignorenulls=True).over(earlier) for offset in _OFFSETS}
+    )
+    return as_hours(blocks, {measure: measure, "previous": "previous"}, "retrieved").dropna(subset=measure)
 
 
 def usable_hours(hourly: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The rows with a valid time and at least one usable measure; their unusable measures become null."""
+    """The rows with a valid time and a usable measure, as `city`, `hour` number, `retrieved` day and measures.
+
+    A row's unusable measures become null.
+    """
     return (
         hourly.where(F.coalesce(*map(usable, measures)).isNotNull())
+        .withColumn("moment", computed_once(parse_time(F.col("time"))))
+        .where(F.col("moment").isNotNull())
         .select(
             "city",
-            computed_once(parse_hour(F.col("time"))).alias("hour_start"),
+            hour_number(F.col("moment")).alias("hour"),
             F.col("date_retrieved").cast("date").alias("retrieved"),
             *(usable(name).alias(name) for name in measures),
         )
-        .where(F.col("hour_start").isNotNull())
     )
 
 
-def hourly_versions(hourly: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """One row per city, hour and `retrieved` day, however many points and copies lie behind it."""
-    means = (F.avg(name).alias(name) for name in measures)
-    return usable_hours(hourly, measures).groupBy(*VERSION_KEY).agg(*means)
+def version_blocks(hourly: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One row per city, block and `retrieved` day, however many points and copies lie behind it."""
+    offset = F.pmod("hour", _HOURS_PER_BLOCK)
+    return (
+        usable_hours(hourly, measures)
+        .withColumns({"block": F.col("hour") - offset, "hour": offset})
+        .groupBy(*BLOCK_KEY, "retrieved")
+        .agg(*_for_each_hour(measures, "avg({name}) FILTER (WHERE hour = {offset})"))
+    )
+
 
+def settled_blocks(versions: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One row per city and block, with each hour's newest value of every measure and its `snapshots`."""
+    any_measure = ", ".join(name + "_{offset}" for name in measures)
+    return versions.groupBy(*BLOCK_KEY).agg(
+        *_for_each_hour(measures, "max_by({name}_{offset}, retrieved) FILTER (WHERE {name}_{offset} IS NOT NULL)"),
+        *_for_each_hour(["snapshots"], f"count(coalesce({any_measure}))"),
+    )
 
-def settle(versions: DataFrame, by_city: bool = False) -> DataFrame:
-    """One row per city and hour with the newest value of each measure and its number of `snapshots`.
 
-    `by_city` partitions the result by city, which saves a shuffle for windows and totals per city.
-    """
-    measures = [name for name in versions.columns if name not in VERSION_KEY]
-    newest = (F.max_by(name, F.when(F.isnotnull(name), F.col("retrieved"))).alias(name) for name in measures)
-    partitioned = versions.repartition("city") if by_city else versions
-    return partitioned.groupBy(*HOUR_KEY).agg(*newest, F.count("*").alias("snapshots"))
+def as_hours(blocks: DataFrame, values: Mapping[str, str], *carried: str) -> DataFrame:
+    """Every hour of the blocks as a row, also the empty ones. `values` maps new columns to the blocks' names."""
+    cells = (f"block + {offset}, " + ", ".join(f"{name}_{offset}" for name in values.values()) for offset in _OFFSETS)
+    stacked = F.expr(f"stack({_HOURS_PER_BLOCK}, {', '.join(cells)})").alias("hour", *values)
+    return blocks.select("city", *carried, stacked).select(
+        "city", from_hour_number(F.col("hour")).alias("hour_start"), *carried, *values
+    )
 
 
-def settled_hours(
-    hourly: DataFrame, measures: Sequence[str] = WEATHER_MEASURES, by_city: bool = False
-) -> DataFrame:
-    """The settled `measures` of one bronze table. Only those measures are read."""
-    return settle(hourly_versions(hourly, measures), by_city)
+def _for_each_hour(names: Sequence[str], aggregate: str) -> list[Column]:
+    """An SQL aggregate for every `{name}` and every `{offset}` within a block."""
+    template = aggregate + " AS {name}_{offset}"
+    return [F.expr(template.format(name=name, offset=offset)) for name in names for offset in _OFFSETS]

@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.thresholds import SAME_READING, TOLERANCE, at_least, zero_if_under
 from skyledger.functions.times import day_text
-from skyledger.operators.settling import HOUR_KEY, hourly_versions, settled_hours
+from skyledger.operators.settling import (
+    BLOCK_KEY,
+    HOUR_KEY,
+    as_hours,
+    settled_blocks,
+    successive_versions,
+    version_blocks,
+)
 from skyledger.schemas import WEATHER_MEASURES
 
 # A measure's name in the `forecast_` and `observed_` columns of a pair.
@@ -18,29 +25,33 @@ SHORT_NAMES = {"temperature_2m": "temp", "precipitation": "precipitation", "wind
 RAIN_THRESHOLDS_MM = (0.1, 1.0, 2.5)
 
 
-def issued_forecasts(forecast: DataFrame, measures: Sequence[str] = WEATHER_MEASURES) -> DataFrame:
-    """What each snapshot forecast for each hour from its retrieval day on, and how many days ahead."""
-    issued = hourly_versions(forecast, measures).select(
-        "city",
-        day_text(F.col("retrieved")).alias("date_retrieved"),
-        "hour_start",
-        F.datediff(F.col("hour_start").cast("date"), "retrieved").alias("lead_days"),
-        *_prefixed("forecast", measures),
-    )
-    return issued.where(F.col("lead_days") >= 0)
-
-
 def pair_with_observations(
     forecast: DataFrame,
     historical: DataFrame,
     measures: Sequence[str] = WEATHER_MEASURES,
     keep_unobserved: bool = False,
 ) -> DataFrame:
-    """Issued forecasts beside the weather that the archive later settled on."""
-    issued = issued_forecasts(forecast, measures)
-    observed = settled_hours(historical, measures).select(*HOUR_KEY, *_prefixed("observed", measures))
-    pairs = issued.join(observed, list(HOUR_KEY), "left" if keep_unobserved else "inner")
-    return pairs.select(*issued.columns, *observed.columns[len(HOUR_KEY) :])
+    """What each snapshot forecast for the hours from its retrieval day on, beside what the archive settled on."""
+    issued = version_blocks(forecast, measures).alias("forecast")
+    settled = settled_blocks(version_blocks(historical, measures), measures).alias("observed")
+    blocks = issued.join(settled, list(BLOCK_KEY), "left" if keep_unobserved else "inner")
+    predicted, observed = (
+        {f"{side}_{SHORT_NAMES[name]}": f"{side}.{name}" for name in measures} for side in ("forecast", "observed")
+    )
+    pairs = (
+        as_hours(blocks, predicted | observed, "retrieved")
+        .select(
+            "city",
+            day_text(F.col("retrieved")).alias("date_retrieved"),
+            "hour_start",
+            F.datediff(F.col("hour_start").cast("date"), "retrieved").alias("lead_days"),
+            *predicted,
+            *observed,
+        )
+        .where(F.col("lead_days") >= 0)
+        .dropna("all", subset=list(predicted))
+    )
+    return pairs if keep_unobserved else pairs.dropna("all", subset=list(observed))
 
 
 def errors_by_lead(pairs: DataFrame) -> DataFrame:
@@ -124,10 +135,5 @@ def revisions_by_age(historical: DataFrame) -> DataFrame:
 
 def _temperature_changes(hourly: DataFrame) -> DataFrame:
     """Each version of an hour's temperature with its absolute `change` from the one before."""
-    previous = F.lag("temperature_2m").over(Window.partitionBy(*HOUR_KEY).orderBy("retrieved"))
-    versions = hourly_versions(hourly, ["temperature_2m"])
-    return versions.withColumn("change", F.abs(F.col("temperature_2m") - previous))
-
-
-def _prefixed(prefix: str, measures: Sequence[str]) -> list[Column]:
-    return [F.col(name).alias(f"{prefix}_{SHORT_NAMES[name]}") for name in measures]
+    versions = successive_versions(hourly, "temperature_2m")
+    return versions.withColumn("change", F.abs(F.col("temperature_2m") - F.col("previous")))

@@ -23,6 +23,11 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a plain scan has so few tasks that costly work on its rows is worth a shuffle first.
 
-    Spark splits files by size, and hourly rows compress to a few bytes each.
+    Spark splits files by size, and hourly series compress to a few bytes per hour.
     """
     return scan.rdd.getNumPartitions() * 3 <= scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """A plain scan, dealt out over all cores if it would leave most of them idle."""
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(scan) else scan

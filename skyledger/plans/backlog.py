@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import day_text
 from skyledger.lake import Lake, TableSpec
 from skyledger.parallel import run_together
-from skyledger.plans.bronze import decode, of_feeds, set_aside_unloadable, store_snapshots
+from skyledger.plans.bronze import of_feeds, set_aside_unloadable, store_snapshots
 from skyledger.schemas import LONG, TEXT, columns
+from skyledger.scratch import cached
 from skyledger.sources.feeds import STANDARD_FEEDS, Feed
+from skyledger.sources.payloads import check_responses
 
 UNIT = ["feed", "date_retrieved"]
 
@@ -57,12 +59,14 @@ def load_backlog(
         .withColumn("date_retrieved", day_text(F.col("fetched_at")))
         .join(progress.read_or_empty(), UNIT, "left_anti")
     )
-    days = sorted(row.date_retrieved for row in pending.select("date_retrieved").distinct().collect())
+    units = pending.select(*UNIT).distinct().collect()
+    days = sorted({unit.date_retrieved for unit in units})
+    feeds = [feed for feed in feeds if any(unit.feed == feed.name for unit in units)]
     for first in range(0, len(days), days_per_step):
         step = pending.where(F.col("date_retrieved").isin(days[first : first + days_per_step]))
-        checked = decode(lake, step, feeds)
-        set_aside_unloadable(lake, checked)
-        run_together(lake.spark, [partial(load_feed, checked, feed) for feed in feeds])
+        with cached(check_responses(step, feeds)) as checked:
+            set_aside_unloadable(lake, checked)
+            run_together(lake.spark, [partial(load_feed, checked, feed) for feed in feeds])
     return progress.read_or_empty()
 
 

@@ -13,7 +13,7 @@ from skyledger.lake.tables import REJECTED_RESPONSES
 from skyledger.parallel import run_together
 from skyledger.plans.extract import admit_requests, fetch_feeds
 from skyledger.schemas import SNAPSHOT
-from skyledger.scratch import materialize
+from skyledger.scratch import cached
 from skyledger.sources.calls import Transport
 from skyledger.sources.feeds import STANDARD_FEEDS, Feed
 from skyledger.sources.payloads import check_responses, newest_answers, unloadable
@@ -41,24 +41,22 @@ def load_responses(
     lake: Lake, responses: DataFrame, feeds: Sequence[Feed] = STANDARD_FEEDS
 ) -> dict[str, WriteResult]:
     """Load the answers of `feeds`. A snapshot that gets new rows loses its old ones; all others stay."""
-    checked = decode(lake, of_feeds(responses, feeds), feeds)
-    writes = [partial(store_snapshots, lake, checked, feed) for feed in feeds]
-    *results, _ = run_together(lake.spark, [*writes, partial(set_aside_unloadable, lake, checked)])
+    with cached(check_responses(of_feeds(responses, feeds), feeds)) as checked:
+        writes = [partial(store_snapshots, lake, checked, feed) for feed in feeds]
+        *results, _ = run_together(lake.spark, [*writes, partial(set_aside_unloadable, lake, checked)])
     return {feed.name: result for feed, result in zip(feeds, results, strict=True)}
 
 
 def of_feeds(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The responses that belong to one of the feeds."""
     return responses.where(F.col("feed").isin([feed.name for feed in feeds]))
 
 
-def decode(lake: Lake, responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Parse and judge every answer once, for all the writes that follow."""
-    return materialize(check_responses(responses, feeds), "answers", lake.spark)
-
-
 def set_aside_unloadable(lake: Lake, checked: DataFrame) -> WriteResult:
-    return lake.table(REJECTED_RESPONSES).replace(unloadable(checked), REJECTED_RESPONSES.key)
+    """Put the checked answers that are not ok into the quarantine, each once however often it is delivered."""
+    return lake.table(REJECTED_RESPONSES).insert_new(unloadable(checked))
 
 
 def store_snapshots(lake: Lake, checked: DataFrame, feed: Feed) -> WriteResult:
+    """Overwrite the snapshots for which the checked answers bring rows."""
     return lake.table(feed.table).replace(feed.to_rows(newest_answers(checked, feed)), SNAPSHOT)

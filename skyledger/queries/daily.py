@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import alerts, profiling, reports, rollups
-from skyledger.operators.scored_forecast import combine_forecast, score_hourly_feeds
-from skyledger.scratch import materialize
+from skyledger.operators.scored_forecast import index_and_score, score_hourly_feeds
 from skyledger.sources.datasets import read_dataset
 
 
@@ -62,9 +61,9 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of the daily air-quality index and of the outdoor score."""
-    air = materialize(rollups.leading_cells(air_quality_daily(spark, data_dir)), "air")
-    gold = combine_forecast(rollups.leading_cells(weather_forecast(spark, data_dir)), air)
-    return profiling.describe({"aqi_simplified": air, "outdoor_score": gold})
+    weather = rollups.leading_cells(weather_forecast(spark, data_dir))
+    air = rollups.leading_cells(air_quality_daily(spark, data_dir))
+    return profiling.describe(index_and_score(weather, air), ["aqi_simplified", "outdoor_score"])
 
 
 def morning_profile(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:

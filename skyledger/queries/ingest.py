@@ -7,13 +7,16 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.lake.tables import REJECTED_RESPONSES
 from skyledger.operators import monitoring
 from skyledger.operators.selection import with_flat_coordinates
 from skyledger.plans import backlog, bronze, extract
 from skyledger.queries.workspace import scratch_lake
+from skyledger.scratch import materialize
 from skyledger.sources import feeds, web
 from skyledger.sources.calls import Transport, call_report, plan_calls, replay_transport
-from skyledger.sources.datasets import read_dataset
+from skyledger.sources.datasets import read_answers, read_dataset
+from skyledger.sources.payloads import check_responses
 from skyledger.sources.run_requests import resolve_requests
 
 logger = logging.getLogger(__name__)
@@ -47,10 +50,10 @@ def fetch_live_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every raw answer. Those that cannot be loaded go to the quarantine."""
-    lake = scratch_lake(spark)
-    checked = bronze.decode(lake, read_dataset(spark, data_dir, "responses"), ALL_FEEDS)
-    bronze.set_aside_unloadable(lake, checked)
-    return checked.select("response_id", "feed", "verdict").distinct()
+    checked = check_responses(read_answers(spark, data_dir), ALL_FEEDS)
+    verdicts = materialize(checked.select(*REJECTED_RESPONSES.columns), "verdicts")
+    bronze.set_aside_unloadable(scratch_lake(spark), verdicts)
+    return verdicts.select("response_id", "feed", "verdict").distinct()
 
 
 def load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +83,7 @@ def load_custom_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress record of a backlog load that is stopped with one feed written but not yet recorded."""
-    lake, responses = scratch_lake(spark), read_dataset(spark, data_dir, "responses")
+    lake, responses = scratch_lake(spark), read_answers(spark, data_dir)
     with suppress(backlog.LoadStopped):
         backlog.load_backlog(lake, responses, should_stop=lambda feed: feed is feeds.NEAREST_STATIONS)
     return backlog.load_backlog(lake, responses)
@@ -108,5 +111,5 @@ def _fetch_and_report(spark: SparkSession, data_dir: str, transport: Transport)
 
 def _load(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
     lake = scratch_lake(spark)
-    bronze.load_responses(lake, read_dataset(spark, data_dir, "responses"), [feed])
+    bronze.load_responses(lake, read_answers(spark, data_dir), [feed])
     return with_flat_coordinates(lake.table(feed.table).read())

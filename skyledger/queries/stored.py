@@ -17,7 +17,7 @@ from skyledger.plans import daily_run, derived, maintenance
 from skyledger.plans.bronze import load_bronze
 from skyledger.queries.workspace import scratch_lake
 from skyledger.schemas import DOUBLE, SNAPSHOT, TEXT, columns, measures_of
-from skyledger.sources.datasets import read_dataset
+from skyledger.sources.datasets import read_answers, read_dataset
 
 # A derived table that the library does not know: describing it is all that a user has to do.
 DEGREE_DAYS = derived.Derivation(
@@ -184,8 +184,9 @@ def quarantine_bad_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked({name: lake.read("quarantine", name).select(*shown) for name in tables.FAULTY_HOURS}, "table_name")
 
 
-def _run_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_dataset(spark, data_dir, name) for name in ("run_requests", "locations", "responses")]
+def _run_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    requests, catalogue = (read_dataset(spark, data_dir, name) for name in ("run_requests", "locations"))
+    return requests, catalogue, read_answers(spark, data_dir)
 
 
 def _reloaded(spark: SparkSession, data_dir: str, on: tuple[str, ...]) -> DataFrame:

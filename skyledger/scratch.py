@@ -1,13 +1,16 @@
-"""Intermediate results on shared storage, so that losing an executor never loses them.
+"""Intermediate results that survive the loss of an executor.
 
-Everything goes under `spark.checkpoint.dir`, in one folder per application. Results are read lazily
-and may outlive the job that wrote them, so the folder is left to the cluster's retention policy.
+What a job needs only while it runs is `cached`, and keeps its lineage. What a lazy result still refers to
+afterwards, or what a loop builds on, is written under `spark.checkpoint.dir`, in one folder per application.
+That folder is left to the cluster's retention policy.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,12 +35,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/skyledger-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once and read them back from Parquet, in their own session unless another is given.
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once and read them back from Parquet.
 
     This cuts the lineage, and tells Spark their real size when it chooses whether to broadcast them.
     """
-    spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, label)
+    folder = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute `rows` once for the actions within the block, which also see their real size."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()

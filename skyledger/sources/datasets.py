@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.lake.tables import BRONZE
+from skyledger.parallel import spread
 
 DATASET_SCHEMAS = {
     "locations": schemas.LOCATIONS,
@@ -23,3 +24,8 @@ def dataset_path(data_dir: str, name: str) -> str:
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One dataset, with its declared schema."""
     return spark.read.schema(DATASET_SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+
+
+def read_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response log for a job that decodes its bodies, which is worth doing on all cores."""
+    return spread(read_dataset(spark, data_dir, "responses"))

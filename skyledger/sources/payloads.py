@@ -1,9 +1,9 @@
-"""Decode and judge raw answers. Each body is parsed once, in the JVM, and no body can fail the job."""
+"""Decode and judge raw answers. Bodies are parsed in the JVM, and none can fail the job."""
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,27 +28,22 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
-# What `schema_of_variant` may say of a value that was declared as text or as a list of texts.
-_TEXT_SHAPES = {
-    TEXT: ("STRING", "VOID"),
-    ArrayType(TEXT): ("ARRAY<STRING>", "ARRAY<VOID>", "VOID"),
-}
-
 
 def with_json_object(rows: DataFrame, name: str, body: Column, schema: StructType) -> DataFrame:
     """Add `body` decoded by `schema`; null unless it is one complete JSON object with the declared types.
 
     `from_json` alone is more forgiving in two ways. It ignores whatever follows the first value, so the
-    body is parsed inside an envelope that must close properly. And it turns any value into text where
-    text is declared, so those fields are read as variants and their type is checked.
+    body is parsed inside an envelope that must close properly. And it turns any value into text where text
+    is declared, so a body in which that may have happened is read again, with variants that tell their type.
     """
-    envelope = columns(items=ArrayType(_wire_type(schema)), closed=BOOLEAN, unreadable=TEXT)
+    envelope = columns(items=ArrayType(schema), closed=BOOLEAN, unreadable=TEXT)
     wrapped = F.concat(F.lit('{"items":['), body, F.lit('],"closed":true}'))
     parsed = F.col(name)
-    item = F.get(parsed["items"], 0)
     is_one_value = parsed["unreadable"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
+    is_plain = _every_text(parsed["items"], ArrayType(schema), _can_only_be_text)
+    is_proven = _every_text(F.from_json(body, ArrayType(_with_variants(schema))), ArrayType(schema), _is_text_variant)
     return rows.withColumn(name, F.from_json(wrapped, envelope, _STRICT_JSON)).withColumn(
-        name, F.when(is_one_value & _holds_declared_text(item, schema), item.try_cast(schema))
+        name, F.when(is_one_value & (is_plain | is_proven), F.get(parsed["items"], 0))
     )
 
 
@@ -109,30 +104,35 @@ def _payload_verdict(feed: Feed) -> Column:
     )
 
 
-def _wire_type(declared: DataType) -> DataType:
+def _with_variants(declared: DataType) -> DataType:
     """The declared type with variants in place of text."""
-    if declared in _TEXT_SHAPES:
-        return VariantType()
     if isinstance(declared, StructType):
-        return columns(**{field.name: _wire_type(field.dataType) for field in declared})
+        return columns(**{field.name: _with_variants(field.dataType) for field in declared})
     if isinstance(declared, ArrayType):
-        return ArrayType(_wire_type(declared.elementType))
+        return ArrayType(_with_variants(declared.elementType))
     if isinstance(declared, MapType):
-        return MapType(declared.keyType, _wire_type(declared.valueType))
-    return declared
+        return MapType(declared.keyType, _with_variants(declared.valueType))
+    return VariantType() if declared == TEXT else declared
 
 
-def _holds_declared_text(value: Column, declared: DataType) -> Column:
-    """Whether every variant within a value of `_wire_type(declared)` holds text or null."""
-    if _wire_type(declared) == declared:
+def _every_text(value: Column, declared: DataType, test: Callable[[Column], Column]) -> Column:
+    """Whether `test` holds for all that is declared as text within the value, apart from nulls."""
+    if _with_variants(declared) == declared:
         return F.lit(True)
     if isinstance(declared, StructType):
-        fields = (_holds_declared_text(value[field.name], field.dataType) for field in declared)
-        return reduce(operator.and_, fields)
-    if declared in _TEXT_SHAPES:
-        holds = F.schema_of_variant(value).isin(*_TEXT_SHAPES[declared])
-    elif isinstance(declared, MapType):
-        holds = F.forall(F.map_values(value), lambda entry: _holds_declared_text(entry, declared.valueType))
-    else:
-        holds = F.forall(value, lambda element: _holds_declared_text(element, declared.elementType))
-    return value.isNull() | holds
+        return reduce(operator.and_, (_every_text(value[field.name], field.dataType, test) for field in declared))
+    if isinstance(declared, MapType):
+        return _every_text(F.map_values(value), ArrayType(declared.valueType), test)
+    if isinstance(declared, ArrayType):
+        return value.isNull() | F.forall(value, lambda element: _every_text(element, declared.elementType, test))
+    return value.isNull() | test(value)
+
+
+def _can_only_be_text(text: Column) -> Column:
+    """True of every time: no number or boolean holds a colon, and arrays and objects start with a bracket."""
+    return (text < "[") & text.contains(":")
+
+
+def _is_text_variant(variant: Column) -> Column:
+    """A JSON null is a variant of its own type, not an SQL null."""
+    return F.schema_of_variant(variant).isin("STRING", "VOID")

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.lake import Lake, TableSpec, by_day
+from skyledger.lake import Lake, Table, TableSpec, by_day
 from skyledger.operators.grouping import keep_greatest
 from skyledger.parallel import run_together
-from skyledger.plans.bronze import decode, of_feeds, set_aside_unloadable
+from skyledger.plans.bronze import of_feeds, set_aside_unloadable
 from skyledger.schemas import DOUBLE, LONG, RESPONSES, SNAPSHOT, TEXT, TIMESTAMP, columns
-from skyledger.scratch import materialize
+from skyledger.scratch import cached
 from skyledger.sources.feeds import STANDARD_FEEDS, Feed
-from skyledger.sources.payloads import ANSWER_KEY, ANSWER_ORDER, OK, newest_answers
+from skyledger.sources.payloads import ANSWER_KEY, ANSWER_ORDER, OK, check_responses, newest_answers
 from skyledger.streaming.runner import CATCH_UP, Pace, read_landing, start_stream
 
 # Which response the stored rows of each feed, city, requested point and day come from.
@@ -53,18 +53,22 @@ def merge_answers(lake: Lake, responses: DataFrame, feeds: Sequence[Feed] = STAN
     stopped half-way is simply written again.
     """
     loaded = lake.table(LOADED_ANSWERS)
-    checked = decode(lake, responses, feeds)
+    with cached(check_responses(responses, feeds)) as checked, cached(_later_answers(checked, loaded)) as winners:
+
+        def store(feed: Feed) -> None:
+            answers = newest_answers(checked.join(winners, "response_id", "left_semi"), feed)
+            lake.table(feed.table).replace(feed.to_rows(answers), [*SNAPSHOT, feed.point_column])
+
+        writes = [partial(store, feed) for feed in feeds]
+        run_together(lake.spark, [*writes, partial(set_aside_unloadable, lake, checked)])
+        loaded.upsert(winners)
+
+
+def _later_answers(checked: DataFrame, loaded: Table) -> DataFrame:
+    """The loadable answers that are the latest of their key and are not the loaded one."""
     offered = checked.where(F.col("verdict") == OK).select(*LOADED_ANSWERS.columns)
     rivals = offered.withColumn("is_loaded", F.lit(False)).unionByName(
         loaded.read_partitions_of(offered).withColumn("is_loaded", F.lit(True))
     )
     latest = keep_greatest(rivals, LOADED_ANSWERS.key, [*ANSWER_ORDER, "is_loaded"])
-    winners = materialize(latest.where(~F.col("is_loaded")).drop("is_loaded"), "winners")
-
-    def store(feed: Feed) -> None:
-        answers = newest_answers(checked.join(winners, "response_id", "left_semi"), feed)
-        lake.table(feed.table).replace(feed.to_rows(answers), [*SNAPSHOT, feed.point_column])
-
-    writes = [partial(store, feed) for feed in feeds]
-    run_together(lake.spark, [*writes, partial(set_aside_unloadable, lake, checked)])
-    loaded.upsert(winners)
+    return latest.where(~F.col("is_loaded")).drop("is_loaded")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.times import from_hour_number, hour_number
+from skyledger.functions.times import day_text, from_hour_number
 from skyledger.lake import Lake, tables
 from skyledger.operators.grouping import with_run_number
 from skyledger.operators.settling import usable_hours
 from skyledger.schemas import DOUBLE, HOURLY_AIR, LONG, SNAPSHOT, TEXT, columns
-from skyledger.scratch import materialize
+from skyledger.scratch import cached
 from skyledger.streaming.runner import CATCH_UP, Pace, read_landing, start_stream
 
 # The PM2.5 level, in μg/m³, at which the simplified index reaches a high alert.
@@ -27,7 +27,7 @@ def start_pollution_episodes(lake: Lake, air_quality_folder: str, pace: Pace = C
     """Keep the table behind `read_pollution_episodes` up to date."""
     hours = usable_hours(read_landing(lake, air_quality_folder, HOURLY_AIR, pace), ["pm2_5"])
     polluted = hours.where(F.col("pm2_5") >= POLLUTED_FROM)
-    return start_stream(lake, "pollution_episodes", polluted, lambda batch, _: merge_runs(lake, batch), pace)
+    return start_stream(lake, "pollution_episodes", polluted, lambda batch, _: _merge_runs(lake, batch), pace)
 
 
 def read_pollution_episodes(lake: Lake, min_hours: int = 3) -> DataFrame:
@@ -43,24 +43,26 @@ def read_pollution_episodes(lake: Lake, min_hours: int = 3) -> DataFrame:
     ).where(F.col("hour_count") >= min_hours)
 
 
-def merge_runs(lake: Lake, polluted: DataFrame) -> None:
-    """Unite polluted hours with the stored runs of their snapshots. Uniting them twice changes nothing."""
+def _merge_runs(lake: Lake, polluted: DataFrame) -> None:
+    """Unite polluted hours with the stored runs of their days. Uniting them twice changes nothing."""
     table = lake.table(POLLUTED_RUNS)
-    arrived = materialize(
-        polluted.groupBy("city", "retrieved", "hour_start").agg(
-            F.col("retrieved").cast("string").alias("date_retrieved"),
-            *(hour_number(F.col("hour_start")).alias(end) for end in ("first", "last")),
-            F.max("pm2_5").alias("peak_pm2_5"),
-        ).select(*POLLUTED_RUNS.columns),
-        "arrived",
-        lake.spark,
-    )
-    pieces = arrived.unionByName(table.read_matching(arrived.select(*SNAPSHOT).distinct()))
+    hours = polluted.groupBy(
+        "city",
+        day_text(F.col("retrieved")).alias("date_retrieved"),
+        F.col("hour").alias("first"),
+        F.col("hour").alias("last"),
+    ).agg(F.max("pm2_5").alias("peak_pm2_5"))
+    with cached(hours) as arrived:
+        table.overwrite_partitions(_united(arrived.unionByName(table.read_partitions_of(arrived))))
+
+
+def _united(runs: DataFrame) -> DataFrame:
+    """Each snapshot's runs, with those that overlap or touch made into one."""
     series = Window.partitionBy(*SNAPSHOT).orderBy("first")
     reached = F.max("last").over(series.rowsBetween(Window.unboundedPreceding, -1))
-    runs = (
-        with_run_number(pieces, series, F.col("first") <= reached + 1)
+    return (
+        with_run_number(runs, series, F.col("first") <= reached + 1)
         .groupBy(*SNAPSHOT, "run")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("peak_pm2_5").alias("peak_pm2_5"))
+        .drop("run")
     )
-    table.replace(runs.drop("run"), SNAPSHOT)

@@ -13,7 +13,7 @@ from skyledger.functions.times import day_text
 from skyledger.lake import Lake, TableSpec, by_day, by_month
 from skyledger.operators.monitoring import sliding_health
 from skyledger.schemas import BOOLEAN, DOUBLE, LONG, RESPONSES, RUN_REQUESTS, TEXT, TIMESTAMP, columns
-from skyledger.scratch import materialize
+from skyledger.scratch import cached
 from skyledger.sources.calls import CALL_KEY, plan_calls
 from skyledger.sources.run_requests import resolve_requests
 from skyledger.streaming.runner import CATCH_UP, Pace, read_landing, start_stream
@@ -88,25 +88,26 @@ def _merge_events(lake: Lake, batch: DataFrame) -> None:
     Attempts are counted by their id, so it does no harm if one is logged twice.
     """
     status, log = lake.table(CALL_STATUS), lake.table(CALL_ATTEMPTS)
-    events = materialize(batch.distinct(), "events", lake.spark)
-    new_attempts = events.where(F.col("response_id").isNotNull()).select(*CALL_ATTEMPTS.columns)
-    log.append(new_attempts)
-
-    new_calls = events.where(F.col("response_id").isNull())
-    known_calls = status.read_matching(_keys_within(new_attempts, -MINUTES_TO_ANSWER))
-    calls = materialize(new_calls.select(*_CALL).unionByName(known_calls.select(*_CALL)).distinct(), "calls")
-    attempts = log.read_partitions_of(_keys_within(calls, MINUTES_TO_ANSWER)).select(
-        *CALL_KEY, F.col("moment").alias("fetched_at"), "response_id", "succeeded"
-    )
+    with cached(batch.distinct()) as events:
+        new_attempts = events.where(F.col("response_id").isNotNull()).select(*CALL_ATTEMPTS.columns)
+        log.append(new_attempts)
+        new_calls = events.where(F.col("response_id").isNull()).select(*_CALL)
+        known_calls = status.read_matching(_keys_within(new_attempts, -MINUTES_TO_ANSWER)).select(*_CALL)
+        with cached(new_calls.unionByName(known_calls).distinct()) as calls:
+            status.upsert(_judged(calls, log.read_partitions_of(_keys_within(calls, MINUTES_TO_ANSWER))))
+
+
+def _judged(calls: DataFrame, logged: DataFrame) -> DataFrame:
+    """Each call with its number of `attempts` in time, and whether one of them `answered` it."""
+    attempts = logged.select(*CALL_KEY, F.col("moment").alias("fetched_at"), "response_id", "succeeded")
     in_time = F.col("fetched_at").between(F.col("moment"), _shifted(MINUTES_TO_ANSWER))
-    status.upsert(
-        calls.join(attempts, CALL_KEY, "left")
+    answers = (
+        attempts.join(calls, CALL_KEY)
+        .where(in_time)
         .groupBy(*_CALL)
-        .agg(
-            F.count_distinct(F.when(in_time, F.col("response_id"))).alias("attempts"),
-            (F.count_if(in_time & F.col("succeeded")) > 0).alias("answered"),
-        )
+        .agg(F.count_distinct("response_id").alias("attempts"), F.bool_or("succeeded").alias("answered"))
     )
+    return calls.join(answers, _CALL, "left").fillna({"attempts": 0, "answered": False})
 
 
 def _keys_within(events: DataFrame, minutes: int) -> DataFrame:

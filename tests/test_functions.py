@@ -154,11 +154,14 @@ def test_point_text_reads_back(check):
 
 
 def test_only_real_times_in_the_exact_form_are_valid(check):
+    def parse_hour(written):
+        return times.from_hour_number(times.hour_number(times.parse_time(written)))
+
     invalid = [None, "", "2023-02-29T05:00", "2024-02-21T24:00", "2024-02-21T05:60", "2024-02-21 05:00"]
     invalid += ["2024-02-21T05:00:00", "2024-2-21T05:00", " 2024-02-21T05:00", "2024-02-21T05:00\n", "2024-02-21"]
     for parse, cut in [
         (times.parse_time, lambda moment: moment),
-        (times.parse_hour, lambda moment: moment.replace(minute=0)),
+        (parse_hour, lambda moment: moment.replace(minute=0)),
         (times.parse_day, datetime.date),
     ]:
         valid = {written: cut(datetime.fromisoformat(written)) for written in ("2024-02-29T23:59", "2024-03-10T02:30")}

@@ -41,6 +41,7 @@ def test_hourly_verdicts(spark):
     mistyped = [
         *(weather_with(precipitation=[1, value]) for value in ("2", "NaN", "", True, [2], float("nan"))),
         *(weather_with(time=["a", value]) for value in (5, 5.5, False, ["b"], {"c": "d"})),
+        *(weather_with(time=["05:00", value]) for value in (-5, True, ["06:00"], {"at": 6})),
         *(weather_with(time=value) for value in ("a", "", {})),
         weather_with(precipitation=3),
         WEATHER.replace("-34.625", '"-34.625"'),
@@ -55,6 +56,7 @@ def test_hourly_verdicts(spark):
             f"\n {json.dumps(json.loads(WEATHER), indent=1, sort_keys=True)}\r\n",
             weather_with(time=[None, None], precipitation=[None, -999], ozone=["x"]),
             weather_with(time=["5", "true"]),
+            weather_with(time=[None, '{"at": 6}']),
             WEATHER.replace("-34.625", "400"),
         ],
     }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import zip_longest
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -85,8 +87,8 @@ def test_positions_continue_across_ranges(spark, many_partitions):
 def test_quartiles_are_exact_with_ties_and_few_values(spark, many_partitions):
     spread = [*np.random.default_rng(5).normal(1e6, 1, 401).tolist(), *[1e6] * 203]
     samples = {"many": [*spread, None, NAN], "none": [None], "one": [4.0], "two": [1.0, 2.0]}
-    tables = {name: frame(spark, [(value,) for value in values], f"{name} double") for name, values in samples.items()}
-    many, *few = tuples(describe(tables))
+    table = frame(spark, zip_longest(*samples.values()), ", ".join(f"{name} double" for name in samples))
+    many, *few = tuples(describe(table, list(samples)))
     quartiles = np.percentile(spread, [0, 25, 50, 75, 100])
     assert many[1:] == pytest.approx((604, np.mean(spread), np.std(spread, ddof=1), *quartiles), rel=1e-12)
     assert few == [

@@ -51,7 +51,18 @@ def test_replacing_by_another_column_empties_partitions(any_table, batch):
     assert tuples(any_table.read()) == [("d3", "a", 7)]
 
 
+def test_only_new_keys_are_inserted_and_no_stored_file_is_touched(any_table, batch):
+    files = set(any_table.read().inputFiles())
+    for _ in range(2):
+        any_table.insert_new(batch(("d1", "a", 9), ("d3", "a", 4)))
+    assert tuples(any_table.read()) == [*START, ("d3", "a", 4)]
+    assert files < set(any_table.read().inputFiles())
+    assert any_table.versions() == [1, 2]
+
+
 def test_an_empty_batch_changes_nothing(any_table, batch):
+    any_table.insert_new(batch())
+    any_table.overwrite_partitions(batch())
     any_table.upsert(batch())
     any_table.replace(batch(), ["city"])
     any_table.delete(batch().select("city"))
@@ -142,6 +153,13 @@ def test_attached_data_is_read_in_place_and_never_changed(lake, batch, extract,
         table.attach(str(extract))
 
 
+def test_overwriting_partitions_keeps_the_others_whether_attached_or_not(lake, batch, extract):
+    table = new_table(lake, [by_day("date")]).attach(str(extract))
+    table.overwrite_partitions(batch(("d1", "z", 7), (None, "z", 8)))
+    table.overwrite_partitions(batch(("d1", "y", 9)))
+    assert tuples(table.read()) == [(None, "z", 8), ("d1", "y", 9), ("d2", "a", 2)]
+
+
 def test_only_the_changed_partitions_of_attached_data_are_copied(spark, lake, batch, extract):
     table = new_table(lake, [by_day("date")]).attach(str(extract))
     table.upsert(batch(("d1", "a", 10)))

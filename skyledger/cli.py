@@ -1,44 +1,18 @@
-"""The command line: run the stages, look at the lake, and run the ready-made queries."""
+"""The command line's arguments. `skyledger.commands` holds what the commands do."""
 
 from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger import schemas
-from skyledger.lake import Lake, tables
-from skyledger.operators import profiling, reports
-from skyledger.operators.selection import select_cities
-from skyledger.plans import bronze, daily_run, derived, maintenance
+from skyledger import commands
+from skyledger.plans.maintenance import LIVE_DAYS
 from skyledger.queries.index import all_queries
-from skyledger.queries.workspace import scratch_lake
-from skyledger.session import build_session
-from skyledger.sources import web
-from skyledger.sources.calls import Transport
-from skyledger.sources.catalogue import DEFAULT_CITIES, built_in_catalogue
-from skyledger.sources.feeds import STANDARD_FEEDS
-from skyledger.sources.run_requests import requests_for
-
-logger = logging.getLogger(__name__)
-
-FEEDS = {feed.name: feed for feed in STANDARD_FEEDS}
-
-# Each report with the stored table that it reads.
-REPORTS = {
-    "alerts": (tables.FORECAST_COMBINED, reports.alert_day_list),
-    "allergies": (tables.FORECAST_COMBINED, reports.allergy_day_list),
-    "best-days": (tables.FORECAST_COMBINED, reports.best_days),
-    "cities": (tables.FORECAST_COMBINED, reports.compare_cities),
-    "labels": (tables.FORECAST_COMBINED, reports.count_labels),
-    "areas": (tables.FORECAST_COMBINED, reports.area_rollup),
-    "scores": (tables.FORECAST_COMBINED, lambda gold: profiling.describe(gold, ["outdoor_score"])),
-    "air": (tables.AIR_QUALITY_DAILY, lambda air: profiling.describe(air, ["aqi_simplified"])),
-    "mornings": (tables.HOURLY_HISTORICAL_ANALYSIS, reports.hours_of_profile),
-}
+from skyledger.session import STATE_ON_DISK, build_session
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -46,7 +20,9 @@ Command = Callable[[SparkSession, Namespace], DataFrame]
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, and show its result or write it as Parquet."""
     options = build_parser().parse_args(arguments)
-    result = options.command(spark or build_session(), options)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
+    result = options.command(spark or build_session(settings=STATE_ON_DISK), options)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -54,36 +30,50 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def build_parser() -> ArgumentParser:
+    """The parser of all commands. The chosen one's function ends up in `command`."""
     parser = ArgumentParser(prog="skyledger", description="A weather and air-quality data lake on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
-        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        options = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         for add_options in (*option_groups, _result_options):
             add_options(options)
         return options
 
-    add("run", _run, _root_option, _city_option, _extraction_options)
-    add("bronze", _bronze, _root_option, _city_option, _extraction_options)
-    add("silver", _silver, _root_option, _city_option)
-    add("gold", _gold, _root_option, _city_option)
-    add("report", _report, _root_option, _city_option).add_argument("report", choices=REPORTS)
-    add("tables", _tables, _root_option)
-    show = add("show", _show, _root_option, _table_arguments, _city_option)
+    add("run", commands.run, _root_option, _city_option, _catalogue_option, _extraction_options)
+    add("bronze", commands.bronze, _root_option, _city_option, _catalogue_option, _extraction_options)
+    add("silver", commands.silver, _root_option, _city_option)
+    add("gold", commands.gold, _root_option, _city_option)
+    add("catch-up", commands.catch_up, _root_option)
+
+    stream = add("stream", commands.stream, _root_option, _catalogue_option)
+    stream.add_argument("job", choices=commands.STREAMS)
+    stream.add_argument("--landing", required=True, help="holds a folder per input, such as responses or forecast")
+    stream.add_argument("--every", help="an interval such as '1 minute' (default: catch up and stop)")
+
+    add("report", commands.report, _root_option, _city_option).add_argument("report", choices=commands.REPORTS)
+    add("tables", commands.list_tables, _root_option)
+    show = add("show", commands.show, _root_option, _table_arguments, _city_option)
     show.add_argument("--version", type=int, help="an earlier version of the table")
-    add("compact", _compact, _root_option, _table_arguments)
-    archive = add("archive", _archive, _root_option)
-    archive.add_argument("feed", choices=FEEDS)
-    archive.add_argument("--live-days", type=int, default=maintenance.LIVE_DAYS)
-    probe = add("probe", _probe)
-    probe.add_argument("feed", choices=FEEDS)
+
+    add("attach", commands.attach, _root_option, _table_arguments).add_argument("path")
+    add("compact", commands.compact, _root_option, _table_arguments)
+    unused = add("unused", commands.unused, _root_option, _table_arguments)
+    unused.add_argument("--keep-versions", type=int, default=1, help="versions to keep readable (default: 1)")
+    archive = add("archive", commands.archive, _root_option)
+    archive.add_argument("feed", choices=commands.FEEDS)
+    archive.add_argument("--live-days", type=int, default=LIVE_DAYS, help="days that stay (default: %(default)s)")
+
+    probe = add("probe", commands.probe)
+    probe.add_argument("feed", choices=commands.FEEDS)
     probe.add_argument("--latitude", type=float, required=True)
     probe.add_argument("--longitude", type=float, required=True)
     probe.add_argument("--lookback-days", type=int, help="archive days before today (default: 7)")
-    query = add("query", _query)
+
+    query = add("query", commands.query)
     query.add_argument("query", choices=all_queries(), metavar="QUERY", help="one of: %(choices)s")
-    query.add_argument("data_dir", help="a folder of <name>.parquet extracts")
+    query.add_argument("data_dir", help="a lake's root, or a folder of <name>.parquet extracts")
     return parser
 
 
@@ -95,6 +85,10 @@ def _city_option(options: ArgumentParser) -> None:
     options.add_argument("--city", action="append", dest="cities", metavar="CITY", help="may be repeated")
 
 
+def _catalogue_option(options: ArgumentParser) -> None:
+    options.add_argument("--catalogue", help="Parquet city catalogue, in place of the built-in one")
+
+
 def _table_arguments(options: ArgumentParser) -> None:
     options.add_argument("layer")
     options.add_argument("table")
@@ -107,116 +101,9 @@ def _extraction_options(options: ArgumentParser) -> None:
         "--requested-at", type=datetime.fromisoformat, help="name the same GMT time again to continue a run"
     )
     options.add_argument("--requests", help="Parquet run requests, in place of the city and date options")
-    options.add_argument("--catalogue", help="Parquet city catalogue, in place of the built-in one")
     options.add_argument("--responses", help="Parquet response log to load, in place of calling the services")
 
 
 def _result_options(options: ArgumentParser) -> None:
     options.add_argument("--rows", type=int, default=20, help="how many rows to show (default: 20)")
     options.add_argument("--output", help="a new folder to write the whole result to")
-
-
-def _run(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run the bronze, silver and gold stages."""
-    lake = Lake(spark, options.root)
-    daily_run.run_stages(lake, *_extraction_inputs(spark, options))
-    return daily_run.table_sizes(lake, [*tables.CORE, *tables.REJECTED])
-
-
-def _bronze(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Fetch the four feeds and overwrite their snapshots in bronze."""
-    lake = Lake(spark, options.root)
-    bronze.load_bronze(lake, *_extraction_inputs(spark, options))
-    return daily_run.table_sizes(lake, [*tables.BRONZE, *tables.REJECTED])
-
-
-def _silver(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Roll bronze up into the four silver tables."""
-    lake = Lake(spark, options.root)
-    derived.refresh_silver(lake, options.cities)
-    return daily_run.table_sizes(lake, tables.SILVER)
-
-
-def _gold(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Score the silver forecasts into the gold table."""
-    lake = Lake(spark, options.root)
-    derived.refresh_gold(lake, options.cities)
-    return daily_run.table_sizes(lake, [tables.FORECAST_COMBINED])
-
-
-def _report(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Report on the stored tables."""
-    spec, report = REPORTS[options.report]
-    return report(Lake(spark, options.root).read(spec.layer, spec.name, options.cities))
-
-
-def _tables(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Count the rows, cities and columns of the nine core tables."""
-    return daily_run.table_sizes(Lake(spark, options.root))
-
-
-def _show(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Read a stored table, in key order if it has a key."""
-    table = Lake(spark, options.root).open(options.layer, options.table)
-    rows = select_cities(table.read(options.version), options.cities)
-    return rows.orderBy(*table.spec.key) if table.spec.key else rows
-
-
-def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Rewrite a fragmented table into few files."""
-    lake = Lake(spark, options.root)
-    spec = lake.open(options.layer, options.table).spec
-    maintenance.compact(lake, spec)
-    return daily_run.table_sizes(lake, [spec])
-
-
-def _archive(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Move a feed's old snapshots from bronze to the archive."""
-    lake, spec = Lake(spark, options.root), FEEDS[options.feed].table
-    maintenance.archive_snapshots(lake, spec, options.live_days)
-    return daily_run.table_sizes(lake, [spec, tables.ARCHIVES[spec.name]])
-
-
-def _probe(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Fetch one feed for one point into a scratch lake, and profile its rows or show why there are none."""
-    lake, feed = scratch_lake(spark), FEEDS[options.feed]
-    point = options.latitude, options.longitude
-    request = requests_for(spark, ["probe"], _now(), options.lookback_days, point=point)
-    bronze.load_bronze(lake, request, built_in_catalogue(spark), _live_transport(), [feed])
-    rows = lake.table(feed.table).read()
-    if rows.isEmpty():
-        for spec in tables.REJECTED:
-            if not (rejected := lake.table(spec).read()).isEmpty():
-                return rejected
-    return profiling.profile_columns(rows)
-
-
-def _query(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run a ready-made query on a folder of Parquet extracts."""
-    return all_queries()[options.query](spark, options.data_dir)
-
-
-def _extraction_inputs(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame, DataFrame | Transport]:
-    if options.requests:
-        requests = spark.read.schema(schemas.RUN_REQUESTS).parquet(options.requests)
-    else:
-        cities, requested_at = options.cities or DEFAULT_CITIES, options.requested_at or _now()
-        requests = requests_for(spark, cities, requested_at, options.lookback_days, options.end_date)
-    if options.catalogue:
-        catalogue = spark.read.schema(schemas.LOCATIONS).parquet(options.catalogue)
-    else:
-        catalogue = built_in_catalogue(spark)
-    if options.responses:
-        return requests, catalogue, spark.read.schema(schemas.RESPONSES).parquet(options.responses)
-    return requests, catalogue, _live_transport()
-
-
-def _live_transport() -> Transport:
-    credentials = web.StationCredentials.from_environment()
-    if credentials is None:
-        logger.warning("stations are not fetched: set %s and %s", web.HOST_VARIABLE, web.KEY_VARIABLE)
-    return web.HttpTransport(web.standard_endpoints(credentials))
-
-
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)

@@ -1,4 +1,7 @@
-"""Small file operations on any storage that Spark can reach: local disk, HDFS or an object store."""
+"""Small file operations on any storage that Spark can reach: local disk, HDFS or an object store.
+
+PySpark has no interface for them, so this is the one module that reaches into the JVM. None of them deletes.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +9,20 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """The Hadoop file system that holds `location`, with the session's settings and credentials."""
+    """The Hadoop file system that holds `location`, with the application's settings and credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """The path as a URI that does not depend on the working folder."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is absent."""
         if not self.exists(folder):
@@ -22,9 +30,11 @@ class Files:
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
     def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(folder))
 
     def read_text(self, path: str) -> str:
+        """The whole content of a small file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

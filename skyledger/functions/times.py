@@ -48,7 +48,12 @@ def from_hour_number(hours: Column) -> Column:
 
 def from_minute_number(minutes: Column) -> Column:
     """The inverse of `minute_number`."""
-    return F.timestamp_add("MINUTE", minutes, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return add_minutes(F.lit("1970-01-01").cast("timestamp_ntz"), minutes)
+
+
+def add_minutes(moment: Column, minutes: Column | int) -> Column:
+    """The timestamp that many minutes later."""
+    return F.timestamp_add("MINUTE", F.lit(minutes), moment)
 
 
 def lookback_start(end_date: Column, days: Column) -> Column:

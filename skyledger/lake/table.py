@@ -16,6 +16,7 @@ from __future__ import annotations
 import dataclasses
 import logging
 import operator
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -80,16 +81,29 @@ class Table:
         return self._versions.numbers()
 
     def exists(self) -> bool:
+        """Whether the table was ever written, be it without rows."""
         return bool(self.versions())
 
+    def current_version(self) -> int:
+        """The number of the newest version. An absent table is an error."""
+        if not (numbers := self.versions()):
+            raise TableNotFoundError(f"there is no table at {self.path}")
+        return numbers[-1]
+
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version. Later writes do not affect the result."""
-        numbers = self.versions()
-        if not numbers:
-            raise TableNotFoundError(f"there is no table at {self.path}")
-        if version is not None and version not in numbers:
+        if version is not None and version not in self.versions():
             raise TableNotFoundError(f"{self.path} has no version {version}")
-        return self.folders.read(self._versions.load(version or numbers[-1]))
+        return self.folders.read(self._versions.load(version or self.current_version()))
+
+    def read_changed_partitions(self, earlier: int, later: int) -> DataFrame:
+        """The rows of both versions in the partitions that were written between them."""
+        old, new = self._versions.load(earlier), self._versions.load(later)
+        partitions = None
+        if old.attached == new.attached:
+            partitions = {place_of(folder)[1] for folder in set(old.folders) ^ set(new.folders)}
+            partitions |= set(old.rewritten) ^ set(new.rewritten)
+        return self.folders.read(old, partitions).unionByName(self.folders.read(new, partitions))
 
     def read_or_empty(self) -> DataFrame:
         """The current rows; none if the table was never written."""
@@ -101,6 +115,12 @@ class Table:
         can_prune = current.has_data and self.spec.partitions_follow_from(rows.columns)
         return self.folders.read(current, self.folders.partitions_of(rows) if can_prune else None)
 
+    def read_fragmented_partitions(self) -> DataFrame:
+        """The stored rows of the partitions that are spread over several folders."""
+        current = self._versions.newest()
+        folders = Counter(place_of(folder)[1] for folder in current.folders)
+        return self.folders.read(current, {partition for partition, count in folders.items() if count > 1})
+
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with some row of `keys` in all its columns."""
         return _joined(keys, _equal_in(keys.columns), "left_semi")(self.read_partitions_of(keys))
@@ -110,7 +130,10 @@ class Table:
 
         A partition is copied into the table's own folders only when a write first changes it.
         """
-        self._versions.publish(Version(number=1, attached=path))
+        files = Files(self._spark, path)
+        if not files.exists(path):
+            raise FileNotFoundError(path)
+        self._versions.publish(Version(number=1, attached=files.absolute(path)))
         return self
 
     def append(self, batch: DataFrame) -> WriteResult:

@@ -12,6 +12,7 @@ from skyledger.functions.scoring import alert_severity
 from skyledger.functions.times import day_number
 from skyledger.operators.components import with_component
 from skyledger.operators.grid import SLACK_M, cube_of, enclosing_ball, located, points_in_balls, site_distance
+from skyledger.operators.joins import look_up
 from skyledger.operators.reports import alert_days
 from skyledger.scratch import materialize
 
@@ -74,7 +75,7 @@ def regional_events(gold: DataFrame, catalogue: DataFrame, radius_m: float = 100
         F.count_distinct("city").alias("city_count"),
         F.count("*").alias("city_days"),
     )
-    return members.join(events, "component").select(
+    return look_up(members, events, ["component"]).select(
         "date",
         "city",
         F.col("origin.date").alias("origin_date"),
@@ -94,8 +95,9 @@ def _touching_nodes(days: DataFrame, radius_m: float) -> DataFrame:
         .withColumn("reach", F.col("radius") + reach)
         .withColumn("day", F.explode(F.array(F.col("day") - 1, "day")))
     )
-    close = points_in_balls(days.select(F.col("node").alias("a"), "day", "site"), nodes, 2 * reach, on=["day"])
-    inhabitants = days.select("node", F.col("site").alias("other_site"))
+    sites = days.select("node", "day", "site").distinct()
+    close = points_in_balls(sites.withColumnRenamed("node", "a"), nodes, 2 * reach, on=["day"])
+    inhabitants = sites.select("node", F.col("site").alias("other_site"))
     # A semi-join stops at the first city in range instead of listing all pairs of two crowded nodes.
     in_range = (F.col("b") == F.col("node")) & (site_distance(F.col("site"), F.col("other_site")) <= radius_m)
     return close.where(F.col("a") < F.col("b")).join(inhabitants, in_range, "left_semi")

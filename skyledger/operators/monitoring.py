@@ -11,10 +11,14 @@ from pyspark.sql.types import MapType, VariantType
 from skyledger.functions.calls import call_succeeded
 from skyledger.functions.times import from_minute_number, minute_number
 from skyledger.operators.grouping import computed_once
+from skyledger.operators.joins import look_up
 from skyledger.schemas import TEXT, columns
 from skyledger.sources.feeds import Feed
 from skyledger.sources.payloads import with_json_object
 
+HEALTH_WINDOW_MINUTES = 60
+HEALTH_STEP_MINUTES = 15
+
 
 def variable_drift(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The hourly variables that are `unexpected` in a feed's answers or `absent` from them, and since when."""
@@ -67,30 +71,28 @@ def outages(responses: DataFrame, slot_minutes: int = 5, min_failures: int = 3)
         F.sum("failures").alias("failures"),
     )
     requests_hit = (
-        calls.join(bad_slots.select("feed", "slot", "outage"), ["feed", "slot"])
+        look_up(calls, bad_slots.select("feed", "slot", "outage"), ["feed", "slot"])
         .groupBy("feed", "outage")
         .agg(F.count_distinct(F.when(F.col("failed"), F.col("request_id"))).alias("requests_hit"))
     )
     return periods.where(F.col("failures") >= min_failures).join(requests_hit, ["feed", "outage"]).drop("outage")
 
 
-def sliding_health(responses: DataFrame, length: str = "1 hour", step: str = "15 minutes") -> DataFrame:
-    """Calls, failures and throttled calls per feed and sliding window, of a table or a stream."""
+def with_health_windows(responses: DataFrame) -> DataFrame:
+    """Each response once for every sliding window that holds it, with that `window_start`."""
+    window = F.window("fetched_at", f"{HEALTH_WINDOW_MINUTES} minutes", f"{HEALTH_STEP_MINUTES} minutes")
+    return responses.withColumn("window_start", window["start"])
+
+
+def sliding_health(responses: DataFrame) -> DataFrame:
+    """Calls, failures and throttled calls per feed and sliding window."""
     return (
-        responses.select("response_id", "feed", "fetched_at", "status")
-        .dropDuplicates(["response_id"])
-        .groupBy("feed", F.window("fetched_at", length, step))
+        with_health_windows(responses.select("response_id", "feed", "fetched_at", "status").distinct())
+        .groupBy("feed", "window_start")
         .agg(
             F.count("*").alias("calls"),
             F.count_if(~call_succeeded()).alias("failures"),
             F.count_if(F.col("status") == 429).alias("throttled"),
         )
-        .select(
-            "feed",
-            F.col("window.start").alias("window_start"),
-            "calls",
-            "failures",
-            "throttled",
-            (F.col("failures") / F.col("calls")).alias("failure_rate"),
-        )
+        .withColumn("failure_rate", F.col("failures") / F.col("calls"))
     )

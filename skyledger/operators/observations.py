@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import total
 from skyledger.functions.thresholds import SAME_READING, TOLERANCE, above, at_least, below
-from skyledger.functions.times import from_hour_number, hour_number
+from skyledger.functions.times import day_number, from_hour_number, hour_number
 from skyledger.operators.grouping import with_run_number
 
 PERIODS = ("week", "month", "year")
@@ -33,6 +33,26 @@ def temperature_gaps(hours: DataFrame) -> DataFrame:
     return gaps.withColumn("lookback_window_days", F.datediff("end_date", F.col("gap_start").cast("date")))
 
 
+def backfill_requests(gaps: DataFrame, days_per_request: int = 31) -> DataFrame:
+    """Archive requests that cover all `temperature_gaps`. Consecutive days are asked for together, and once."""
+    day, in_order = F.col("day"), Window.partitionBy("city").orderBy("day")
+    first, last = F.col("gap_start"), F.col("gap_end")
+    hours = F.least(hour_number(last), day * 24 + 23) - F.greatest(hour_number(first), day * 24) + 1
+    days = gaps.withColumn("day", F.explode(F.sequence(day_number(first), day_number(last))))
+    run_start = F.max(F.when(F.col("starts_run"), day)).over(in_order)
+    return (
+        days.withColumn("starts_run", F.coalesce(day > F.lag(day).over(in_order) + 1, F.lit(True)))
+        .withColumn("first_day", day - (day - run_start) % days_per_request)
+        .groupBy("city", "first_day")
+        .agg(
+            F.date_from_unix_date(F.max(day)).alias("end_date"),
+            (F.max(day) - F.col("first_day")).alias("lookback_window_days"),
+            F.sum(hours).alias("hours_missing"),
+        )
+        .drop("first_day")
+    )
+
+
 def unbroken_temperatures(hours: DataFrame, longest_bridge: int = 6) -> DataFrame:
     """Every hour from a city's first temperature to its last, as `observed`, `interpolated` or `missing`.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import total
 from skyledger.functions.scoring import outdoor_score, simplified_aqi
 from skyledger.functions.thresholds import SAME_READING, clamp
-from skyledger.functions.times import hour_number
+from skyledger.functions.times import day_text, hour_number
 from skyledger.operators.grouping import keep_first
 from skyledger.operators.scored_forecast import with_scores
 from skyledger.operators.settling import HOUR_KEY, settle, version_blocks
@@ -48,6 +48,22 @@ def daily_outlook(hours: DataFrame) -> DataFrame:
     return with_scores(days.where(F.col("covered") > 0).drop("covered"))
 
 
+def beside_pooled(days: DataFrame, gold: DataFrame) -> DataFrame:
+    """The rain, score and alert of a daily outlook beside those of gold, which pools all snapshots."""
+
+    def side(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.select(
+            "city",
+            day_text(F.col("date")).alias("date"),
+            F.col("total_precipitation").alias(f"{prefix}_precipitation"),
+            F.col("outdoor_score").alias(f"{prefix}_score"),
+            F.col("health_alert").alias(f"{prefix}_alert"),
+        )
+
+    both = side(gold, "pooled").join(side(days, "newest"), ["city", "date"])
+    return both.withColumn("alert_differs", F.col("pooled_alert") != F.col("newest_alert"))
+
+
 def best_windows(hours: DataFrame, length: int = 3) -> DataFrame:
     """Per city and day, the `length` hours in a row with the highest outdoor score, the earliest in a tie."""
     complete = _numbered(hours.dropna(subset=[*WEATHER_MEASURES, "pm2_5"])).withColumn(

@@ -15,6 +15,7 @@ from skyledger.functions.measures import is_out_of_range, present
 from skyledger.functions.text import normalize_city
 from skyledger.functions.times import from_hour_number, hour_number, parse_time
 from skyledger.operators.grouping import computed_once, stacked, union_all, value_periods
+from skyledger.operators.joins import look_up
 from skyledger.schemas import SNAPSHOT, measures_of
 
 
@@ -101,6 +102,22 @@ def unfinished_runs(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def snapshot_freshness(rows: DataFrame) -> DataFrame:
+    """Per city: its snapshots, the most days from one to the next, and how far its newest is behind the table's."""
+    snapshots = rows.select(*SNAPSHOT).distinct()
+    previous = F.lag("date_retrieved").over(Window.partitionBy("city").orderBy("date_retrieved"))
+    return (
+        snapshots.withColumn("interval", F.datediff("date_retrieved", previous))
+        .groupBy("city")
+        .agg(
+            F.count("*").alias("snapshots"),
+            F.max("interval").alias("longest_interval_days"),
+            F.max("date_retrieved").alias("last_retrieved"),
+        )
+        .withColumn("days_behind", F.datediff(snapshots.agg(F.max("date_retrieved")).scalar(), "last_retrieved"))
+    )
+
+
 def city_spellings(tables: Iterable[DataFrame], catalogue: DataFrame) -> DataFrame:
     """Each stored spelling of a city, its normalised name, its rows, and how many spellings share that name."""
     spellings = (
@@ -111,10 +128,8 @@ def city_spellings(tables: Iterable[DataFrame], catalogue: DataFrame) -> DataFra
     )
     shared = spellings.groupBy("canonical_city").agg(F.count("*").alias("spellings"))
     listed = catalogue.select(F.col("city").alias("canonical_city"), F.lit(True).alias("listed"))
-    return (
-        spellings.join(shared, "canonical_city")
-        .join(listed, "canonical_city", "left")
-        .select("city", "canonical_city", "row_count", "spellings", F.isnotnull("listed").alias("in_catalogue"))
+    return look_up(spellings, shared.join(listed, "canonical_city", "left"), ["canonical_city"]).select(
+        "city", "canonical_city", "row_count", "spellings", F.isnotnull("listed").alias("in_catalogue")
     )
 
 

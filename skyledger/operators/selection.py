@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import unpack_point
+from skyledger.operators.joins import rows_in
 from skyledger.schemas import PAIR
 
 Cities = str | Sequence[str] | DataFrame | None
 
 
 def means_all_cities(cities: Cities) -> bool:
+    """Whether no city is named. An empty list is not the same: it selects none."""
     return cities is None or (isinstance(cities, str) and not cities)
 
 
@@ -25,7 +27,7 @@ def select_cities(rows: DataFrame, cities: Cities) -> DataFrame:
     if means_all_cities(cities):
         return rows
     if isinstance(cities, DataFrame):
-        return rows.join(cities.select("city").distinct(), "city", "left_semi").select(*rows.columns)
+        return rows_in(rows, cities.select("city"))
     return rows.where(F.col("city").isin([cities] if isinstance(cities, str) else list(cities)))
 
 

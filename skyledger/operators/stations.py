@@ -9,6 +9,7 @@ from skyledger.functions.measures import present
 from skyledger.functions.text import normalize_city
 from skyledger.operators.components import with_component
 from skyledger.operators.grouping import keep_greatest, value_periods
+from skyledger.operators.joins import look_up
 from skyledger.scratch import materialize
 
 CLOSE_M = 25_000
@@ -54,7 +55,7 @@ def sharing_groups(stations: DataFrame) -> DataFrame:
     """
     listings = materialize(stations.select("city", "id").distinct(), "listings")
     owners = listings.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("city").alias("owner"))
-    links = listings.join(owners, "id").select(F.col("city").alias("a"), F.col("owner").alias("b"))
+    links = look_up(listings, owners, ["id"]).select(F.col("city").alias("a"), F.col("owner").alias("b"))
     cities = (
         listings.select(F.col("city").alias("node"), F.lit(0).alias("owned"))
         .unionByName(owners.select(F.col("owner").alias("node"), F.lit(1).alias("owned")))
@@ -65,4 +66,4 @@ def sharing_groups(stations: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("city").alias("group_city"), F.count("*").alias("group_size"), F.sum("owned").alias("station_count")
     )
-    return members.join(groups, "component").select("city", "group_city", "group_size", "station_count")
+    return look_up(members, groups, ["component"]).select("city", "group_city", "group_size", "station_count")

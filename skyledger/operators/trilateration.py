@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import AXES, EARTH_RADIUS_M, distance_m, is_valid_point, parse_point_text, position
 from skyledger.operators.grid import cube_of, enclosing_ball
+from skyledger.operators.grouping import computed_once
+from skyledger.operators.joins import look_up
 from skyledger.operators.stations import measured_listings
 from skyledger.scratch import materialize
 
@@ -38,7 +40,8 @@ def estimate_positions(stations: DataFrame, min_points: int = 3) -> DataFrame:
     latitude, longitude = parse_point_text(F.col("query_coordinates"))
     distinct_text = measured_listings(stations).select("id", "query_coordinates", "distance").distinct()
     sightings = materialize(
-        distinct_text.select("id", F.inline(F.array(F.struct(latitude.alias("north"), longitude.alias("east")))), "distance")
+        distinct_text.withColumn("point", computed_once(F.struct(latitude.alias("north"), longitude.alias("east"))))
+        .select("id", "point.*", "distance")
         .where(is_valid_point(F.col("north"), F.col("east")))
         .distinct()
         .withColumn("site", position(F.col("north"), F.col("east"))),
@@ -53,12 +56,12 @@ def estimate_positions(stations: DataFrame, min_points: int = 3) -> DataFrame:
         )
         .where(F.col("point_count") >= min_points)
     )
-    estimates = _pooled(sightings.join(extents, "id")).mapInArrow(
+    estimates = _pooled(look_up(sightings, extents, ["id"])).mapInArrow(
         _fit_batches, "id string, point_count long, latitude double, longitude double"
     )
     error = F.col("distance") - distance_m(F.col("north"), F.col("east"), F.col("latitude"), F.col("longitude"))
     return (
-        estimates.join(sightings, "id")
+        look_up(sightings, estimates, ["id"])
         .groupBy(*estimates.columns)
         .agg(F.sqrt(F.avg(error * error)).alias("rms_error_m"))
     )

@@ -18,12 +18,16 @@ from skyledger.parallel import run_together
 
 @dataclass(frozen=True)
 class Derivation:
-    """`transform` gets the tables `inputs` of `source_layer`, in that order, and returns rows of `target`."""
+    """`transform` gets the tables `inputs` of `source_layer`, in that order, and returns rows of `target`.
+
+    A city's rows must follow from that city's input alone. `by_day` promises the same of each of its dates.
+    """
 
     source_layer: str
     inputs: Sequence[str]
     transform: Callable[..., DataFrame]
     target: TableSpec
+    by_day: bool = False
 
     def refresh(self, lake: Lake, cities: Cities = None) -> WriteResult:
         """Recompute the given cities, or all, and upsert the result on the target's key."""
@@ -32,20 +36,24 @@ class Derivation:
 
 
 def weather_by_day(hourly: DataFrame) -> DataFrame:
+    """Daily weather as silver stores it, with one row per date and city."""
     return leading_cells(daily_weather(hourly))
 
 
 def air_by_day(hourly: DataFrame) -> DataFrame:
+    """Daily air quality as silver stores it, with one row per date and city."""
     return leading_cells(daily_air_quality(hourly))
 
 
-WEATHER_SUMMARY = Derivation("bronze", ["historical"], weather_by_day, tables.WEATHER_SUMMARY)
-WEATHER_FORECAST = Derivation("bronze", ["forecast"], weather_by_day, tables.WEATHER_FORECAST)
-AIR_QUALITY_DAILY = Derivation("bronze", ["air_quality"], air_by_day, tables.AIR_QUALITY_DAILY)
+WEATHER_SUMMARY = Derivation("bronze", ["historical"], weather_by_day, tables.WEATHER_SUMMARY, by_day=True)
+WEATHER_FORECAST = Derivation("bronze", ["forecast"], weather_by_day, tables.WEATHER_FORECAST, by_day=True)
+AIR_QUALITY_DAILY = Derivation("bronze", ["air_quality"], air_by_day, tables.AIR_QUALITY_DAILY, by_day=True)
 HOUR_PROFILES = Derivation("bronze", ["historical"], hour_of_day_profile, tables.HOURLY_HISTORICAL_ANALYSIS)
 SILVER = (WEATHER_SUMMARY, WEATHER_FORECAST, AIR_QUALITY_DAILY, HOUR_PROFILES)
 
-GOLD = Derivation("silver", ["weather_forecast", "air_quality_daily"], combine_forecast, tables.FORECAST_COMBINED)
+GOLD = Derivation(
+    "silver", ["weather_forecast", "air_quality_daily"], combine_forecast, tables.FORECAST_COMBINED, by_day=True
+)
 
 
 def refresh_silver(lake: Lake, cities: Cities = None) -> None:

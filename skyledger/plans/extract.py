@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.calls import call_succeeded
 from skyledger.lake import Lake
 from skyledger.lake.tables import LANDED_RESPONSES, REJECTED_REQUESTS
+from skyledger.operators.joins import rows_not_in
 from skyledger.scratch import materialize
 from skyledger.sources.calls import CALL_KEY, Transport, plan_calls
 from skyledger.sources.feeds import STANDARD_FEEDS, Feed
@@ -30,7 +31,7 @@ def fetch_calls(lake: Lake, calls: DataFrame, transport: Transport, retry_failed
     log = lake.table(LANDED_RESPONSES)
     landed = log.read_or_empty()
     done = landed.where(call_succeeded()) if retry_failed else landed
-    log.append(transport(calls.join(done.select(*CALL_KEY).distinct(), CALL_KEY, "left_anti")))
+    log.append(transport(rows_not_in(calls, done.select(*CALL_KEY))))
     return log.read()
 
 

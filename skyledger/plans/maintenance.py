@@ -72,6 +72,6 @@ def archive_snapshots(lake: Lake, spec: TableSpec = tables.FORECAST, live_days:
 
 
 def compact(lake: Lake, spec: TableSpec) -> WriteResult:
-    """Rewrite a table that many small writes have fragmented into one folder per partition."""
+    """Rewrite each partition that many small writes have fragmented into one folder, and leave the others."""
     table = lake.table(spec)
-    return table.overwrite(table.read())
+    return table.overwrite_partitions(table.read_fragmented_partitions())

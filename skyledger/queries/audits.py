@@ -25,6 +25,11 @@ def unfinished_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unfinished_runs({spec.name: read_dataset(spark, data_dir, spec.name) for spec in BRONZE})
 
 
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw table and city, how regularly snapshots came and how many days the newest is behind."""
+    return for_each_extract(spark, data_dir, BRONZE, quality.snapshot_freshness)
+
+
 def grid_point_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which grid cell answered each polled point's forecasts over time."""
     return quality.grid_cell_periods(read_dataset(spark, data_dir, "forecast"))

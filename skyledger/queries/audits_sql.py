@@ -50,6 +50,14 @@ UNFINISHED_SNAPSHOTS = f"""
            AS last_complete
     FROM runs WHERE len(feeds) < 4"""
 
+FEED_FRESHNESS = union(
+    f"""SELECT '{table}' AS table_name, city, len(days) AS snapshots,
+               list_max([days[i + 1] - days[i] FOR i IN range(1, len(days))])::INT AS longest_interval_days,
+               days[-1]::VARCHAR AS last_retrieved, (max(days[-1]) OVER () - days[-1])::INT AS days_behind
+        FROM (SELECT city, list_sort(list(DISTINCT date_retrieved::DATE)) AS days FROM {table} GROUP BY city)"""
+    for table in RAW_TABLES
+)
+
 GRID_POINT_HISTORY = f"""
     WITH days AS (
         SELECT city, asked[1] AS requested_latitude, asked[2] AS requested_longitude, day,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import observations, outlook, verification
 from skyledger.operators.settling import settled_hours
+from skyledger.queries import daily
 from skyledger.schemas import AIR_MEASURES, WEATHER_MEASURES
 from skyledger.sources.datasets import read_dataset
 
@@ -22,6 +23,11 @@ def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.temperature_gaps(_observed(spark, data_dir, "temperature_2m"))
 
 
+def plan_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive requests, of at most 31 days each, that together fetch every hole again."""
+    return observations.backfill_requests(observation_gaps(spark, data_dir))
+
+
 def fill_observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken hourly temperature series per city, with short gaps bridged and long ones marked."""
     return observations.unbroken_temperatures(_observed(spark, data_dir, "temperature_2m"))
@@ -62,6 +68,11 @@ def current_daily_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.daily_outlook(_outlook(spark, data_dir))
 
 
+def pooling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rain, score and alert with all snapshots pooled, beside those of the newest forecast alone."""
+    return outlook.beside_pooled(current_daily_outlook(spark, data_dir), daily.forecast_combined(spark, data_dir))
+
+
 def best_outdoor_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best three hours in a row to be outside, per city and day."""
     return outlook.best_windows(_outlook(spark, data_dir, ["pm2_5"]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from skyledger.queries.common_sql import AIR, OUTDOOR_SCORE, SCORES, WEATHER, each, simplified_aqi, timed, usable
+from skyledger.queries.daily_sql import FORECAST_COMBINED
 
 _SERIES = "WINDOW series AS (PARTITION BY city ORDER BY hour_start)"
 
@@ -63,6 +64,15 @@ FILL_OBSERVATION_GAPS = f"""
            CASE WHEN span = 0 THEN 'observed' WHEN span <= 7 THEN 'interpolated' ELSE 'missing' END AS quality
     FROM bracketed"""
 
+PLAN_ARCHIVE_BACKFILL = f"""
+    SELECT city, max(day) AS end_date, (max(day) - min(day))::INT AS lookback_window_days,
+           sum(hours)::BIGINT AS hours_missing
+    FROM (SELECT *, (row_number() OVER (PARTITION BY city, run ORDER BY day) - 1) // 31 AS part
+          FROM (SELECT *, day - row_number() OVER (PARTITION BY city ORDER BY day)::INT AS run
+                FROM (SELECT city, hour_start::DATE AS day, count(*) AS hours
+                      FROM ({FILL_OBSERVATION_GAPS}) WHERE quality <> 'observed' GROUP BY ALL)))
+    GROUP BY city, run, part"""
+
 STUCK_SENSOR_RUNS = f"""
     SELECT city, min(hour_start) AS run_start, max(hour_start) AS run_end, count(*) AS hour_count,
            arg_min(temperature_2m, hour_start) AS temperature_2m
@@ -130,6 +140,14 @@ CURRENT_DAILY_OUTLOOK = f"""
           FROM ({CURRENT_HOURLY_OUTLOOK}) GROUP BY 1, 2
           HAVING {each("count(@)", WEATHER, " + ")} > 0 AND {each("count(@)", AIR, " + ")} > 0)"""
 
+_COMPARED = "@.total_precipitation AS @_precipitation, @.outdoor_score AS @_score, @.health_alert AS @_alert"
+
+POOLING_EFFECT = f"""
+    SELECT pooled.city, pooled.date, {each(_COMPARED, ["pooled", "newest"])},
+           pooled_alert <> newest_alert AS alert_differs
+    FROM ({FORECAST_COMBINED}) pooled
+    JOIN ({CURRENT_DAILY_OUTLOOK}) newest ON newest.city = pooled.city AND newest.date = pooled.date::DATE"""
+
 BEST_OUTDOOR_WINDOW = f"""
     SELECT city, date, window_start, {OUTDOOR_SCORE} AS outdoor_score, temp_avg, total_precipitation,
            aqi_simplified

@@ -14,7 +14,7 @@ from skyledger.plans import backlog, bronze, extract
 from skyledger.queries.workspace import scratch_lake
 from skyledger.scratch import materialize
 from skyledger.sources import feeds, web
-from skyledger.sources.calls import Transport, call_report, plan_calls, replay_transport
+from skyledger.sources.calls import Transport, call_report, outcomes_by_day, plan_calls, replay_transport
 from skyledger.sources.datasets import read_answers, read_dataset
 from skyledger.sources.payloads import check_responses
 from skyledger.sources.run_requests import resolve_requests
@@ -89,6 +89,12 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.load_backlog(lake, responses)
 
 
+def daily_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and feed, how many calls were rejected, unanswered, failed, unloadable or delivered."""
+    checked = check_responses(read_answers(spark, data_dir), feeds.STANDARD_FEEDS)
+    return outcomes_by_day(resolve_requests(*_requests(spark, data_dir)), checked)
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly variables that a service added, dropped or renamed."""
     return monitoring.variable_drift(read_dataset(spark, data_dir, "responses"), ALL_FEEDS)

@@ -135,6 +135,20 @@ VALIDATE_RESPONSES = f"""
                 ELSE 'unknown_feed' END AS verdict
     FROM {_ANSWERS}"""
 
+DAILY_CALL_OUTCOMES = f"""
+    SELECT requested_at::DATE AS date, feed, count(*) AS requested,
+           count(*) FILTER (NOT admitted) AS rejected,
+           count(*) FILTER (admitted AND verdicts IS NULL) AS unanswered,
+           count(*) FILTER (admitted AND verdicts = ['http_error']) AS failed,
+           count(*) FILTER (admitted AND verdicts <> ['http_error'] AND 'ok' NOT IN verdicts) AS unloadable,
+           count(*) FILTER (admitted AND 'ok' IN verdicts) AS delivered
+    FROM (SELECT request_id, requested_at, verdict = 'accepted' AS admitted, unnest({list(RAW_TABLES)}) AS feed
+          FROM ({RESOLVE_RUN_REQUESTS}) JOIN run_requests USING (request_id))
+    LEFT JOIN (SELECT request_id, feed, list(DISTINCT verdict) AS verdicts
+               FROM ({VALIDATE_RESPONSES}) JOIN responses USING (response_id, feed) GROUP BY ALL)
+    USING (request_id, feed)
+    GROUP BY 1, 2"""
+
 LOAD_FORECAST = flat_coordinates(bronze_rows("forecast"), _HOURLY_FEEDS["forecast"])
 LOAD_HISTORICAL = flat_coordinates(bronze_rows("historical"), _HOURLY_FEEDS["historical"])
 LOAD_AIR_QUALITY = flat_coordinates(bronze_rows("air_quality"), _HOURLY_FEEDS["air_quality"])

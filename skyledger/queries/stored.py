@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from skyledger.lake import tables
 from skyledger.operators import changes, observations, rollups
 from skyledger.operators.grouping import stacked
+from skyledger.operators.joins import rows_not_in
 from skyledger.operators.scored_forecast import score_hourly_feeds
 from skyledger.operators.selection import with_flat_coordinates
 from skyledger.parallel import run_together
-from skyledger.plans import daily_run, derived, maintenance
+from skyledger.plans import daily_run, derived, incremental, maintenance
 from skyledger.plans.bronze import load_bronze
 from skyledger.queries.workspace import scratch_lake
 from skyledger.schemas import DOUBLE, SNAPSHOT, TEXT, columns, measures_of
+from skyledger.sources import feeds
 from skyledger.sources.datasets import read_answers, read_dataset
 
 # A derived table that the library does not know: describing it is all that a user has to do.
@@ -144,10 +146,18 @@ def refresh_changed_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.with_membership(write.table.read(), write.rows_written(), write.table.spec.key, "refreshed")
 
 
+def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily summary after new archive answers are loaded and only their days are computed again."""
+    lake = scratch_lake(spark, data_dir, [tables.HISTORICAL])
+    incremental.catch_up(lake, derived.WEATHER_SUMMARY)
+    load_bronze(lake, *_run_inputs(spark, data_dir), [feeds.HISTORICAL])
+    return incremental.catch_up(lake, derived.WEATHER_SUMMARY).table.read()
+
+
 def summary_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summaries that a reload would add, remove or change, from two stored versions of the table."""
     historical, batch = (read_dataset(spark, data_dir, name) for name in ("historical", "historical_reload"))
-    kept = historical.join(batch.select(*SNAPSHOT).distinct(), list(SNAPSHOT), "left_anti")
+    kept = rows_not_in(historical, batch.select(*SNAPSHOT))
     table = scratch_lake(spark).table(tables.SUMMARY_CELLS)
     for hourly in (historical, kept.unionByName(batch)):
         write = table.overwrite(rollups.daily_weather(hourly))

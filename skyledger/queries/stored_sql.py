@@ -130,6 +130,10 @@ REFRESH_CHANGED_CITIES = _merged(
     "hour, city",
 )
 
+REFRESH_CHANGED_DAYS = _merged(
+    _SILVER["weather_summary"], leading(daily_weather(_after_load("historical"))), "date, city"
+)
+
 _COMPARED = ["temp_avg", "total_precipitation"]
 
 SUMMARY_VERSION_DIFF = f"""

@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.lake import Lake, TableSpec
 from skyledger.operators.grouping import stacked
 from skyledger.scratch import scratch_folder
-from skyledger.sources.datasets import dataset_path, read_dataset
+from skyledger.sources.datasets import extract_path, has_extract, read_dataset
 
 
 def scratch_lake(spark: SparkSession, data_dir: str | None = None, bronze: Iterable[TableSpec] = ()) -> Lake:
-    """A new lake whose `bronze` tables start as the extracts of the same names."""
+    """A new lake whose `bronze` tables start as the datasets of the same names."""
     lake = Lake(spark, scratch_folder(spark, "lake"))
     for spec in bronze:
-        lake.table(spec).attach(dataset_path(data_dir, spec.name))
+        if has_extract(spark, data_dir, spec.name):
+            lake.table(spec).attach(extract_path(data_dir, spec.name))
+        else:
+            lake.table(spec).overwrite(read_dataset(spark, data_dir, spec.name))
     return lake
 
 

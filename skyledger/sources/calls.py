@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.calls import call_succeeded
 from skyledger.schemas import RESPONSES
 from skyledger.sources.feeds import STANDARD_FEEDS, Feed
-from skyledger.sources.run_requests import accepted
+from skyledger.sources.payloads import OK
+from skyledger.sources.run_requests import ACCEPTED, accepted
 
 CALL_KEY = ["request_id", "feed"]
 
+# How far a call can get. Its best attempt decides.
+OUTCOMES = ("rejected", "unanswered", "failed", "unloadable", "delivered")
+
 # Takes rows of `plan_calls` and returns one row of `schemas.RESPONSES` per attempt.
 Transport = Callable[[DataFrame], DataFrame]
 
@@ -59,6 +63,26 @@ def call_report(calls: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def outcomes_by_day(resolved: DataFrame, checked: DataFrame, feeds: Sequence[Feed] = STANDARD_FEEDS) -> DataFrame:
+    """Per day of request and feed, how many calls were asked for and how many ended in each of the `OUTCOMES`."""
+    asked = resolved.withColumn("feed", F.explode(F.lit([feed.name for feed in feeds])))
+    answers = checked.groupBy(*CALL_KEY).agg(
+        F.bool_or(call_succeeded()).alias("succeeded"), F.bool_or(F.col("verdict") == OK).alias("loadable")
+    )
+    outcome = (
+        F.when(F.col("verdict") != ACCEPTED, "rejected")
+        .when(F.col("succeeded").isNull(), "unanswered")
+        .when(~F.col("succeeded"), "failed")
+        .when(~F.col("loadable"), "unloadable")
+        .otherwise("delivered")
+    )
+    return (
+        asked.join(answers, CALL_KEY, "left")
+        .groupBy(F.col("requested_at").cast("date").alias("date"), "feed")
+        .agg(F.count("*").alias("requested"), *(F.count_if(outcome == name).alias(name) for name in OUTCOMES))
+    )
+
+
 def _parameters(feed: Feed) -> Column:
     parameters = feed.parameters()
     values = F.array(*(value.cast("string") for value in parameters.values()))

@@ -1,29 +1,44 @@
-"""A folder of Parquet extracts, one `<name>.parquet` file or folder per dataset."""
+"""The inputs of the ready-made queries: a folder with one `<name>.parquet` file or folder per dataset.
+
+The folder may also be the root of a lake. Its stored tables then stand in for the extracts that it lacks.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
-from skyledger.lake.tables import BRONZE
+from skyledger.files import Files
+from skyledger.lake import Lake
+from skyledger.lake.tables import BRONZE, LANDED_RESPONSES
 from skyledger.parallel import spread
 
+_STORED = {spec.name: spec for spec in (*BRONZE, LANDED_RESPONSES)}
+
 DATASET_SCHEMAS = {
     "locations": schemas.LOCATIONS,
     "run_requests": schemas.RUN_REQUESTS,
-    "responses": schemas.RESPONSES,
     "historical_reload": schemas.HOURLY_WEATHER,
-    **{spec.name: spec.schema for spec in BRONZE},
+    **{name: spec.schema for name, spec in _STORED.items()},
 }
 
 
-def dataset_path(data_dir: str, name: str) -> str:
+def extract_path(data_dir: str, name: str) -> str:
+    """Where a dataset's extract is looked for."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def has_extract(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds an extract of the dataset."""
+    path = extract_path(data_dir, name)
+    return Files(spark, path).exists(path)
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One dataset, with its declared schema."""
-    return spark.read.schema(DATASET_SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+    if name in _STORED and not has_extract(spark, data_dir, name):
+        return Lake(spark, data_dir).table(_STORED[name]).read()
+    return spark.read.schema(DATASET_SCHEMAS[name]).parquet(extract_path(data_dir, name))
 
 
 def read_answers(spark: SparkSession, data_dir: str) -> DataFrame:

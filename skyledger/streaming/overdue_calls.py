@@ -1,18 +1,18 @@
-"""Watching the services live: their failure rates, and the calls that get no answer in time."""
+"""Matching the request and response streams, to find the calls that get no successful answer in time."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.calls import call_succeeded
-from skyledger.functions.times import day_text
-from skyledger.lake import Lake, TableSpec, by_day, by_month
-from skyledger.operators.monitoring import sliding_health
-from skyledger.schemas import BOOLEAN, DOUBLE, LONG, RESPONSES, RUN_REQUESTS, TEXT, TIMESTAMP, columns
+from skyledger.functions.times import add_minutes
+from skyledger.lake import Lake, Table, TableSpec, by_week
+from skyledger.operators.joins import look_up, rows_in
+from skyledger.schemas import BOOLEAN, LONG, RESPONSES, RUN_REQUESTS, TEXT, TIMESTAMP, columns
 from skyledger.scratch import cached
 from skyledger.sources.calls import CALL_KEY, plan_calls
 from skyledger.sources.run_requests import resolve_requests
@@ -20,40 +20,22 @@ from skyledger.streaming.runner import CATCH_UP, Pace, read_landing, start_strea
 
 MINUTES_TO_ANSWER = 10
 
-FEED_HEALTH = TableSpec(
-    "gold",
-    "feed_health",
-    columns(feed=TEXT, window_start=TIMESTAMP, calls=LONG, failures=LONG, throttled=LONG, failure_rate=DOUBLE),
-    key=["feed", "window_start"],
-    partition_by=[by_month("window_start")],
-)
-
-# `day` is that of `moment`: when the call was asked for, or when the attempt was made.
+# `moment` is when the call was asked for, or when the attempt was made.
 CALL_STATUS = TableSpec(
     "gold",
     "call_status",
-    columns(request_id=LONG, feed=TEXT, day=TEXT, moment=TIMESTAMP, city=TEXT, attempts=LONG, answered=BOOLEAN),
-    key=[*CALL_KEY, "day"],
-    partition_by=[by_day("day")],
+    columns(request_id=LONG, feed=TEXT, moment=TIMESTAMP, city=TEXT, attempts=LONG, answered=BOOLEAN),
+    key=[*CALL_KEY, "moment"],
+    partition_by=[by_week("moment")],
 )
 CALL_ATTEMPTS = TableSpec(
     "state",
     "call_attempts",
-    columns(request_id=LONG, feed=TEXT, day=TEXT, moment=TIMESTAMP, response_id=LONG, succeeded=BOOLEAN),
-    partition_by=[by_day("day")],
+    columns(request_id=LONG, feed=TEXT, moment=TIMESTAMP, response_id=LONG, succeeded=BOOLEAN),
+    partition_by=[by_week("moment")],
 )
 
-_CALL = [*CALL_KEY, "day", "moment", "city"]
-
-
-def start_feed_health(lake: Lake, responses_folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep `FEED_HEALTH` current: each feed's calls over the last hour, every quarter of an hour."""
-    windows = sliding_health(read_landing(lake, responses_folder, RESPONSES, pace))
-
-    def store(changed: DataFrame, _: int) -> None:
-        lake.table(FEED_HEALTH).upsert(changed)
-
-    return start_stream(lake, "feed_health", windows, store, pace)
+_CALL = [*CALL_KEY, "moment", "city"]
 
 
 def start_call_watch(
@@ -67,7 +49,7 @@ def start_call_watch(
     attempts = read_landing(lake, responses_folder, RESPONSES, pace).select(
         *CALL_KEY, F.col("fetched_at").alias("moment"), "response_id", call_succeeded().alias("succeeded")
     )
-    events = calls.unionByName(attempts, allowMissingColumns=True).withColumn("day", day_text(F.col("moment")))
+    events = calls.unionByName(attempts, allowMissingColumns=True)
     return start_stream(lake, "call_watch", events, lambda batch, _: _merge_events(lake, batch), pace)
 
 
@@ -77,7 +59,7 @@ def read_overdue_calls(lake: Lake, now: datetime | None = None) -> DataFrame:
         lake.table(CALL_STATUS)
         .read_or_empty()
         .where(~F.col("answered"))
-        .select(*CALL_KEY, "city", _shifted(MINUTES_TO_ANSWER).alias("deadline"), "attempts")
+        .select(*CALL_KEY, "city", add_minutes(F.col("moment"), MINUTES_TO_ANSWER).alias("deadline"), "attempts")
     )
     return overdue if now is None else overdue.where(F.col("deadline") < F.lit(str(now)).cast(TIMESTAMP))
 
@@ -92,29 +74,23 @@ def _merge_events(lake: Lake, batch: DataFrame) -> None:
         new_attempts = events.where(F.col("response_id").isNotNull()).select(*CALL_ATTEMPTS.columns)
         log.append(new_attempts)
         new_calls = events.where(F.col("response_id").isNull()).select(*_CALL)
-        known_calls = status.read_matching(_keys_within(new_attempts, -MINUTES_TO_ANSWER)).select(*_CALL)
-        with cached(new_calls.unionByName(known_calls).distinct()) as calls:
-            status.upsert(_judged(calls, log.read_partitions_of(_keys_within(calls, MINUTES_TO_ANSWER))))
+        known_calls = rows_in(_read_near(status, new_attempts, -MINUTES_TO_ANSWER), new_attempts.select(*CALL_KEY))
+        with cached(new_calls.unionByName(known_calls.select(*_CALL)).distinct()) as calls:
+            status.upsert(_judged(calls, _read_near(log, calls, MINUTES_TO_ANSWER)))
 
 
 def _judged(calls: DataFrame, logged: DataFrame) -> DataFrame:
     """Each call with its number of `attempts` in time, and whether one of them `answered` it."""
-    attempts = logged.select(*CALL_KEY, F.col("moment").alias("fetched_at"), "response_id", "succeeded")
-    in_time = F.col("fetched_at").between(F.col("moment"), _shifted(MINUTES_TO_ANSWER))
-    answers = (
-        attempts.join(calls, CALL_KEY)
-        .where(in_time)
+    attempts = look_up(logged.withColumnRenamed("moment", "fetched_at"), calls, CALL_KEY)
+    in_time = F.col("fetched_at").between(F.col("moment"), add_minutes(F.col("moment"), MINUTES_TO_ANSWER))
+    return (
+        calls.unionByName(attempts.where(in_time), allowMissingColumns=True)
         .groupBy(*_CALL)
-        .agg(F.count_distinct("response_id").alias("attempts"), F.bool_or("succeeded").alias("answered"))
+        .agg(F.count_distinct("response_id").alias("attempts"), (F.count_if("succeeded") > 0).alias("answered"))
     )
-    return calls.join(answers, _CALL, "left").fillna({"attempts": 0, "answered": False})
-
-
-def _keys_within(events: DataFrame, minutes: int) -> DataFrame:
-    """Each event's call, under its own day and under the day that lies `minutes` away."""
-    days = F.array_distinct(F.array("day", day_text(_shifted(minutes))))
-    return events.select(*CALL_KEY, F.explode(days).alias("day"))
 
 
-def _shifted(minutes: int) -> Column:
-    return F.timestamp_add("MINUTE", F.lit(minutes), "moment")
+def _read_near(table: Table, events: DataFrame, minutes: int) -> DataFrame:
+    """The partitions of a table that hold the events' moments, or the moments that lie `minutes` away."""
+    moments = F.array("moment", add_minutes(F.col("moment"), minutes))
+    return table.read_partitions_of(events.select(F.explode(moments).alias("moment")))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger import cli
-from skyledger.schemas import RESPONSES
+from skyledger import cli, commands
+from skyledger.lake import Lake
+from skyledger.schemas import HOURLY_WEATHER, RESPONSES, RUN_REQUESTS
 from tests.support.compare import tuples
-from tests.support.rows import MIDNIGHT, body_for, response, write_extracts
+from tests.support.rows import MIDNIGHT, body_for, frame, hourly_row, response, write_extracts, write_parquet
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +20,7 @@ def root(spark, tmp_path_factory):
     extracts = write_extracts(
         folder / "extracts",
         run_requests=[{"request_id": 1, "requested_at": MIDNIGHT, "city": "salta"}],
-        responses=[response(i, feed, [20.0] * 12, city="salta") for i, feed in enumerate(cli.FEEDS)],
+        responses=[response(i, feed, [20.0] * 12, city="salta") for i, feed in enumerate(commands.FEEDS)],
     )
     root = ["--root", str(folder / "lake")]
     inputs = ["--requests", f"{extracts}/run_requests.parquet", "--responses", f"{extracts}/responses.parquet"]
@@ -36,7 +39,7 @@ def shown(spark, capsys):
     return run
 
 
-@pytest.mark.parametrize("report", cli.REPORTS)
+@pytest.mark.parametrize("report", commands.REPORTS)
 def test_every_report_has_rows(shown, root, report):
     assert shown("report", report, *root).count("\n|") >= 2
 
@@ -49,6 +52,37 @@ def test_tables_are_counted_shown_and_maintained(shown, root):
     assert "HIGH_ALERT" not in shown("show", "gold", "forecast_combined", "--city", "rosario", *root)
 
 
+def test_catching_up_supersedes_folders_that_are_then_listed_as_unused(shown, root):
+    assert "|gold|forecast_combined|1|1|19|" in shown("catch-up", *root)
+    assert shown("unused", "gold", "forecast_combined", *root).count("date_month=2025-12") == 1
+    assert "date_month" not in shown("unused", "gold", "forecast_combined", "--keep-versions", "2", *root)
+
+
+def test_queries_run_on_a_lake_without_changing_it(shown, root):
+    files = set(Path(root[1]).rglob("*"))
+    assert "|12|240.0|20.0|" in shown("query", "rain_events", root[1])
+    assert "|2025-12-01|salta|live|12|" in shown("query", "archive_old_snapshots", root[1])
+    assert set(Path(root[1]).rglob("*")) == files
+
+
+def test_data_with_a_folder_per_day_and_city_can_be_attached(spark, shown, tmp_path):
+    rows = frame(spark, [hourly_row(0, "007")], HOURLY_WEATHER)
+    rows.write.partitionBy("date_retrieved", "city").parquet(str(tmp_path / "old"))
+    with pytest.raises(FileNotFoundError):
+        shown("attach", "bronze", "forecast", str(tmp_path / "misspelt"), "--root", str(tmp_path))
+    shown("attach", "bronze", "forecast", str(tmp_path / "old"), "--root", str(tmp_path))
+    assert tuples(Lake(spark, tmp_path).read("bronze", "forecast")) == tuples(rows)
+
+
+def test_a_stream_catches_up_and_its_table_can_be_shown(shown, tmp_path):
+    request = {"request_id": 1, "requested_at": MIDNIGHT, "city": "salta"}
+    write_parquet(tmp_path / "run_requests" / "0.parquet", [request], RUN_REQUESTS)
+    write_parquet(tmp_path / "responses" / "0.parquet", [response(1)], RESPONSES)
+    root = ["--root", str(tmp_path / "lake")]
+    assert "|gold|call_status|4|1|6|" in shown("stream", "overdue", "--landing", str(tmp_path), *root)
+    assert shown("show", "gold", "call_status", *root).count("|false|") == 3
+
+
 def test_a_query_result_can_be_written(spark, sample_dir, tmp_path):
     cli.main(["query", "best_outdoor_days", sample_dir, "--output", str(tmp_path / "best")], spark)
     assert tuples(spark.read.parquet(str(tmp_path / "best")), "position") == [(1,), (2,), (3,), (4,), (5,)]
@@ -62,5 +96,5 @@ def test_a_probe_profiles_the_answer_or_says_why_not(shown, monkeypatch, status,
         "status": F.lit(status),
         "body": F.lit(body_for("air_quality")),
     }
-    monkeypatch.setattr(cli, "_live_transport", lambda: lambda calls: calls.withColumns(answer).to(RESPONSES))
+    monkeypatch.setattr(commands, "_live_transport", lambda: lambda calls: calls.withColumns(answer).to(RESPONSES))
     assert expected in shown("probe", "air_quality", "--latitude", "-34.6", "--longitude", "-58.4")

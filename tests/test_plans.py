@@ -48,7 +48,7 @@ def test_a_daily_rollup_is_one_shuffle_between_two_hash_aggregations(spark, samp
 @pytest.mark.parametrize("query", [hourly.rain_events, hourly.stuck_sensor_runs, hourly.rolling_air_quality])
 def test_a_series_is_reduced_before_it_is_partitioned_by_city(spark, sample_dir, plan_of, query):
     last, first = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(query(spark, sample_dir), "simple"))
-    assert re.findall(r"(\w+)#", first) == ["city", "hour_start", "retrieved"]
+    assert re.findall(r"(\w+)#", first) == ["city", "block", "retrieved"]
     assert re.findall(r"(\w+)#", last) == ["city"]
 
 

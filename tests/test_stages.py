@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import json
-import threading
-from contextlib import contextmanager
 
 import pytest
 
 from skyledger.lake import Lake, TableNotFoundError, tables
-from skyledger.lake.versions import VersionFiles
 from skyledger.operators.profiling import table_size
 from skyledger.plans import backlog, daily_run, derived, maintenance
 from skyledger.schemas import HOURLY_AIR, HOURLY_WEATHER, LOCATIONS, RESPONSES, RUN_REQUESTS
 from skyledger.sources.catalogue import built_in_catalogue
 from skyledger.sources.feeds import STANDARD_FEEDS
 from tests.support.compare import tuples
+from tests.support.failures import power_cut_after
 from tests.support.rows import MIDNIGHT, NAN, frame, hourly_row, response
 
 WEATHER_BODY = {
@@ -40,25 +38,6 @@ AIR_BODY = {
 }
 
 
-class PowerCut(Exception):
-    pass
-
-
-@contextmanager
-def power_cut_after(writes: int):
-    """Let that many table writes become visible, and fail all later ones."""
-    allowed, publish = threading.Semaphore(writes), VersionFiles.publish
-
-    def failing_publish(self, version):
-        if not allowed.acquire(blocking=False):
-            raise PowerCut
-        publish(self, version)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(PowerCut):
-        patch.setattr(VersionFiles, "publish", failing_publish)
-        yield
-
-
 def run_day(lake: Lake, day: int = 0):
     bodies = {"forecast": WEATHER_BODY, "historical": WEATHER_BODY, "air_quality": AIR_BODY}
     changes = {"city": "buenos_aires", "minute": day * 24 * 60}
@@ -236,5 +215,13 @@ def test_compaction_merges_files_and_keeps_the_rows(spark, lake):
     assert tuples(table.read()) == tuples(before)
 
 
+def test_compaction_leaves_whole_partitions_alone(spark, lake):
+    table = lake.table(tables.FORECAST)
+    for day in ("2025-12-01", "2025-12-02", "2025-12-02"):
+        table.append(frame(spark, [hourly_row(0, retrieved=day)], HOURLY_WEATHER))
+    assert tuples(maintenance.compact(lake, tables.FORECAST).rows_written(), "date_retrieved") == [("2025-12-02",)] * 2
+    assert table.read().count() == 3
+
+
 def test_a_table_without_cities_has_no_city_count(spark):
     assert tuples(table_size(spark.range(3))) == [(3, None, 1)]

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.schemas import HOURLY_AIR, HOURLY_WEATHER, LOCATIONS, RESPONSES, RUN_REQUESTS
-from skyledger.streaming import bronze, current_forecast, episodes, rollups, service_calls
+from skyledger.streaming import bronze, current_forecast, episodes, feed_health, overdue_calls, rollups
 from skyledger.streaming.runner import Pace
 from tests.support.compare import tuples
 from tests.support.rows import MIDNIGHT, frame, hourly_row, response, write_parquet
@@ -143,22 +143,31 @@ def test_a_late_hour_joins_two_pollution_runs(lake, air):
 
 
 def test_feed_health_counts_a_redelivered_response_once(lake, responses):
-    job = service_calls.start_feed_health, lake, responses.path, Pace(files_per_batch=1)
+    job = feed_health.start_feed_health, lake, responses.path, Pace(files_per_batch=1)
     responses.deliver(response(1, status=429), response(2, minute=10_000))
     responses.deliver(response(1, status=429), response(3, minute=59), response(4, minute=60))
     crash_and_catch_up(*job)
-    health = tuples(lake.table(service_calls.FEED_HEALTH).read())
+    health = tuples(lake.table(feed_health.FEED_HEALTH).read())
     assert [row[2:] for row in health if row[1] == MIDNIGHT] == [(2, 1, 1, 0.5)]
     assert sum(row[2] for row in health) == 4 * 4
 
 
+def test_a_health_window_spans_the_turn_of_the_week(lake, responses):
+    assert MIDNIGHT.weekday() == 0
+    for number, minute in enumerate([-1, 1, -50]):
+        responses.deliver(response(number, minute=minute))
+        catch_up(feed_health.start_feed_health, lake, responses.path)
+    health = tuples(lake.table(feed_health.FEED_HEALTH).read(), "window_start", "calls")
+    assert [calls for _, calls in health] == [1, 1, 1, 2, 2, 2, 2, 1]
+
+
 def test_only_the_time_of_an_attempt_decides_whether_a_call_is_overdue(spark, lake, responses, tmp_path):
     requests = Landing(tmp_path / "requests", RUN_REQUESTS)
     catalogue = frame(spark, [("a", 0.0, 0.0)], LOCATIONS)
-    job = service_calls.start_call_watch, lake, requests.path, responses.path, catalogue
+    job = overdue_calls.start_call_watch, lake, requests.path, responses.path, catalogue
 
     def overdue(now=None):
-        return dict(tuples(service_calls.read_overdue_calls(lake, now), "feed", "attempts"))
+        return dict(tuples(overdue_calls.read_overdue_calls(lake, now), "feed", "attempts"))
 
     failed = response(2, "historical", minute=-5, status=503)
     responses.deliver(response(1, minute=5), failed, response(3, "nearest_stations", minute=6))

@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
 from skyledger.lake import Lake, TableSpec, tables
+from skyledger.literals import small_table
 from skyledger.operators import profiling, reports
 from skyledger.operators.selection import select_cities
-from skyledger.parallel import spread
 from skyledger.plans import daily_run, derived, incremental, maintenance
 from skyledger.plans.bronze import load_bronze
 from skyledger.queries.index import all_queries
@@ -142,15 +142,14 @@ def attach(spark: SparkSession, options: Namespace) -> DataFrame:
 def compact(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge the folders of the partitions that many small writes have fragmented."""
     lake = _lake(spark, options)
-    spec = lake.open(options.layer, options.table).spec
-    maintenance.compact(lake, spec)
-    return daily_run.table_sizes(lake, [spec])
+    write = lake.open(options.layer, options.table).compact()
+    return daily_run.table_sizes(lake, [write.table.spec])
 
 
 def unused(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the folders that a table's newest versions do not need."""
     folders = _lake(spark, options).open(options.layer, options.table).unused_folders(options.keep_versions)
-    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+    return small_table(spark, [(folder,) for folder in folders], schemas.columns(folder=schemas.TEXT))
 
 
 def archive(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -190,7 +189,7 @@ def _extraction_inputs(spark: SparkSession, options: Namespace) -> tuple[DataFra
         cities, requested_at = options.cities or DEFAULT_CITIES, options.requested_at or _now()
         requests = requests_for(spark, cities, requested_at, options.lookback_days, options.end_date)
     if options.responses:
-        answers = spread(spark.read.schema(schemas.RESPONSES).parquet(options.responses))
+        answers = spark.read.schema(schemas.RESPONSES).parquet(options.responses)
     else:
         answers = _live_transport()
     return requests, _catalogue(spark, options), answers

@@ -16,14 +16,17 @@ SAME_READING = 1e-6
 
 
 def at_least(value: Column, threshold: float | Column) -> Column:
+    """Whether the value is on the threshold or over it."""
     return value >= threshold - TOLERANCE
 
 
 def above(value: Column, threshold: float) -> Column:
+    """Whether the value is over the threshold and not on it."""
     return value > threshold + TOLERANCE
 
 
 def below(value: Column, threshold: float) -> Column:
+    """Whether the value is under the threshold and not on it."""
     return value < threshold - TOLERANCE
 
 

@@ -5,27 +5,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.files import Files
 from skyledger.lake.layout import TableSpec
-from skyledger.lake.versions import Version
+from skyledger.lake.versions import Labels, Place, Version, partition_of, place_of
+from skyledger.literals import small_table
 from skyledger.schemas import TEXT, extended
 
-# A partition: its label at each level.
-Labels = tuple[str | None, ...]
-
 _WRITE_ID = "write_id"
-_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
-
-
-def place_of(folder: str) -> tuple[str, Labels]:
-    """The write id and the partition in a folder's name, as Spark reads them."""
-    write_id, *labels = (unquote(level.partition("=")[2]) for level in folder.split("/"))
-    return write_id, tuple(None if label == _NULL_LABEL else label for label in labels)
 
 
 class Folders:
@@ -41,23 +31,19 @@ class Folders:
         """A version's rows, or those in some of its partitions, in the declared column order."""
         return self.read_labelled(version, partitions).to(self._spec.schema)
 
+    def read_places(self, version: Version, places: Collection[Place]) -> DataFrame:
+        """The rows that `version.without(places)` lacks."""
+        folders = [folder for folder in version.folders if place_of(folder) in places]
+        attached = self._scan_attached(version, {labels for write_id, labels in places if write_id is None})
+        return self._union([*self._scan(folders), *attached]).to(self._spec.schema)
+
     def read_labelled(self, version: Version, partitions: Collection[Labels] | None = None) -> DataFrame:
         """Like `read`, with the further columns that `places_of` needs."""
-        parts = []
-        if folders := [name for name in version.folders if partitions is None or place_of(name)[1] in partitions]:
-            reader = self._spark.read.schema(self._labelled_schema).option("basePath", self._path)
-            parts.append(reader.parquet(*(f"{self._path}/{name}" for name in folders)))
-        if version.attached:
-            attached = self._labelled(self._spark.read.schema(self._spec.schema).parquet(version.attached))
-            if version.rewritten:
-                attached = attached.where(~self._is_in(version.rewritten))
-            if partitions is not None:
-                attached = attached.where(self._is_in(partitions))
-            parts.append(attached.withColumn(_WRITE_ID, F.lit(None).cast(TEXT)))
-        return reduce(DataFrame.unionByName, parts) if parts else self._no_rows()
-
-    def places_of(self, labelled: DataFrame) -> set[tuple[str | None, Labels]]:
-        """The write ids and partitions that stored rows come from. Attached rows have no write id."""
+        folders = [folder for folder in version.folders if partitions is None or partition_of(folder) in partitions]
+        return self._union([*self._scan(folders), *self._scan_attached(version, partitions)])
+
+    def places_of(self, labelled: DataFrame) -> set[Place]:
+        """The places that stored rows come from."""
         places = labelled.select(_WRITE_ID, *self._levels).distinct().collect()
         return {(write_id, tuple(labels)) for write_id, *labels in places}
 
@@ -75,7 +61,7 @@ class Folders:
         if mismatched := declared ^ set(rows.dtypes):
             raise ValueError(f"the rows and {self._spec.name} differ in the columns {sorted(mismatched)}")
         write = f"{_WRITE_ID}={uuid.uuid4().hex}"
-        labelled = self._labelled(rows)
+        labelled = self._labelled(rows.to(self._spec.schema))
         if rebalance:
             labelled = labelled.hint("rebalance", *self._levels)
         if order := [*self._levels, *self._spec.sort_by]:
@@ -99,9 +85,27 @@ class Folders:
             ]
         return folders
 
+    def _scan(self, folders: list[str]) -> list[DataFrame]:
+        if not folders:
+            return []
+        reader = self._spark.read.schema(self._labelled_schema).option("basePath", self._path)
+        return [reader.parquet(*(f"{self._path}/{folder}" for folder in folders))]
+
+    def _scan_attached(self, version: Version, partitions: Collection[Labels] | None) -> list[DataFrame]:
+        if not version.attached:
+            return []
+        rows = self._labelled(self._spark.read.schema(self._spec.schema).parquet(version.attached))
+        if version.rewritten:
+            rows = rows.where(~self._is_in(version.rewritten))
+        if partitions is not None:
+            rows = rows.where(self._is_in(partitions))
+        return [rows.withColumn(_WRITE_ID, F.lit(None).cast(TEXT))]
+
+    def _union(self, scans: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, scans) if scans else small_table(self._spark, [], self._labelled_schema)
+
     def _labelled(self, rows: DataFrame) -> DataFrame:
-        labels = {partition.name: partition.label() for partition in self._spec.partitions}
-        return rows.select(*self._spec.columns).withColumns(labels)
+        return rows.withColumns({partition.name: partition.label() for partition in self._spec.partitions})
 
     def _is_in(self, partitions: Collection[Labels]) -> Column:
         if len(self._levels) == 1 and (None,) not in partitions:
@@ -110,7 +114,3 @@ class Folders:
             return label.isNotNull() & label.isin([labels[0] for labels in partitions])
         listed = [F.lit(list(labels)).cast("array<string>") for labels in partitions]
         return F.array(*self._levels).cast("array<string>").isin(listed)
-
-    def _no_rows(self) -> DataFrame:
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self._labelled_schema)
-        return self._spark.range(0).selectExpr(*nulls).limit(0)

@@ -19,6 +19,7 @@ class Partition:
     to_label: Callable[[Column], Column]
 
     def label(self) -> Column:
+        """A row's label at this level."""
         return self.to_label(F.col(self.column)).cast("string")
 
 
@@ -74,10 +75,12 @@ class TableSpec:
 
     @property
     def columns(self) -> list[str]:
+        """The column names in their declared order."""
         return self.schema.fieldNames()
 
     @property
     def partitions(self) -> list[Partition]:
+        """The folder levels, outermost first."""
         return [by_value(level) if isinstance(level, str) else level for level in self.partition_by]
 
     def partitions_follow_from(self, columns: Sequence[str]) -> bool:

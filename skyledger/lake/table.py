@@ -13,10 +13,8 @@ can simply be repeated. A table takes one writer at a time.
 
 from __future__ import annotations
 
-import dataclasses
 import logging
 import operator
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -25,10 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.files import Files
-from skyledger.lake.folders import Folders, Labels, place_of
+from skyledger.lake.folders import Folders
 from skyledger.lake.layout import TableSpec
-from skyledger.lake.versions import Version, VersionFiles
-from skyledger.parallel import leaves_cores_idle, run_together
+from skyledger.lake.versions import Labels, Version, VersionFiles, partition_of
+from skyledger.parallel import run_together
 from skyledger.scratch import cached
 
 logger = logging.getLogger(__name__)
@@ -55,7 +53,7 @@ class WriteResult:
     @property
     def partitions(self) -> set[Labels]:
         """The partitions that the batch has rows for."""
-        return {place_of(folder)[1] for folder in self.batch_folders}
+        return set(map(partition_of, self.batch_folders))
 
     def rows_before(self) -> DataFrame:
         """The table as the write found it."""
@@ -78,31 +76,24 @@ class Table:
 
     def versions(self) -> list[int]:
         """The numbers of the stored versions, oldest first."""
-        return self._versions.numbers()
+        return list(range(1, self._versions.newest().number + 1))
 
     def exists(self) -> bool:
         """Whether the table was ever written, be it without rows."""
-        return bool(self.versions())
+        return self._versions.has(1)
 
     def current_version(self) -> int:
         """The number of the newest version. An absent table is an error."""
-        if not (numbers := self.versions()):
-            raise TableNotFoundError(f"there is no table at {self.path}")
-        return numbers[-1]
+        return self._load(None).number
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version. Later writes do not affect the result."""
-        if version is not None and version not in self.versions():
-            raise TableNotFoundError(f"{self.path} has no version {version}")
-        return self.folders.read(self._versions.load(version or self.current_version()))
+        return self.folders.read(self._load(version))
 
     def read_changed_partitions(self, earlier: int, later: int) -> DataFrame:
         """The rows of both versions in the partitions that were written between them."""
-        old, new = self._versions.load(earlier), self._versions.load(later)
-        partitions = None
-        if old.attached == new.attached:
-            partitions = {place_of(folder)[1] for folder in set(old.folders) ^ set(new.folders)}
-            partitions |= set(old.rewritten) ^ set(new.rewritten)
+        old, new = self._load(earlier), self._load(later)
+        partitions = new.changed_since(old)
         return self.folders.read(old, partitions).unionByName(self.folders.read(new, partitions))
 
     def read_or_empty(self) -> DataFrame:
@@ -115,12 +106,6 @@ class Table:
         can_prune = current.has_data and self.spec.partitions_follow_from(rows.columns)
         return self.folders.read(current, self.folders.partitions_of(rows) if can_prune else None)
 
-    def read_fragmented_partitions(self) -> DataFrame:
-        """The stored rows of the partitions that are spread over several folders."""
-        current = self._versions.newest()
-        folders = Counter(place_of(folder)[1] for folder in current.folders)
-        return self.folders.read(current, {partition for partition, count in folders.items() if count > 1})
-
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with some row of `keys` in all its columns."""
         return _joined(keys, _equal_in(keys.columns), "left_semi")(self.read_partitions_of(keys))
@@ -133,7 +118,7 @@ class Table:
         files = Files(self._spark, path)
         if not files.exists(path):
             raise FileNotFoundError(path)
-        self._versions.publish(Version(number=1, attached=files.absolute(path)))
+        self._versions.publish(Version(attached=files.absolute(path)))
         return self
 
     def append(self, batch: DataFrame) -> WriteResult:
@@ -150,18 +135,12 @@ class Table:
     def overwrite(self, batch: DataFrame) -> WriteResult:
         """Make the batch the whole table. It may be computed from the table itself."""
         write = self._begin(batch)
-        return self._publish(write, dataclasses.replace(write.previous, folders=[], attached=None, rewritten=[]))
+        return self._publish(write, Version(write.previous.number))
 
     def overwrite_partitions(self, batch: DataFrame) -> WriteResult:
         """Make the batch the whole content of the partitions that it has rows for, and keep the others."""
         write = self._begin(batch)
-        partitions, current = write.partitions, write.previous
-        kept = dataclasses.replace(
-            current,
-            folders=[folder for folder in current.folders if place_of(folder)[1] not in partitions],
-            rewritten=current.rewritten + list(partitions - set(current.rewritten)) if current.attached else [],
-        )
-        return self._publish(write, kept)
+        return self._publish(write, write.previous.without_partitions(write.partitions))
 
     def upsert(
         self, batch: DataFrame, on: Sequence[str] | None = None, *, condition: str | Column | None = None
@@ -216,6 +195,11 @@ class Table:
         )
         return self._publish(write, updated)
 
+    def compact(self) -> WriteResult:
+        """Rewrite each partition that many small writes have fragmented into one folder, and leave the others."""
+        current = self._versions.newest()
+        return self.overwrite_partitions(self.folders.read(current, current.fragmented()))
+
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The data folders that the newest versions do not need, for a retention job to clear away.
 
@@ -227,6 +211,15 @@ class Table:
         used = {folder for version in kept for folder in version.folders}
         return [f"{self.path}/{folder}" for folder in self.folders.on_disk() if folder not in used]
 
+    def _load(self, number: int | None) -> Version:
+        if not self.exists():
+            raise TableNotFoundError(f"there is no table at {self.path}")
+        if number is None:
+            return self._versions.newest()
+        if not self._versions.has(number):
+            raise TableNotFoundError(f"{self.path} has no version {number}")
+        return self._versions.load(number)
+
     def _begin(self, batch: DataFrame | None) -> WriteResult:
         current = self._versions.newest()
         return WriteResult(self, current, [] if batch is None else self.folders.write(batch))
@@ -234,9 +227,8 @@ class Table:
     def _publish(self, write: WriteResult, kept: Version) -> WriteResult:
         # A write that changes nothing needs no new version, unless it is the one that creates the table.
         if write.batch_folders or kept != write.previous or kept.number == 0:
-            folders = kept.folders + write.batch_folders
-            self._versions.publish(dataclasses.replace(kept, number=kept.number + 1, folders=folders))
-            logger.info("%s is at version %d, with %d folders", self.path, kept.number + 1, len(folders))
+            self._versions.publish(kept.plus(write.batch_folders))
+            logger.info("%s is at version %d", self.path, kept.number + 1)
         return write
 
     def _without(
@@ -255,15 +247,9 @@ class Table:
         places = self.folders.places_of(affected(self.folders.read_labelled(current, partitions)))
         if not places:
             return current
-        touched = [folder for folder in current.folders if place_of(folder) in places]
-        rows = self.folders.read(dataclasses.replace(current, folders=touched), {labels for _, labels in places})
-        # Stored rows are already grouped by partition, so they are shuffled only to gain parallelism.
-        copies = self.folders.write(rewrite(rows), rebalance=leaves_cores_idle(rows))
-        return dataclasses.replace(
-            current,
-            folders=sorted(set(current.folders) - set(touched)) + copies,
-            rewritten=current.rewritten + [labels for write_id, labels in places if write_id is None],
-        )
+        # Stored rows are already grouped by partition, so copying them takes no shuffle.
+        copies = self.folders.write(rewrite(self.folders.read_places(current, places)), rebalance=False)
+        return current.without(places).plus(copies)
 
     def _partitions_to_search(self, write: WriteResult, on: Sequence[str]) -> set[Labels] | None:
         return write.partitions if self.spec.partitions_follow_from(on) else None

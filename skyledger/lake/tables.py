@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
-from skyledger.lake.layout import TableSpec, by_bucket, by_day, by_month
+from skyledger.lake.layout import TableSpec, by_bucket, by_day, by_month, by_week
 
 
 def snapshot_table(layer: str, name: str, schema: StructType) -> TableSpec:
@@ -55,7 +55,7 @@ CORE = (*BRONZE, *SILVER, FORECAST_COMBINED)
 SUMMARY_CELLS = cell_table("weather_summary_cells", schemas.DAILY_WEATHER)
 
 LANDED_RESPONSES = TableSpec(
-    "landing", "responses", schemas.RESPONSES, partition_by=[by_month("fetched_at")], sort_by=["request_id"]
+    "landing", "responses", schemas.RESPONSES, partition_by=[by_week("fetched_at")], sort_by=["request_id"]
 )
 REJECTED_REQUESTS = TableSpec("quarantine", "requests", schemas.RESOLVED_REQUESTS, key=["request_id"])
 REJECTED_RESPONSES = TableSpec(

@@ -1,17 +1,39 @@
 """The small numbered files that say which folders make up a table.
 
-Data is only ever written to new folders. A write becomes visible when the next version file gets its
-name, so readers see all of it or none.
+Overwriting Parquet in place deletes the old files before the new ones are all there, so a failure in between
+loses rows. Here data is only ever written to new folders, and a write becomes visible when the next list of
+folders gets its name. Readers see all of it or none.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import asdict, dataclass, field
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field, replace
+from urllib.parse import unquote
 
 from skyledger.files import Files
 
+# A partition is its label at each level. A place is a write's part of one; attached data has no write id.
+Labels = tuple[str | None, ...]
+Place = tuple[str | None, Labels]
+
+_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
+
+
+def place_of(folder: str) -> Place:
+    """The write id and the partition in a folder's name, as Spark reads them."""
+    write_id, *labels = (unquote(level.partition("=")[2]) for level in folder.split("/"))
+    return write_id, tuple(None if label == _NULL_LABEL else label for label in labels)
+
+
+def partition_of(folder: str) -> Labels:
+    """The partition that a folder belongs to."""
+    return place_of(folder)[1]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -24,12 +46,42 @@ class Version:
     number: int = 0
     folders: list[str] = field(default_factory=list)
     attached: str | None = None
-    rewritten: list[tuple[str | None, ...]] = field(default_factory=list)
+    rewritten: list[Labels] = field(default_factory=list)
 
     @property
     def has_data(self) -> bool:
+        """Whether there is anything to read."""
         return bool(self.folders or self.attached)
 
+    def without(self, places: Collection[Place]) -> Version:
+        """This version less its rows at those places."""
+        detached = {labels for write_id, labels in places if self.attached and write_id is None}
+        return replace(
+            self,
+            folders=[folder for folder in self.folders if place_of(folder) not in places],
+            rewritten=[*self.rewritten, *detached.difference(self.rewritten)],
+        )
+
+    def without_partitions(self, partitions: Collection[Labels]) -> Version:
+        """This version less all its rows in those partitions."""
+        written = {place_of(folder) for folder in self.folders if partition_of(folder) in partitions}
+        return self.without(written | {(None, labels) for labels in partitions})
+
+    def plus(self, folders: list[str]) -> Version:
+        """This version with more folders."""
+        return replace(self, folders=self.folders + folders)
+
+    def changed_since(self, earlier: Version) -> set[Labels] | None:
+        """The partitions that were written after an earlier version; `None` stands for all."""
+        if self.attached != earlier.attached:
+            return None
+        written = set(map(partition_of, set(self.folders) ^ set(earlier.folders)))
+        return written | (set(self.rewritten) ^ set(earlier.rewritten))
+
+    def fragmented(self) -> set[Labels]:
+        """The partitions that are spread over several folders."""
+        return {labels for labels, count in Counter(map(partition_of, self.folders)).items() if count > 1}
+
 
 class VersionFiles:
     """The version files of the table at `table_path`."""
@@ -38,24 +90,32 @@ class VersionFiles:
         self._files = files
         self._folder = f"{table_path}/_versions"
 
-    def numbers(self) -> list[int]:
-        names = self._files.names(self._folder)
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    def has(self, number: int) -> bool:
+        """Whether that version was published."""
+        return self._files.exists(self._path(number))
 
     def load(self, number: int) -> Version:
+        """A published version."""
         stored = json.loads(self._files.read_text(self._path(number)))
         return Version(**stored | {"rewritten": list(map(tuple, stored["rewritten"]))})
 
     def newest(self) -> Version:
-        """The current version, which is number 0 and empty for a table that was never written."""
-        numbers = self.numbers()
-        return self.load(numbers[-1]) if numbers else Version()
-
-    def publish(self, version: Version) -> None:
-        """Make a version current. Raises `FileExistsError` if another writer took its number first."""
+        """The current version, which is number 0 and empty for a table that was never written.
+
+        Numbers have no gaps, so a few probes find it. A stream leaves far too many files to list each time.
+        """
+        beyond = 1
+        while self.has(beyond):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda number: not self.has(number))
+        return self.load(number) if number else Version()
+
+    def publish(self, changed: Version) -> None:
+        """Make a changed version current, under the next number. `FileExistsError` if another writer was first."""
+        following = replace(changed, number=changed.number + 1)
         draft = f"{self._folder}/{uuid.uuid4().hex}.draft"
-        self._files.create_text(draft, json.dumps(asdict(version), indent=1))
-        self._files.rename(draft, self._path(version.number))
+        self._files.create_text(draft, json.dumps(asdict(following), indent=1))
+        self._files.rename(draft, self._path(following.number))
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"

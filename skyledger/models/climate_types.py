@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from skyledger.functions.thresholds import TOLERANCE
 from skyledger.lake import Lake, TableSpec
+from skyledger.literals import small_table
 from skyledger.operators.grouping import with_rows_before
 from skyledger.schemas import DOUBLE, INT, WEATHER_MEASURES, columns
 
@@ -63,7 +64,7 @@ def fit(lake: Lake, cities: DataFrame, clusters: int = 5, may_move: float = 0.01
         if moved <= may_move * count:
             break
     rows = [(cluster, centre, mean, deviation) for cluster, centre in centres.items()]
-    lake.table(MODEL).overwrite(lake.spark.createDataFrame(rows, MODEL.schema))
+    lake.table(MODEL).overwrite(small_table(lake.spark, rows, MODEL.schema))
 
 
 def assign(lake: Lake, cities: DataFrame) -> DataFrame:

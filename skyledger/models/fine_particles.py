@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.lake import Lake, TableSpec
+from skyledger.literals import small_table
 from skyledger.schemas import DOUBLE, columns
 
 PREDICTORS = ("pm10", "carbon_monoxide")
@@ -26,9 +27,8 @@ def fit(lake: Lake, hours: DataFrame) -> None:
     ).first()
     means, covariances = (np.nan_to_num(np.array(moment, dtype=float)) for moment in (means, covariances))
     slopes, *_ = np.linalg.lstsq(covariances[:, :-1], covariances[:, -1], rcond=1e-12)
-    coefficients = zip(MODEL.columns, [means[-1] - slopes @ means[:-1], *slopes], strict=True)
-    row = lake.spark.range(1).select(*(F.lit(float(value)).alias(name) for name, value in coefficients))
-    lake.table(MODEL).overwrite(row)
+    intercept = means[-1] - slopes @ means[:-1]
+    lake.table(MODEL).overwrite(small_table(lake.spark, [(intercept, *slopes)], MODEL.schema))
 
 
 def estimate(lake: Lake, hours: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.lake import Lake, TableSpec
+from skyledger.literals import small_table
 from skyledger.schemas import DOUBLE, TEXT, columns
 from skyledger.scratch import materialize
 
@@ -43,7 +44,7 @@ def fit(lake: Lake, pairs: DataFrame) -> None:
     signal = max(between_cities, 0.0)
     trust = signal / (signal + noise / F.col("snapshots")) if noise else F.lit(1.0)
     fitted = cities.select("city", (overall + trust * (error - overall)).alias("bias"))
-    fallback = lake.spark.range(1).select(F.lit(None).cast(TEXT).alias("city"), F.lit(overall).alias("bias"))
+    fallback = small_table(lake.spark, [(None, overall)], MODEL.schema)
     lake.table(MODEL).overwrite(fitted.unionByName(fallback))
 
 

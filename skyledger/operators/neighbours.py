@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import chord_m, chord_of_arc
@@ -69,7 +69,7 @@ def nearest_cities(
     return nearest.select("city", "neighbour", "position", "distance_m")
 
 
-def interpolate_outlook(neighbours: DataFrame, daily_outlook: DataFrame, min_distance_m: float = 1000.0):
+def interpolate_outlook(neighbours: DataFrame, daily_outlook: DataFrame, min_distance_m: float = 1000.0) -> DataFrame:
     """Estimate the days that a city has no outlook for from its neighbours', by inverse squared distance."""
     estimated = ("temp_avg", "aqi_simplified")
     outlook = materialize(daily_outlook.select("city", "date", *estimated), "outlook")
@@ -157,5 +157,5 @@ def _deciding_readings(readings: DataFrame, reach: float) -> DataFrame:
     )
 
 
-def _whole(ordered):
+def _whole(ordered: WindowSpec) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import chord_of_arc
@@ -49,7 +49,7 @@ def _proposals(cities: DataFrame, spacing_m: float) -> DataFrame:
         F.sort_array(F.collect_list("nominee")).alias("nominees")
     )
 
-    def admit(picked, nominee):
+    def admit(picked: Column, nominee: Column) -> Column:
         is_covered = F.exists(picked, lambda other: site_distance(other["site"], nominee["site"]) <= spacing_m)
         return F.when(is_covered, picked).otherwise(F.array_append(picked, nominee))
 
@@ -60,7 +60,7 @@ def _proposals(cities: DataFrame, spacing_m: float) -> DataFrame:
 def _without_rivals(proposals: DataFrame, spacing_m: float) -> DataFrame:
     """Settle the clashes across district borders in favour of the city whose turn comes first."""
 
-    def turn(name: str):
+    def turn(name: str) -> Column:
         return F.struct(F.xxhash64(name).alias("turn"), F.col(name).alias("city"))
 
     beaten = _near(proposals, proposals, spacing_m).where(turn("other") < turn("city"))

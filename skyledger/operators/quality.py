@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import bitsets
-from skyledger.functions.geo import geohash, is_valid_point, unpack_point
+from skyledger.functions.geo import geohash, geohash_cell, is_valid_point, unpack_point
 from skyledger.functions.measures import is_out_of_range, present
 from skyledger.functions.text import normalize_city
 from skyledger.functions.times import from_hour_number, hour_number, parse_time
@@ -136,15 +136,15 @@ def city_spellings(tables: Iterable[DataFrame], catalogue: DataFrame) -> DataFra
 def grid_cell_periods(hourly: DataFrame) -> DataFrame:
     """For each city and polled point, the periods in which one grid cell answered it."""
     series = ["city", "requested_latitude", "requested_longitude"]
-    answered = hourly.select(
-        "city", "date_retrieved", *_named_point("requested"), *_named_point("station")
-    ).distinct()
     station = F.col("station_latitude"), F.col("station_longitude")
     days = (
-        answered.where(is_valid_point(*station))
-        .where(is_valid_point(F.col("requested_latitude"), F.col("requested_longitude")))
+        hourly.select("city", "date_retrieved", *_named_point("requested"), *_named_point("station"))
+        .where(is_valid_point(*station) & is_valid_point(F.col("requested_latitude"), F.col("requested_longitude")))
+        .groupBy(*series, "date_retrieved", geohash_cell(*station))
+        .agg(geohash(*map(F.min, station)).alias("geohash"))
+        .repartition(*series)
         .groupBy(*series, F.col("date_retrieved").cast("date").alias("retrieved"))
-        .agg(F.max(geohash(*station)).alias("geohash"))
+        .agg(F.max("geohash").alias("geohash"))
     )
     periods = value_periods(days, series, ["geohash"])
     return periods.select(*series, "valid_from", "valid_to", "geohash", "retrieval_days")

@@ -1,4 +1,4 @@
-"""Keeping all cores busy."""
+"""Submitting independent Spark jobs side by side, so that one fills the cores that another leaves idle."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
@@ -18,16 +18,3 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     with ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:
         futures = [pool.submit(target) for target in targets]
     return [future.result() for future in futures]
-
-
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a plain scan has so few tasks that costly work on its rows is worth a shuffle first.
-
-    Spark splits files by size, and hourly series compress to a few bytes per hour.
-    """
-    return scan.rdd.getNumPartitions() * 3 <= scan.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """A plain scan, dealt out over all cores if it would leave most of them idle."""
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(scan) else scan

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.calls import call_succeeded
 from skyledger.lake import Lake
 from skyledger.lake.tables import LANDED_RESPONSES, REJECTED_REQUESTS
-from skyledger.operators.joins import rows_not_in
+from skyledger.operators.joins import rows_in, rows_not_in
 from skyledger.scratch import materialize
 from skyledger.sources.calls import CALL_KEY, Transport, plan_calls
 from skyledger.sources.feeds import STANDARD_FEEDS, Feed
@@ -38,7 +38,11 @@ def fetch_calls(lake: Lake, calls: DataFrame, transport: Transport, retry_failed
 def fetch_feeds(
     lake: Lake, resolved: DataFrame, transport: Transport, feeds: Sequence[Feed] = STANDARD_FEEDS
 ) -> DataFrame:
-    """Fetch what the requests still lack, landing one feed after the other so that a stop loses little."""
+    """Fetch what the requests still lack, and return the part of the log in which their answers lie.
+
+    One feed lands after the other, so that a stop loses little. Older bodies in the log are never read.
+    """
     for feed in feeds:
         fetch_calls(lake, plan_calls(resolved, [feed]), transport, retry_failed=True)
-    return lake.table(LANDED_RESPONSES).read()
+    log = lake.table(LANDED_RESPONSES)
+    return log.read_partitions_of(rows_in(log.read(), resolved.select("request_id")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import day_text, parse_day
 from skyledger.lake import Lake, TableSpec, WriteResult
+from skyledger.literals import small_table
 from skyledger.operators.grouping import union_all
 from skyledger.operators.joins import rows_in
 from skyledger.parallel import run_together
@@ -23,7 +24,7 @@ from skyledger.scratch import cached
 
 
 def catch_up_layers(lake: Lake) -> None:
-    """Catch up the four silver tables, then gold."""
+    """Catch up the four silver tables, then gold. Unplaced rows are set aside only by `refresh_silver`."""
     run_together(lake.spark, [partial(catch_up, lake, derivation) for derivation in SILVER])
     catch_up(lake, GOLD)
 
@@ -46,7 +47,7 @@ def catch_up(lake: Lake, derivation: Derivation) -> WriteResult:
             narrowed = _rows_of_days(inputs, stale) if derivation.by_day else [rows_in(rows, stale) for rows in inputs]
             write = target.upsert(derivation.transform(*narrowed))
 
-    progress.overwrite(lake.spark.range(1).select(*(F.lit(number).alias(name) for name, number in newest.items())))
+    progress.overwrite(small_table(lake.spark, [list(newest.values())], progress.spec.schema))
     return write
 
 

@@ -1,4 +1,4 @@
-"""Keeping bronze in order: reloads, validation, repairs, archiving and compaction."""
+"""Keeping bronze in order: reloads, validation, repairs and archiving."""
 
 from __future__ import annotations
 
@@ -69,9 +69,3 @@ def archive_snapshots(lake: Lake, spec: TableSpec = tables.FORECAST, live_days:
     )
     archive.delete(old, then_insert=rows.join(old, list(SNAPSHOT), "left_semi"))
     live.delete(old)
-
-
-def compact(lake: Lake, spec: TableSpec) -> WriteResult:
-    """Rewrite each partition that many small writes have fragmented into one folder, and leave the others."""
-    table = lake.table(spec)
-    return table.overwrite_partitions(table.read_fragmented_partitions())

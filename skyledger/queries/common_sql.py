@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 WEATHER = ("temperature_2m", "precipitation", "windspeed_10m")
 AIR = ("pm10", "pm2_5", "carbon_monoxide")
 HOURLY_TABLES = {"forecast": WEATHER, "historical": WEATHER, "air_quality": AIR}
@@ -12,12 +14,13 @@ HOUR_START = """
          THEN date_trunc('hour', try_strptime(time, '%Y-%m-%dT%H:%M')) END"""
 
 
-def each(template: str, names, separator: str = ", ") -> str:
+def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
     """The template once per name, with the name in place of each `@`."""
     return separator.join(template.replace("@", name) for name in names)
 
 
-def union(statements) -> str:
+def union(statements: Iterable[str]) -> str:
+    """The rows of all statements."""
     return " UNION ALL ".join(f"({statement})" for statement in statements)
 
 
@@ -27,6 +30,7 @@ def timed(table: str) -> str:
 
 
 def present(column: str) -> str:
+    """The value with NaN turned into null."""
     return f"CASE WHEN NOT isnan({column}) THEN {column} END"
 
 
@@ -36,19 +40,23 @@ def within(column: str, low: float, high: float) -> str:
 
 
 def usable(column: str) -> str:
+    """The value if it is physically plausible, else null."""
     low, high = (-90, 60) if column == "temperature_2m" else (0, 9000)
     return f"CASE WHEN {within(column, low, high)} THEN {column} END"
 
 
 def valid_point(latitude: str = "latitude", longitude: str = "longitude") -> str:
+    """Whether the point lies on the globe; never null."""
     return f"coalesce({within(latitude, -90, 90)} AND {within(longitude, -180, 180)}, false)"
 
 
 def valid_pair(pair: str) -> str:
+    """Like `valid_point`, for a `[latitude, longitude]` pair."""
     return valid_point(f"{pair}[1]", f"{pair}[2]")
 
 
 def normalized(name: str) -> str:
+    """The name in lower case and without outer white space."""
     space = r"[\t-\r\x{85}\p{Z}]+"
     return f"lower(regexp_replace({name}, '^{space}|{space}$', '', 'g'))"
 
@@ -70,6 +78,7 @@ def metres(a: str, b: str) -> str:
 
 
 def simplified_aqi(pm2_5: str) -> str:
+    """Mean PM2.5 as a percentage of its limit, at most 100."""
     return f"CASE WHEN {pm2_5} IS NOT NULL THEN least({pm2_5} / 25 * 100, 100) END"
 
 

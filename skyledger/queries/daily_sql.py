@@ -24,6 +24,7 @@ def _extremes(column: str, prefix: str) -> str:
 
 
 def daily_weather(table: str, also_by: str = "") -> str:
+    """An hourly weather table per date, city and geohash. `also_by` continues that list, comma first."""
     return f"""
         SELECT date, city, geohash, {_extremes("temperature_2m", "temp")},
                coalesce(sum({present("precipitation")}), 0) AS total_precipitation,
@@ -32,6 +33,7 @@ def daily_weather(table: str, also_by: str = "") -> str:
 
 
 def daily_air(table: str, also_by: str = "") -> str:
+    """Like `daily_weather`, for pollutants."""
     return f"""
         SELECT date, city, geohash, {_extremes("pm10", "pm10")}, {_extremes("pm2_5", "pm2_5")},
                {_extremes("carbon_monoxide", "co")}, {_PLACE}, {simplified_aqi("pm2_5_avg")} AS aqi_simplified
@@ -39,12 +41,14 @@ def daily_air(table: str, also_by: str = "") -> str:
 
 
 def leading(daily: str, also_by: str = "") -> str:
+    """The one grid cell that stands for each date and city."""
     return f"""
         SELECT * FROM ({daily})
         QUALIFY row_number() OVER (PARTITION BY date, city {also_by} ORDER BY date_retrieved DESC, geohash DESC) = 1"""
 
 
 def hour_profile(table: str) -> str:
+    """An hourly weather table per hour of the day and city."""
     return f"""
         SELECT hour(hour_start)::INT AS hour, city, {_extremes("temperature_2m", "temp")},
                avg({present("precipitation")}) AS precipitation_avg,
@@ -53,6 +57,7 @@ def hour_profile(table: str) -> str:
 
 
 def scored_forecast(forecast: str, air_quality: str, also_by: str = "") -> str:
+    """The gold rows of two hourly tables."""
     return f"""
         SELECT date, city, w.geohash, temp_min, temp_max, temp_avg, temp_range, total_precipitation,
                avg_windspeed, pm10_avg, pm2_5_avg, co_avg, aqi_simplified, w.latitude, w.longitude,

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from skyledger.queries.common_sql import AIR, OUTDOOR_SCORE, SCORES, WEATHER, each, simplified_aqi, timed, usable
 from skyledger.queries.daily_sql import FORECAST_COMBINED
 
 _SERIES = "WINDOW series AS (PARTITION BY city ORDER BY hour_start)"
 
 
-def versions(table: str, measures) -> str:
+def versions(table: str, measures: Sequence[str]) -> str:
     """The mean usable values per city, hour and retrieval day that has any."""
     return f"""
         SELECT * FROM (
@@ -17,7 +19,7 @@ def versions(table: str, measures) -> str:
         WHERE coalesce({", ".join(measures)}) IS NOT NULL"""
 
 
-def _settled(table: str, measures) -> str:
+def _settled(table: str, measures: Sequence[str]) -> str:
     return f"""
         SELECT city, hour_start, {each("arg_max(@, date_retrieved) FILTER (@ IS NOT NULL) AS @", measures)},
                count(*) AS snapshots

@@ -15,7 +15,7 @@ from skyledger.queries.workspace import scratch_lake
 from skyledger.scratch import materialize
 from skyledger.sources import feeds, web
 from skyledger.sources.calls import Transport, call_report, outcomes_by_day, plan_calls, replay_transport
-from skyledger.sources.datasets import read_answers, read_dataset
+from skyledger.sources.datasets import read_dataset
 from skyledger.sources.payloads import check_responses
 from skyledger.sources.run_requests import resolve_requests
 
@@ -50,7 +50,7 @@ def fetch_live_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every raw answer. Those that cannot be loaded go to the quarantine."""
-    checked = check_responses(read_answers(spark, data_dir), ALL_FEEDS)
+    checked = check_responses(read_dataset(spark, data_dir, "responses"), ALL_FEEDS)
     verdicts = materialize(checked.select(*REJECTED_RESPONSES.columns), "verdicts")
     bronze.set_aside_unloadable(scratch_lake(spark), verdicts)
     return verdicts.select("response_id", "feed", "verdict").distinct()
@@ -83,7 +83,7 @@ def load_custom_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress record of a backlog load that is stopped with one feed written but not yet recorded."""
-    lake, responses = scratch_lake(spark), read_answers(spark, data_dir)
+    lake, responses = scratch_lake(spark), read_dataset(spark, data_dir, "responses")
     with suppress(backlog.LoadStopped):
         backlog.load_backlog(lake, responses, should_stop=lambda feed: feed is feeds.NEAREST_STATIONS)
     return backlog.load_backlog(lake, responses)
@@ -91,7 +91,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and feed, how many calls were rejected, unanswered, failed, unloadable or delivered."""
-    checked = check_responses(read_answers(spark, data_dir), feeds.STANDARD_FEEDS)
+    checked = check_responses(read_dataset(spark, data_dir, "responses"), feeds.STANDARD_FEEDS)
     return outcomes_by_day(resolve_requests(*_requests(spark, data_dir)), checked)
 
 
@@ -117,5 +117,5 @@ def _fetch_and_report(spark: SparkSession, data_dir: str, transport: Transport)
 
 def _load(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
     lake = scratch_lake(spark)
-    bronze.load_responses(lake, read_answers(spark, data_dir), [feed])
+    bronze.load_responses(lake, read_dataset(spark, data_dir, "responses"), [feed])
     return with_flat_coordinates(lake.table(feed.table).read())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from skyledger.queries.common_sql import HOURLY_TABLES, RAW_TABLES, each, normalized, union, valid_point
 
 _HOURLY_FEEDS = {**HOURLY_TABLES, "pollen": ("grass_pollen", "birch_pollen")}
@@ -13,7 +15,8 @@ _ANSWERS = """(
     FROM (SELECT DISTINCT * FROM responses))"""
 
 
-def flat_coordinates(hourly: str, measures) -> str:
+def flat_coordinates(hourly: str, measures: Sequence[str]) -> str:
+    """Bronze rows with each coordinate pair as two columns."""
     points = each("@_coordinates[1] AS @_latitude, @_coordinates[2] AS @_longitude", ["station", "requested"])
     return f"SELECT time, {', '.join(measures)}, {points}, date_retrieved, city FROM ({hourly})"
 
@@ -35,7 +38,7 @@ def _verdict(types: dict[str, str], required: list[str], arrays: list[str]) -> s
              WHEN least({lengths}) = 0 THEN 'empty' ELSE 'ok' END"""
 
 
-def _hourly_verdict(measures) -> str:
+def _hourly_verdict(measures: Sequence[str]) -> str:
     arrays = [f"hourly.{name}" for name in ("time", *measures)]
     types = {"latitude": _NUMBER, "longitude": _NUMBER, "hourly": "'OBJECT'", **dict.fromkeys(arrays, "'ARRAY'")}
     types |= {"hourly.time[*]": "'VARCHAR'", **{f"hourly.{name}[*]": _NUMBER for name in measures}}

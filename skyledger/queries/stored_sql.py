@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from skyledger.queries import daily_sql
 from skyledger.queries.common_sql import (
     AIR,
@@ -60,7 +62,7 @@ def _size(layer: str, table: str, statement: str) -> str:
         FROM ({statement})"""
 
 
-def _faults(table: str, measures) -> str:
+def _faults(table: str, measures: Sequence[str]) -> str:
     out_of_range = " OR ".join(f"{present(name)} IS DISTINCT FROM {usable(name)}" for name in measures)
     return f"""
         SELECT '{table}' AS table_name, city, date_retrieved, time,

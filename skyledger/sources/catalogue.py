@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
+from skyledger.literals import small_table
 
 # Argentine cities with their latitude and longitude.
 CITY_POINTS = (
@@ -29,4 +30,5 @@ DEFAULT_CITIES = ("buenos_aires", "rosario", "cordoba")
 
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(CITY_POINTS), schemas.LOCATIONS)
+    """`CITY_POINTS` as a table of `schemas.LOCATIONS`."""
+    return small_table(spark, CITY_POINTS, schemas.LOCATIONS)

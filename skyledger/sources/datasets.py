@@ -11,7 +11,6 @@ from skyledger import schemas
 from skyledger.files import Files
 from skyledger.lake import Lake
 from skyledger.lake.tables import BRONZE, LANDED_RESPONSES
-from skyledger.parallel import spread
 
 _STORED = {spec.name: spec for spec in (*BRONZE, LANDED_RESPONSES)}
 
@@ -39,8 +38,3 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in _STORED and not has_extract(spark, data_dir, name):
         return Lake(spark, data_dir).table(_STORED[name]).read()
     return spark.read.schema(DATASET_SCHEMAS[name]).parquet(extract_path(data_dir, name))
-
-
-def read_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The response log for a job that decodes its bodies, which is worth doing on all cores."""
-    return spread(read_dataset(spark, data_dir, "responses"))

@@ -12,6 +12,7 @@ from skyledger import schemas
 from skyledger.functions.geo import is_valid_point
 from skyledger.functions.text import normalize_city
 from skyledger.functions.times import lookback_start
+from skyledger.literals import small_table
 
 ACCEPTED = "accepted"
 
@@ -30,7 +31,7 @@ def requests_for(
         (None, requested_at, city, lookback_window_days, end_date, latitude, longitude)
         for city in dict.fromkeys(cities)
     ]
-    requests = spark.createDataFrame(rows, schemas.RUN_REQUESTS)
+    requests = small_table(spark, rows, schemas.RUN_REQUESTS)
     return requests.withColumn("request_id", F.xxhash64(*requests.columns))
 
 
@@ -71,8 +72,10 @@ def resolve_requests(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def accepted(resolved: DataFrame) -> DataFrame:
+    """The resolved requests that can be fetched."""
     return resolved.where(F.col("verdict") == ACCEPTED)
 
 
 def rejected(resolved: DataFrame) -> DataFrame:
+    """The resolved requests that cannot be fetched."""
     return resolved.where(F.col("verdict") != ACCEPTED)

@@ -44,6 +44,7 @@ class StationCredentials:
 
     @classmethod
     def from_environment(cls) -> StationCredentials | None:
+        """The subscription that the two variables name, if both are set."""
         host, key = os.environ.get(HOST_VARIABLE), os.environ.get(KEY_VARIABLE)
         return cls(host, key) if host and key else None
 
@@ -89,6 +90,7 @@ class KeepAliveClient:
             return None, None
 
     def close(self) -> None:
+        """Close all connections."""
         for connection in self._connections.values():
             connection.close()
 

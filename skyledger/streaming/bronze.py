@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.lake import Lake, Table, TableSpec, by_day
+from skyledger.lake.tables import REJECTED_RESPONSES
 from skyledger.operators.grouping import keep_greatest
 from skyledger.parallel import run_together
 from skyledger.plans.bronze import of_feeds, set_aside_unloadable
@@ -43,10 +44,11 @@ def start_bronze_load(
 ) -> StreamingQuery:
     """Keep bronze at the latest loadable answer per feed, city, requested point and day."""
     responses = of_feeds(read_landing(lake, responses_folder, RESPONSES, pace), feeds)
-    return start_stream(lake, "bronze_load", responses, lambda batch, _: merge_answers(lake, batch, feeds), pace)
+    writes = [*(feed.table for feed in feeds), REJECTED_RESPONSES, LOADED_ANSWERS]
+    return start_stream(lake, "bronze_load", responses, partial(_merge_answers, lake, feeds), writes, pace)
 
 
-def merge_answers(lake: Lake, responses: DataFrame, feeds: Sequence[Feed] = STANDARD_FEEDS) -> None:
+def _merge_answers(lake: Lake, feeds: Sequence[Feed], responses: DataFrame, _: int) -> None:
     """Store the answers that are later than the loaded ones, point by point.
 
     `LOADED_ANSWERS` is written last. Until then the same answers still count as new, so a batch that

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +29,7 @@ def start_pollution_episodes(lake: Lake, air_quality_folder: str, pace: Pace = C
     """Keep the table behind `read_pollution_episodes` up to date."""
     hours = usable_hours(read_landing(lake, air_quality_folder, HOURLY_AIR, pace), ["pm2_5"])
     polluted = hours.where(F.col("pm2_5") >= POLLUTED_FROM)
-    return start_stream(lake, "pollution_episodes", polluted, lambda batch, _: _merge_runs(lake, batch), pace)
+    return start_stream(lake, "pollution_episodes", polluted, partial(_merge_runs, lake), [POLLUTED_RUNS], pace)
 
 
 def read_pollution_episodes(lake: Lake, min_hours: int = 3) -> DataFrame:
@@ -43,7 +45,7 @@ def read_pollution_episodes(lake: Lake, min_hours: int = 3) -> DataFrame:
     ).where(F.col("hour_count") >= min_hours)
 
 
-def _merge_runs(lake: Lake, polluted: DataFrame) -> None:
+def _merge_runs(lake: Lake, polluted: DataFrame, _: int) -> None:
     """Unite polluted hours with the stored runs of their days. Uniting them twice changes nothing."""
     table = lake.table(POLLUTED_RUNS)
     hours = polluted.groupBy(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,10 +37,11 @@ SEEN_RESPONSES = TableSpec(
 def start_feed_health(lake: Lake, responses_folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `FEED_HEALTH` current. A response counts once, however late or often it lands."""
     responses = read_landing(lake, responses_folder, RESPONSES, pace).select(*SEEN_RESPONSES.columns)
-    return start_stream(lake, "feed_health", responses, lambda batch, _: _recount_windows(lake, batch), pace)
+    writes = [SEEN_RESPONSES, FEED_HEALTH]
+    return start_stream(lake, "feed_health", responses, partial(_recount_windows, lake), writes, pace)
 
 
-def _recount_windows(lake: Lake, batch: DataFrame) -> None:
+def _recount_windows(lake: Lake, batch: DataFrame, _: int) -> None:
     """Log the batch, then count its windows afresh. Counting goes by id, so logging twice does no harm."""
     seen = lake.table(SEEN_RESPONSES)
     reach = F.array(*(add_minutes(F.col("fetched_at"), sign * HEALTH_WINDOW_MINUTES) for sign in (-1, 1)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def start_call_watch(
         *CALL_KEY, F.col("fetched_at").alias("moment"), "response_id", call_succeeded().alias("succeeded")
     )
     events = calls.unionByName(attempts, allowMissingColumns=True)
-    return start_stream(lake, "call_watch", events, lambda batch, _: _merge_events(lake, batch), pace)
+    return start_stream(lake, "call_watch", events, partial(_merge_events, lake), [CALL_ATTEMPTS, CALL_STATUS], pace)
 
 
 def read_overdue_calls(lake: Lake, now: datetime | None = None) -> DataFrame:
@@ -64,7 +65,7 @@ def read_overdue_calls(lake: Lake, now: datetime | None = None) -> DataFrame:
     return overdue if now is None else overdue.where(F.col("deadline") < F.lit(str(now)).cast(TIMESTAMP))
 
 
-def _merge_events(lake: Lake, batch: DataFrame) -> None:
+def _merge_events(lake: Lake, batch: DataFrame, _: int) -> None:
     """Log the new attempts, then judge each call that is new or has new attempts from all of its attempts.
 
     Attempts are counted by their id, so it does no harm if one is logged twice.

@@ -34,7 +34,7 @@ def start_weather_summary(lake: Lake, historical_folder: str, pace: Pace = CATCH
     def store(changed: DataFrame, _: int) -> None:
         lake.table(tables.SUMMARY_CELLS).upsert(changed)
 
-    return start_stream(lake, "weather_summary", days, store, pace)
+    return start_stream(lake, "weather_summary", days, store, [tables.SUMMARY_CELLS], pace)
 
 
 def start_scored_forecast(
@@ -58,4 +58,4 @@ def start_scored_forecast(
         lake.table(tables.FORECAST_COMBINED).upsert(combine_forecast(weather.drop(*_AIR_ONLY), air))
 
     days = daily_cells(hourly, [*weather_aggregates(), *air_aggregates()], also_by=["feed"])
-    return start_stream(lake, "scored_forecast", days, store, pace)
+    return start_stream(lake, "scored_forecast", days, store, [FORECAST_CELLS, tables.FORECAST_COMBINED], pace)

@@ -17,6 +17,7 @@ from skyledger.schemas import LOCATIONS, RESPONSES, RUN_REQUESTS
 from skyledger.sources import web
 from skyledger.sources.calls import call_report, plan_calls, replay_transport
 from skyledger.sources.catalogue import built_in_catalogue
+from skyledger.sources.feeds import FORECAST
 from skyledger.sources.run_requests import requests_for, resolve_requests
 from tests.support.compare import tuples
 from tests.support.rows import MIDNIGHT, NAN, frame, response
@@ -112,6 +113,14 @@ def test_a_restart_does_not_fetch_landed_calls_again(spark, lake, resolved):
     assert tuples(fetch_calls(lake, calls, later, retry_failed=True), "response_id") == [(1,), (2,), (4,), (5,)]
 
 
+def test_a_run_does_not_read_the_bodies_of_earlier_weeks(spark, lake, resolved):
+    transport = replay_transport(frame(spark, [response(1), response(2, request_id=2, minute=20_000)], RESPONSES))
+    for request_id in (1, 2):
+        landed = fetch_feeds(lake, resolved.withColumn("request_id", F.lit(request_id)), transport, [FORECAST])
+        assert tuples(landed, "response_id") == [(request_id,)]
+        assert len(landed.inputFiles()) == 1
+
+
 def test_without_credentials_the_live_query_calls_nothing(spark, awkward_dir, monkeypatch):
     monkeypatch.delenv(web.KEY_VARIABLE, raising=False)
     assert set(tuples(fetch_live_feeds(spark, awkward_dir), "attempts", "outcome")) == {(0, "unanswered")}

@@ -49,7 +49,12 @@ def test_hourly_verdicts(spark):
     ]
     bodies = {
         "malformed": [*not_one_object, *trailing, *mistyped],
-        "incomplete": ["{}", WEATHER.replace("-34.625", "null"), WEATHER.replace("time", "Time"), weather_with(time=None)],
+        "incomplete": [
+            "{}",
+            WEATHER.replace("-34.625", "null"),
+            WEATHER.replace("time", "Time"),
+            weather_with(time=None),
+        ],
         "ragged": [weather_with(precipitation=[1]), weather_with(time=[])],
         "empty": [body_for("forecast", [])],
         "ok": [
@@ -120,6 +125,7 @@ def test_stations_are_named_in_their_first_language(spark, lake):
 
 
 def test_a_feed_of_any_shape_can_be_added(spark, lake):
+    stored = columns(kind=TEXT, height=DOUBLE, date_retrieved=TEXT, city=TEXT)
     tides = feeds.Feed(
         name="tides",
         parameters=lambda: {"port": F.col("lookup_name")},
@@ -127,7 +133,7 @@ def test_a_feed_of_any_shape_can_be_added(spark, lake):
         required=["unit"],
         series=["extremes"],
         to_rows=lambda answers: answers.select(F.inline("payload.extremes"), "date_retrieved", "city"),
-        table=tables.snapshot_table("bronze", "tides", columns(kind=TEXT, height=DOUBLE, date_retrieved=TEXT, city=TEXT)),
+        table=tables.snapshot_table("bronze", "tides", stored),
     )
     good = '{"unit": "m", "extremes": [{"kind": "high", "height": 2}, {"kind": "low"}]}'
     answers = [response(1, "tides", body=good), response(2, "tides", body=good.replace('"low"', "0"))]

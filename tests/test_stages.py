@@ -210,7 +210,7 @@ def test_compaction_merges_files_and_keeps_the_rows(spark, lake):
     table = lake.table(tables.FORECAST)
     for hour in range(3):
         table.append(frame(spark, [hourly_row(hour)], HOURLY_WEATHER))
-    before = maintenance.compact(lake, tables.FORECAST).rows_before()
+    before = table.compact().rows_before()
     assert (len(before.inputFiles()), len(table.read().inputFiles())) == (3, 1)
     assert tuples(table.read()) == tuples(before)
 
@@ -219,7 +219,7 @@ def test_compaction_leaves_whole_partitions_alone(spark, lake):
     table = lake.table(tables.FORECAST)
     for day in ("2025-12-01", "2025-12-02", "2025-12-02"):
         table.append(frame(spark, [hourly_row(0, retrieved=day)], HOURLY_WEATHER))
-    assert tuples(maintenance.compact(lake, tables.FORECAST).rows_written(), "date_retrieved") == [("2025-12-02",)] * 2
+    assert tuples(table.compact().rows_written(), "date_retrieved") == [("2025-12-02",)] * 2
     assert table.read().count() == 3
 
 

@@ -152,6 +152,14 @@ def test_feed_health_counts_a_redelivered_response_once(lake, responses):
     assert sum(row[2] for row in health) == 4 * 4
 
 
+def test_a_stream_compacts_its_own_tables(lake, responses):
+    for number in range(3):
+        responses.deliver(response(number))
+    catch_up(feed_health.start_feed_health, lake, responses.path, Pace(files_per_batch=1, batches_per_compaction=3))
+    seen = lake.table(feed_health.SEEN_RESPONSES).read()
+    assert (seen.count(), len(seen.inputFiles())) == (3, 1)
+
+
 def test_a_health_window_spans_the_turn_of_the_week(lake, responses):
     assert MIDNIGHT.weekday() == 0
     for number, minute in enumerate([-1, 1, -50]):

@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from skyledger.files import Files
 from skyledger.lake import DuplicateKeyError, Lake, TableNotFoundError, TableSpec, by_bucket, by_day, tables
+from skyledger.lake.versions import VersionFiles
 from skyledger.schemas import HOURLY_AIR, INT, TEXT, columns
 from tests.support.compare import tuples
 from tests.support.rows import frame, hourly_row, write_parquet
@@ -119,6 +121,16 @@ def test_earlier_versions_stay_readable(table, batch):
         table.read(version=3)
 
 
+def test_the_newest_version_is_found_and_a_late_writer_is_refused(spark, tmp_path):
+    versions = VersionFiles(Files(spark, str(tmp_path)), str(tmp_path))
+    for number in range(20):
+        seen = versions.newest()
+        assert seen.number == number
+        versions.publish(seen)
+    with pytest.raises(FileExistsError):
+        versions.publish(seen)
+
+
 def test_unused_folders_are_those_of_dropped_versions(spark, table, batch):
     table.replace(batch(("d5", "a", 5)), ["city"])
     assert table.unused_folders(keep_versions=2) == []

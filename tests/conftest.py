@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        # Every sort and broadcast takes a whole page, 32 MB by default, and tiny ones would fill the heap.
+        "spark.buffer.pageSize": "1m",
         # Thousands of tiny jobs never run long enough to repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

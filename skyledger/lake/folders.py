@@ -29,13 +29,13 @@ class Folders:
 
     def read(self, version: Version, partitions: Collection[Labels] | None = None) -> DataFrame:
         """A version's rows, or those in some of its partitions, in the declared column order."""
-        return self.read_labelled(version, partitions).to(self._spec.schema)
+        return self.read_labelled(version, partitions).select(*self._spec.columns)
 
     def read_places(self, version: Version, places: Collection[Place]) -> DataFrame:
         """The rows that `version.without(places)` lacks."""
         folders = [folder for folder in version.folders if place_of(folder) in places]
         attached = self._scan_attached(version, {labels for write_id, labels in places if write_id is None})
-        return self._union([*self._scan(folders), *attached]).to(self._spec.schema)
+        return self._union([*self._scan(folders), *attached]).select(*self._spec.columns)
 
     def read_labelled(self, version: Version, partitions: Collection[Labels] | None = None) -> DataFrame:
         """Like `read`, with the further columns that `places_of` needs."""
@@ -61,7 +61,7 @@ class Folders:
         if mismatched := declared ^ set(rows.dtypes):
             raise ValueError(f"the rows and {self._spec.name} differ in the columns {sorted(mismatched)}")
         write = f"{_WRITE_ID}={uuid.uuid4().hex}"
-        labelled = self._labelled(rows.to(self._spec.schema))
+        labelled = self._labelled(rows.select(*self._spec.columns))
         if rebalance:
             labelled = labelled.hint("rebalance", *self._levels)
         if order := [*self._levels, *self._spec.sort_by]:

@@ -33,7 +33,8 @@ class Feed:
 
     `to_rows` gets answers with the columns `payload`, `latitude`, `longitude` (the requested point),
     `date_retrieved` and `city`, and returns the columns of `table`. Of those, `point_column` holds the
-    requested point.
+    requested point. It should take single values out of `payload` before it unnests the series, or Spark may
+    copy the whole payload for every row.
     """
 
     name: str
@@ -67,9 +68,9 @@ def _hourly_parameters(measures: Sequence[str], takes_date_range: bool) -> dict[
 
 def _hourly_rows(answers: DataFrame) -> DataFrame:
     variables = answers.select("payload.hourly.*").columns
-    return answers.select(
+    return answers.withColumn("station_coordinates", F.array("payload.latitude", "payload.longitude")).select(
         F.inline(F.arrays_zip(*(F.col("payload.hourly")[name].alias(name) for name in variables))),
-        F.array("payload.latitude", "payload.longitude").alias("station_coordinates"),
+        "station_coordinates",
         F.array("latitude", "longitude").alias("requested_coordinates"),
         "date_retrieved",
         "city",
@@ -87,11 +88,12 @@ def _station_parameters() -> dict[str, Column]:
 
 def _station_rows(answers: DataFrame) -> DataFrame:
     name = first_localized_name(F.col("station.name"))
-    return answers.withColumn("station", F.explode("payload.data")).select(
+    lists = answers.withColumn("generated_at", F.col("payload.meta.generated"))
+    return lists.withColumn("station", F.explode("payload.data")).select(
         "station.id",
         name["value"].alias("name"),
         "station.distance",
-        F.col("payload.meta.generated").alias("generated_at"),
+        "generated_at",
         name["key"].alias("name_language"),
         point_text(F.col("latitude"), F.col("longitude")).alias("query_coordinates"),
         "date_retrieved",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
@@ -15,7 +16,7 @@ from skyledger.schemas import HOURLY_WEATHER
 from skyledger.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.feeds import STANDARD_FEEDS
-from skyledger.sources.payloads import check_responses
+from skyledger.sources.payloads import check_responses, newest_answers
 from tests.support.rows import frame, hourly_row
 
 ANALYTICS = {
@@ -40,6 +41,15 @@ def test_analytics_stay_in_the_jvm_and_join_on_keys(spark, sample_dir, plan_of,
     assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
 
 
+# The description's plan starts from a written intermediate result, not from raw rows.
+@pytest.mark.parametrize("query", sorted(ANALYTICS.keys() - {"describe_measures"}))
+def test_raw_rows_are_aggregated_before_any_sort_or_shuffle(spark, sample_dir, plan_of, query):
+    plan = plan_of(ANALYTICS[query](spark, sample_dir), "simple")
+    steps = re.findall(r"\b(\w+Aggregate|Sort|Exchange|FileScan)\b", plan)
+    after_scans = {later for later, earlier in pairwise(steps) if earlier == "FileScan"}
+    assert after_scans and after_scans.isdisjoint({"Sort", "Exchange"})
+
+
 def test_a_daily_rollup_is_one_shuffle_between_two_hash_aggregations(spark, sample_dir, plan_of):
     plan = plan_of(daily.weather_summary(spark, sample_dir), "simple")
     assert re.findall(r"\w+Aggregate|Exchange", plan) == ["HashAggregate", "Exchange", "HashAggregate"]
@@ -72,6 +82,14 @@ def test_each_feed_decodes_a_body_once(spark, sample_dir, plan_of):
     assert plan.count("from_json(") == len(STANDARD_FEEDS)
 
 
+@pytest.mark.parametrize("feed", STANDARD_FEEDS, ids=lambda feed: feed.name)
+def test_the_payload_is_not_carried_along_with_each_of_its_rows(spark, sample_dir, plan_of, feed):
+    answers = newest_answers(check_responses(read_dataset(spark, sample_dir, "responses"), [feed]), feed)
+    plan = plan_of(feed.to_rows(answers), "simple")
+    (carried,) = re.findall(r"Generate .*\), \[(.*?)\], false", plan)
+    assert "payload" not in carried
+
+
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in name for name in materialize(spark.range(3), "ids").inputFiles())
 

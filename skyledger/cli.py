@@ -10,6 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import commands
+from skyledger.lake import TableNotFoundError
 from skyledger.plans.maintenance import LIVE_DAYS
 from skyledger.queries.index import all_queries
 from skyledger.session import STATE_ON_DISK, build_session
@@ -22,7 +23,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    result = options.command(spark or build_session(settings=STATE_ON_DISK), options)
+    try:
+        result = options.command(spark or build_session(settings=STATE_ON_DISK), options)
+    except TableNotFoundError as error:
+        raise SystemExit(f"skyledger: {error}") from error
     if options.output:
         result.write.parquet(options.output)
     else:

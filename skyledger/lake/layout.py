@@ -59,6 +59,9 @@ class TableSpec:
 
     `key` names the columns that identify a row, if any do. A plain column name in `partition_by` means
     `by_value`. Files are sorted by `sort_by`, so that filters on it skip Parquet row groups.
+
+    With `rebalance`, a batch is shuffled by partition before it is written. A table that only ever takes bulk
+    copies of stored rows does better without: they come grouped already, and each task writes one large file.
     """
 
     layer: str
@@ -67,6 +70,7 @@ class TableSpec:
     key: Sequence[str] = ()
     partition_by: Sequence[Partition | str] = ()
     sort_by: Sequence[str] = ()
+    rebalance: bool = True
 
     def __post_init__(self) -> None:
         named = {*self.key, *self.sort_by, *(partition.column for partition in self.partitions)}

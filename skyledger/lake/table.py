@@ -59,6 +59,10 @@ class WriteResult:
         """The table as the write found it."""
         return self.table.folders.read(self.previous)
 
+    def partitions_before(self) -> DataFrame:
+        """The partitions that the batch has rows for, as the write found them."""
+        return self.table.folders.read(self.previous, self.partitions)
+
     def rows_written(self) -> DataFrame:
         """The batch as it was stored."""
         return self.table.folders.read(Version(folders=self.batch_folders))
@@ -222,7 +226,7 @@ class Table:
 
     def _begin(self, batch: DataFrame | None) -> WriteResult:
         current = self._versions.newest()
-        return WriteResult(self, current, [] if batch is None else self.folders.write(batch))
+        return WriteResult(self, current, [] if batch is None else self.folders.write(batch, self.spec.rebalance))
 
     def _publish(self, write: WriteResult, kept: Version) -> WriteResult:
         # A write that changes nothing needs no new version, unless it is the one that creates the table.

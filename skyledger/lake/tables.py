@@ -7,10 +7,12 @@ of tiny files.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
-from skyledger.lake.layout import TableSpec, by_bucket, by_day, by_month, by_week
+from skyledger.lake.layout import Partition, TableSpec, by_bucket, by_day, by_month, by_week
 
 
 def snapshot_table(layer: str, name: str, schema: StructType) -> TableSpec:
@@ -73,17 +75,16 @@ def _set_aside(name: str, bronze: TableSpec) -> TableSpec:
     return TableSpec("quarantine", name, schema, partition_by=[by_month("date_retrieved")])
 
 
+def _bulk_copy(layer: str, bronze: TableSpec, partition: Partition) -> TableSpec:
+    return dataclasses.replace(bronze, layer=layer, partition_by=[partition], rebalance=False)
+
+
 # By hourly table: the rows that the roll-ups cannot place, and the two halves of a full validation.
 UNPLACED_HOURS = {spec.name: _set_aside(f"{spec.name}_unplaced", spec) for spec in HOURLY_BRONZE}
 FAULTY_HOURS = {spec.name: _set_aside(spec.name, spec) for spec in HOURLY_BRONZE}
-CLEAN_HOURS = {spec.name: snapshot_table("clean", spec.name, spec.schema) for spec in HOURLY_BRONZE}
-
-ARCHIVES = {
-    spec.name: TableSpec(
-        "archive", spec.name, spec.schema, partition_by=[by_month("date_retrieved")], sort_by=["city"]
-    )
-    for spec in BRONZE
-}
+CLEAN_HOURS = {spec.name: _bulk_copy("clean", spec, by_day("date_retrieved")) for spec in HOURLY_BRONZE}
+
+ARCHIVES = {spec.name: _bulk_copy("archive", spec, by_month("date_retrieved")) for spec in BRONZE}
 
 BUILT_IN = (
     *CORE,

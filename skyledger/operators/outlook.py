@@ -100,20 +100,20 @@ def trailing_pollution(hours: DataFrame) -> DataFrame:
 
 def pollution_correlations(hours: DataFrame, lags: Sequence[int] = (0, 3, 6), min_pairs: int = 24) -> DataFrame:
     """Per city, the Pearson correlation of each weather measure with PM2.5 some clock hours later."""
-    later = {f"pm2_5_{lag}": F.max("pm2_5").over(_clock_hours(lag, lag)) for lag in lags}
+    later = (
+        F.struct(F.lit(lag).alias("lag_hours"), F.max("pm2_5").over(_clock_hours(lag, lag)).alias("later_pm2_5"))
+        for lag in lags
+    )
     results = (
-        F.struct(
-            F.lit(measure).alias("measure"),
-            F.lit(lag).alias("lag_hours"),
-            *_pearson(F.col(measure), F.col(f"pm2_5_{lag}")),
-        )
+        F.struct(F.lit(measure).alias("measure"), F.col("lag_hours"), *_pearson(F.col(measure), F.col("later_pm2_5")))
         for measure in WEATHER_MEASURES
-        for lag in lags
     )
     return (
         _numbered(hours)
-        .withColumns(later)
-        .groupBy("city")
+        .withColumn("later", F.array(*later))
+        .select("city", *WEATHER_MEASURES, F.inline("later"))
+        .where(F.col("later_pm2_5").isNotNull())
+        .groupBy("city", "lag_hours")
         .agg(F.array(*results).alias("results"))
         .select("city", F.inline("results"))
         .where(F.col("pair_count") >= min_pairs)

@@ -17,6 +17,7 @@ from skyledger.functions.times import from_hour_number, hour_number, parse_time
 from skyledger.operators.grouping import computed_once, stacked, union_all, value_periods
 from skyledger.operators.joins import look_up
 from skyledger.schemas import SNAPSHOT, measures_of
+from skyledger.scratch import materialize
 
 
 def with_fault(hourly: DataFrame, check_values: bool = True) -> DataFrame:
@@ -120,12 +121,8 @@ def snapshot_freshness(rows: DataFrame) -> DataFrame:
 
 def city_spellings(tables: Iterable[DataFrame], catalogue: DataFrame) -> DataFrame:
     """Each stored spelling of a city, its normalised name, its rows, and how many spellings share that name."""
-    spellings = (
-        union_all(rows.select("city") for rows in tables)
-        .groupBy("city")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("canonical_city", normalize_city(F.col("city")))
-    )
+    counts = union_all(rows.select("city") for rows in tables).groupBy("city").agg(F.count("*").alias("row_count"))
+    spellings = materialize(counts.withColumn("canonical_city", normalize_city(F.col("city"))), "spellings")
     shared = spellings.groupBy("canonical_city").agg(F.count("*").alias("spellings"))
     listed = catalogue.select(F.col("city").alias("canonical_city"), F.lit(True).alias("listed"))
     return look_up(spellings, shared.join(listed, "canonical_city", "left"), ["canonical_city"]).select(

@@ -16,7 +16,10 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hourly snapshot's invalid times, absent hours, repeated hours and empty rows."""
+    """Each hourly snapshot's invalid times, absent hours, repeated hours and empty rows.
+
+    A snapshot that was cut short or stored twice shifts the pooled roll-ups without any other sign.
+    """
     return for_each_extract(spark, data_dir, HOURLY_BRONZE, quality.audit_snapshots)
 
 
@@ -26,12 +29,18 @@ def unfinished_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per raw table and city, how regularly snapshots came and how many days the newest is behind."""
+    """Per raw table and city, how regularly snapshots came and how many days the newest is behind.
+
+    A city that is no longer polled keeps its rows in gold, so nothing else shows that they are stale.
+    """
     return for_each_extract(spark, data_dir, BRONZE, quality.snapshot_freshness)
 
 
 def grid_point_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which grid cell answered each polled point's forecasts over time."""
+    """Which grid cell answered each polled point's forecasts over time.
+
+    When the service moves a cell, the city's daily rows split in two. This explains such splits.
+    """
     return quality.grid_cell_periods(read_dataset(spark, data_dir, "forecast"))
 
 
@@ -41,10 +50,16 @@ def approx_pollutant_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many cities and city-hours each hourly table covers per day, per month and overall."""
+    """About how many cities and city-hours each hourly table covers per day, per month and overall.
+
+    Rows per city-hour tell how much the snapshots overlap.
+    """
     return for_each_extract(spark, data_dir, HOURLY_BRONZE, sketches.distinct_coverage)
 
 
 def measure_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each measure's distribution moved from one retrieval day to the next."""
+    """How far each measure's distribution moved from one retrieval day to the next.
+
+    A changed unit or a broken feed shows as a jump towards 1, even if every single value is plausible.
+    """
     return for_each_extract(spark, data_dir, HOURLY_BRONZE, sketches.distribution_drift)

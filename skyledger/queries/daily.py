@@ -10,7 +10,10 @@ from skyledger.sources.datasets import read_dataset
 
 
 def weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived weather per date, city and grid cell."""
+    """Archived weather per date, city and grid cell.
+
+    A cell is the geohash of the grid point that answered, so a city has several if it is polled at several points.
+    """
     return rollups.daily_weather(read_dataset(spark, data_dir, "historical"))
 
 
@@ -30,7 +33,10 @@ def hourly_historical_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_combined(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The health alert, allergy risk and outdoor score of each city and forecast day."""
+    """The health alert, allergy risk and outdoor score of each city and forecast day.
+
+    These are the rows of the gold table. A day needs both a weather and a pollutant forecast to appear.
+    """
     return score_hourly_feeds(*_forecast_feeds(spark, data_dir))
 
 
@@ -83,12 +89,18 @@ def geohash_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def breakpoint_aqi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The breakpoint PM2.5 index and its category beside the simplified index."""
+    """The breakpoint PM2.5 index and its category beside the simplified index.
+
+    The simplified index stops at 100 and so cannot tell a bad day from a hazardous one.
+    """
     return reports.with_breakpoint_index(air_quality_daily(spark, data_dir))
 
 
 def alert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each time a newer forecast raised or lowered the alert for a city and day."""
+    """Each time a newer forecast raised or lowered the alert for a city and day.
+
+    Every snapshot is scored on its own here, which shows how early and how steadily people were warned.
+    """
     return alerts.revised_alerts(score_hourly_feeds(*_forecast_feeds(spark, data_dir), per_snapshot=True))
 
 

@@ -14,7 +14,10 @@ from skyledger.sources.datasets import read_dataset
 
 
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best-known archived value per city, hour and measure."""
+    """The best-known archived value per city, hour and measure.
+
+    The archive's last days are null at first and revised later, so the newest usable value counts.
+    """
     return settled_hours(read_dataset(spark, data_dir, "historical"))
 
 
@@ -34,7 +37,10 @@ def fill_observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of six hours or more in which the archived temperature does not move."""
+    """Stretches of six hours or more in which the archived temperature does not move.
+
+    Real temperatures always drift, so these point to a stuck sensor.
+    """
     return observations.stuck_temperatures(_observed(spark, data_dir, "temperature_2m"))
 
 
@@ -54,7 +60,10 @@ def climate_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much archived temperatures are still revised as they age."""
+    """How much archived temperatures are still revised as they age.
+
+    The age at which revisions die down is the look-back window that requests need.
+    """
     return verification.revisions_by_age(read_dataset(spark, data_dir, "historical"))
 
 
@@ -64,7 +73,10 @@ def current_hourly_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_daily_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day scored from the newest forecast alone."""
+    """Each day scored from the newest forecast alone.
+
+    Unlike in gold, an hour's rain counts once and not once per snapshot.
+    """
     return outlook.daily_outlook(_outlook(spark, data_dir))
 
 
@@ -105,7 +117,10 @@ def rain_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far successive temperature forecasts for the same hour disagree."""
+    """How far successive temperature forecasts for the same hour disagree.
+
+    The more they disagree, the less certain the forecast is.
+    """
     return verification.temperature_spread(read_dataset(spark, data_dir, "forecast"))
 
 

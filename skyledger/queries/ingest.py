@@ -32,7 +32,10 @@ def resolve_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_planned_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four calls of each accepted request and their outcomes, with the response log as the transport."""
+    """The four calls of each accepted request and their outcomes, with the response log as the transport.
+
+    This is the whole fetching job without a network, as for a dry run or a backfill.
+    """
     return _fetch_and_report(spark, data_dir, replay_transport(read_dataset(spark, data_dir, "responses")))
 
 
@@ -57,7 +60,10 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze rows that the forecast answers give."""
+    """The bronze rows that the forecast answers give.
+
+    As for every feed, only the latest loadable answer per city, requested point and day is stored.
+    """
     return _load(spark, data_dir, feeds.FORECAST)
 
 
@@ -82,7 +88,10 @@ def load_custom_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The progress record of a backlog load that is stopped with one feed written but not yet recorded."""
+    """The progress record of a backlog load that is stopped with one feed written but not yet recorded.
+
+    The load is then started again, and must end with the same record as an unbroken one.
+    """
     lake, responses = scratch_lake(spark), read_dataset(spark, data_dir, "responses")
     with suppress(backlog.LoadStopped):
         backlog.load_backlog(lake, responses, should_stop=lambda feed: feed is feeds.NEAREST_STATIONS)
@@ -96,7 +105,10 @@ def daily_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly variables that a service added, dropped or renamed."""
+    """The hourly variables that a service added, dropped or renamed.
+
+    A renamed variable sends every answer to the quarantine. This names the cause and when it began.
+    """
     return monitoring.variable_drift(read_dataset(spark, data_dir, "responses"), ALL_FEEDS)
 
 

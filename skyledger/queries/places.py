@@ -22,12 +22,18 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The networks of cities that depend on the same stations."""
+    """The networks of cities that depend on the same stations.
+
+    Cities in one network share their errors and outages, so they are no independent evidence for each other.
+    """
     return stations.sharing_groups(read_dataset(spark, data_dir, "nearest_stations"))
 
 
 def locate_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station positions, estimated from their distances to at least three polled points."""
+    """Station positions, estimated from their distances to at least three polled points.
+
+    The station lists give distances only, never coordinates.
+    """
     return trilateration.estimate_positions(read_dataset(spark, data_dir, "nearest_stations"))
 
 
@@ -43,7 +49,10 @@ def interpolate_unpolled_cities(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's daily temperature beside the median of the cities around it, flagging those that differ."""
+    """Each city's daily temperature beside the median of the cities around it, flagging those that differ.
+
+    Nearby cities share their weather, so one that stands out hints at a wrong point or a faulty series.
+    """
     hours = settled_hours(read_dataset(spark, data_dir, "historical"), ["temperature_2m"], by_city=True)
     return neighbours.check_against_neighbours(observed_days(hours), _catalogue(spark, data_dir))
 

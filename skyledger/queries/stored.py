@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.lake import tables
+from skyledger.lake import WriteResult, tables
 from skyledger.operators import changes, observations, rollups
 from skyledger.operators.grouping import stacked
 from skyledger.operators.joins import rows_not_in
@@ -44,17 +44,14 @@ DEGREE_DAYS = derived.Derivation(
 def run_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the extraction job. Lists each stored snapshot with its rows, its first measure's sum and its origin."""
     writes = load_bronze(scratch_lake(spark, data_dir, tables.BRONZE), *_run_inputs(spark, data_dir))
-    origins = {
-        name: changes.snapshot_origins(
-            write.table.read(), write.rows_before(), write.rows_written(), measures_of(write.table.spec.schema)[0]
-        )
-        for name, write in writes.items()
-    }
-    return stacked(origins, "table_name")
+    return stacked({name: _snapshot_origins(write) for name, write in writes.items()}, "table_name")
 
 
 def run_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the transformation job. Gives each silver table's rows and mean temperature or index per city."""
+    """Run the transformation job. Gives each silver table's rows and mean temperature or index per city.
+
+    Silver keeps one grid cell per date and city. Rows without a valid time or point go to the quarantine.
+    """
     lake = scratch_lake(spark, data_dir, tables.HOURLY_BRONZE)
     derived.refresh_silver(lake)
     values = {
@@ -96,7 +93,10 @@ def run_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerun_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all stages twice on one lake, and compare the row counts of four tables after each run."""
+    """Run all stages twice on one lake, and compare the row counts of four tables after each run.
+
+    Equal counts show that a run can be repeated, as it must be after a failure, without doubling anything.
+    """
     lake = scratch_lake(spark, data_dir, tables.BRONZE)
     run = partial(daily_run.run_stages, lake, *_run_inputs(spark, data_dir))
     run()
@@ -120,7 +120,10 @@ def upsert_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overwrite_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive after the reloaded snapshots have replaced the stored ones."""
+    """The archive after the reloaded snapshots have replaced the stored ones.
+
+    A snapshot is replaced whole, so stored hours that its new version lacks disappear.
+    """
     return _reloaded(spark, data_dir, SNAPSHOT)
 
 
@@ -173,13 +176,19 @@ def custom_transform_degree_days(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def merge_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every bronze row under its normalised city name, and list the spellings that were merged."""
+    """Store every bronze row under its normalised city name, and list the spellings that were merged.
+
+    Names are stored as typed, so a stray capital or space otherwise makes one city look like two.
+    """
     lake = scratch_lake(spark, data_dir, tables.BRONZE)
     return maintenance.merge_spellings(lake, read_dataset(spark, data_dir, "locations"))
 
 
 def archive_old_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move old forecast snapshots to the archive, and list every snapshot with its tier and its rows."""
+    """Move old forecast snapshots to the archive, and list every snapshot with its tier and its rows.
+
+    This keeps bronze small. The last 14 days stay, and so does every city's newest snapshot.
+    """
     lake = scratch_lake(spark, data_dir, [tables.FORECAST])
     maintenance.archive_snapshots(lake, tables.FORECAST)
     tiers = {"live": lake.read("bronze", "forecast"), "archive": lake.read("archive", "forecast")}
@@ -198,6 +207,11 @@ def _run_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_dataset(spark, data_dir, name) for name in ("run_requests", "locations", "responses")]
 
 
+def _snapshot_origins(write: WriteResult) -> DataFrame:
+    measure = measures_of(write.table.spec.schema)[0]
+    return changes.snapshot_origins(write.table.read(), write.partitions_before(), write.rows_written(), measure)
+
+
 def _reloaded(spark: SparkSession, data_dir: str, on: tuple[str, ...]) -> DataFrame:
     table = scratch_lake(spark, data_dir, [tables.HISTORICAL]).table(tables.HISTORICAL)
     table.replace(read_dataset(spark, data_dir, "historical_reload"), on)

@@ -83,6 +83,11 @@ def test_a_stream_catches_up_and_its_table_can_be_shown(shown, tmp_path):
     assert shown("show", "gold", "call_status", *root).count("|false|") == 3
 
 
+def test_an_absent_table_ends_with_a_message(shown, tmp_path):
+    with pytest.raises(SystemExit, match="there is no table at .*gold/forecast_combined"):
+        shown("report", "cities", "--root", str(tmp_path))
+
+
 def test_a_query_result_can_be_written(spark, sample_dir, tmp_path):
     cli.main(["query", "best_outdoor_days", sample_dir, "--output", str(tmp_path / "best")], spark)
     assert tuples(spark.read.parquet(str(tmp_path / "best")), "position") == [(1,), (2,), (3,), (4,), (5,)]

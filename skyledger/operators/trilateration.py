@@ -11,8 +11,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import AXES, EARTH_RADIUS_M, distance_m, is_valid_point, parse_point_text, position
-from skyledger.operators.grid import cube_of, enclosing_ball
+from skyledger.functions.geo import (
+    AXES,
+    EARTH_RADIUS_M,
+    chord_m,
+    distance_m,
+    is_valid_point,
+    parse_point_text,
+    position,
+)
+from skyledger.operators.grid import cube_of
 from skyledger.operators.grouping import computed_once
 from skyledger.operators.joins import look_up
 from skyledger.operators.stations import measured_listings
@@ -21,13 +29,15 @@ from skyledger.scratch import materialize
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A station with more sightings than this has them pooled in cubes, this many across its sighted area.
+# A station with more sightings than this has them pooled in cubes. A cube's side is about this fraction of its
+# distance from the middle of the sightings, so that a stray one far away does not coarsen the others.
 _MAX_SINGLE_SIGHTINGS = 512
-_CUBES_ACROSS = 24
+_CUBE_FRACTION = 1 / 8
 
-_BEARINGS = 6
+_STARTS_PER_RING = 4
 _STEPS = 30
-_STATIONS_PER_FIT = 500
+_TINY_ANGLE = 1e-12
+_STATIONS_PER_FIT = 100
 
 
 def estimate_positions(stations: DataFrame, min_points: int = 3) -> DataFrame:
@@ -52,7 +62,7 @@ def estimate_positions(stations: DataFrame, min_points: int = 3) -> DataFrame:
         .agg(
             F.count_distinct("north", "east").alias("point_count"),
             F.count("*").alias("sighting_count"),
-            *enclosing_ball(F.col("site")),
+            F.struct(*(F.avg(f"site.{axis}").alias(axis) for axis in AXES)).alias("middle"),
         )
         .where(F.col("point_count") >= min_points)
     )
@@ -70,8 +80,8 @@ def estimate_positions(stations: DataFrame, min_points: int = 3) -> DataFrame:
 def _pooled(sightings: DataFrame) -> DataFrame:
     """One row per station with a bounded list of weighted sightings, the nearest first."""
     site = F.col("site")
-    side = F.greatest(F.col("radius") * 2 / _CUBES_ACROSS, F.lit(0.01))
-    pool = F.when(F.col("sighting_count") > _MAX_SINGLE_SIGHTINGS, cube_of(site, side)).otherwise(
+    side = F.pow(F.lit(2), F.ceil(F.log2(chord_m(site, F.col("middle")) + 1))) * _CUBE_FRACTION
+    pool = F.when(F.col("sighting_count") > _MAX_SINGLE_SIGHTINGS, F.xxhash64(side, cube_of(site, side))).otherwise(
         F.xxhash64("north", "east", "distance")
     )
     # The mean squared distance to some points exceeds that to their centroid by their variance.
@@ -105,46 +115,51 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit(points: np.ndarray, angles: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Damped Gauss-Newton for many stations at once, from several starts each. Returns unit vectors.
+    """Damped Newton steps for many stations at once, from several starts each. Returns unit vectors.
 
-    Station `i` owns the next `counts[i]` sightings. The unknowns are range and bearing from its nearest
-    sighting: when all points lie close together, the good positions form an arc around them, which is a
-    straight valley in these coordinates.
+    Station `i` owns the next `counts[i]` sightings, whose distances are `angles` at the Earth's centre. The
+    unknowns are span and bearing from its nearest sighting: when all points lie close together, the good
+    positions form an arc around them, which is a straight valley in these coordinates.
     """
     first = np.cumsum(counts) - counts
     owner = np.repeat(np.arange(len(counts)), counts)
     points = points / np.linalg.norm(points, axis=1, keepdims=True)
     frames = _frames(points[first])
     local = np.einsum("nij,nj->in", frames[owner], points)[:, :, None]
-
-    def weighted_sum(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values * weights[:, None], first)
-
-    def misfit(span: np.ndarray, bearing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each sighting's error, and the direction in which that error grows."""
-        offset = _direction(span, bearing)[:, owner] - local
-        angle = 2 * np.arcsin(np.minimum(np.linalg.norm(offset, axis=0) / 2, 1))
-        return angle - angles[:, None], offset / np.maximum(np.sin(angle), 1e-15)
-
-    mean_angle = np.add.reduceat(angles, first) / counts
-    span = np.tile(np.column_stack([angles[first], mean_angle]), _BEARINGS)
-    bearing = np.zeros_like(span) + (np.arange(2 * _BEARINGS) + 0.3) * np.pi / _BEARINGS
+    shares = (weights / np.add.reduceat(weights, first)[owner])[:, None]
+    listed = angles[:, None]
+
+    def mean(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values * shares, first)
+
+    def distances(span: np.ndarray, bearing: np.ndarray) -> np.ndarray:
+        chords = np.linalg.norm(_direction(span, bearing)[:, owner] - local, axis=0)
+        return np.clip(2 * np.arcsin(np.minimum(chords / 2, 1)), _TINY_ANGLE, np.pi - _TINY_ANGLE)
+
+    def step(span: np.ndarray, bearing: np.ndarray, damping: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distance = distances(span, bearing)
+        error = distance - listed
+        # How fast each distance grows along the two axes, and how its error curves across its own direction.
+        axes = _direction(span + np.pi / 2, bearing), _direction(np.full_like(span, np.pi / 2), bearing + np.pi / 2)
+        outward, sideways = (-(local * axis[:, owner]).sum(axis=0) / np.sin(distance) for axis in axes)
+        bend = np.maximum(error / np.tan(distance), 0)
+        a, c = mean(outward**2 + bend * sideways**2) + damping, mean(sideways**2 + bend * outward**2) + damping
+        b, u, v = mean(outward * sideways * (1 - bend)), mean(outward * error), mean(sideways * error)
+        move_out, move_aside = (b * v - c * u) / (a * c - b * b), (b * u - a * v) / (a * c - b * b)
+        return span + move_out, bearing + np.arctan(move_aside / (np.sin(span) + _TINY_ANGLE))
+
+    # The widest ring reaches the middle of sightings that contradict each other across the globe.
+    rings = [listed[first], mean(listed), mean(np.maximum(listed, np.arccos(np.clip(local[0], -1, 1))))]
+    span = np.tile(np.hstack(rings), _STARTS_PER_RING)
+    bearing = np.zeros_like(span) + np.linspace(0.1, 0.1 + 2 * np.pi, span.shape[1], endpoint=False)
     damping = np.full_like(span, 1e-3)
-    error, growth = misfit(span, bearing)
-    cost = weighted_sum(error**2)
+    cost = mean((distances(span, bearing) - listed) ** 2)
     for _ in range(_STEPS):
-        by_span = (growth * _direction(span + np.pi / 2, bearing)[:, owner]).sum(axis=0)
-        sideways = np.sin(span) * _direction(np.full_like(span, np.pi / 2), bearing + np.pi / 2)
-        by_bearing = (growth * sideways[:, owner]).sum(axis=0)
-        a, c = (weighted_sum(slope**2) * (1 + damping) + 1e-30 for slope in (by_span, by_bearing))
-        b, u, v = map(weighted_sum, (by_span * by_bearing, by_span * error, by_bearing * error))
-        tried = span - (c * u - b * v) / (a * c - b * b), bearing - (a * v - b * u) / (a * c - b * b)
-        tried_error, tried_growth = misfit(*tried)
-        tried_cost = weighted_sum(tried_error**2)
+        tried = step(span, bearing, damping)
+        tried_cost = mean((distances(*tried) - listed) ** 2)
         better = tried_cost < cost
         span, bearing, cost = np.where(better, (*tried, tried_cost), (span, bearing, cost))
-        error, growth = np.where(better[owner], tried_error, error), np.where(better[owner], tried_growth, growth)
-        damping = np.clip(np.where(better, damping / 5, damping * 10), 1e-9, 1e12)
+        damping = np.maximum(np.where(better, damping / 5, damping * 10), 1e-10)
 
     best = np.arange(len(counts)), cost.argmin(axis=1)
     return np.einsum("in,nij->nj", _direction(span[best], bearing[best]), frames)

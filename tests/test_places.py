@@ -77,9 +77,17 @@ def rms_errors(sightings: list[tuple], latitudes: np.ndarray, longitudes: np.nda
 
 
 def least_rms_error(sightings: list[tuple]) -> float:
-    """Search a grid around the sightings, then ever finer grids around the best node."""
-    best, span = np.array(sightings[0][:2]), np.array([1.5, min(180, 1.5 / math.cos(math.radians(sightings[0][0])))])
-    for nodes in (161, 21, 21, 21):
+    """The better of a search around the sightings and a search of the whole globe."""
+    nearby = np.array([1.5, min(180, 1.5 / math.cos(math.radians(sightings[0][0])))])
+    return min(
+        searched(sightings, np.array(sightings[0][:2]), nearby, [161, 21, 21, 21]),
+        searched(sightings, np.zeros(2), np.array([90, 180]), [61, *[21] * 6]),
+    )
+
+
+def searched(sightings: list[tuple], best: np.ndarray, span: np.ndarray, grids: list[int]) -> float:
+    """The least error on ever finer grids, each around the best node of the one before."""
+    for nodes in grids:
         steps = np.stack(np.meshgrid(*[np.linspace(-1, 1, nodes)] * 2)).reshape(2, -1).T
         grid = best + steps * span
         errors = rms_errors(sightings, *grid.T)
@@ -111,6 +119,9 @@ def test_stations_are_located_in_hard_geometries(spark):
         "contradictory": [(1.0, 1.0, 0.0), (1.0, 1.0, 80_000.0), (1.2, 1.0, 70_000.0), (1.0, 1.3, 60_000.0)],
         "widely seen": sighted((-30.0, 40.0), scattered(random, 1500, (-30.2, 40), 0.25), 300),
         **{f"noisy {i}": sighted((40.0, i), scattered(random, 4, (40, i), 0.3), 8000) for i in range(25)},
+        "id used twice": [*sighted((11.0, 114.0), scattered(random, 4, (11, 114), 0.4)), (0.2, -167.5, 27_000.0)],
+        "on three continents": [(50.0, 10.0, 1000.0), (-30.0, -60.0, 90_000.0), (-25.0, 130.0, 40_000.0)],
+        "widely seen, one stray": [*sighted((5.2, 9.0), scattered(random, 900, (5, 9), 0.25)), (60.0, 90.0, 500.0)],
     }
     listings = [(station, str(seen[:2]), seen[2]) for station, all_seen in sightings.items() for seen in all_seen]
     ignored = [("pole", "(91.0, 0.0)", 1.0), ("pole", "north", 1.0), ("pole", "(1.0, 1.0)", NAN)]

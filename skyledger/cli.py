@@ -106,6 +106,8 @@ def _extraction_options(options: ArgumentParser) -> None:
     )
     options.add_argument("--requests", help="Parquet run requests, in place of the city and date options")
     options.add_argument("--responses", help="Parquet response log to load, in place of calling the services")
+    options.add_argument("--parallel-calls", type=int, default=8, help="calls under way at once (default: 8)")
+    options.add_argument("--calls-per-second", type=float, default=10, help="the services' quota (default: 10)")
 
 
 def _result_options(options: ArgumentParser) -> None:

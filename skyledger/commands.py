@@ -191,7 +191,7 @@ def _extraction_inputs(spark: SparkSession, options: Namespace) -> tuple[DataFra
     if options.responses:
         answers = spark.read.schema(schemas.RESPONSES).parquet(options.responses)
     else:
-        answers = _live_transport()
+        answers = _live_transport(parallel_calls=options.parallel_calls, calls_per_second=options.calls_per_second)
     return requests, _catalogue(spark, options), answers
 
 
@@ -201,11 +201,11 @@ def _catalogue(spark: SparkSession, options: Namespace) -> DataFrame:
     return built_in_catalogue(spark)
 
 
-def _live_transport() -> Transport:
+def _live_transport(**limits: float) -> Transport:
     credentials = web.StationCredentials.from_environment()
     if credentials is None:
         logger.warning("stations are not fetched: set %s and %s", web.HOST_VARIABLE, web.KEY_VARIABLE)
-    return web.HttpTransport(web.standard_endpoints(credentials))
+    return web.HttpTransport(web.standard_endpoints(credentials), **limits)
 
 
 def _now() -> datetime:

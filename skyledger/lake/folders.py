@@ -27,6 +27,14 @@ class Folders:
         labels = [name for name in (_WRITE_ID, *self._levels) if name not in spec.columns]
         self._labelled_schema = extended(spec.schema, **dict.fromkeys(labels, TEXT))
 
+    def check_layout(self, version: Version) -> Version:
+        """The version, if its folders have the declared levels. With any others, writes would overlook rows."""
+        for folder in version.folders:
+            _, *levels = (level.partition("=")[0] for level in folder.split("/"))
+            if levels != self._levels:
+                raise ValueError(f"{self._path} is partitioned by {levels}, not by {self._levels}")
+        return version
+
     def read(self, version: Version, partitions: Collection[Labels] | None = None) -> DataFrame:
         """A version's rows, or those in some of its partitions, in the declared column order."""
         return self.read_labelled(version, partitions).select(*self._spec.columns)

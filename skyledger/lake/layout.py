@@ -40,7 +40,7 @@ def by_month(column: str) -> Partition:
 
 def by_bucket(column: str, buckets: int) -> Partition:
     """A fixed number of folders, for a column with too many values to give each its own."""
-    return Partition(f"{column}_bucket", column, lambda value: F.pmod(F.xxhash64(value), buckets))
+    return Partition(f"{column}_bucket_of_{buckets}", column, lambda value: F.pmod(F.xxhash64(value), buckets))
 
 
 def by_value(column: str) -> Partition:

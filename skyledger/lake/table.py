@@ -102,11 +102,11 @@ class Table:
 
     def read_or_empty(self) -> DataFrame:
         """The current rows; none if the table was never written."""
-        return self.folders.read(self._versions.newest())
+        return self.folders.read(self._current())
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall into; all if their columns do not tell."""
-        current = self._versions.newest()
+        current = self._current()
         can_prune = current.has_data and self.spec.partitions_follow_from(rows.columns)
         return self.folders.read(current, self.folders.partitions_of(rows) if can_prune else None)
 
@@ -137,8 +137,8 @@ class Table:
         return self.append(only_new(batch))
 
     def overwrite(self, batch: DataFrame) -> WriteResult:
-        """Make the batch the whole table. It may be computed from the table itself."""
-        write = self._begin(batch)
+        """Make the batch the whole table. This is the one write that may also change its partitioning."""
+        write = WriteResult(self, self._versions.newest(), self.folders.write(batch, self.spec.rebalance))
         return self._publish(write, Version(write.previous.number))
 
     def overwrite_partitions(self, batch: DataFrame) -> WriteResult:
@@ -201,7 +201,7 @@ class Table:
 
     def compact(self) -> WriteResult:
         """Rewrite each partition that many small writes have fragmented into one folder, and leave the others."""
-        current = self._versions.newest()
+        current = self._current()
         return self.overwrite_partitions(self.folders.read(current, current.fragmented()))
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
@@ -219,13 +219,16 @@ class Table:
         if not self.exists():
             raise TableNotFoundError(f"there is no table at {self.path}")
         if number is None:
-            return self._versions.newest()
+            return self._current()
         if not self._versions.has(number):
             raise TableNotFoundError(f"{self.path} has no version {number}")
-        return self._versions.load(number)
+        return self.folders.check_layout(self._versions.load(number))
+
+    def _current(self) -> Version:
+        return self.folders.check_layout(self._versions.newest())
 
     def _begin(self, batch: DataFrame | None) -> WriteResult:
-        current = self._versions.newest()
+        current = self._current()
         return WriteResult(self, current, [] if batch is None else self.folders.write(batch, self.spec.rebalance))
 
     def _publish(self, write: WriteResult, kept: Version) -> WriteResult:

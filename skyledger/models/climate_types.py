@@ -49,8 +49,9 @@ def city_features(hours: DataFrame, min_hours: int = 72) -> DataFrame:
 def fit(lake: Lake, cities: DataFrame, clusters: int = 5, may_move: float = 0.01, max_steps: int = 100) -> None:
     """Run Lloyd's algorithm until at most the share `may_move` of the cities changes cluster in a step.
 
-    It starts from equal bands of mean temperature. So the result is repeatable, never fits worse than those
-    bands, and its clusters are numbered roughly from cold to warm. Each step is one aggregation.
+    It starts from equal bands of mean temperature, which MLlib's `KMeans` cannot be told to do. So the result
+    does not depend on the partitioning, never fits worse than those bands, and its clusters are numbered roughly
+    from cold to warm. Each step is one aggregation.
     """
     count, mean, deviation = cities.agg(
         F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))

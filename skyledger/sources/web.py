@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import http.client
+import math
 import os
 import secrets
 import sys
@@ -97,7 +98,7 @@ class KeepAliveClient:
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Makes the calls in `parallel_calls` tasks, which bounds the load on the services.
+    """Makes the calls in `parallel_calls` tasks, which together make at most `calls_per_second` attempts.
 
     Silence, throttling and server errors are tried again after a pause that doubles each time. Every
     attempt becomes a row, so a failed call never fails its task. `open_client` makes each task's client.
@@ -105,6 +106,7 @@ class HttpTransport:
 
     endpoints: Mapping[str, Endpoint]
     parallel_calls: int = 8
+    calls_per_second: float = math.inf
     max_attempts: int = 4
     first_pause_seconds: float = 1.0
     open_client: Callable[[], KeepAliveClient] = KeepAliveClient
@@ -126,8 +128,10 @@ class HttpTransport:
         for attempt in range(self.max_attempts):
             if attempt:
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
-            status, body = client.get(url, endpoint.headers)
+            next_turn = time.monotonic() + self.parallel_calls / self.calls_per_second
             now = datetime.now(UTC).replace(tzinfo=None)
+            status, body = client.get(url, endpoint.headers)
+            time.sleep(max(next_turn - time.monotonic(), 0))
             yield call | {"response_id": secrets.randbits(63), "fetched_at": now, "status": status, "body": body}
             if status is not None and status != 429 and status < 500:
                 return

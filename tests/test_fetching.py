@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import dataclasses
 import http.client
 import json
 from datetime import date
+from itertools import pairwise
 from unittest.mock import MagicMock
 from urllib.parse import parse_qsl, urlsplit
 
@@ -102,6 +104,13 @@ def test_only_passing_failures_are_retried_and_none_stops_the_others(lake, resol
     ]
 
 
+def test_attempts_keep_to_the_quota(resolved):
+    transport = dataclasses.replace(scripted_transport(), parallel_calls=1, calls_per_second=5)
+    moments = [moment for (moment,) in tuples(transport(plan_calls(resolved)), "fetched_at")]
+    assert len(moments) == 4
+    assert min((later - earlier).total_seconds() for earlier, later in pairwise(moments)) > 0.19
+
+
 def test_a_restart_does_not_fetch_landed_calls_again(spark, lake, resolved):
     calls = plan_calls(resolved).withColumn("request_id", F.lit(1).cast("long"))
     first = replay_transport(frame(spark, [response(1), response(2, "historical", status=500)], RESPONSES))

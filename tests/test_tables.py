@@ -95,6 +95,16 @@ def test_a_batch_must_have_the_declared_columns(table, batch):
             table.upsert(wrong)
 
 
+def test_another_partitioning_is_refused_until_the_table_is_overwritten_in_it(lake, batch):
+    original = new_table(lake, [by_bucket("city", 2)]).append(batch(*START)).table
+    changed = new_table(lake, [by_bucket("city", 3)])
+    for use in (changed.read, lambda: changed.upsert(batch(("d1", "a", 9)))):
+        with pytest.raises(ValueError, match="is partitioned by"):
+            use()
+    changed.overwrite(original.read())
+    assert tuples(changed.read()) == START
+
+
 def test_a_failed_write_is_reported_and_leaves_the_old_rows(table, batch):
     failure = F.raise_error("disk on fire")
     with pytest.raises(PySparkException, match="disk on fire"):

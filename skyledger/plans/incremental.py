@@ -7,16 +7,19 @@ versions are recorded last, so a stopped run is completed by running it again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import day_text, parse_day
-from skyledger.lake import Lake, TableSpec, WriteResult
+from skyledger.lake import Lake, Table, TableSpec, WriteResult, tables
 from skyledger.literals import small_table
 from skyledger.operators.grouping import union_all
 from skyledger.operators.joins import rows_in
+from skyledger.operators.quality import faulty_hours
 from skyledger.parallel import run_together
 from skyledger.plans.derived import GOLD, SILVER, Derivation
 from skyledger.schemas import INT, columns
@@ -24,37 +27,51 @@ from skyledger.scratch import cached
 
 
 def catch_up_layers(lake: Lake) -> None:
-    """Catch up the four silver tables, then gold. Unplaced rows are set aside only by `refresh_silver`."""
-    run_together(lake.spark, [partial(catch_up, lake, derivation) for derivation in SILVER])
+    """Catch up all that `refresh_silver` and `refresh_gold` write."""
+    rollups = [partial(catch_up, lake, derivation) for derivation in SILVER]
+    rejects = [partial(_catch_up_unplaced, lake, spec) for spec in tables.HOURLY_BRONZE]
+    run_together(lake.spark, [*rollups, *rejects])
     catch_up(lake, GOLD)
 
 
 def catch_up(lake: Lake, derivation: Derivation) -> WriteResult:
     """Upsert what the changes to the inputs since the last call affect. The first call computes everything."""
-    progress = lake.table(_progress_table(derivation))
-    taken_in = progress.read_or_empty().first()
-    sources = {name: lake.open(derivation.source_layer, name) for name in derivation.inputs}
-    newest = {name: source.current_version() for name, source in sources.items()}
-    inputs = [source.read(newest[name]) for name, source in sources.items()]
     target = lake.table(derivation.target)
-
-    if taken_in is None or not target.exists():
-        write = target.upsert(derivation.transform(*inputs))
-    else:
-        changed = (source.read_changed_partitions(taken_in[name], newest[name]) for name, source in sources.items())
+    sources = [lake.open(derivation.source_layer, name) for name in derivation.inputs]
+    with _taking_in(lake, sources, target) as (inputs, changed):
+        if changed is None:
+            return target.upsert(derivation.transform(*inputs))
         scopes = (_days_in(rows) if derivation.by_day else rows.select("city") for rows in changed)
         with cached(union_all(scopes).distinct()) as stale:
             narrowed = _rows_of_days(inputs, stale) if derivation.by_day else [rows_in(rows, stale) for rows in inputs]
-            write = target.upsert(derivation.transform(*narrowed))
-
+            return target.upsert(derivation.transform(*narrowed))
+
+
+def _catch_up_unplaced(lake: Lake, spec: TableSpec) -> WriteResult:
+    bronze, quarantine = lake.table(spec), lake.table(tables.UNPLACED_HOURS[spec.name])
+    with _taking_in(lake, [bronze], quarantine) as ([rows], changed):
+        if changed is None:
+            return quarantine.overwrite(faulty_hours(rows, check_values=False))
+        with cached(union_all(changed).select("date_retrieved").distinct()) as days:
+            return quarantine.delete(days, then_insert=faulty_hours(bronze.read_matching(days), check_values=False))
+
+
+@contextmanager
+def _taking_in(
+    lake: Lake, sources: list[Table], target: Table
+) -> Iterator[tuple[list[DataFrame], list[DataFrame] | None]]:
+    """Each source's current rows, and the rows of its partitions that changed; `None` for those the first time.
+
+    The sources' versions count as taken in once the block has ended without an error.
+    """
+    newest = {source.spec.name: source.current_version() for source in sources}
+    name = f"{target.spec.layer}_{target.spec.name}_inputs"
+    progress = lake.table(TableSpec("state", name, columns(**dict.fromkeys(newest, INT))))
+    seen = progress.read_or_empty().first() if target.exists() else None
+    versions = list(zip(sources, newest.values(), strict=True))
+    changed = seen and [source.read_changed_partitions(seen[source.spec.name], number) for source, number in versions]
+    yield [source.read(number) for source, number in versions], changed
     progress.overwrite(small_table(lake.spark, [list(newest.values())], progress.spec.schema))
-    return write
-
-
-def _progress_table(derivation: Derivation) -> TableSpec:
-    """One row, with a version number per input."""
-    name = f"{derivation.target.layer}_{derivation.target.name}_inputs"
-    return TableSpec("state", name, columns(**dict.fromkeys(derivation.inputs, INT)))
 
 
 def _days_in(rows: DataFrame) -> DataFrame:

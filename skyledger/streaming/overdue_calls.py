@@ -44,14 +44,12 @@ def start_call_watch(
 ) -> StreamingQuery:
     """Keep the table behind `read_overdue_calls` current, whichever of a call and its attempts lands first."""
     requests = read_landing(lake, requests_folder, RUN_REQUESTS, pace)
-    calls = plan_calls(resolve_requests(requests, catalogue)).select(
-        *CALL_KEY, F.col("requested_at").alias("moment"), "city"
-    )
     attempts = read_landing(lake, responses_folder, RESPONSES, pace).select(
         *CALL_KEY, F.col("fetched_at").alias("moment"), "response_id", call_succeeded().alias("succeeded")
     )
-    events = calls.unionByName(attempts, allowMissingColumns=True)
-    return start_stream(lake, "call_watch", events, partial(_merge_events, lake), [CALL_ATTEMPTS, CALL_STATUS], pace)
+    events = requests.unionByName(attempts, allowMissingColumns=True)
+    writes = [CALL_ATTEMPTS, CALL_STATUS]
+    return start_stream(lake, "call_watch", events, partial(_merge_events, lake, catalogue), writes, pace)
 
 
 def read_overdue_calls(lake: Lake, now: datetime | None = None) -> DataFrame:
@@ -65,7 +63,7 @@ def read_overdue_calls(lake: Lake, now: datetime | None = None) -> DataFrame:
     return overdue if now is None else overdue.where(F.col("deadline") < F.lit(str(now)).cast(TIMESTAMP))
 
 
-def _merge_events(lake: Lake, batch: DataFrame, _: int) -> None:
+def _merge_events(lake: Lake, catalogue: DataFrame, batch: DataFrame, _: int) -> None:
     """Log the new attempts, then judge each call that is new or has new attempts from all of its attempts.
 
     Attempts are counted by their id, so it does no harm if one is logged twice.
@@ -74,7 +72,8 @@ def _merge_events(lake: Lake, batch: DataFrame, _: int) -> None:
     with cached(batch.distinct()) as events:
         new_attempts = events.where(F.col("response_id").isNotNull()).select(*CALL_ATTEMPTS.columns)
         log.append(new_attempts)
-        new_calls = events.where(F.col("response_id").isNull()).select(*_CALL)
+        requests = resolve_requests(events.where(F.col("response_id").isNull()), catalogue)
+        new_calls = plan_calls(requests).withColumnRenamed("requested_at", "moment").select(*_CALL)
         known_calls = rows_in(_read_near(status, new_attempts, -MINUTES_TO_ANSWER), new_attempts.select(*CALL_KEY))
         with cached(new_calls.unionByName(known_calls.select(*_CALL)).distinct()) as calls:
             status.upsert(_judged(calls, _read_near(log, calls, MINUTES_TO_ANSWER)))

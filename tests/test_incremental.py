@@ -61,11 +61,13 @@ def test_a_stop_before_the_progress_is_recorded_loses_no_change(archive):
 
 def test_a_full_refresh_finds_nothing_to_change_after_catching_up(lake):
     def contents() -> list:
-        return [tuples(lake.table(spec).read()) for spec in (*tables.SILVER, tables.FORECAST_COMBINED)]
+        written = (*tables.SILVER, *tables.UNPLACED_HOURS.values(), tables.FORECAST_COMBINED)
+        return [tuples(lake.table(spec).read()) for spec in written]
 
+    store(lake, reading("stays", "z", 9, 1.0), reading("is replaced", "b", 2, 1.0), specs=tables.HOURLY_BRONZE)
     for day, cities in [(1, "ab"), (2, "bc")]:
         rows = (reading(24 * day + hour, city, day, 8.0 * day) for hour in (0, 24, 25) for city in cities)
-        store(lake, *rows, specs=tables.HOURLY_BRONZE)
+        store(lake, *rows, reading("n/a", cities[1], day, 1.0), specs=tables.HOURLY_BRONZE)
         catch_up_layers(lake)
     caught_up = contents()
     derived.refresh_silver(lake)

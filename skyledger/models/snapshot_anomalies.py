@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import is_valid_point, unpack_point
 from skyledger.functions.measures import is_out_of_range, present, usable
-from skyledger.functions.times import parse_day
+from skyledger.functions.times import hour_number
 from skyledger.lake import Lake, TableSpec
-from skyledger.operators.grouping import with_rows_before
+from skyledger.operators.grouping import union_all, with_rows_before
+from skyledger.operators.quality import audit_snapshots
 from skyledger.schemas import DOUBLE, SNAPSHOT, TEXT, columns, measures_of
 
 MODEL = TableSpec(
@@ -34,25 +35,9 @@ _MIN_SPREAD = 0.01
 
 def snapshot_features(hourly: DataFrame) -> DataFrame:
     """One row per snapshot and `feature` with its `value`, and the snapshot's `row_count`."""
-
-    def share(condition: Column) -> Column:
-        return F.avg(condition.cast("double"))
-
-    features = {
-        "invalid_time_share": share(parse_day(F.col("time")).isNull()),
-        "invalid_point_share": share(~is_valid_point(*unpack_point(F.col("station_coordinates")))),
-    }
-    for name in measures_of(hourly.schema):
-        # Amounts are skewed: on their own scale every rainy week would stand out.
-        level = usable(name) if name == "temperature_2m" else F.log1p(usable(name))
-        features[f"{name}_level"] = F.avg(level)
-        features[f"{name}_variation"] = F.stddev_pop(level)
-        features[f"{name}_missing_share"] = share(present(name).isNull())
-        features[f"{name}_out_of_range_share"] = share(is_out_of_range(name))
-    snapshots = hourly.groupBy(*SNAPSHOT).agg(
-        F.count("*").alias("row_count"), *(value.alias(name) for name, value in features.items())
-    )
-    return snapshots.unpivot([*SNAPSHOT, "row_count"], list(features), "feature", "value").dropna(subset="value")
+    described = (_value_features(hourly), _coverage_features(hourly))
+    features = union_all(rows.unpivot([*SNAPSHOT, "row_count"], None, "feature", "value") for rows in described)
+    return features.dropna(subset="value")
 
 
 def fit(lake: Lake, features: DataFrame) -> None:
@@ -87,3 +72,35 @@ def rank(lake: Lake, features: DataFrame) -> DataFrame:
         *scored.columns,
         (F.col("anomaly_score") >= REVIEW_FROM).alias("needs_review"),
     )
+
+
+def _value_features(hourly: DataFrame) -> DataFrame:
+    """What a snapshot's values are like, which gives away wrong units, stuck sensors and empty series."""
+
+    def share(condition: Column) -> Column:
+        return F.avg(condition.cast("double"))
+
+    features = {"invalid_point_share": share(~is_valid_point(*unpack_point(F.col("station_coordinates"))))}
+    for name in measures_of(hourly.schema):
+        # Amounts are skewed: on their own scale every rainy week would stand out.
+        level = usable(name) if name == "temperature_2m" else F.log1p(usable(name))
+        features[f"{name}_level"] = F.avg(level)
+        features[f"{name}_variation"] = F.stddev_pop(level)
+        features[f"{name}_missing_share"] = share(present(name).isNull())
+        features[f"{name}_out_of_range_share"] = share(is_out_of_range(name))
+    return hourly.groupBy(*SNAPSHOT).agg(
+        F.count("*").alias("row_count"), *(value.alias(name) for name, value in features.items())
+    )
+
+
+def _coverage_features(hourly: DataFrame) -> DataFrame:
+    """Which hours a snapshot has, which gives away those that were stored twice or cut short."""
+    span = hour_number(F.col("last_hour")) - hour_number(F.col("first_hour")) + 1
+    return audit_snapshots(hourly).select(
+        *SNAPSHOT,
+        "row_count",
+        (F.col("invalid_times") / F.col("row_count")).alias("invalid_time_share"),
+        (F.col("surplus_rows") / F.col("row_count")).alias("repeated_row_share"),
+        (F.col("absent_hours") / span).alias("absent_hour_share"),
+        F.abs(span / 24 - F.rint(span / 24)).alias("broken_day_share"),
+    )

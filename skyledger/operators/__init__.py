@@ -3,4 +3,10 @@
 One city may be polled at any number of points and hold a large share of all rows. So raw rows are first
 reduced by an aggregation that combines on the map side. What is left for a city is bounded by the
 calendar, not by the amount of data, and only then do windows partition by city.
+
+- Silver, gold and their reports: `rollups`, `scored_forecast`, `reports`, `alerts`.
+- Hourly series: `settling`, on which `observations`, `outlook` and `verification` build.
+- Audits: `quality`, `profiling`, `sketches`, `monitoring`, `changes`.
+- Places: `neighbours`, `polling`, `stations`, `trilateration`.
+- Building blocks: `selection`, `grouping`, `joins`, `grid`, `components`.
 """

@@ -14,7 +14,7 @@ from skyledger.operators.grouping import computed_once
 from skyledger.operators.joins import look_up
 from skyledger.schemas import TEXT, columns
 from skyledger.sources.feeds import Feed
-from skyledger.sources.payloads import with_json_object
+from skyledger.sources.payloads import json_object
 
 HEALTH_WINDOW_MINUTES = 60
 HEALTH_STEP_MINUTES = 15
@@ -29,7 +29,8 @@ def variable_drift(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     }
     expected = F.map_from_arrays(F.lit(list(declared)), F.lit(list(declared.values())))[F.col("feed")]
     answers = responses.where(call_succeeded() & F.col("feed").isin(list(declared)))
-    decoded = with_json_object(answers, "payload", F.col("body"), columns(hourly=MapType(TEXT, VariantType())))
+    parsed, payload = json_object("payload", F.col("body"), columns(hourly=MapType(TEXT, VariantType())))
+    decoded = answers.withColumn("payload", parsed).withColumn("payload", payload)
 
     def labelled(variables: Column, change: str) -> Column:
         return F.transform(variables, lambda name: F.struct(name.alias("variable"), F.lit(change).alias("change")))

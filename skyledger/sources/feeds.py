@@ -23,7 +23,7 @@ STATION_LIMIT = 50
 STATION_RADIUS_M = 100_000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feed:
     """One kind of service answer.
 

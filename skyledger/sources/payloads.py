@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,21 +36,21 @@ _TEXT_SHAPES = {
 }
 
 
-def with_json_object(rows: DataFrame, name: str, body: Column, schema: StructType) -> DataFrame:
-    """Add `body` decoded by `schema`; null unless it is one complete JSON object with the declared types.
+def json_object(name: str, body: Column, schema: StructType) -> tuple[Column, Column]:
+    """Two expressions that decode `body` by `schema` when the column `name` is set to one after the other.
 
-    `from_json` alone is more forgiving in two ways. It ignores whatever follows the first value, so the
-    body is parsed inside an envelope that must close properly. And it turns any value into text where
-    text is declared, so those fields are read as variants and their type is checked.
+    The result is null unless the body is one complete JSON object with the declared types. `from_json` alone is
+    more forgiving in two ways. It ignores whatever follows the first value, so the body is parsed inside an
+    envelope that must close properly. And it turns any value into text where text is declared, so those fields
+    are read as variants and their type is checked.
     """
     envelope = columns(items=ArrayType(_wire_type(schema)), closed=BOOLEAN, unreadable=TEXT)
     wrapped = F.concat(F.lit('{"items":['), body, F.lit('],"closed":true}'))
     parsed = F.col(name)
     item = F.get(parsed["items"], 0)
     is_one_value = parsed["unreadable"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
-    return rows.withColumn(name, F.from_json(wrapped, envelope, _STRICT_JSON)).withColumn(
-        name, F.when(is_one_value & _holds_declared_text(item, schema), item.try_cast(schema))
-    )
+    unwrapped = F.when(is_one_value & _holds_declared_text(item, schema), item.try_cast(schema))
+    return F.from_json(wrapped, envelope, _STRICT_JSON), unwrapped
 
 
 def check_responses(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -59,21 +60,21 @@ def check_responses(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     `empty` that applies, else `ok`. Only answers that are not ok keep their `body`. Cache the result
     before filtering on the verdict, or Spark decodes every body again for the filter.
     """
-    checked = responses
+    decoders = {_payload_column(feed): _decoder(feed) for feed in feeds}
     verdict = F.when(~call_succeeded(), "http_error")
-    lengths = []
-    for feed in feeds:
-        is_feed = F.col("feed") == feed.name
-        body = F.when(is_feed & call_succeeded(), F.col("body"))
-        checked = with_json_object(checked, _payload_column(feed), body, feed.payload_schema)
-        verdict = verdict.when(is_feed, _payload_verdict(feed))
-        lengths.append(F.array_size(_payload_field(feed, feed.series[0])))
-    return checked.withColumn("verdict", verdict.otherwise("unknown_feed")).withColumns(
-        {
-            "body": F.when(F.col("verdict") != OK, F.col("body")),
-            "date_retrieved": day_text(F.col("fetched_at")),
-            "row_count": F.coalesce(*lengths).cast("long"),
-        }
+    for decoder in decoders.values():
+        verdict = verdict.when(decoder.applies, decoder.verdict)
+    return (
+        responses.withColumns({name: decoder.parsed for name, decoder in decoders.items()})
+        .withColumns({name: decoder.payload for name, decoder in decoders.items()})
+        .withColumn("verdict", verdict.otherwise("unknown_feed"))
+        .withColumns(
+            {
+                "body": F.when(F.col("verdict") != OK, F.col("body")),
+                "date_retrieved": day_text(F.col("fetched_at")),
+                "row_count": F.coalesce(*(decoder.row_count for decoder in decoders.values())).cast("long"),
+            }
+        )
     )
 
 
@@ -89,6 +90,23 @@ def newest_answers(checked: DataFrame, feed: Feed) -> DataFrame:
     return keep_greatest(answers, ANSWER_KEY, ANSWER_ORDER)
 
 
+class _Decoder(NamedTuple):
+    applies: Column
+    parsed: Column
+    payload: Column
+    verdict: Column
+    row_count: Column
+
+
+@cache
+def _decoder(feed: Feed) -> _Decoder:
+    applies = F.col("feed") == feed.name
+    body = F.when(applies & call_succeeded(), F.col("body"))
+    parsed, payload = json_object(_payload_column(feed), body, feed.payload_schema)
+    row_count = F.array_size(_payload_field(feed, feed.series[0]))
+    return _Decoder(applies, parsed, payload, _payload_verdict(feed), row_count)
+
+
 def _payload_column(feed: Feed) -> str:
     return f"{feed.name}_payload"
 

@@ -155,3 +155,16 @@ def test_planted_faults_rank_first_with_the_feature_that_gives_them_away(spark,
     assert [row[0] for row in result] == list(range(1, 86))
     assert {row[1:] for row in result[:5]} == {(fault, fault, True) for fault in faults}
     assert not any(row[3] for row in result[5:])
+
+
+def test_snapshots_that_were_stored_twice_or_lack_hours_are_marked_for_review(spark, tmp_path):
+    faults = {
+        "repeated_row_share": [*range(48)] * 2,
+        "broken_day_share": range(36),
+        "absent_hour_share": [*range(10), *range(30, 48)],
+    }
+    hours = faults | {f"normal{index}": range(24 * (1 + index % 3)) for index in range(60)}
+    rows = [hourly_row(hour, city, temperature_2m=15.0) for city in hours for hour in hours[city]]
+    rows += [row | {"requested_coordinates": [1.0, 1.0]} for row in rows if row["city"] == "normal0"]
+    ranked = learned.detect_anomalous_snapshots(spark, write_extracts(tmp_path, forecast=rows))
+    assert tuples(ranked.where("needs_review"), "city", "feature") == [(fault, fault) for fault in sorted(faults)]

@@ -34,6 +34,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MAX_SINGLE_SIGHTINGS = 512
 _CUBE_FRACTION = 1 / 8
 
+# Longer distances pull a position the same way as this one, but their squares would overflow.
+_ABSURD_M = 1e15
+
 _STARTS_PER_RING = 4
 _STEPS = 30
 _TINY_ANGLE = 1e-12
@@ -85,7 +88,7 @@ def _pooled(sightings: DataFrame) -> DataFrame:
         F.xxhash64("north", "east", "distance")
     )
     # The mean squared distance to some points exceeds that to their centroid by their variance.
-    squared = F.avg(F.col("distance") ** 2) - sum(F.var_pop(site[axis]) for axis in AXES)
+    squared = F.avg(F.least("distance", F.lit(_ABSURD_M)) ** 2) - sum(F.var_pop(site[axis]) for axis in AXES)
     pools = sightings.groupBy("id", "point_count", pool).agg(
         F.struct(
             F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance"),

@@ -2,6 +2,7 @@
 
 It has a crowd of cities, many on one point, a ring at the edge of the search radius, a long chain, a pole
 and the date line; one city polled at many points; and hours across a clock change, a leap day and New Year.
+A few rows lie at the far ends of the calendar and of the number types.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from datetime import date, datetime, timedelta
 from random import Random
 
 from skyledger.schemas import AIR_MEASURES, WEATHER_MEASURES
-from tests.support.rows import NAN, body_for, hour_text
+from tests.support.rows import NAN, body_for, hour_text, hourly_row, response
 
 HUB = "hub"
 ODD_NAMES = ["l'été", "st._a b", "a/b=c%20", "x" * 300, "\U0001f327", "～", "12"]
@@ -31,7 +32,7 @@ def awkward_datasets(seed: int = 7) -> dict[str, list[dict]]:
     polled |= {name: points.get(name, points[HUB]) for name in (HUB, *ODD_NAMES, *SPELLINGS)}
     reloaded = {name: point for name, point in points.items() if name == HUB or random.random() < 0.1}
     requests = _requests(random, points)
-    return {
+    datasets = {
         "locations": [(name, *point) for name, point in points.items()],
         "run_requests": requests,
         "responses": _responses(random, requests),
@@ -41,6 +42,35 @@ def awkward_datasets(seed: int = 7) -> dict[str, list[dict]]:
         "historical_reload": _hourly(random, reloaded, WEATHER_MEASURES, range(-80, -62)),
         "nearest_stations": _stations(random, polled),
     }
+    extremes = _extremes()
+    return {name: rows + extremes.get(name, []) for name, rows in datasets.items()}
+
+
+def _extremes() -> dict[str, list]:
+    def measuring(value: float) -> dict[str, float]:
+        return dict.fromkeys((*WEATHER_MEASURES, *AIR_MEASURES), value)
+
+    days = {"ancient": "0001-01-01", "julian": "1582-10-10", "epoch\n\0": "1969-12-31", "future": "9999-12-31"}
+    hourly = [
+        hourly_row(f"{day}T{hour:02d}:00", city, day, **measuring(20.0 + hour % 3))
+        for city, day in days.items()
+        for hour in (*range(7), *range(8, 24))
+    ]
+    for hour, value in [(0, 1e300), (1, 1e300), (24, -1e300), (48, 5e-324), (72, -0.0)]:
+        hourly.append(hourly_row(hour, "huge", **measuring(value)))
+    for point in [(-math.inf, -math.inf), (-0.0, 0.0), (0.0, -0.0), (90.0, 180.0), (-90.0, -180.0), (None, None)]:
+        hourly.append(hourly_row(0, "edges", point=point, requested_coordinates=list(point), **measuring(1.0)))
+    moments = {-(2**63): datetime(1500, 1, 1), -5: datetime(1969, 12, 31, 23, 58), 2**62: datetime(9999, 12, 30)}
+    return {
+        "locations": [("ancient", 1.0, 1.0), ("future", 1.0, 1.1), ("edges", math.inf, 0.0), ("huge", -90.0, 77.0)],
+        "run_requests": [{"request_id": key, "requested_at": at, "city": "ancient"} for key, at in moments.items()],
+        "responses": [
+            response(key + number, feed, request_id=key, fetched_at=at, city="ancient")
+            for key, at in moments.items()
+            for number, feed in enumerate(FEEDS)
+        ],
+        **dict.fromkeys(["forecast", "historical", "air_quality", "historical_reload"], hourly),
+    }
 
 
 def _catalogue(random: Random) -> dict[str, tuple[float, float]]:

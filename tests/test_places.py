@@ -132,6 +132,13 @@ def test_stations_are_located_in_hard_geometries(spark):
     assert_best_fits(tuples(estimate_positions(frame(spark, rows, STATIONS))), sightings)
 
 
+def test_an_absurd_distance_still_gives_a_point_on_the_globe(spark):
+    sightings = {"(10.0, 20.0)": 1e300, "(11.0, 20.0)": 5.0, "(10.0, 21.0)": 7.0}
+    rows = [{"id": "s", "query_coordinates": point, "distance": metres} for point, metres in sightings.items()]
+    (point,) = tuples(estimate_positions(frame(spark, rows, STATIONS)), "latitude", "longitude")
+    assert abs(point[0]) <= 90 and abs(point[1]) <= 180
+
+
 def test_sample_stations_are_located_as_well_as_by_a_grid_search(spark, sample_dir):
     statement = """
         SELECT id, list([point[1], point[2], distance]) AS seen

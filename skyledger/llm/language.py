@@ -14,7 +14,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import arrays
@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 SAMPLE_TEXTS = 5000
 MAX_LANGUAGES = 256
 SWITCH_PENALTY = 10.0
+MIN_SCORE = 0.5
 
 # Unicode scripts that are told apart. The letters of all others count as one more script.
 SCRIPTS = (
@@ -125,14 +126,27 @@ def identify(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWIT
     Ties go to the first language by name. Each row is judged by itself, columns with the three names are replaced,
     and no rows give no rows.
     """
-    penalty = round(switch_penalty * _UNITS_PER_NAT)
-    if model.languages:
-        found = arrays.map_texts(F.col("text"), lambda texts: _identify_chunk(texts, model, penalty), _RESULT)
-    else:
-        found = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_RESULT)
+    found = _identification(model, switch_penalty)
     return docs.withColumns({"lang_pred": found["lang"], "score": found["score"], "spans": found["spans"]})
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+    """The unchanged rows to which `identify` gives a score of `min_score` or more.
+
+    A model that learned nothing has no grounds to reject a text, unless it has no letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(_identification(model, SWITCH_PENALTY)["score"] >= min_score)
+
+
+def _identification(model: LanguageModel, switch_penalty: float) -> Column:
+    if not model.languages:
+        return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_RESULT)
+    penalty = round(switch_penalty * _UNITS_PER_NAT)
+    return arrays.map_texts(F.col("text"), lambda texts: _identify_chunk(texts, model, penalty), _RESULT)
+
+
 def _identify_chunk(texts: pa.Array, model: LanguageModel, penalty: int) -> pa.Array:
     words = Words(texts, model.alphabet)
     names = pa.array([*model.languages, UNDETERMINED])

@@ -2,10 +2,31 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import exact_dedup, language, mixing, quality_rules, url_filter
+from skyledger.llm import (
+    exact_dedup,
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    perplexity,
+    piece_model,
+    pieces,
+    pii,
+    pii_patterns,
+    quality_rules,
+    url_filter,
+)
+from skyledger.llm.license_texts import TEMPLATES
+from skyledger.llm.shingles import Similarity
+
+TOKENIZER_VARIABLE = "TOKENIZER_DIR"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -17,12 +38,20 @@ SITE_RULES = (
     url_filter.site_rule(url_filter.BLOCK, "com", "/de/"),
 )
 
+# The licence phrases whose places are counted.
+BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def read_piece_model(tokenizer_dir: str | None = None) -> piece_model.PieceModel:
+    """The SentencePiece model in a folder of tokenizers, by default the one that `TOKENIZER_DIR` names."""
+    return piece_model.load(Path(tokenizer_dir or os.environ[TOKENIZER_VARIABLE]) / PIECE_MODEL_FILE)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language and language spans, by a model that never saw the quarter that is `held_out`."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
@@ -31,6 +60,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "lang_pred", "score", _listed(F.col("spans"), "lang").alias("spans"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the pattern matches, and the `spans` of all findings."""
+    docs = read_table(spark, data_dir, "documents")
+    base = F.filter("pii", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return pii.find(docs, pii.fit_unlabelled(docs)).select(
+        "doc_id",
+        *map(count, pii_patterns.KINDS),
+        F.sha2(_listed(base, "kind"), 256).alias("base_sha256"),
+        _listed(F.col("pii"), "kind").alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words `taken` of every document when the sources weigh 5, 2, 1 in turn and none repeats over three times."""
     docs = read_table(spark, data_dir, "documents")
@@ -39,12 +84,28 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
 
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity and verdict, under a model of those that are labelled good and not toxic."""
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
+    return perplexity.classify(read_table(spark, data_dir, "documents"), trusted)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of all that have its text, white space aside."""
     marked = exact_dedup.mark_duplicates(read_table(spark, data_dir, "documents"))
     return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text again."""
+    return pieces.encode_checked(read_table(spark, data_dir, "documents"), read_piece_model())
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, where 90% of the three-word shingles in common make a link."""
+    return jaccard.similarity_classes(read_table(spark, data_dir, "documents"), Similarity(words=3, percent=90))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict: that of the longest site `rule`, else blocked if a `pattern` marks it as no prose."""
     judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES + url_filter.NO_PROSE_RULES)
@@ -54,6 +115,28 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", site, "verdict", pattern)
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence labels and best coverage, and where the three base phrases stand in it."""
+    numbers = [number for number, template in enumerate(TEMPLATES) if template.text in BASE_PHRASES]
+    found = F.col("licenses")
+    base = F.filter(found, lambda span: span["template"].isin(numbers))
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(spans["label"])), ",")
+
+    return licenses.scan(read_table(spark, data_dir, "documents"), TEMPLATES).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(found).alias("labels"),
+        F.coalesce(F.array_max(found["coverage"]), F.lit(0.0)).alias("score"),
+        _listed(found, "label").alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and verdict, under cutoffs that reject at most 5% of the good ones per language."""
     judged = quality_rules.judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

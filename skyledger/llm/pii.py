@@ -1,7 +1,7 @@
 """Finding and masking personal data: fixed patterns, and a skip-chain random field for what they miss.
 
 The field labels the tokens that hold a digit or an `@` or begin with a capital; all others are taken to be
-harmless and only serve as context. Chain edges join neighbouring tokens. Skip edges join each token to the next in
+harmless and only serve as context. Chain edges join neighbouring tokens. Skip edges join each token to the first in
 its document that is spelled alike, case and punctuation aside, however far away. So a name or number that one
 place gives away is also found where it stands alone. Each document is labelled whole, with no shuffle.
 """
@@ -31,7 +31,7 @@ KINDS = (*pii_patterns.KINDS, "name", "secret")
 SAMPLE_TEXTS = 300
 SAMPLE_CHARS = 2000
 
-# The field adds a token only if it is this sure that it is not harmless.
+# The field adds a token only if it is this sure of its kind.
 MIN_PROBABILITY = 0.8
 
 # Label 0 is that of harmless tokens.
@@ -72,29 +72,37 @@ class Tokens:
             others = np.clip(nodes + step, 0, len(values) - 1)
             return values[others] * ((text[others] == self.text) & (others == nodes + step))
 
+        ends_phrase = np.isin(points[self.end[:-1]], [*map(ord, ".,;:!?\n")])
+        adjacent = np.flatnonzero((np.diff(nodes) == 1) & (np.diff(self.text) == 0) & ~ends_phrase)
+        alike = np.argsort(word[nodes], kind="stable")
+        spellings = arrays.run_starts(word[nodes][alike], self.text[alike])
+        first = np.repeat(alike[spellings], np.diff(spellings, append=len(nodes)))
+        edges = np.stack([adjacent, adjacent + 1]), np.stack([first, alike])[:, first != alike]
+        self.continues, repeats = (np.bincount(later, minlength=len(nodes)) > 0 for _, later in edges)
+
         # Punctuation is told apart around a token, but white space is not.
-        before, after = (np.maximum(points[place], ord(" ")) for place in (self.start - 1, self.end))
-        own = form[nodes]
-        slots = [
+        before, after = (np.maximum(points[place], ord(" ")) for place in (start - 1, end))
+        own, numeric = form[nodes], holds[nodes] & _DIGIT
+        looks = [
             (own,),
             (shape[nodes],),
-            (self.matched,),
-            (own, before, after),
-            (own, beside(form, -1)),
-            (own, beside(form, 1)),
-            (own & _DIGIT << 8, beside(word, -1)),
-            (own & _DIGIT << 8, beside(word, -1), beside(word, -2)),
-            (own & _DIGIT << 8, beside(form, -1), beside(word, -2), beside(points[end], -1)),
             (word[nodes],),
+            (own, before[nodes], after[nodes]),
+            (own, beside(form, -1), self.continues),
+            (own, beside(form, 1), np.roll(self.continues, -1)),
         ]
-        features = np.array([_hashed(number, *parts) for number, parts in enumerate(slots)])
-
-        close = (np.diff(nodes) == 1) & (np.diff(self.text) == 0)
-        self.continues = np.append(False, close & ~np.isin(points[self.end[:-1]], [*map(ord, ".,;:!?\n")]))[: len(nodes)]
-        chained = np.flatnonzero(self.continues)
-        alike = np.argsort(word[nodes], kind="stable")
-        again = np.flatnonzero((np.diff(word[nodes][alike]) == 0) & (np.diff(self.text[alike]) == 0))
-        self.graph = Graph(features, (np.stack([chained - 1, chained]), np.stack([alike[again], alike[again + 1]])))
+        cues = [
+            (numeric, beside(word, -1)),
+            (numeric, beside(word, -1), beside(after, -1)),
+            (numeric, beside(word, -1), beside(word, -2)),
+            (self.matched,),
+        ]
+        features = np.array([_hashed(number, *parts) for number, parts in enumerate([*looks, *cues])])
+        # A repeat brings no new evidence by its looks, nor by the context that it had the last time.
+        features[:, alike[1:]] *= (np.diff(features[:, alike]) != 0) | ~repeats[alike[1:]]
+        features[: len(looks), repeats] = 0
+        features[-1, self.matched == 0] = 0
+        self.graph = Graph(features, edges)
 
     def labels_of(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
         """For each node the label of a span of its text that overlaps it, else 0."""
@@ -117,7 +125,7 @@ class PiiModel:
         """Per text, the pattern matches and the runs of other tokens that the field gives one label."""
         tokens = Tokens(texts, self.classes)
         marginals = self.field.marginals(tokens.graph)
-        labels = marginals.argmax(axis=0) * (1 - marginals[0] >= MIN_PROBABILITY) * (tokens.matched == 0)
+        labels = marginals.argmax(axis=0) * (marginals.max(axis=0) >= MIN_PROBABILITY) * (tokens.matched == 0)
         spans = [[(*match, True) for match in matches] for matches in tokens.matches]
         first = arrays.run_starts(labels, np.cumsum(~tokens.continues))
         last = np.append(first, len(labels))[1:] - 1

@@ -40,21 +40,22 @@ FORMS = {
     ),
 }
 
-MENTIONS_PER_TEXT = 8
+# Each text gets this many personal mentions, and as many harmless ones.
+MENTIONS_PER_TEXT = 6
 
 
 def with_mentions(text: str, chance: random.Random) -> tuple[str, list[Span]]:
     """The text with mentions put between its words, and the spans of those and of all pattern matches."""
     words = text.split(" ")
     parts = [(place, word, "", "", None) for place, word in enumerate(words)]
-    for kind in chance.choices(list(CUES), [len(cues) for cues in CUES.values()], k=MENTIONS_PER_TEXT):
+    personal = chance.choices([kind for kind, cues in CUES.items() if kind for _ in cues], k=MENTIONS_PER_TEXT)
+    for kind in (*personal, *[None] * MENTIONS_PER_TEXT):
         mention = _mention(kind, chance)
-        before, after = chance.choice(CUES[kind]).split("{}")
-        parts.append((chance.uniform(-1, len(words)), before, mention, after + chance.choice(("", ".", ",")), kind))
-        for _ in range(chance.choice((0, 1, 1, 2))):
-            again = mention.split()[-1] if kind in ("name", "phone") else mention
-            ending = chance.choice(("", ".", ","))
-            parts.append((chance.uniform(-1, len(words)), "", chance.choice((again, again, again.upper())), ending, kind))
+        again = mention if kind == "card" else mention.split()[-1]
+        for cue, written in [(chance.choice(CUES[kind]), mention), *[("{}", again)] * chance.choice((0, 0, 1, 2))]:
+            before, after = (cue + chance.choice(("", ".", ","))).split("{}")
+            written = written.upper() if chance.random() < 0.2 else written
+            parts.append((chance.uniform(-1, len(words)), before, written, after, kind))
 
     written, spans, start = [], [], 0
     for _, before, mention, after, kind in sorted(parts, key=lambda part: part[0]):

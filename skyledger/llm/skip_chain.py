@@ -16,15 +16,12 @@ MIN_FEATURE_COUNT = 4
 
 _STEP = 0.5
 _DECAY = 0.8
-_SHRINKAGE = 0.05
+_SHRINKAGE = 0.2
 
 
 @dataclass(frozen=True)
 class Graph:
-    """Nodes with hashed `features[slot, node]`, and per kind of edge the `edges[end, edge]`.
-
-    No node is twice at the same end of one kind of edge.
-    """
+    """Nodes with hashed `features[slot, node]`, 0 for none, and per kind of edge the `edges[end, edge]`."""
 
     features: np.ndarray
     edges: tuple[np.ndarray, ...]
@@ -34,7 +31,8 @@ class Graph:
 class Field:
     """`weights[label, feature]` for the `known` features, and `potentials[kind of edge, label, label]`.
 
-    Equal labels always have potential 0. So edges only pass evidence on, and repetition alone favours no label.
+    A fit gives all unequal pairs of labels one potential per kind of edge, and equal ones 0. So edges only pass
+    evidence on, and repetition alone favours no label.
     """
 
     known: np.ndarray
@@ -45,12 +43,13 @@ class Field:
     def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int) -> Field:
         """Raise the likelihood of the labels with Adam, taking the expected counts from belief propagation."""
         features, counts = np.unique(graph.features, return_counts=True)
-        known = features[counts >= MIN_FEATURE_COUNT]
+        known = features[(counts >= MIN_FEATURE_COUNT) & (features != 0)]
         shapes = (n_labels, len(known) + 1), (len(graph.edges), n_labels, n_labels)
         field = cls(known, *(np.zeros(shape, np.float32) for shape in shapes))
         columns = field._columns(graph)
         truth = np.eye(n_labels, dtype=np.float32)[:, labels]
         true_pairs = np.array([truth[:, first] @ truth[:, second].T for first, second in graph.edges])
+        unequal = 1 - np.eye(n_labels)
 
         moments = [np.zeros((2, *shape)) for shape in shapes]
         for step in np.linspace(_STEP, 0, EPOCHS, endpoint=False):
@@ -59,7 +58,7 @@ class Field:
             by_feature = np.array([np.bincount(columns.ravel(), error, len(known) + 1) for error in errors])
             by_feature[:, -1] = 0
             by_pair = true_pairs - [_expected_pairs(*ends, table) for ends, table in zip(cavities, field.potentials)]
-            by_pair *= 1 - np.eye(n_labels)
+            by_pair = unequal * (by_pair * unequal).sum(axis=(1, 2), keepdims=True)
             for values, gradient, moment in zip((field.weights, field.potentials), (by_feature, by_pair), moments):
                 gradient = gradient - _SHRINKAGE * values
                 moment += (1 - _DECAY) * ([gradient, gradient**2] - moment)
@@ -84,7 +83,8 @@ class Field:
                 for sender, receiver, transfer in ((0, 1, table.T), (1, 0, table)):
                     cavity[sender] = _softmax(scores.take(ends[sender], axis=1) - messages[sender])
                     message = np.log(transfer @ cavity[sender])
-                    scores[:, ends[receiver]] += message - messages[receiver]
+                    for score, change in zip(scores, message - messages[receiver]):
+                        np.add.at(score, ends[receiver], change)
                     messages[receiver] = message
         return _softmax(scores), cavities
 

@@ -43,7 +43,7 @@ _BUCKETS = 1 << _BUCKET_BITS
 _N_SCRIPTS = len(SCRIPTS) + 2
 _UNITS_PER_NAT = 64
 _IMPOSSIBLE = -(1 << 24)
-_RESULT = "lang string, score double, spans array<struct<start: long, end: long, lang: string>>"
+_RESULT = "struct<lang: string, score: double, spans: array<struct<start: long, end: long, lang: string>>>"
 
 
 @dataclass(frozen=True)

@@ -11,17 +11,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import (
-    AXES,
-    EARTH_RADIUS_M,
-    chord_m,
-    distance_m,
-    is_valid_point,
-    parse_point_text,
-    position,
-)
+from skyledger.functions.geo import AXES, EARTH_RADIUS_M, chord_m, is_valid_point, parse_point_text, position
 from skyledger.operators.grid import cube_of
-from skyledger.operators.grouping import computed_once
+from skyledger.operators.grouping import computed_once, union_all
 from skyledger.operators.joins import look_up
 from skyledger.operators.stations import measured_listings
 from skyledger.scratch import materialize
@@ -29,13 +21,18 @@ from skyledger.scratch import materialize
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A station with more sightings than this has them pooled in cubes. A cube's side is about this fraction of its
-# distance from the middle of the sightings, so that a stray one far away does not coarsen the others.
-_MAX_SINGLE_SIGHTINGS = 512
+# A fit ends when no step lowers its root mean square error by more than this.
+SETTLED_M = 0.01
+
+# Each step is tried with all these dampings at once. The last one stays in place.
+_DAMPINGS = [1e-10, 1e-6, 1e-4, 1e-2, 1.0, 1e30]
+
+# For finding a start, sightings are pooled in cubes. A cube's side is about this fraction of its distance from the
+# middle of the sightings, so that a stray one far away does not coarsen the others.
 _CUBE_FRACTION = 1 / 8
 
-# Longer distances pull a position the same way as this one, but their squares would overflow.
-_ABSURD_M = 1e15
+# Products of longer distances would overflow.
+_LONGEST_M = 1e100
 
 _STARTS_PER_RING = 4
 _STEPS = 30
@@ -46,9 +43,8 @@ _STATIONS_PER_FIT = 100
 def estimate_positions(stations: DataFrame, min_points: int = 3) -> DataFrame:
     """The least-squares position of each station that was sighted from at least `min_points` points.
 
-    A sighting is a distinct station, point and distance. Every sighting counts, but those of a widely seen
-    station are pooled first, so a fit never takes more than a few thousand numbers. `rms_error_m` is
-    always measured against the single sightings.
+    A sighting is a distinct station, point and distance. A summary of bounded size gives each station a start. From
+    there, damped Newton steps are summed over all its sightings by a join and an aggregation, until they settle.
     """
     latitude, longitude = parse_point_text(F.col("query_coordinates"))
     distinct_text = measured_listings(stations).select("id", "query_coordinates", "distance").distinct()
@@ -64,19 +60,71 @@ def estimate_positions(stations: DataFrame, min_points: int = 3) -> DataFrame:
         sightings.groupBy("id")
         .agg(
             F.count_distinct("north", "east").alias("point_count"),
-            F.count("*").alias("sighting_count"),
+            F.greatest(F.max("distance"), F.lit(1.0)).alias("scale"),
             F.struct(*(F.avg(f"site.{axis}").alias(axis) for axis in AXES)).alias("middle"),
         )
         .where(F.col("point_count") >= min_points)
     )
-    estimates = _pooled(look_up(sightings, extents, ["id"])).mapInArrow(
-        _fit_batches, "id string, point_count long, latitude double, longitude double"
-    )
-    error = F.col("distance") - distance_m(F.col("north"), F.col("east"), F.col("latitude"), F.col("longitude"))
+    extents = materialize(extents, "extents")
+    starts = _pooled(look_up(sightings, extents, ["id"])).mapInArrow(_start_batches, "id string, phi double, lam double")
+    trials = extents.drop("middle").join(starts, "id").withColumn("to_beat", F.lit(float("inf")))
+
+    settled, improves = [], F.col("rms_error_m") + SETTLED_M < F.col("to_beat")
+    while True:
+        best = materialize(_best_trials(sightings, trials), "estimates")
+        settled.append(best.where(~improves))
+        if best.where(improves).isEmpty():
+            point = F.degrees("phi").alias("latitude"), F.degrees("lam").alias("longitude")
+            return union_all(settled).select("id", "point_count", *point, "rms_error_m")
+        trials = _newton_steps(best.where(improves))
+
+
+def _best_trials(sightings: DataFrame, trials: DataFrame) -> DataFrame:
+    """Per station, the trial position (`phi`, `lam`) of least `rms_error_m`, with the error's slope and curvature there."""
+    station = ["id", "point_count", "scale", "to_beat"]
+    listed = trials.groupBy(*station).agg(F.collect_set(F.struct("phi", "lam")).alias("trials"))
+    north, turn, phi = F.radians("north"), F.radians("east") - F.col("lam"), F.col("phi")
+    eastward = F.cos(north) * F.sin(turn)
+    northward = F.cos(phi) * F.sin(north) - F.sin(phi) * F.cos(north) * F.cos(turn)
+    upward = F.sin(phi) * F.sin(north) + F.cos(phi) * F.cos(north) * F.cos(turn)
+    away = F.greatest(F.hypot(eastward, northward), F.lit(_TINY_ANGLE))
+    angle, x, y = F.atan2(away, upward), eastward / away, northward / away
+    error = angle - F.least("distance", F.lit(_LONGEST_M)) / EARTH_RADIUS_M
+    bend = F.greatest(error * upward / away, F.lit(0.0))
+    means = {
+        "pull_x": x * error,
+        "pull_y": y * error,
+        "xx": x * x + bend * y * y,
+        "yy": y * y + bend * x * x,
+        "xy": x * y * (1 - bend),
+    }
+    rms = F.sqrt(F.avg(((angle * EARTH_RADIUS_M - F.col("distance")) / F.col("scale")) ** 2)) * F.col("scale")
     return (
-        look_up(sightings, estimates, ["id"])
-        .groupBy(*estimates.columns)
-        .agg(F.sqrt(F.avg(error * error)).alias("rms_error_m"))
+        look_up(sightings, listed, ["id"])
+        .select("*", F.inline("trials"))
+        .groupBy(*station, "phi", "lam")
+        .agg(rms.alias("rms_error_m"), *(F.avg(value).alias(name) for name, value in means.items()))
+        .groupBy(*station)
+        .agg(F.min(F.struct("rms_error_m", "phi", "lam", *means)).alias("best"))
+        .select(*station, "best.*")
+    )
+
+
+def _newton_steps(best: DataFrame) -> DataFrame:
+    """The next trials: one step from each position per damping."""
+    xx, yy, xy, phi = F.col("xx") + F.col("damping"), F.col("yy") + F.col("damping"), F.col("xy"), F.col("phi")
+    east, north = (
+        F.coalesce(F.try_divide(other * F.col(pull) - xy * F.col(across), xx * yy - xy * xy), F.lit(0.0))
+        for other, pull, across in ((yy, "pull_x", "pull_y"), (xx, "pull_y", "pull_x"))
+    )
+    outward = F.cos(phi) - north * F.sin(phi)
+    lam = F.col("lam") + F.atan2(east, outward)
+    return best.withColumn("damping", F.explode(F.lit(_DAMPINGS))).withColumns(
+        {
+            "to_beat": F.col("rms_error_m"),
+            "phi": F.atan2(F.sin(phi) + north * F.cos(phi), F.hypot(outward, east)),
+            "lam": F.atan2(F.sin(lam), F.cos(lam)),
+        }
     )
 
 
@@ -84,22 +132,19 @@ def _pooled(sightings: DataFrame) -> DataFrame:
     """One row per station with a bounded list of weighted sightings, the nearest first."""
     site = F.col("site")
     side = F.pow(F.lit(2), F.ceil(F.log2(chord_m(site, F.col("middle")) + 1))) * _CUBE_FRACTION
-    pool = F.when(F.col("sighting_count") > _MAX_SINGLE_SIGHTINGS, F.xxhash64(side, cube_of(site, side))).otherwise(
-        F.xxhash64("north", "east", "distance")
-    )
-    # The mean squared distance to some points exceeds that to their centroid by their variance.
-    squared = F.avg(F.least("distance", F.lit(_ABSURD_M)) ** 2) - sum(F.var_pop(site[axis]) for axis in AXES)
-    pools = sightings.groupBy("id", "point_count", pool).agg(
+    # Points that spread across the line of sight, which is half of their variance, lie further off than their centroid.
+    squared = F.avg(F.least("distance", F.lit(_LONGEST_M))) ** 2 - sum(F.var_pop(site[axis]) for axis in AXES) / 2
+    pools = sightings.groupBy("id", F.xxhash64(side, cube_of(site, side))).agg(
         F.struct(
             F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance"),
             *(F.avg(site[axis]).alias(axis) for axis in AXES),
             F.count("*").cast("double").alias("weight"),
         ).alias("sighting")
     )
-    return pools.groupBy("id", "point_count").agg(F.sort_array(F.collect_list("sighting")).alias("sightings"))
+    return pools.groupBy("id").agg(F.sort_array(F.collect_list("sighting")).alias("sightings"))
 
 
-def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _start_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, _STATIONS_PER_FIT):
             stations = batch.slice(start, _STATIONS_PER_FIT)
@@ -110,11 +155,7 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 weights=flat.field("weight").to_numpy(),
                 counts=stations["sightings"].value_lengths().to_numpy(),
             ).T
-            point = {"latitude": np.arctan2(z, np.hypot(x, y)), "longitude": np.arctan2(y, x)}
-            yield pa.record_batch(
-                {"id": stations["id"], "point_count": stations["point_count"]}
-                | {name: np.degrees(angle) for name, angle in point.items()}
-            )
+            yield pa.record_batch({"id": stations["id"], "phi": np.arctan2(z, np.hypot(x, y)), "lam": np.arctan2(y, x)})
 
 
 def _fit(points: np.ndarray, angles: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -11,8 +11,9 @@ from skyledger.functions.geo import chord_of_arc
 from skyledger.functions.scoring import alert_severity
 from skyledger.functions.times import day_number
 from skyledger.operators.components import with_component
-from skyledger.operators.grid import SLACK_M, cube_of, enclosing_ball, located, points_in_balls, site_distance
+from skyledger.operators.grid import SLACK_M, cube_of, enclosing_ball, located, points_in_balls
 from skyledger.operators.joins import look_up
+from skyledger.operators.proximity import touching
 from skyledger.operators.reports import alert_days
 from skyledger.scratch import materialize
 
@@ -97,7 +98,4 @@ def _touching_nodes(days: DataFrame, radius_m: float) -> DataFrame:
     )
     sites = days.select("node", "day", "site").distinct()
     close = points_in_balls(sites.withColumnRenamed("node", "a"), nodes, 2 * reach, on=["day"])
-    inhabitants = sites.select("node", F.col("site").alias("other_site"))
-    # A semi-join stops at the first city in range instead of listing all pairs of two crowded nodes.
-    in_range = (F.col("b") == F.col("node")) & (site_distance(F.col("site"), F.col("other_site")) <= radius_m)
-    return close.where(F.col("a") < F.col("b")).join(inhabitants, in_range, "left_semi")
+    return touching(sites, close.where(F.col("a") < F.col("b")).select("a", "b").distinct(), radius_m)

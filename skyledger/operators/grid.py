@@ -37,6 +37,11 @@ def cube_of(point: Column, side: Column | float) -> Column:
     return _cube_number([F.floor(point[axis] / side) for axis in AXES])
 
 
+def cube_hash(point: Column, side: float) -> Column:
+    """A hash of the cube that holds a point, for sides of any size."""
+    return F.xxhash64(*(F.floor(point[axis] / side) for axis in AXES))
+
+
 def enclosing_ball(point: Column) -> tuple[Column, Column]:
     """Aggregates: the `centre` and `radius` of a ball that holds all points of a group."""
     low = F.struct(*(F.min(point[axis]).alias(axis) for axis in AXES))

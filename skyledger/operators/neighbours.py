@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import chord_m, chord_of_arc
 from skyledger.functions.scoring import health_alert
 from skyledger.functions.thresholds import SAME_READING
-from skyledger.operators.grid import SLACK_M, cube_of, enclosing_ball, located, points_in_balls, site_distance
-from skyledger.operators.grouping import keep_first
+from skyledger.operators.grid import (
+    SLACK_M,
+    cube_hash,
+    cube_of,
+    enclosing_ball,
+    located,
+    points_in_balls,
+    site_distance,
+)
+from skyledger.operators.grouping import keep_first, union_all
+from skyledger.operators.joins import rows_in
 from skyledger.scratch import materialize
 from skyledger.sources.feeds import STATION_LIMIT, STATION_RADIUS_M
 
 # Each level halves the side of the grid's cubes: from the search radius down to about a metre.
 _FINEST_LEVEL = 16
 
-# The side of the tiles whose cities share most of their neighbours, as a fraction of the radius.
-_TILE_FRACTION = 1 / 16
+# A tile with more cities than this is split before its cities are compared with their neighbours.
+_TILE_CITIES = 16
 
 
 def nearest_cities(
@@ -97,24 +108,13 @@ def check_against_neighbours(
     max_difference: float = 3.0,
     min_hours: int = 18,
 ) -> DataFrame:
-    """Each city's daily temperature beside the exact median of at least two cities around it.
-
-    The cities of a small tile share most of their neighbours. Equally many of the lowest and highest
-    shared temperatures cannot move any of their medians, so they are set aside once per tile instead of
-    being paired with every city in it.
-    """
-    reach = chord_of_arc(radius_m)
-    readings = materialize(
-        observed_days.where(F.col("temp_hours") >= min_hours)
-        .join(located(catalogue), "city")
-        .select("city", "date", "temp_avg", "site", cube_of(F.col("site"), reach * _TILE_FRACTION).alias("tile")),
-        "readings",
-    )
-    compared = (
-        readings.withColumnRenamed("site", "own_site")
-        .join(_deciding_readings(readings, reach), ["date", "tile"])
-        .where(F.col("is_shared") | (site_distance(F.col("own_site"), F.col("site")) <= radius_m))
-    )
+    """Each city's daily temperature beside the exact median of at least two cities around it."""
+    measured = observed_days.where(F.col("temp_hours") >= min_hours).join(located(catalogue), "city")
+    readings = materialize(measured.select("city", "date", "temp_avg", "site"), "readings")
+    compared = union_all(
+        cities.withColumnRenamed("site", "own_site").join(deciding.where("is_final"), "tile")
+        for cities, deciding in tile_levels(readings, chord_of_arc(radius_m))
+    ).where(F.col("is_shared") | (site_distance(F.col("own_site"), F.col("site")) <= radius_m))
     # A city's own reading is among those compared: from there on, each value gives way to the next.
     in_order = Window.partitionBy("city", "date").orderBy("other_temp")
     other = F.col("other_temp")
@@ -135,14 +135,38 @@ def check_against_neighbours(
     return medians.withColumn("suspect", difference >= max_difference + SAME_READING / 2)
 
 
-def _deciding_readings(readings: DataFrame, reach: float) -> DataFrame:
-    """Per tile and date, the readings around it that can be a median, and how many were `trimmed` per end."""
-    tiles = readings.groupBy("date", "tile").agg(*enclosing_ball(F.col("site")))
+def tile_levels(readings: DataFrame, reach: float) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For ever smaller tiles: the readings by `tile`, and per tile the readings around it that can be a median.
+
+    The cities of a tile share most of their neighbours. Equally many of the lowest and highest shared temperatures
+    cannot move any of their medians, so they are set aside before the tile hands its readings down to its parts.
+    What is left is about the rim of the circle, which halves with the tile: n crowded cities cost n to the power 1.5.
+    """
+    side, site = reach / 2, F.col("site")
+    extent = F.count("*").alias("cities"), *enclosing_ball(site)
+    cities = readings.withColumn("tile", F.xxhash64("date", cube_hash(site, side)))
+    tiles = cities.groupBy("date", "tile").agg(*extent).withColumn("reach", F.col("radius") + reach)
     others = readings.select("date", "site", F.col("temp_avg").alias("other_temp"))
-    is_shared = chord_m(F.col("site"), F.col("centre")) + F.col("radius") <= reach - SLACK_M
-    around = points_in_balls(others, tiles.withColumn("reach", F.col("radius") + reach), 2 * reach, on=["date"])
-    in_order = Window.partitionBy("date", "tile").orderBy("other_temp")
-    counted = around.select("date", "tile", "site", "other_temp", is_shared.alias("is_shared")).withColumns(
+    around = points_in_balls(others, tiles, 2 * reach, on=["date"])
+    around = around.withColumns({"is_shared": F.lit(False), "trimmed": F.lit(0)})
+    while True:
+        deciding = materialize(_trim(around, reach), "deciding")
+        yield cities, deciding
+        crowded = deciding.where(~F.col("is_final")).withColumnRenamed("tile", "parent")
+        if crowded.isEmpty():
+            return
+        side /= 2
+        parts = rows_in(cities.withColumn("parent", F.col("tile")), crowded.select("parent"))
+        cities = materialize(parts.withColumn("tile", F.xxhash64("parent", cube_hash(site, side))), "tiled")
+        handed_down = crowded.join(cities.groupBy("parent", "tile").agg(*extent), "parent")
+        around = handed_down.where(chord_m(site, F.col("centre")) <= F.col("radius") + reach + SLACK_M)
+
+
+def _trim(around: DataFrame, reach: float) -> DataFrame:
+    """Per tile, the readings around it that can be a median, and how many were `trimmed` at each end so far."""
+    is_shared = F.col("is_shared") | (chord_m(F.col("site"), F.col("centre")) + F.col("radius") <= reach - SLACK_M)
+    in_order = Window.partitionBy("tile").orderBy("other_temp")
+    counted = around.withColumn("is_shared", is_shared).withColumns(
         {
             "rank": F.count_if("is_shared").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
             "shared": F.count_if("is_shared").over(_whole(in_order)),
@@ -150,10 +174,12 @@ def _deciding_readings(readings: DataFrame, reach: float) -> DataFrame:
         }
     )
     # The unshared readings may all fall on one side, and the median needs the three values in the middle.
-    trimmed = F.greatest(F.floor((F.col("shared") - F.col("unshared") - 2) / 2), F.lit(0))
-    is_central = (F.col("rank") > trimmed) & (F.col("rank") <= F.col("shared") - trimmed)
+    spare = F.greatest(F.floor((F.col("shared") - F.col("unshared") - 2) / 2), F.lit(0))
+    is_central = (F.col("rank") > spare) & (F.col("rank") <= F.col("shared") - spare)
+    is_final = (F.col("cities") <= _TILE_CITIES) | (F.col("unshared") == 0) | (F.col("radius") < SLACK_M)
+    trimmed = F.col("trimmed") + spare
     return counted.where(~F.col("is_shared") | is_central).select(
-        "date", "tile", "site", "other_temp", "is_shared", trimmed.alias("trimmed")
+        "tile", "site", "other_temp", "is_shared", trimmed.alias("trimmed"), is_final.alias("is_final")
     )
 
 

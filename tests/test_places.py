@@ -8,11 +8,14 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.functions.geo import EARTH_RADIUS_M
+from skyledger.functions.geo import EARTH_RADIUS_M, chord_of_arc
 from skyledger.operators.components import with_component
-from skyledger.operators.neighbours import nearest_cities
+from skyledger.operators.grid import located
+from skyledger.operators.neighbours import check_against_neighbours, nearest_cities, tile_levels
 from skyledger.operators.polling import choose_polled_cities
+from skyledger.operators.proximity import compared_cells, touching
 from skyledger.operators.trilateration import estimate_positions
 from skyledger.queries import places
 from skyledger.schemas import LOCATIONS, STATIONS
@@ -68,6 +71,64 @@ def test_components_span_tasks_chains_and_hubs(spark):
     assert sorted(found.values()) == sorted(map(sorted, groups))
 
 
+def distance_matrix(first: list[tuple], second: list[tuple]) -> np.ndarray:
+    (north, east), (other_north, other_east) = np.radians(first).T[:, :, None], np.radians(second).T
+    across = np.cos(north) * np.cos(other_north) * np.sin((other_east - east) / 2) ** 2
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.sin((other_north - north) / 2) ** 2 + across))
+
+
+def square(random: Random, count: int, corner: tuple[float, float], degrees: float) -> list[tuple]:
+    return [(corner[0] + random.uniform(0, degrees), corner[1] + random.uniform(0, degrees)) for _ in range(count)]
+
+
+def sites_of(spark, groups: dict[str, list[tuple]]):
+    rows = [(node, *point) for node, points in groups.items() for point in points]
+    return located(frame(spark, rows, LOCATIONS)).withColumnRenamed("city", "node")
+
+
+def test_crowded_groups_touch_exactly_if_their_closest_sites_do(spark):
+    random = Random(5)
+    groups = {"west": square(random, 600, (0, 40), 0.2)} | {f"e{i}": square(random, 600, (0, 41.1), 0.2) for i in range(6)}
+    closest = {name: distance_matrix(groups["west"], groups[name]).min() for name in groups if name != "west"}
+    radius = float(np.median(list(closest.values())))
+    found = touching(sites_of(spark, groups), frame(spark, [("west", name) for name in closest], "a string, b string"), radius)
+    assert {row.b for row in found.collect()} == {name for name, metres in closest.items() if metres <= radius}
+
+
+def test_twice_the_sites_in_two_groups_just_out_of_range_need_under_three_times_the_comparisons(spark):
+    def comparisons(count: int) -> int:
+        groups = {"a": square(Random(6), count, (0, 40), 0.2), "b": square(Random(7), count, (0, 41.1), 0.2)}
+        levels = compared_cells(sites_of(spark, groups), frame(spark, [("a", "b")], "a string, b string"), 100_000)
+        return sum(pairs.count() for pairs in levels)
+
+    assert comparisons(8000) < min(3 * comparisons(4000), 8000)
+
+
+def crowded_readings(spark, count: int):
+    random = Random(8)
+    points, temperatures = square(random, count, (10, 20), 1.5), [random.randrange(300) / 10 for _ in range(count)]
+    catalogue = frame(spark, [(f"{index:05d}", *point) for index, point in enumerate(points)], LOCATIONS)
+    rows = [(f"{index:05d}", "2025-12-01", value, 24) for index, value in enumerate(temperatures)]
+    return points, np.array(temperatures), frame(spark, rows, "city string, date string, temp_avg double, temp_hours int"), catalogue
+
+
+def test_neighbour_medians_are_exact_in_a_crowd(spark):
+    points, temperatures, days, catalogue = crowded_readings(spark, 1500)
+    near = (distance_matrix(points, points) <= 100_000) & ~np.eye(len(points), dtype=bool)
+    found = tuples(check_against_neighbours(days, catalogue), "city", "neighbours", "neighbour_median")
+    assert [row[1:] for row in found] == [(row.sum(), pytest.approx(np.median(temperatures[row]))) for row in near]
+
+
+def test_twice_the_cities_in_a_crowd_need_under_three_times_the_pairs(spark):
+    def pairs(count: int) -> int:
+        *_, days, catalogue = crowded_readings(spark, count)
+        levels = tile_levels(days.join(located(catalogue), "city"), chord_of_arc(100_000))
+        met = F.sum(F.when(F.col("is_final"), F.col("count")).otherwise(1))
+        return sum(cities.groupBy("tile").count().join(kept, "tile").agg(met).first()[0] for cities, kept in levels)
+
+    assert pairs(4000) < 3**2 * pairs(1000)
+
+
 def rms_errors(sightings: list[tuple], latitudes: np.ndarray, longitudes: np.ndarray) -> np.ndarray:
     north, east, listed = np.array(sightings).T[:, :, None]
     north, east, latitudes, longitudes = map(np.radians, (north, east, latitudes, longitudes))
@@ -90,7 +151,7 @@ def searched(sightings: list[tuple], best: np.ndarray, span: np.ndarray, grids:
     for nodes in grids:
         steps = np.stack(np.meshgrid(*[np.linspace(-1, 1, nodes)] * 2)).reshape(2, -1).T
         grid = best + steps * span
-        errors = rms_errors(sightings, *grid.T)
+        errors = np.concatenate([rms_errors(sightings, *part.T) for part in np.array_split(grid, 1 + len(sightings) // 50)])
         best, span = grid[errors.argmin()], span * 4 / nodes
     return errors.min()
 
@@ -123,6 +184,9 @@ def test_stations_are_located_in_hard_geometries(spark):
         "on three continents": [(50.0, 10.0, 1000.0), (-30.0, -60.0, 90_000.0), (-25.0, 130.0, 40_000.0)],
         "widely seen, one stray": [*sighted((5.2, 9.0), scattered(random, 900, (5, 9), 0.25)), (60.0, 90.0, 500.0)],
     }
+    for east in (60.0, 70.0, 80.0):
+        right = sighted((10.0, east), scattered(random, 3000, (10.2, east), 0.2))
+        sightings[f"a fifth wrong {east}"] = [*right[600:], *((*seen[:2], random.uniform(0, 1e5)) for seen in right[:600])]
     listings = [(station, str(seen[:2]), seen[2]) for station, all_seen in sightings.items() for seen in all_seen]
     ignored = [("pole", "(91.0, 0.0)", 1.0), ("pole", "north", 1.0), ("pole", "(1.0, 1.0)", NAN)]
     ignored += [("two points", f"({north}, 1.0)", 5.0 + len(north)) for north in ("1.0", "1.00", "2.0")]

@@ -57,8 +57,8 @@ def add_minutes(moment: Column, minutes: Column | int) -> Column:
 
 
 def lookback_start(end_date: Column, days: Column) -> Column:
-    """The first day of an archive range. Both ends count, so the default covers eight days."""
-    return F.date_sub(end_date, F.coalesce(days, F.lit(DEFAULT_LOOKBACK_DAYS)))
+    """The first day of an archive range. Both ends count, so the default covers eight days. Null on overflow."""
+    return F.date_from_unix_date(F.try_subtract(F.unix_date(end_date), F.coalesce(days, F.lit(DEFAULT_LOOKBACK_DAYS))))
 
 
 def _looks_like_whole_hour(text: Column) -> Column:

@@ -51,7 +51,7 @@ def fit(lake: Lake, cities: DataFrame, clusters: int = 5, may_move: float = 0.01
 
     It starts from equal bands of mean temperature, which MLlib's `KMeans` cannot be told to do. So the result
     does not depend on the partitioning, never fits worse than those bands, and its clusters are numbered roughly
-    from cold to warm. Each step is one aggregation.
+    from cold to warm. Each step is one aggregation. A fit that has not settled after `max_steps` is an error.
     """
     count, mean, deviation = cities.agg(
         F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))
@@ -64,6 +64,8 @@ def fit(lake: Lake, cities: DataFrame, clusters: int = 5, may_move: float = 0.01
         earlier, centres = centres, following
         if moved <= may_move * count:
             break
+    else:
+        raise RuntimeError(f"the clusters did not settle in {max_steps} steps")
     rows = [(cluster, centre, mean, deviation) for cluster, centre in centres.items()]
     lake.table(MODEL).overwrite(small_table(lake.spark, rows, MODEL.schema))
 

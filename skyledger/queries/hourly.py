@@ -56,7 +56,7 @@ def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def climate_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's observed weather by week, month and year."""
-    return observations.period_summaries(_observed(spark, data_dir, "temperature_2m", "precipitation"))
+    return observations.period_summaries(_observed(spark, data_dir, *WEATHER_MEASURES))
 
 
 def archive_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import secrets
 from collections.abc import Sequence
 from functools import cache, reduce
 from typing import NamedTuple
@@ -14,7 +15,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantT
 from skyledger.functions.calls import call_succeeded
 from skyledger.functions.times import day_text
 from skyledger.operators.grouping import keep_greatest
-from skyledger.schemas import BOOLEAN, RESPONSES, TEXT, columns
+from skyledger.schemas import BOOLEAN, RESPONSES, TEXT, columns, extended
 from skyledger.sources.feeds import Feed
 
 OK = "ok"
@@ -29,6 +30,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+# A body is parsed between two objects with this key. As no body can know it, none can leave that envelope.
+_SEAL = f"seal_{secrets.token_hex(16)}"
+
 # What `schema_of_variant` may say of a value that was declared as text or as a list of texts.
 _TEXT_SHAPES = {
     TEXT: ("STRING", "VOID"),
@@ -40,16 +44,17 @@ def json_object(name: str, body: Column, schema: StructType) -> tuple[Column, Co
     """Two expressions that decode `body` by `schema` when the column `name` is set to one after the other.
 
     The result is null unless the body is one complete JSON object with the declared types. `from_json` alone is
-    more forgiving in two ways. It ignores whatever follows the first value, so the body is parsed inside an
-    envelope that must close properly. And it turns any value into text where text is declared, so those fields
+    more forgiving in two ways. It ignores whatever follows the first value, so the body must be the one
+    value between two seals. And it turns any value into text where text is declared, so those fields
     are read as variants and their type is checked.
     """
-    envelope = columns(items=ArrayType(_wire_type(schema)), closed=BOOLEAN, unreadable=TEXT)
-    wrapped = F.concat(F.lit('{"items":['), body, F.lit('],"closed":true}'))
+    envelope = columns(items=ArrayType(extended(_wire_type(schema), **{_SEAL: BOOLEAN})), unreadable=TEXT)
+    seal = f'{{"{_SEAL}":true}}'
+    wrapped = F.concat(F.lit(f'{{"items":[{seal},'), body, F.lit(f",{seal}]}}"))
     parsed = F.col(name)
-    item = F.get(parsed["items"], 0)
-    is_one_value = parsed["unreadable"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
-    unwrapped = F.when(is_one_value & _holds_declared_text(item, schema), item.try_cast(schema))
+    opening, item, closing = (F.get(parsed["items"], index) for index in range(3))
+    is_one_value = parsed["unreadable"].isNull() & opening[_SEAL] & closing[_SEAL]
+    unwrapped = F.when(is_one_value & _holds_declared_text(item, schema), item.dropFields(_SEAL).try_cast(schema))
     return F.from_json(wrapped, envelope, _STRICT_JSON), unwrapped
 
 

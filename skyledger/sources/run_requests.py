@@ -52,7 +52,7 @@ def resolve_requests(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.when(F.col("lookup_name").isNull() | (F.col("lookup_name") == ""), "no_city")
         .when(F.col("latitude").isNull() | F.col("longitude").isNull(), "unknown_city")
         .when(~is_valid_point(F.col("latitude"), F.col("longitude")), "bad_point")
-        .when(F.col("start_date") > F.col("end_date"), "bad_range")
+        .when(F.col("lookback_window_days") < 0, "bad_range")
         .otherwise(ACCEPTED)
     )
     return (

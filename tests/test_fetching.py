@@ -62,6 +62,7 @@ def test_each_request_gets_the_first_verdict_that_applies(spark):
         ({"city": "elsewhere", "latitude": 5.0, "lookback_window_days": -1}, None, "unknown_city"),
         ({"city": "north", "latitude": 5.0, "longitude": NAN, "lookback_window_days": -1}, 5.0, "bad_point"),
         ({"city": "north", "lookback_window_days": -1}, 1.0, "bad_range"),
+        ({"city": "north", "lookback_window_days": 1 - 2**31}, 1.0, "bad_range"),
     ]
     rows = [{"request_id": index, "requested_at": MIDNIGHT, **case[0]} for index, case in enumerate(cases)]
     result = resolve_requests(frame(spark, rows, RUN_REQUESTS), frame(spark, [("north", 1.0, 2.0)], LOCATIONS))

@@ -104,6 +104,8 @@ def test_climate_types_are_tighter_than_temperature_bands(request, spark, extrac
 def test_stored_climate_types_place_new_cities_despite_constant_features(spark, lake):
     schema = "city string, temp_avg double, temp_std double, precipitation_avg double, windspeed_avg double"
     known = [(f"c{index}", float(t), 0.1, 0.1, 0.1) for index, t in enumerate([-11, -10, -9, -8, 30, 31])]
+    with pytest.raises(RuntimeError, match="did not settle"):
+        climate_types.fit(lake, frame(spark, known, schema), clusters=2, max_steps=0)
     climate_types.fit(lake, frame(spark, known, schema), clusters=2)
     new = frame(spark, [("cold", 5.0, 9.0, 9.0, 9.0), ("warm", 15.0, 0.0, 0.0, 0.0)], schema)
     assigned = climate_types.assign(Lake(spark, lake.root), new)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skyledger.lake import tables
+from skyledger.operators.monitoring import variable_drift
 from skyledger.plans.bronze import load_responses
 from skyledger.schemas import DOUBLE, RESPONSES, TEXT, columns
 from skyledger.sources import feeds
@@ -38,6 +39,7 @@ def assert_verdicts(spark, feed: str, bodies: dict[str, list]) -> None:
 def test_hourly_verdicts(spark):
     not_one_object = [None, "", " ", "null", "7", "<html>", WEATHER[:-1], f"[{WEATHER}]", WEATHER.replace('"', "'")]
     trailing = [WEATHER + ending for ending in ("x", "}", "]", "]}", ",", ",null", WEATHER)]
+    trailing += [WEATHER + '],"x":[1', WEATHER + '],"closed":true} junk', WEATHER + ",{}]}", '{}],"items":[{},' + WEATHER]
     mistyped = [
         *(weather_with(precipitation=[1, value]) for value in ("2", "NaN", "", True, [2], float("nan"))),
         *(weather_with(time=["a", value]) for value in (5, 5.5, False, ["b"], {"c": "d"})),
@@ -68,6 +70,13 @@ def test_hourly_verdicts(spark):
     assert_verdicts(spark, "forecast", bodies)
 
 
+def test_drift_is_read_from_complete_objects_only(spark):
+    drifted = weather_with(ozone=[1, 2])
+    bodies = [drifted, drifted + '],"x":[1', drifted + '],"closed":true} junk']
+    answers = frame(spark, [response(index, body=body) for index, body in enumerate(bodies)], RESPONSES)
+    assert tuples(variable_drift(answers, feeds.STANDARD_FEEDS), "variable", "response_count") == [("ozone", 1)]
+
+
 def test_station_verdicts(spark):
     mistyped = [{"id": 7}, {"name": "North"}, {"name": {"en": "North", "de": 1}}, {"distance": "5"}, "07", []]
     bodies = {

@@ -6,9 +6,10 @@ from datetime import date, datetime, timedelta
 
 from skyledger.operators import observations, outlook, verification
 from skyledger.operators.settling import settled_hours, successive_versions
+from skyledger.queries.hourly import climate_period_summary
 from skyledger.schemas import AIR_MEASURES, HOURLY_AIR, HOURLY_WEATHER
 from tests.support.compare import tuples
-from tests.support.rows import MIDNIGHT, NAN, frame, hourly_row
+from tests.support.rows import MIDNIGHT, NAN, frame, hourly_row, write_extracts
 
 
 def at(hour: int) -> datetime:
@@ -95,3 +96,9 @@ def test_absent_hours_do_not_stretch_a_trailing_mean(spark):
     readings = {hour: float(hour) for hour in (0, 1, 2, 3, 4, 5, 8, 12)}
     means = outlook.trailing_pollution(series(spark, "carbon_monoxide", readings))
     assert tuples(means.dropna(subset="co_8h"), "hour_start", "co_8h") == [(at(5), 15 / 6), (at(8), 23 / 6)]
+
+
+def test_hours_with_only_wind_count_as_observed(spark, tmp_path):
+    rows = [hourly_row(0, temperature_2m=5.0), hourly_row(24, windspeed_10m=3.0), hourly_row(0, "b", windspeed_10m=3.0)]
+    summaries = climate_period_summary(spark, write_extracts(tmp_path, historical=rows))
+    assert tuples(summaries, "city", "days_count") == [("a", 2)] * 3 + [("b", 1)] * 3

@@ -48,16 +48,32 @@ class WordCutter:
         return arrays.cut_bytes(data, bounds).cast(pa.string()), np.searchsorted(bounds, offsets)
 
 
+@dataclass(frozen=True)
+class Speller:
+    """Turns lists of ids into texts, given the bytes that each id `spells` and the `prefix` that encoding adds."""
+
+    spells: pa.Array
+    prefix: str
+
+    def __call__(self, rows: pa.Array) -> pa.Array:
+        ids = rows.flatten()
+        ids = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.spells))), ids, None)
+        offsets = arrays.offsets_of(rows.value_lengths().fill_null(0).to_numpy())
+        joined = pc.binary_join(arrays.lists(offsets, self.spells.take(ids).fill_null(b"")), b"")
+        texts = [raw.decode(errors="replace").removeprefix(self.prefix) for raw in joined.to_pylist()]
+        return pc.if_else(rows.is_valid(), pa.array(texts, pa.string()), None)
+
+
 @dataclass(frozen=True)
 class PieceModel:
-    """`pieces` has the `piece`, `id` and `cost` of all that encoding may choose, and `spellings` each id's bytes.
+    """`pieces` has the `piece`, `id` and `cost` of all that encoding may choose.
 
     In a unigram model the cost is a negative log-probability. In a BPE model it lists the merges that build the
     piece. A character without a piece has `unknown_cost`, and becomes its `byte_ids` or, without those, `unknown_id`.
     """
 
     pieces: pa.Table
-    spellings: pa.Array
+    speller: Speller
     cutter: WordCutter
     byte_ids: list[int]
     unknown_id: int
@@ -96,11 +112,12 @@ def load(path: str | Path) -> PieceModel:
         costs = {piece: merges for piece in ranks if len(merges := _merges(piece, ranks)) == len(piece) - 1}
         unknown_cost, cost_type = [], pa.list_(pa.int32())
 
+    prefix = " " if normalizer.add_dummy_prefix else ""
     numbers = pa.array([ids[piece] for piece in costs], pa.int32())
     return PieceModel(
         pieces=pa.table({"piece": list(costs), "id": numbers, "cost": pa.array(costs.values(), cost_type)}),
-        spellings=pa.array(spellings),
-        cutter=WordCutter(_free_cuts(pa.array(list(costs))), " " if normalizer.add_dummy_prefix else ""),
+        speller=Speller(pa.array(spellings), prefix),
+        cutter=WordCutter(_free_cuts(pa.array(list(costs))), prefix),
         byte_ids=[byte_ids[byte] for byte in sorted(byte_ids)],
         unknown_id=trainer.unk_id,
         unknown_cost=unknown_cost,

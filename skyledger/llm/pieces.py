@@ -11,7 +11,7 @@ the same piece, so the same fold, with such lists as costs, reproduces BPE.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,30 +34,19 @@ def encode(docs: DataFrame, model: PieceModel, carry: Sequence[str] = ("doc_id",
     a space is spelled in bytes where a text holds it, so that it survives decoding, and that a run of over 512 bytes
     that pieces could span everywhere, like one letter repeated, is encoded in parts of that length.
     """
-    cutter = model.cutter
-
-    def assemble(texts: pa.Array, known: pa.Table) -> pa.Array:
-        words, offsets = cutter(texts.fill_null(""))
-        ids = known["ids"].combine_chunks().take(answer_rows(words, known["word"]))
-        return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values, mask=texts.is_null())
-
-    placed = in_blocks(docs, carry)
-    # Words are small and their lattices are not, so the partitions must not be merged by the size of their words.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    asked = requests(placed, lambda texts: cutter(texts)[0], "word string")
-    asked = asked.where(F.isnotnull("word")).repartition(partitions, "word")
-    # By reading `block` too, the vocabulary shares its scan and its shuffle with the join.
-    vocabulary = asked.groupBy("word").agg(F.count("block").alias("blocks")).where("blocks > 0")
-    answers = asked.join(encode_words(vocabulary, model).hint("merge"), "word")
-    return resolve(placed, answers, assemble, "piece_ids array<int>")
+    return _encoded(docs, model, carry, lambda texts, ids: ids, "piece_ids array<int>")
 
 
 def encode_checked(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Each row's `doc_id`, `piece_ids` and `n_pieces`, and as `round_trip` whether the ids decode to its text."""
-    encoded = encode(docs.select("doc_id", "text", F.md5("text").alias("digest")), model, ("doc_id", "digest"))
-    n_pieces = F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long")
-    round_trip = F.md5(decode(F.col("piece_ids"), model)).eqNullSafe(F.col("digest"))
-    return encoded.select("doc_id", "piece_ids", n_pieces.alias("n_pieces"), round_trip.alias("round_trip"))
+    speller = model.speller
+
+    def with_check(texts: pa.Array, ids: pa.Array) -> pa.Array:
+        n_pieces = ids.value_lengths().fill_null(0).cast(pa.int64())
+        return arrays.records(piece_ids=ids, n_pieces=n_pieces, round_trip=pc.equal(speller(ids), texts).fill_null(True))
+
+    result = "checked struct<piece_ids: array<int>, n_pieces: long, round_trip: boolean>"
+    return _encoded(docs, model, ["doc_id"], with_check, result).select("doc_id", "checked.*")
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -83,23 +72,35 @@ def decode(piece_ids: Column, model: PieceModel) -> Column:
 
     Null ids, control ids and ids outside the vocabulary spell nothing. Bytes that are not UTF-8 become U+FFFD.
     """
-    spellings, prefix = model.spellings, model.cutter.prefix
-
-    def spell(rows: pa.Array) -> pa.Array:
-        texts = []
-        for start, end in arrays.chunk_bounds(rows.value_lengths().fill_null(0).to_numpy(), arrays.CHUNK_BYTES):
-            part = rows[start:end]
-            ids = part.flatten()
-            ids = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings))), ids, None)
-            offsets = arrays.offsets_of(part.value_lengths().fill_null(0).to_numpy())
-            joined = pc.binary_join(arrays.lists(offsets, spellings.take(ids).fill_null(b"")), b"")
-            spelled = [raw.decode(errors="replace").removeprefix(prefix) for raw in joined.to_pylist()]
-            texts.append(pc.if_else(part.is_valid(), pa.array(spelled), None))
-        return pa.chunked_array(texts, pa.string()).combine_chunks()
+    speller = model.speller
+
+    def spell(ids: pa.Array) -> pa.Array:
+        return speller(ids)
 
     return F.arrow_udf(spell, "string")(piece_ids)
 
 
+def _encoded(
+    docs: DataFrame, model: PieceModel, carry: Sequence[str], finish: Callable[[pa.Array, pa.Array], pa.Array], result: str
+) -> DataFrame:
+    """The carried columns and `result`, which `finish` makes of some texts and their ids."""
+    cutter = model.cutter
+
+    def assemble(texts: pa.Array, known: pa.Table) -> pa.Array:
+        words, offsets = cutter(texts.fill_null(""))
+        ids = known["ids"].take(answer_rows(words, known["word"])).combine_chunks()
+        return finish(texts, pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values, mask=texts.is_null()))
+
+    placed = in_blocks(docs, carry)
+    # Words are small and their lattices are not, so the partitions must not be merged by the size of their words.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = requests(placed, lambda texts: cutter(texts)[0], "word string")
+    asked = asked.where(F.isnotnull("word")).repartition(partitions, "word")
+    # By reading `block` too, the vocabulary shares its scan and its shuffle with the join.
+    vocabulary = asked.groupBy("word").agg(F.count("block").alias("blocks")).where("blocks > 0")
+    return resolve(placed, asked.join(encode_words(vocabulary, model).hint("merge"), "word"), assemble, result)
+
+
 def _cheapest_path(word: Column, edges: Column, model: PieceModel) -> Column:
     """Fold the edges, in the order of their ends, into the cheapest path to each position; then take the last."""
 

@@ -16,8 +16,11 @@ from skyledger.llm import arrays
 # The lattice of one word is folded in one row, so a run with no free cut is cut after this many bytes.
 LONGEST_WORD = 512
 
-# A merge is one number: its rank times this, plus its position in the word.
-_MERGE_STRIDE = 2 * LONGEST_WORD
+# A merge is one number: from the top, its rank, its position in the word, and bits that are left free for an id.
+ID_BITS = 22
+_POSITION_BITS = 10
+
+_UNITS_PER_NAT = 1 << 30
 
 # Model files write a space as this character. An unknown character costs this much more than the rarest piece.
 _SPACE_MARK = "▁"
@@ -68,8 +71,8 @@ class Speller:
 class PieceModel:
     """`pieces` has the `piece`, `id` and `cost` of all that encoding may choose.
 
-    In a unigram model the cost is a negative log-probability. In a BPE model it lists the merges that build the
-    piece. A character without a piece has `unknown_cost`, and becomes its `byte_ids` or, without those, `unknown_id`.
+    A cost is a list: in a BPE model of the merges that build the piece, else of its negative log-probability alone.
+    A character without a piece has `unknown_cost`, and becomes its `byte_ids` or, without those, `unknown_id`.
     """
 
     pieces: pa.Table
@@ -77,11 +80,8 @@ class PieceModel:
     cutter: WordCutter
     byte_ids: list[int]
     unknown_id: int
-    unknown_cost: float | list[int]
-
-    @property
-    def is_bpe(self) -> bool:
-        return pa.types.is_list(self.pieces["cost"].type)
+    unknown_cost: list[int]
+    is_bpe: bool
 
 
 def load(path: str | Path) -> PieceModel:
@@ -105,22 +105,26 @@ def load(path: str | Path) -> PieceModel:
         else:
             spellings.append(trainer.unk_surface.encode() if entry.type == kinds.UNKNOWN else b"")
 
-    unknown_cost, cost_type = max(costs.values()) + _UNKNOWN_PENALTY, pa.float64()
-    if trainer.model_type == TrainerSpec.BPE:
+    is_bpe = trainer.model_type == TrainerSpec.BPE
+    if is_bpe:
         rank_of = {cost: rank for rank, cost in enumerate(sorted(set(costs.values())))}
         ranks = {piece: rank_of[cost] for piece, cost in costs.items()}
         costs = {piece: merges for piece in ranks if len(merges := _merges(piece, ranks)) == len(piece) - 1}
-        unknown_cost, cost_type = [], pa.list_(pa.int32())
+        unknown_cost = []
+    else:
+        unknown_cost = [round((max(costs.values()) + _UNKNOWN_PENALTY) * _UNITS_PER_NAT)]
+        costs = {piece: [round(cost * _UNITS_PER_NAT)] for piece, cost in costs.items()}
 
     prefix = " " if normalizer.add_dummy_prefix else ""
     numbers = pa.array([ids[piece] for piece in costs], pa.int32())
     return PieceModel(
-        pieces=pa.table({"piece": list(costs), "id": numbers, "cost": pa.array(costs.values(), cost_type)}),
+        pieces=pa.table({"piece": list(costs), "id": numbers, "cost": pa.array(costs.values(), pa.list_(pa.int64()))}),
         speller=Speller(pa.array(spellings), prefix),
         cutter=WordCutter(_free_cuts(pa.array(list(costs))), prefix),
         byte_ids=[byte_ids[byte] for byte in sorted(byte_ids)],
         unknown_id=trainer.unk_id,
         unknown_cost=unknown_cost,
+        is_bpe=is_bpe,
     )
 
 
@@ -128,7 +132,7 @@ def _merges(piece: str, ranks: Mapping[str, int]) -> list[int]:
     """The merges that BPE makes in a piece's own characters. They are too few if it can never be built."""
     bounds, merges = list(range(len(piece) + 1)), []
     while possible := [
-        (ranks[piece[start:end]] * _MERGE_STRIDE + start, middle)
+        ((ranks[piece[start:end]] << _POSITION_BITS | start) << ID_BITS, middle)
         for start, middle, end in zip(bounds, bounds[1:], bounds[2:])
         if piece[start:end] in ranks
     ]:

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import arrays
 from skyledger.llm.blocks import answer_rows, in_blocks, requests, resolve
-from skyledger.llm.piece_model import PieceModel
+from skyledger.llm.piece_model import ID_BITS, PieceModel
 
-# Ends every list of merges, so that of two lists that begin alike, the one with more merges comes first.
-_NO_MERGE = 2**31 - 1
+# A path is one flat array, which Spark compares fast: its cost, and then for each piece this number plus its position
+# and id. Pieces sort after all merges, so of two paths that begin alike, the one with more merges comes first.
+_PIECE = 1 << 62
 
 
 def encode(docs: DataFrame, model: PieceModel, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -54,17 +55,18 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     table = words.sparkSession.createDataFrame(model.pieces)
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
     word, start, end = F.col("word"), F.col("start"), F.col("end")
-    cost = F.coalesce("cost", F.lit(model.unknown_cost).cast(table.schema["cost"].dataType))
+    cost = F.coalesce("cost", F.lit(model.unknown_cost).cast("array<long>"))
+    steps = F.array_append(cost, F.coalesce("id", F.lit(model.unknown_id)) + _PIECE)
     lattices = (
         words.sortWithinPartitions("word")
-        .select(word, F.explode(F.sequence(F.lit(0), F.length(word) - 1)).alias("start"))
-        .select("*", F.explode(F.sequence(start + 1, F.least(start + longest, F.length(word)))).alias("end"))
+        .select(word, F.explode(F.sequence(F.lit(1), F.length(word))).alias("end"))
+        .select("*", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)).alias("start"))
         .join(F.broadcast(table), word.substr(start + 1, end - start) == F.col("piece"), "left")
         .where(F.isnotnull("id") | (end == start + 1))
         .groupBy("word")
-        .agg(F.sort_array(F.collect_list(F.struct(end, start, "id", cost.alias("cost")))).alias("edges"))
+        .agg(F.sort_array(F.collect_list(F.struct(end, start, steps.alias("steps")))).alias("edges"))
     )
-    return lattices.select(word, _cheapest_path(word, F.col("edges"), model).alias("ids"))
+    return lattices.select(word, _ids_along(_cheapest_path(F.col("edges"), model), word, model).alias("ids"))
 
 
 def decode(piece_ids: Column, model: PieceModel) -> Column:
@@ -101,28 +103,28 @@ def _encoded(
     return resolve(placed, asked.join(encode_words(vocabulary, model).hint("merge"), "word"), assemble, result)
 
 
-def _cheapest_path(word: Column, edges: Column, model: PieceModel) -> Column:
-    """Fold the edges, in the order of their ends, into the cheapest path to each position; then take the last."""
-
-    def path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
+def _cheapest_path(edges: Column, model: PieceModel) -> Column:
+    """Fold the edges, in the order of their ends, into the cheapest path to each position, and take the last."""
 
     def relax(best: Column, edge: Column) -> Column:
-        before, end = best[edge["start"]], edge["end"]
+        before, steps, place = best[edge["start"]], edge["steps"], F.shiftleft(edge["start"].cast("long"), ID_BITS)
         if model.is_bpe:
-            cost = F.sort_array(F.concat(before["cost"], F.transform(edge["cost"], lambda merge: merge + edge["start"])))
+            path = F.sort_array(F.concat(before, F.transform(steps, lambda step: step + place)))
         else:
-            cost = before["cost"] + edge["cost"]
-        unknown = _unknown_ids(word.substr(end, F.lit(1)), model)
-        ids = F.concat(before["ids"], F.when(edge["id"].isNull(), unknown).otherwise(F.array(edge["id"])))
-        return F.concat(F.slice(best, 1, end), F.array(F.least(F.get(best, end), path(cost, ids))))
+            path = F.concat(F.array(before[0] + steps[0]), F.slice(before, 2, F.size(before)), F.array(steps[1] + place))
+        return F.array_append(F.slice(best, 1, edge["end"]), F.least(F.get(best, edge["end"]), path))
+
+    return F.element_at(F.aggregate(edges, F.lit([[0]]).cast("array<array<long>>"), relax), -1)
 
-    empty = path(F.lit([_NO_MERGE] if model.is_bpe else 0.0), F.array().cast("array<int>"))
-    return F.element_at(F.aggregate(edges, F.array(empty), relax), -1)["ids"]
 
+def _ids_along(path: Column, word: Column, model: PieceModel) -> Column:
+    def ids_of(step: Column) -> Column:
+        number = step.bitwiseAND((1 << ID_BITS) - 1).cast("int")
+        if not model.byte_ids:
+            return F.array(number)
+        character = word.substr(F.shiftright(step - _PIECE, ID_BITS).cast("int") + 1, F.lit(1))
+        in_hex = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
+        in_bytes = F.transform(in_hex, lambda byte: F.lit(model.byte_ids)[F.conv(byte, 16, 10).cast("int")])
+        return F.when(number == model.unknown_id, in_bytes).otherwise(F.array(number))
 
-def _unknown_ids(character: Column, model: PieceModel) -> Column:
-    if not model.byte_ids:
-        return F.lit([model.unknown_id])
-    in_hex = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-    return F.transform(in_hex, lambda byte: F.lit(model.byte_ids)[F.conv(byte, 16, 10).cast("int")])
+    return F.flatten(F.transform(F.filter(path, lambda step: step >= _PIECE), ids_of))

@@ -1,7 +1,7 @@
 """Stored Parquet tables under one root folder, and the ways to write them."""
 
 from skyledger.lake.lake import Lake
-from skyledger.lake.layout import TableSpec, by_bucket, by_day, by_month, by_value, by_week
+from skyledger.lake.layout import TableSpec, by_bucket, by_date, by_day, by_month, by_value, by_week
 from skyledger.lake.table import DuplicateKeyError, Table, TableNotFoundError, WriteResult
 
 __all__ = [
@@ -12,6 +12,7 @@ __all__ = [
     "TableSpec",
     "WriteResult",
     "by_bucket",
+    "by_date",
     "by_day",
     "by_month",
     "by_value",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from skyledger.files import Files
 from skyledger.lake.layout import TableSpec
-from skyledger.lake.versions import Labels, Place, Version, partition_of, place_of
+from skyledger.lake.versions import EVERYWHERE, Labels, Place, Scope, Version, partition_of, place_of
 from skyledger.literals import small_table
 from skyledger.schemas import TEXT, extended
 
 _WRITE_ID = "write_id"
 
+# Two characters that no label holds, for writing the labels of all levels as one text.
+_SEPARATOR, _NO_LABEL = "\x1f", "\x00"
+
 
 class Folders:
     """Reads and writes the folders under `path`. What is collected here is one row per folder."""
@@ -35,43 +38,51 @@ class Folders:
                 raise ValueError(f"{self._path} is partitioned by {levels}, not by {self._levels}")
         return version
 
-    def read(self, version: Version, partitions: Collection[Labels] | None = None) -> DataFrame:
+    def read(self, version: Version, scope: Scope = EVERYWHERE) -> DataFrame:
         """A version's rows, or those in some of its partitions, in the declared column order."""
-        return self.read_labelled(version, partitions).select(*self._spec.columns)
+        return self.read_labelled(version, scope).select(*self._spec.columns)
 
     def read_places(self, version: Version, places: Collection[Place]) -> DataFrame:
         """The rows that `version.without(places)` lacks."""
         folders = [folder for folder in version.folders if place_of(folder) in places]
-        attached = self._scan_attached(version, {labels for write_id, labels in places if write_id is None})
+        attached = self._scan_attached(version, self.around([labels for write_id, labels in places if not write_id]))
         return self._union([*self._scan(folders), *attached]).select(*self._spec.columns)
 
-    def read_labelled(self, version: Version, partitions: Collection[Labels] | None = None) -> DataFrame:
+    def read_labelled(self, version: Version, scope: Scope = EVERYWHERE) -> DataFrame:
         """Like `read`, with the further columns that `places_of` needs."""
-        folders = [folder for folder in version.folders if partitions is None or partition_of(folder) in partitions]
-        return self._union([*self._scan(folders), *self._scan_attached(version, partitions)])
+        folders = [folder for folder in version.folders if partition_of(folder) in scope]
+        return self._union([*self._scan(folders), *self._scan_attached(version, scope)])
 
     def places_of(self, labelled: DataFrame) -> set[Place]:
         """The places that stored rows come from."""
         places = labelled.select(_WRITE_ID, *self._levels).distinct().collect()
         return {(write_id, tuple(labels)) for write_id, *labels in places}
 
-    def partitions_of(self, rows: DataFrame) -> set[Labels]:
-        """The partitions that any rows with the partitioning columns would fall into."""
-        labels = rows.select(*(partition.label() for partition in self._spec.partitions))
-        return set(map(tuple, labels.distinct().collect()))
+    def scope_of(self, rows: DataFrame) -> Scope:
+        """The partitions that any rows may fall into, as far as their columns tell."""
+        levels = self._spec.levels_fixed_by(rows.columns)
+        if not levels:
+            return EVERYWHERE
+        labels = rows.select(*(self._spec.partitions[level].label() for level in levels))
+        return Scope(levels, frozenset(map(tuple, labels.distinct().collect())))
 
-    def write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
-        """Write rows under a new write id, and return the folders that got any.
+    def around(self, partitions: Collection[Labels], on: Sequence[str] | None = None) -> Scope:
+        """Those partitions; with `on`, all in which a row may agree with one of theirs in these columns."""
+        return Scope.around(partitions, self._spec.levels_fixed_by(on or self._spec.columns))
 
-        Rebalancing gives small partitions one file each and spreads a large one over many tasks.
-        """
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Any rows with the partitioning columns, with each small partition in one task and a large one in many."""
+        return self._labelled(rows).hint("rebalance", *self._levels)
+
+    def write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
+        """Write rows under a new write id, and return the folders that got any. With `rebalance` they are `arranged`."""
         declared = {(field.name, field.dataType.simpleString()) for field in self._spec.schema}
         if mismatched := declared ^ set(rows.dtypes):
             raise ValueError(f"the rows and {self._spec.name} differ in the columns {sorted(mismatched)}")
         write = f"{_WRITE_ID}={uuid.uuid4().hex}"
         labelled = self._labelled(rows.select(*self._spec.columns))
         if rebalance:
-            labelled = labelled.hint("rebalance", *self._levels)
+            labelled = self.arranged(labelled)
         if order := [*self._levels, *self._spec.sort_by]:
             labelled = labelled.sortWithinPartitions(*order)
         labelled.write.partitionBy(*self._levels).parquet(f"{self._path}/{write}")
@@ -99,14 +110,14 @@ class Folders:
         reader = self._spark.read.schema(self._labelled_schema).option("basePath", self._path)
         return [reader.parquet(*(f"{self._path}/{folder}" for folder in folders))]
 
-    def _scan_attached(self, version: Version, partitions: Collection[Labels] | None) -> list[DataFrame]:
+    def _scan_attached(self, version: Version, scope: Scope) -> list[DataFrame]:
         if not version.attached:
             return []
         rows = self._labelled(self._spark.read.schema(self._spec.schema).parquet(version.attached))
         if version.rewritten:
-            rows = rows.where(~self._is_in(version.rewritten))
-        if partitions is not None:
-            rows = rows.where(self._is_in(partitions))
+            rows = rows.where(~self._is_in(self.around(version.rewritten)))
+        if scope != EVERYWHERE:
+            rows = rows.where(self._is_in(scope))
         return [rows.withColumn(_WRITE_ID, F.lit(None).cast(TEXT))]
 
     def _union(self, scans: list[DataFrame]) -> DataFrame:
@@ -115,10 +126,10 @@ class Folders:
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({partition.name: partition.label() for partition in self._spec.partitions})
 
-    def _is_in(self, partitions: Collection[Labels]) -> Column:
-        if len(self._levels) == 1 and (None,) not in partitions:
+    def _is_in(self, scope: Scope) -> Column:
+        names = [self._levels[level] for level in scope.levels]
+        if len(names) == 1 and (None,) not in scope.labels:
             # In this form the filter reaches the Parquet scan.
-            label = F.col(self._levels[0])
-            return label.isNotNull() & label.isin([labels[0] for labels in partitions])
-        listed = [F.lit(list(labels)).cast("array<string>") for labels in partitions]
-        return F.array(*self._levels).cast("array<string>").isin(listed)
+            return F.col(*names).isNotNull() & F.col(*names).isin([label for (label,) in scope.labels])
+        listed = [_SEPARATOR.join(_NO_LABEL if label is None else label for label in labels) for labels in scope.labels]
+        return F.array_join(F.array(*names).cast("array<string>"), _SEPARATOR, _NO_LABEL).isin(listed)

@@ -10,24 +10,47 @@ from skyledger.files import Files
 from skyledger.lake.layout import TableSpec
 from skyledger.lake.table import Table, TableNotFoundError
 from skyledger.lake.tables import BUILT_IN
-from skyledger.operators.selection import Cities, select_cities
+from skyledger.operators.selection import Cities, city_table, means_all_cities, select_cities
+
+CITY_GROUPS_SETTING = "spark.skyledger.cityGroups"
 
 
 class Lake:
     """Tables at `<root>/<layer>/<name>`, where `root` is a local path or any Hadoop URI such as `s3a://`.
 
     `tables` declares further tables, or another layout for built-in ones.
+
+    With several `city_groups`, each day or month of a table has a folder per group, and a write rewrites only the
+    groups of its own cities. New tables get the number given here, else the one that `set_city_groups` stored, else
+    that of the Spark setting `spark.skyledger.cityGroups`, else 1. It never follows from the data.
     """
 
-    def __init__(self, spark: SparkSession, root: str, tables: Iterable[TableSpec] = ()):
+    def __init__(self, spark: SparkSession, root: str, tables: Iterable[TableSpec] = (), city_groups: int | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
         self._declared = {(spec.layer, spec.name): spec for spec in tables}
+        # Each choice is an empty folder `<turn>=<groups>`, as nothing is ever overwritten.
+        self._choices = f"{self.root}/_city_groups"
+        stored = max(self._files.names(self._choices), default="").partition("=")[2]
+        self.city_groups = int(city_groups or stored or spark.conf.get(CITY_GROUPS_SETTING, "1"))
+
+    def set_city_groups(self, groups: int) -> None:
+        """Store the number of city groups for new tables. `plans.maintenance.regroup` also rewrites the old ones."""
+        if groups < 1:
+            raise ValueError("a lake has at least one group of cities")
+        self._files.make_folder(f"{self._choices}/{len(self._files.names(self._choices)):06d}={groups}")
+        self.city_groups = groups
 
     def table(self, spec: TableSpec) -> Table:
         """The table of that layer and name, in the layout that this lake declares for it, if any."""
-        return Table(self.spark, self._files, self.root, self._declared.get((spec.layer, spec.name), spec))
+        declared = self._declared.get((spec.layer, spec.name), spec)
+        return Table(self.spark, self._files, self.root, declared, self.city_groups)
+
+    def known_tables(self) -> list[Table]:
+        """The built-in and declared tables, whether or not they were ever written."""
+        specs = {(spec.layer, spec.name): spec for spec in BUILT_IN} | self._declared
+        return [self.table(spec) for spec in specs.values()]
 
     def open(self, layer: str, name: str) -> Table:
         """A built-in or declared table by layer and name."""
@@ -38,4 +61,5 @@ class Lake:
 
     def read(self, layer: str, name: str, cities: Cities = None) -> DataFrame:
         """The current rows of a table, for some cities or for all. An absent table is an error."""
-        return select_cities(self.open(layer, name).read(), cities)
+        near = None if means_all_cities(cities) else city_table(self.spark, cities)
+        return select_cities(self.open(layer, name).read(near), cities)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def by_day(column: str) -> Partition:
     return Partition(column, column, lambda day: day)
 
 
+def by_date(column: str) -> Partition:
+    """A folder per day of a timestamp."""
+    return Partition(f"{column}_date", column, lambda moment: moment.cast("date"))
+
+
 def by_week(column: str) -> Partition:
     """A folder per week of a date or timestamp, named after its Monday."""
     return Partition(f"{column}_week", column, lambda moment: F.trunc(moment.cast("date"), "week"))
@@ -62,6 +67,8 @@ class TableSpec:
 
     With `rebalance`, a batch is shuffled by partition before it is written. A table that only ever takes bulk
     copies of stored rows does better without: they come grouped already, and each task writes one large file.
+
+    A table that is `by_city` gets a last folder level for the groups of cities, in a lake that has such groups.
     """
 
     layer: str
@@ -71,6 +78,7 @@ class TableSpec:
     partition_by: Sequence[Partition | str] = ()
     sort_by: Sequence[str] = ()
     rebalance: bool = True
+    by_city: bool = False
 
     def __post_init__(self) -> None:
         named = {*self.key, *self.sort_by, *(partition.column for partition in self.partitions)}
@@ -87,6 +95,10 @@ class TableSpec:
         """The folder levels, outermost first."""
         return [by_value(level) if isinstance(level, str) else level for level in self.partition_by]
 
-    def partitions_follow_from(self, columns: Sequence[str]) -> bool:
-        """Whether the table is partitioned, and rows that agree in `columns` share their partition."""
-        return bool(self.partition_by) and all(partition.column in columns for partition in self.partitions)
+    def levels_fixed_by(self, columns: Sequence[str]) -> tuple[int, ...]:
+        """The numbers of the folder levels that rows share if they agree in `columns`."""
+        return tuple(level for level, partition in enumerate(self.partitions) if partition.column in columns)
+
+    def in_city_groups(self, groups: int) -> TableSpec:
+        """The table as it is laid out for that many groups of cities."""
+        return replace(self, partition_by=[*self.partition_by, by_bucket("city", groups)]) if groups > 1 else self

@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 import operator
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from skyledger.files import Files
 from skyledger.lake.folders import Folders
 from skyledger.lake.layout import TableSpec
-from skyledger.lake.versions import Labels, Version, VersionFiles, partition_of
+from skyledger.lake.stale import STALE_LAYER, stale_keys, stale_keys_table
+from skyledger.lake.versions import EVERYWHERE, Labels, Scope, Version, VersionFiles, partition_of
 from skyledger.parallel import run_together
 from skyledger.scratch import cached
 
@@ -35,7 +36,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 class TableNotFoundError(LookupError):
-    """The table, or the version asked for, was never written."""
+    """The table was never written."""
 
 
 class DuplicateKeyError(ValueError):
@@ -61,54 +62,56 @@ class WriteResult:
 
     def partitions_before(self) -> DataFrame:
         """The partitions that the batch has rows for, as the write found them."""
-        return self.table.folders.read(self.previous, self.partitions)
+        return self.table.folders.read(self.previous, self.table.folders.around(self.partitions))
 
     def rows_written(self) -> DataFrame:
         """The batch as it was stored."""
         return self.table.folders.read(Version(folders=self.batch_folders))
 
+    def rows_in_new_files(self) -> DataFrame:
+        """The batch, and the stored rows that have been copied since the write began."""
+        old = set(self.previous.folders)
+        return self.table.folders.read(Version(folders=[name for name in self.table.current().folders if name not in old]))
+
 
 class Table:
-    """The table that `spec` describes, under a root folder on any storage."""
+    """The table that `spec` describes, under a root folder on any storage.
+
+    A table that is `by_city` keeps the number of city groups that it was created with; a new one gets `city_groups`.
+    """
 
-    def __init__(self, spark: SparkSession, files: Files, root: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, files: Files, root: str, spec: TableSpec, city_groups: int = 1):
         self.spec = spec
         self.path = f"{root}/{spec.layer}/{spec.name}"
-        self.folders = Folders(spark, files, self.path, spec)
-        self._spark = spark
+        self._spark, self._files = spark, files
         self._versions = VersionFiles(files, self.path)
-
-    def versions(self) -> list[int]:
-        """The numbers of the stored versions, oldest first."""
-        return list(range(1, self._versions.newest().number + 1))
+        if spec.by_city and self.exists():
+            city_groups = self._versions.newest().city_groups
+        self._lay_out(city_groups if spec.by_city else 1)
 
     def exists(self) -> bool:
         """Whether the table was ever written, be it without rows."""
         return self._versions.has(1)
 
-    def current_version(self) -> int:
-        """The number of the newest version. An absent table is an error."""
-        return self._load(None).number
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier version. Later writes do not affect the result."""
-        return self.folders.read(self._load(version))
+    def current(self) -> Version:
+        """The newest list of folders. An absent table is an error."""
+        if not self.exists():
+            raise TableNotFoundError(f"there is no table at {self.path}")
+        return self._current()
 
-    def read_changed_partitions(self, earlier: int, later: int) -> DataFrame:
-        """The rows of both versions in the partitions that were written between them."""
-        old, new = self._load(earlier), self._load(later)
-        partitions = new.changed_since(old)
-        return self.folders.read(old, partitions).unionByName(self.folders.read(new, partitions))
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those in the partitions that `near` falls into. Later writes do not affect them."""
+        current = self.current()
+        return self.folders.read(current, EVERYWHERE if near is None else self.folders.scope_of(near))
 
     def read_or_empty(self) -> DataFrame:
         """The current rows; none if the table was never written."""
         return self.folders.read(self._current())
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that `rows` fall into; all if their columns do not tell."""
+        """The stored rows of the partitions that `rows` fall into, as far as their columns tell."""
         current = self._current()
-        can_prune = current.has_data and self.spec.partitions_follow_from(rows.columns)
-        return self.folders.read(current, self.folders.partitions_of(rows) if can_prune else None)
+        return self.folders.read(current, self.folders.scope_of(rows) if current.has_data else EVERYWHERE)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with some row of `keys` in all its columns."""
@@ -122,7 +125,7 @@ class Table:
         files = Files(self._spark, path)
         if not files.exists(path):
             raise FileNotFoundError(path)
-        self._versions.publish(Version(attached=files.absolute(path)))
+        self._versions.publish(Version(attached=files.absolute(path), city_groups=self.city_groups))
         return self
 
     def append(self, batch: DataFrame) -> WriteResult:
@@ -139,11 +142,13 @@ class Table:
     def overwrite(self, batch: DataFrame) -> WriteResult:
         """Make the batch the whole table. This is the one write that may also change its partitioning."""
         write = WriteResult(self, self._versions.newest(), self.folders.write(batch, self.spec.rebalance))
-        return self._publish(write, Version(write.previous.number))
+        self._report_stale(write.rows_before)
+        return self._publish(write, Version(write.previous.number, city_groups=self.city_groups))
 
     def overwrite_partitions(self, batch: DataFrame) -> WriteResult:
         """Make the batch the whole content of the partitions that it has rows for, and keep the others."""
         write = self._begin(batch)
+        self._report_stale(write.partitions_before)
         return self._publish(write, write.previous.without_partitions(write.partitions))
 
     def upsert(
@@ -160,40 +165,42 @@ class Table:
         if not write.batch_folders:
             return self._publish(write, write.previous)
         if condition is None:
-            match, partitions = _equal_in(key), self._partitions_to_search(write, key)
+            match, scope = _equal_in(key), self.folders.around(write.partitions, key)
         else:
-            match, partitions = F.expr(condition) if isinstance(condition, str) else condition, None
+            match, scope = F.expr(condition) if isinstance(condition, str) else condition, EVERYWHERE
         written = write.rows_written()
         check = partial(self._reject_repeats, written, key)
-        _, kept = run_together(self._spark, [check, partial(self._without, write.previous, written, match, partitions)])
+        _, kept = run_together(self._spark, [check, partial(self._without, write.previous, written, match, scope)])
         return self._publish(write, kept)
 
-    def replace(self, batch: DataFrame, on: Sequence[str]) -> WriteResult:
+    def replace(self, batch: DataFrame, on: Sequence[str], unnest: Transform | None = None) -> WriteResult:
         """Delete the stored rows that share their values in `on` with any batch row, and add the batch.
 
         With the snapshot columns this overwrites snapshots; with `["city"]` it reloads whole cities. The
-        columns need not be those that the table is partitioned by.
+        columns need not be those that the table is partitioned by. With `unnest`, the batch holds nested
+        rows, which are turned into the table's only after the last shuffle.
         """
-        scope = self._identifying(on)
-        if set(scope) == set(self.spec.columns):
+        on = self._identifying(on)
+        if set(on) == set(self.spec.columns):
             raise ValueError("the columns that identify a group of rows must leave some others")
-        write = self._begin(batch)
+        write = self._begin(unnest(self.folders.arranged(batch)), is_arranged=True) if unnest else self._begin(batch)
         kept = write.previous
         if write.batch_folders and kept.has_data:
-            with cached(write.rows_written().select(*scope).distinct()) as groups:
-                kept = self._without(kept, groups, _equal_in(scope), self._partitions_to_search(write, scope))
+            with cached(write.rows_written().select(*on).distinct()) as groups:
+                kept = self._without(kept, groups, _equal_in(on), self.folders.around(write.partitions, on))
         return self._publish(write, kept)
 
     def delete(self, keys: DataFrame, then_insert: DataFrame | None = None) -> WriteResult:
         """Remove the rows that agree with some row of `keys`, and optionally add others in the same step."""
         match = _equal_in(self._identifying(keys.columns))
         write = self._begin(then_insert)
-        return self._publish(write, self._without(write.previous, keys, match))
+        return self._publish(write, self._without(write.previous, keys, match, self.folders.scope_of(keys)))
 
     def update(self, values: Mapping[str, Column]) -> WriteResult:
         """Set columns to values computed from each row. Folders in which nothing changes are left alone."""
         changes = reduce(operator.or_, (~F.col(name).eqNullSafe(value) for name, value in values.items()))
         write = self._begin(None)
+        self._report_stale(lambda: write.rows_before().where(changes).withColumns(dict(values)))
         updated = self._rewrite(
             write.previous, lambda rows: rows.where(changes), lambda rows: rows.withColumns(dict(values))
         )
@@ -202,65 +209,73 @@ class Table:
     def compact(self) -> WriteResult:
         """Rewrite each partition that many small writes have fragmented into one folder, and leave the others."""
         current = self._current()
-        return self.overwrite_partitions(self.folders.read(current, current.fragmented()))
+        write = self._begin(self.folders.read(current, self.folders.around(current.fragmented())))
+        return self._publish(write, current.without_partitions(write.partitions), is_news=False)
 
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The data folders that the newest versions do not need, for a retention job to clear away.
+    def regroup(self, city_groups: int) -> None:
+        """Rewrite the table for another number of city groups. Until that is done, it stays as it is."""
+        if self.spec.by_city and self.exists() and city_groups != self.city_groups:
+            current, rows = self._current(), self.read()
+            regrouped = Folders(self._spark, self._files, self.path, self.spec.in_city_groups(city_groups))
+            self._versions.publish(Version(current.number, regrouped.write(rows), city_groups=city_groups))
+            self._lay_out(city_groups)
+
+    def stale_keys_for(self, reader: str) -> Table:
+        """A table that, once it exists, gets the cities and days of all rows that writes here add or remove."""
+        return Table(self._spark, self._files, self.path, stale_keys_table(reader))
+
+    def unused_folders(self) -> list[str]:
+        """The superseded data folders, for a retention job to clear away.
 
         Ask while nothing writes to the table: the folders of a write in progress look unused too.
         """
-        if keep_versions < 1:
-            raise ValueError("the current version must be kept")
-        kept = (self._versions.load(number) for number in self.versions()[-keep_versions:])
-        used = {folder for version in kept for folder in version.folders}
+        used = set(self._versions.newest().folders)
         return [f"{self.path}/{folder}" for folder in self.folders.on_disk() if folder not in used]
 
-    def _load(self, number: int | None) -> Version:
-        if not self.exists():
-            raise TableNotFoundError(f"there is no table at {self.path}")
-        if number is None:
-            return self._current()
-        if not self._versions.has(number):
-            raise TableNotFoundError(f"{self.path} has no version {number}")
-        return self.folders.check_layout(self._versions.load(number))
+    def _lay_out(self, city_groups: int) -> None:
+        self.city_groups = city_groups
+        self.folders = Folders(self._spark, self._files, self.path, self.spec.in_city_groups(city_groups))
 
     def _current(self) -> Version:
         return self.folders.check_layout(self._versions.newest())
 
-    def _begin(self, batch: DataFrame | None) -> WriteResult:
-        current = self._current()
-        return WriteResult(self, current, [] if batch is None else self.folders.write(batch, self.spec.rebalance))
+    def _begin(self, batch: DataFrame | None, is_arranged: bool = False) -> WriteResult:
+        current, rebalance = self._current(), self.spec.rebalance and not is_arranged
+        return WriteResult(self, current, [] if batch is None else self.folders.write(batch, rebalance))
 
-    def _publish(self, write: WriteResult, kept: Version) -> WriteResult:
+    def _publish(self, write: WriteResult, kept: Version, is_news: bool = True) -> WriteResult:
+        if write.batch_folders and is_news:
+            self._report_stale(write.rows_written)
         # A write that changes nothing needs no new version, unless it is the one that creates the table.
         if write.batch_folders or kept != write.previous or kept.number == 0:
-            self._versions.publish(kept.plus(write.batch_folders))
+            self._versions.publish(replace(kept.plus(write.batch_folders), city_groups=self.city_groups))
             logger.info("%s is at version %d", self.path, kept.number + 1)
         return write
 
-    def _without(
-        self, current: Version, source: DataFrame, match: Column, partitions: set[Labels] | None = None
-    ) -> Version:
+    def _report_stale(self, changed: Callable[[], DataFrame]) -> None:
+        """Called before a change is published, so a stop can leave a key too many but never one too few."""
+        for reader in self._files.names(f"{self.path}/{STALE_LAYER}"):
+            if (pending := self.stale_keys_for(reader)).exists():
+                pending.append(stale_keys(changed()))
+
+    def _without(self, current: Version, source: DataFrame, match: Column, scope: Scope) -> Version:
         """`current` less its rows that match `source`."""
         matched, unmatched = _joined(source, match, "left_semi"), _joined(source, match, "left_anti")
-        return self._rewrite(current, matched, unmatched, partitions)
+        return self._rewrite(current, matched, unmatched, scope)
 
-    def _rewrite(
-        self, current: Version, affected: Transform, rewrite: Transform, partitions: set[Labels] | None = None
-    ) -> Version:
-        """`current` after rewriting the folders that hold affected rows, which all lie in `partitions`."""
+    def _rewrite(self, current: Version, affected: Transform, rewrite: Transform, scope: Scope = EVERYWHERE) -> Version:
+        """`current` after rewriting the folders that hold affected rows, which all lie in `scope`."""
         if not current.has_data:
             return current
-        places = self.folders.places_of(affected(self.folders.read_labelled(current, partitions)))
+        superseded = affected(self.folders.read_labelled(current, scope))
+        places = self.folders.places_of(superseded)
         if not places:
             return current
+        self._report_stale(lambda: superseded)
         # Stored rows are already grouped by partition, so copying them takes no shuffle.
         copies = self.folders.write(rewrite(self.folders.read_places(current, places)), rebalance=False)
         return current.without(places).plus(copies)
 
-    def _partitions_to_search(self, write: WriteResult, on: Sequence[str]) -> set[Labels] | None:
-        return write.partitions if self.spec.partitions_follow_from(on) else None
-
     def _identifying(self, names: Sequence[str]) -> list[str]:
         if isinstance(names, str) or not names or not set(names) <= set(self.spec.columns):
             raise ValueError(f"rows of {self.spec.name} cannot be matched on {names!r}")

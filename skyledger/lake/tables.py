@@ -1,8 +1,8 @@
 """The nine core tables, and those that hold what the loads set aside.
 
 Bronze is split by retrieval day, because a run touches one day however many cities it covers. Daily
-tables are split by month. Within files rows are sorted by city: a folder per city would mean millions
-of tiny files.
+tables are split by month. A large lake divides both further into groups of cities (see `Lake`). Within
+files rows are sorted by city: a folder per city would mean millions of tiny files.
 """
 
 from __future__ import annotations
@@ -12,22 +12,23 @@ import dataclasses
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
-from skyledger.lake.layout import Partition, TableSpec, by_bucket, by_day, by_month, by_week
+from skyledger.lake.layout import TableSpec, by_day, by_month, by_week
 
 
 def snapshot_table(layer: str, name: str, schema: StructType) -> TableSpec:
     """A table of daily snapshots."""
-    return TableSpec(layer, name, schema, partition_by=[by_day("date_retrieved")], sort_by=["city"])
+    return TableSpec(layer, name, schema, partition_by=[by_day("date_retrieved")], sort_by=["city"], by_city=True)
 
 
 def daily_table(layer: str, name: str, schema: StructType) -> TableSpec:
     """A table with one row per date and city."""
-    return TableSpec(layer, name, schema, ["date", "city"], [by_month("date")], sort_by=["city", "date"])
+    return TableSpec(layer, name, schema, ["date", "city"], [by_month("date")], sort_by=["city", "date"], by_city=True)
 
 
 def cell_table(name: str, schema: StructType, *also_by: str) -> TableSpec:
     """A silver table that keeps every grid cell of a date and city, not only the leading one."""
-    return TableSpec("silver", name, schema, ["date", "city", "geohash", *also_by], [by_month("date")], ["city"])
+    key = ["date", "city", "geohash", *also_by]
+    return TableSpec("silver", name, schema, key, [by_month("date")], sort_by=["city"], by_city=True)
 
 
 FORECAST = snapshot_table("bronze", "forecast", schemas.HOURLY_WEATHER)
@@ -43,8 +44,8 @@ HOURLY_HISTORICAL_ANALYSIS = TableSpec(
     "hourly_historical_analysis",
     schemas.HOUR_PROFILE,
     key=["hour", "city"],
-    partition_by=[by_bucket("city", 8)],
     sort_by=["city", "hour"],
+    by_city=True,
 )
 
 FORECAST_COMBINED = daily_table("gold", "forecast_combined", schemas.SCORED_FORECAST)
@@ -56,8 +57,14 @@ CORE = (*BRONZE, *SILVER, FORECAST_COMBINED)
 
 SUMMARY_CELLS = cell_table("weather_summary_cells", schemas.DAILY_WEATHER)
 
+# Answers are written by the tasks that fetch them. Behind a shuffle, a lost executor would repeat its calls.
 LANDED_RESPONSES = TableSpec(
-    "landing", "responses", schemas.RESPONSES, partition_by=[by_week("fetched_at")], sort_by=["request_id"]
+    "landing",
+    "responses",
+    schemas.extended(schemas.RESPONSES, run_number=schemas.INT),
+    partition_by=[by_week("fetched_at")],
+    sort_by=["request_id"],
+    rebalance=False,
 )
 REJECTED_REQUESTS = TableSpec("quarantine", "requests", schemas.RESOLVED_REQUESTS, key=["request_id"])
 REJECTED_RESPONSES = TableSpec(
@@ -75,16 +82,16 @@ def _set_aside(name: str, bronze: TableSpec) -> TableSpec:
     return TableSpec("quarantine", name, schema, partition_by=[by_month("date_retrieved")])
 
 
-def _bulk_copy(layer: str, bronze: TableSpec, partition: Partition) -> TableSpec:
-    return dataclasses.replace(bronze, layer=layer, partition_by=[partition], rebalance=False)
+def _archive(bronze: TableSpec) -> TableSpec:
+    return dataclasses.replace(bronze, layer="archive", partition_by=[by_month("date_retrieved")], by_city=False)
 
 
 # By hourly table: the rows that the roll-ups cannot place, and the two halves of a full validation.
 UNPLACED_HOURS = {spec.name: _set_aside(f"{spec.name}_unplaced", spec) for spec in HOURLY_BRONZE}
 FAULTY_HOURS = {spec.name: _set_aside(spec.name, spec) for spec in HOURLY_BRONZE}
-CLEAN_HOURS = {spec.name: _bulk_copy("clean", spec, by_day("date_retrieved")) for spec in HOURLY_BRONZE}
+CLEAN_HOURS = {spec.name: dataclasses.replace(spec, layer="clean", rebalance=False) for spec in HOURLY_BRONZE}
 
-ARCHIVES = {spec.name: _bulk_copy("archive", spec, by_month("date_retrieved")) for spec in BRONZE}
+ARCHIVES = {spec.name: _archive(spec) for spec in BRONZE}
 
 BUILT_IN = (
     *CORE,

@@ -11,7 +11,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
@@ -35,18 +35,38 @@ def partition_of(folder: str) -> Labels:
     return place_of(folder)[1]
 
 
+@dataclass(frozen=True)
+class Scope:
+    """The partitions that have one of the `labels` at the folder levels numbered `levels`."""
+
+    levels: tuple[int, ...]
+    labels: frozenset[Labels]
+
+    @classmethod
+    def around(cls, partitions: Iterable[Labels], levels: tuple[int, ...]) -> Scope:
+        """All partitions that agree with one of these at those levels."""
+        return cls(levels, frozenset(tuple(partition[level] for level in levels) for partition in partitions))
+
+    def __contains__(self, partition: Labels) -> bool:
+        return tuple(partition[level] for level in self.levels) in self.labels
+
+
+EVERYWHERE = Scope((), frozenset([()]))
+
+
 @dataclass(frozen=True)
 class Version:
     """`folders` are relative to the table.
 
     `attached` is Parquet data elsewhere that is read in place, except for the partitions that have since
-    been `rewritten` into folders.
+    been `rewritten` into folders. `city_groups` is how many groups of cities the folders are divided into.
     """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     attached: str | None = None
     rewritten: list[Labels] = field(default_factory=list)
+    city_groups: int = 1
 
     @property
     def has_data(self) -> bool:
@@ -71,13 +91,6 @@ class Version:
         """This version with more folders."""
         return replace(self, folders=self.folders + folders)
 
-    def changed_since(self, earlier: Version) -> set[Labels] | None:
-        """The partitions that were written after an earlier version; `None` stands for all."""
-        if self.attached != earlier.attached:
-            return None
-        written = set(map(partition_of, set(self.folders) ^ set(earlier.folders)))
-        return written | (set(self.rewritten) ^ set(earlier.rewritten))
-
     def fragmented(self) -> set[Labels]:
         """The partitions that are spread over several folders."""
         return {labels for labels, count in Counter(map(partition_of, self.folders)).items() if count > 1}

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import unpack_point
+from skyledger.literals import small_table
 from skyledger.operators.joins import rows_in
-from skyledger.schemas import PAIR
+from skyledger.schemas import PAIR, TEXT, columns
 
 Cities = str | Sequence[str] | DataFrame | None
 
@@ -19,6 +20,13 @@ def means_all_cities(cities: Cities) -> bool:
     return cities is None or (isinstance(cities, str) and not cities)
 
 
+def city_table(spark: SparkSession, cities: str | Sequence[str] | DataFrame) -> DataFrame:
+    """The named cities as a table with the one column `city`."""
+    if isinstance(cities, DataFrame):
+        return cities.select("city")
+    return small_table(spark, zip([cities] if isinstance(cities, str) else cities), columns(city=TEXT))
+
+
 def select_cities(rows: DataFrame, cities: Cities) -> DataFrame:
     """The rows of one city, of a list, or of a table with a `city` column; all for `None` or `""`.
 

@@ -59,4 +59,4 @@ def set_aside_unloadable(lake: Lake, checked: DataFrame) -> WriteResult:
 
 def store_snapshots(lake: Lake, checked: DataFrame, feed: Feed) -> WriteResult:
     """Overwrite the snapshots for which the checked answers bring rows."""
-    return lake.table(feed.table).replace(feed.to_rows(newest_answers(checked, feed)), SNAPSHOT)
+    return lake.table(feed.table).replace(newest_answers(checked, feed), SNAPSHOT, unnest=feed.to_rows)

@@ -1,92 +1,86 @@
 """Bringing derived tables up to date at the cost of what changed, not of all history.
 
-Each derived table remembers which versions of its inputs it has taken in. The cities and days that occur in the
-partitions written since are recomputed from all their rows, so the result is that of a full refresh. The
-versions are recorded last, so a stopped run is completed by running it again.
+After a first full computation, every write to an input leaves the cities and days of the rows that it added and
+removed in a small table. Those are recomputed from all their rows, so the result is that of a full refresh. The
+keys are cleared last, so a stopped run is completed by running it again. It must not overlap a write to its inputs.
 """
 
 from __future__ import annotations
 
+import math
+import operator
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import day_text, parse_day
 from skyledger.lake import Lake, Table, TableSpec, WriteResult, tables
-from skyledger.literals import small_table
 from skyledger.operators.grouping import union_all
 from skyledger.operators.joins import rows_in
 from skyledger.operators.quality import faulty_hours
 from skyledger.parallel import run_together
 from skyledger.plans.derived import GOLD, SILVER, Derivation
-from skyledger.schemas import INT, columns
-from skyledger.scratch import cached
 
+# The scans are told this many ranges of dates and cities, which together cover all stale days.
+_SCAN_RANGES = 32
 
-def catch_up_layers(lake: Lake) -> None:
-    """Catch up all that `refresh_silver` and `refresh_gold` write."""
+
+def catch_up_layers(lake: Lake) -> list[WriteResult]:
+    """Catch up all that `refresh_silver` and `refresh_gold` write. Returns the writes to silver and gold."""
     rollups = [partial(catch_up, lake, derivation) for derivation in SILVER]
     rejects = [partial(_catch_up_unplaced, lake, spec) for spec in tables.HOURLY_BRONZE]
-    run_together(lake.spark, [*rollups, *rejects])
-    catch_up(lake, GOLD)
+    return [*run_together(lake.spark, [*rollups, *rejects])[: len(rollups)], catch_up(lake, GOLD)]
 
 
 def catch_up(lake: Lake, derivation: Derivation) -> WriteResult:
     """Upsert what the changes to the inputs since the last call affect. The first call computes everything."""
     target = lake.table(derivation.target)
     sources = [lake.open(derivation.source_layer, name) for name in derivation.inputs]
-    with _taking_in(lake, sources, target) as (inputs, changed):
-        if changed is None:
-            return target.upsert(derivation.transform(*inputs))
-        scopes = (_days_in(rows) if derivation.by_day else rows.select("city") for rows in changed)
-        with cached(union_all(scopes).distinct()) as stale:
-            narrowed = _rows_of_days(inputs, stale) if derivation.by_day else [rows_in(rows, stale) for rows in inputs]
-            return target.upsert(derivation.transform(*narrowed))
+    with _taking_in(sources, target) as stale:
+        if stale is None:
+            inputs = [source.read() for source in sources]
+        elif derivation.by_day:
+            inputs = _rows_of_days(sources, stale.select("date", "city").dropna())
+        else:
+            inputs = [rows_in(source.read(stale.select("city")), stale.select("city")) for source in sources]
+        return target.upsert(derivation.transform(*inputs))
 
 
 def _catch_up_unplaced(lake: Lake, spec: TableSpec) -> WriteResult:
     bronze, quarantine = lake.table(spec), lake.table(tables.UNPLACED_HOURS[spec.name])
-    with _taking_in(lake, [bronze], quarantine) as ([rows], changed):
-        if changed is None:
-            return quarantine.overwrite(faulty_hours(rows, check_values=False))
-        with cached(union_all(changed).select("date_retrieved").distinct()) as days:
-            return quarantine.delete(days, then_insert=faulty_hours(bronze.read_matching(days), check_values=False))
+    with _taking_in([bronze], quarantine) as stale:
+        if stale is None:
+            return quarantine.overwrite(faulty_hours(bronze.read(), check_values=False))
+        snapshots = stale.drop("date").distinct()
+        return quarantine.delete(snapshots, faulty_hours(bronze.read_matching(snapshots), check_values=False))
 
 
 @contextmanager
-def _taking_in(
-    lake: Lake, sources: list[Table], target: Table
-) -> Iterator[tuple[list[DataFrame], list[DataFrame] | None]]:
-    """Each source's current rows, and the rows of its partitions that changed; `None` for those the first time.
-
-    The sources' versions count as taken in once the block has ended without an error.
-    """
-    newest = {source.spec.name: source.current_version() for source in sources}
-    name = f"{target.spec.layer}_{target.spec.name}_inputs"
-    progress = lake.table(TableSpec("state", name, columns(**dict.fromkeys(newest, INT))))
-    seen = progress.read_or_empty().first() if target.exists() else None
-    versions = list(zip(sources, newest.values(), strict=True))
-    changed = seen and [source.read_changed_partitions(seen[source.spec.name], number) for source, number in versions]
-    yield [source.read(number) for source, number in versions], changed
-    progress.overwrite(small_table(lake.spark, [list(newest.values())], progress.spec.schema))
-
+def _taking_in(sources: list[Table], target: Table) -> Iterator[DataFrame | None]:
+    """The keys that the target has yet to take in, or `None` the first time. They are cleared if the block ends well."""
+    pending = [source.stale_keys_for(f"{target.spec.layer}_{target.spec.name}") for source in sources]
+    stale = union_all(table.read_or_empty() for table in pending)
+    yield stale if all(table.exists() for table in (target, *pending)) else None
+    for table in pending:
+        table.overwrite(stale.limit(0))
 
-def _days_in(rows: DataFrame) -> DataFrame:
-    """The `date` and `city` of daily or hourly rows."""
-    date = F.col("date") if "date" in rows.columns else day_text(parse_day(F.col("time")))
-    return rows.select(date.alias("date"), "city")
 
-
-def _rows_of_days(tables: list[DataFrame], days: DataFrame) -> list[DataFrame]:
-    """The rows for those dates and cities. The range of dates reaches the scans, which skip older files."""
-    first, last = days.agg(F.min("date"), F.concat(F.max("date"), F.lit("T23:59"))).first()
+def _rows_of_days(sources: list[Table], days: DataFrame) -> list[DataFrame]:
+    """The rows for those dates and cities. Each month's range of them reaches the scans, which skip other files."""
+    extent = F.min("date"), F.concat(F.max("date"), F.lit("T23:59")), F.min("city"), F.max("city")
+    months = sorted(row[1:] for row in days.groupBy(F.substring("date", 1, 7)).agg(*extent).collect())
+    ranges = [tuple(zip(*some)) for some in batched(months, math.ceil(len(months) / _SCAN_RANGES) or 1)]
 
     def narrowed(rows: DataFrame) -> DataFrame:
         moment = F.col("date" if "date" in rows.columns else "time")
-        in_range = rows.where(moment.between(first, last)).withColumn("date", F.substring(moment, 1, 10))
-        return rows_in(in_range, days).select(*rows.columns)
-
-    return [narrowed(rows) for rows in tables]
+        covered = (
+            moment.between(min(first), max(last)) & F.col("city").between(min(lowest), max(highest))
+            for first, last, lowest, highest in ranges
+        )
+        in_range = rows.where(reduce(operator.or_, covered, F.lit(False)))
+        return rows_in(in_range.withColumn("date", F.substring(moment, 1, 10)), days).select(*rows.columns)
+
+    return [narrowed(source.read(days.select("city"))) for source in sources]

@@ -1,4 +1,4 @@
-"""Keeping bronze in order: reloads, validation, repairs and archiving."""
+"""Keeping bronze in order: reloads, regrouping, validation, repairs and archiving."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import normalize_city
 from skyledger.lake import Lake, TableSpec, WriteResult, tables
+from skyledger.operators.joins import rows_not_in
 from skyledger.operators.quality import city_spellings, clean_hours, faulty_hours
 from skyledger.parallel import run_together
 from skyledger.plans.derived import Derivation
@@ -32,6 +33,16 @@ def reload_snapshots(
     return run_together(lake.spark, [partial(derivation.refresh, lake, cities) for derivation in dependents])
 
 
+def regroup(lake: Lake, city_groups: int) -> None:
+    """Divide the lake's tables, present and future, into that many groups of cities.
+
+    A city's group follows from its exact name. Each table changes over in one step and knows its own layout, so a
+    stopped run leaves all of them usable, and its repeat rewrites only those that are left.
+    """
+    lake.set_city_groups(city_groups)
+    run_together(lake.spark, [partial(table.regroup, city_groups) for table in lake.known_tables()])
+
+
 def split_faulty_hours(lake: Lake) -> None:
     """Divide each hourly bronze table between `clean/<name>` and, with a reason, `quarantine/<name>`."""
     writes = []
@@ -44,21 +55,26 @@ def split_faulty_hours(lake: Lake) -> None:
 
 def merge_spellings(lake: Lake, catalogue: DataFrame) -> DataFrame:
     """Store every bronze row under its normalised city name, and report the spellings that were found."""
-    bronze = [lake.table(spec) for spec in tables.BRONZE]
-    report = city_spellings([table.read() for table in bronze], catalogue)
-    run_together(lake.spark, [partial(table.update, {"city": normalize_city(F.col("city"))}) for table in bronze])
+    report = city_spellings([lake.table(spec).read() for spec in tables.BRONZE], catalogue)
+    normalize_cities(lake, tables.BRONZE)
     return report
 
 
+def normalize_cities(lake: Lake, specs: Sequence[TableSpec]) -> None:
+    """Store every row of those tables under its normalised city name."""
+    normalized = {"city": normalize_city(F.col("city"))}
+    run_together(lake.spark, [partial(lake.table(spec).update, normalized) for spec in specs])
+
+
 def archive_snapshots(lake: Lake, spec: TableSpec = tables.FORECAST, live_days: int = LIVE_DAYS) -> None:
     """Move old snapshots to `archive/<name>`, which has a folder per month instead of per day.
 
     A snapshot stays if it is from the table's last `live_days` days or is its city's newest. The archive is
-    written first and by replacement, so a stopped run loses nothing and its repeat doubles nothing.
+    written first and by replacement, so a stopped run loses nothing and its repeat doubles nothing. Each month
+    that gets rows is written anew, in as few files as its size allows.
     """
     live, archive = lake.table(spec), lake.table(tables.ARCHIVES[spec.name])
-    rows = live.read()
-    snapshots = rows.select(*SNAPSHOT).distinct()
+    snapshots = live.read().select(*SNAPSHOT).distinct()
     newest = snapshots.agg(F.max("date_retrieved")).scalar()
     old = materialize(
         snapshots.withColumn("city_newest", F.max("date_retrieved").over(Window.partitionBy("city")))
@@ -67,5 +83,5 @@ def archive_snapshots(lake: Lake, spec: TableSpec = tables.FORECAST, live_days:
         .select(*SNAPSHOT),
         "old-snapshots",
     )
-    archive.delete(old, then_insert=rows.join(old, list(SNAPSHOT), "left_semi"))
+    archive.overwrite_partitions(rows_not_in(archive.read_partitions_of(old), old).unionByName(live.read_matching(old)))
     live.delete(old)

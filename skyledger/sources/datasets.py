@@ -18,7 +18,8 @@ DATASET_SCHEMAS = {
     "locations": schemas.LOCATIONS,
     "run_requests": schemas.RUN_REQUESTS,
     "historical_reload": schemas.HOURLY_WEATHER,
-    **{name: spec.schema for name, spec in _STORED.items()},
+    "responses": schemas.RESPONSES,
+    **{spec.name: spec.schema for spec in BRONZE},
 }
 
 
@@ -36,5 +37,5 @@ def has_extract(spark: SparkSession, data_dir: str, name: str) -> bool:
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One dataset, with its declared schema."""
     if name in _STORED and not has_extract(spark, data_dir, name):
-        return Lake(spark, data_dir).table(_STORED[name]).read()
+        return Lake(spark, data_dir).table(_STORED[name]).read().select(*DATASET_SCHEMAS[name].names)
     return spark.read.schema(DATASET_SCHEMAS[name]).parquet(extract_path(data_dir, name))

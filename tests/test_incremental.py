@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.lake import Lake, tables
 from skyledger.plans import derived
@@ -49,6 +50,17 @@ def test_a_day_that_only_the_replaced_snapshot_covered_is_recomputed_too(archive
     assert recomputed(archive) == [("a", "2025-12-01", 10.0), ("a", "2025-12-03", 5.0)]
 
 
+def test_replacing_one_snapshot_of_a_shared_day_leaves_the_other_cities_alone(archive):
+    store(archive, reading(0, "a", 2, 1.0), reading(47, "a", 2, 2.0))
+    archive.table(tables.HISTORICAL).compact()
+    assert recomputed(archive) == [("a", "2025-12-01", 1.0), ("a", "2025-12-02", 2.0)]
+
+
+def test_an_update_makes_its_new_keys_stale(archive):
+    archive.table(tables.HISTORICAL).update({"city": F.translate("city", "a", "c")})
+    assert [row[0] for row in recomputed(archive)] == ["c", "c"]
+
+
 def test_a_stop_before_the_progress_is_recorded_loses_no_change(archive):
     store(archive, reading(0, "a", 2, 1.0))
     with power_cut_after(1):

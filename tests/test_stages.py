@@ -177,7 +177,7 @@ def test_archiving_keeps_every_row_exactly_once_across_a_stop(spark, lake):
         maintenance.archive_snapshots(lake)
         assert tuples(lake.read("bronze", "forecast"), "city", "date_retrieved") == live
         assert tuples(lake.read("archive", "forecast"), "city", "date_retrieved") == old
-    assert lake.table(tables.FORECAST).versions() == [1, 2]
+    assert lake.table(tables.FORECAST).current().number == 2
 
 
 def test_merging_spellings_changes_only_the_names(spark, lake):

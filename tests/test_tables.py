@@ -59,7 +59,7 @@ def test_only_new_keys_are_inserted_and_no_stored_file_is_touched(any_table, bat
         any_table.insert_new(batch(("d1", "a", 9), ("d3", "a", 4)))
     assert tuples(any_table.read()) == [*START, ("d3", "a", 4)]
     assert files < set(any_table.read().inputFiles())
-    assert any_table.versions() == [1, 2]
+    assert any_table.current().number == 2
 
 
 def test_an_empty_batch_changes_nothing(any_table, batch):
@@ -68,7 +68,7 @@ def test_an_empty_batch_changes_nothing(any_table, batch):
     any_table.upsert(batch())
     any_table.replace(batch(), ["city"])
     any_table.delete(batch().select("city"))
-    assert any_table.versions() == [1]
+    assert any_table.current().number == 1
 
 
 def test_upsert_with_the_callers_condition(table, batch):
@@ -122,13 +122,11 @@ def test_folders_without_matches_are_not_rewritten(table, batch):
     assert tuples(table.read(), "value") == [(0,), (0,), (3,), (4,)]
 
 
-def test_earlier_versions_stay_readable(table, batch):
+def test_the_rows_from_before_a_write_stay_readable(table, batch):
     opened_before = table.read()
     write = table.overwrite(batch(("d5", "c", 5)))
-    assert tuples(opened_before) == tuples(table.read(version=1)) == tuples(write.rows_before()) == START
+    assert tuples(opened_before) == tuples(write.rows_before()) == START
     assert tuples(table.read()) == tuples(write.rows_written()) == [("d5", "c", 5)]
-    with pytest.raises(TableNotFoundError):
-        table.read(version=3)
 
 
 def test_the_newest_version_is_found_and_a_late_writer_is_refused(spark, tmp_path):
@@ -142,8 +140,8 @@ def test_the_newest_version_is_found_and_a_late_writer_is_refused(spark, tmp_pat
 
 
 def test_unused_folders_are_those_of_dropped_versions(spark, table, batch):
+    assert table.unused_folders() == []
     table.replace(batch(("d5", "a", 5)), ["city"])
-    assert table.unused_folders(keep_versions=2) == []
     (unused,) = table.unused_folders()
     assert tuples(spark.read.parquet(unused)) == [("d1", "a", 1), ("d2", "a", 2)]
 

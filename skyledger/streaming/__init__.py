@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep stored tables current as Parquet files land in a folder.
 
 Snapshots land days late and reach months back, and no row may be dropped for that, so there are no
-watermarks. Compact aggregates live in Spark's state store. State that grows with the hours themselves lives
-in partitioned tables, of which a micro-batch reads only the partitions it touches.
+watermarks. Compact aggregates live in Spark's state store, on disk. State that grows with the hours themselves
+lives in tables that are split by day and city group. A micro-batch reads only the partitions that it touches, and
+shuffles only the stored rows of its own keys.
 
 Spark may hand the same micro-batch over again after a stop; every job's writes tolerate that.
 """

@@ -36,6 +36,7 @@ LOADED_ANSWERS = TableSpec(
     ),
     key=["feed", *ANSWER_KEY],
     partition_by=[by_day("date_retrieved")],
+    by_city=True,
 )
 
 
@@ -59,7 +60,7 @@ def _merge_answers(lake: Lake, feeds: Sequence[Feed], responses: DataFrame, _: i
 
         def store(feed: Feed) -> None:
             answers = newest_answers(checked.join(winners, "response_id", "left_semi"), feed)
-            lake.table(feed.table).replace(feed.to_rows(answers), [*SNAPSHOT, feed.point_column])
+            lake.table(feed.table).replace(answers, [*SNAPSHOT, feed.point_column], unnest=feed.to_rows)
 
         writes = [partial(store, feed) for feed in feeds]
         run_together(lake.spark, [*writes, partial(set_aside_unloadable, lake, checked)])
@@ -70,7 +71,7 @@ def _later_answers(checked: DataFrame, loaded: Table) -> DataFrame:
     """The loadable answers that are the latest of their key and are not the loaded one."""
     offered = checked.where(F.col("verdict") == OK).select(*LOADED_ANSWERS.columns)
     rivals = offered.withColumn("is_loaded", F.lit(False)).unionByName(
-        loaded.read_partitions_of(offered).withColumn("is_loaded", F.lit(True))
+        loaded.read_matching(offered.select(*LOADED_ANSWERS.key)).withColumn("is_loaded", F.lit(True))
     )
     latest = keep_greatest(rivals, LOADED_ANSWERS.key, [*ANSWER_ORDER, "is_loaded"])
     return latest.where(~F.col("is_loaded")).drop("is_loaded")

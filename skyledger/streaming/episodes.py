@@ -46,7 +46,7 @@ def read_pollution_episodes(lake: Lake, min_hours: int = 3) -> DataFrame:
 
 
 def _merge_runs(lake: Lake, polluted: DataFrame, _: int) -> None:
-    """Unite polluted hours with the stored runs of their days. Uniting them twice changes nothing."""
+    """Unite polluted hours with the stored runs of their snapshots. Uniting them twice changes nothing."""
     table = lake.table(POLLUTED_RUNS)
     hours = polluted.groupBy(
         "city",
@@ -55,7 +55,8 @@ def _merge_runs(lake: Lake, polluted: DataFrame, _: int) -> None:
         F.col("hour").alias("last"),
     ).agg(F.max("pm2_5").alias("peak_pm2_5"))
     with cached(hours) as arrived:
-        table.overwrite_partitions(_united(arrived.unionByName(table.read_partitions_of(arrived))))
+        stored = table.read_matching(arrived.select(*SNAPSHOT).distinct())
+        table.replace(_united(arrived.unionByName(stored)), SNAPSHOT)
 
 
 def _united(runs: DataFrame) -> DataFrame:

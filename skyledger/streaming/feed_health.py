@@ -5,15 +5,14 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.times import add_minutes
-from skyledger.lake import Lake, TableSpec, by_month, by_week
+from skyledger.lake import Lake, TableSpec, by_date, by_month
 from skyledger.operators.joins import rows_in
 from skyledger.operators.monitoring import HEALTH_WINDOW_MINUTES, sliding_health, with_health_windows
 from skyledger.schemas import DOUBLE, INT, LONG, RESPONSES, TEXT, TIMESTAMP, columns
 from skyledger.scratch import cached
+from skyledger.streaming.nearby import read_around
 from skyledger.streaming.runner import CATCH_UP, Pace, read_landing, start_stream
 
 FEED_HEALTH = TableSpec(
@@ -25,12 +24,12 @@ FEED_HEALTH = TableSpec(
 )
 
 # A response may be delivered again at any time, so its id can never be forgotten. A state store would grow
-# without end, whereas of this table a micro-batch reads only the weeks that it touches.
+# without end, whereas of this table a micro-batch reads only the days that it touches.
 SEEN_RESPONSES = TableSpec(
     "state",
     "seen_responses",
     columns(response_id=LONG, feed=TEXT, fetched_at=TIMESTAMP, status=INT),
-    partition_by=[by_week("fetched_at")],
+    partition_by=[by_date("fetched_at")],
 )
 
 
@@ -44,9 +43,8 @@ def start_feed_health(lake: Lake, responses_folder: str, pace: Pace = CATCH_UP)
 def _recount_windows(lake: Lake, batch: DataFrame, _: int) -> None:
     """Log the batch, then count its windows afresh. Counting goes by id, so logging twice does no harm."""
     seen = lake.table(SEEN_RESPONSES)
-    reach = F.array(*(add_minutes(F.col("fetched_at"), sign * HEALTH_WINDOW_MINUTES) for sign in (-1, 1)))
     with cached(batch.distinct()) as arrived:
         seen.append(arrived)
-        nearby = seen.read_partitions_of(arrived.select(F.explode(reach).alias("fetched_at")))
+        nearby = read_around(seen, arrived, "fetched_at", -HEALTH_WINDOW_MINUTES, HEALTH_WINDOW_MINUTES, ["feed"])
         touched = with_health_windows(arrived).select(*FEED_HEALTH.key)
         lake.table(FEED_HEALTH).upsert(rows_in(sliding_health(nearby), touched))

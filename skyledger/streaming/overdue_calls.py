@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.calls import call_succeeded
 from skyledger.functions.times import add_minutes
-from skyledger.lake import Lake, Table, TableSpec, by_week
-from skyledger.operators.joins import look_up, rows_in
+from skyledger.lake import Lake, TableSpec, by_date
+from skyledger.operators.joins import look_up
 from skyledger.schemas import BOOLEAN, LONG, RESPONSES, RUN_REQUESTS, TEXT, TIMESTAMP, columns
 from skyledger.scratch import cached
 from skyledger.sources.calls import CALL_KEY, plan_calls
 from skyledger.sources.run_requests import resolve_requests
+from skyledger.streaming.nearby import read_around
 from skyledger.streaming.runner import CATCH_UP, Pace, read_landing, start_stream
 
 MINUTES_TO_ANSWER = 10
@@ -27,13 +28,14 @@ CALL_STATUS = TableSpec(
     "call_status",
     columns(request_id=LONG, feed=TEXT, moment=TIMESTAMP, city=TEXT, attempts=LONG, answered=BOOLEAN),
     key=[*CALL_KEY, "moment"],
-    partition_by=[by_week("moment")],
+    partition_by=[by_date("moment")],
+    by_city=True,
 )
 CALL_ATTEMPTS = TableSpec(
     "state",
     "call_attempts",
     columns(request_id=LONG, feed=TEXT, moment=TIMESTAMP, response_id=LONG, succeeded=BOOLEAN),
-    partition_by=[by_week("moment")],
+    partition_by=[by_date("moment")],
 )
 
 _CALL = [*CALL_KEY, "moment", "city"]
@@ -74,9 +76,9 @@ def _merge_events(lake: Lake, catalogue: DataFrame, batch: DataFrame, _: int) ->
         log.append(new_attempts)
         requests = resolve_requests(events.where(F.col("response_id").isNull()), catalogue)
         new_calls = plan_calls(requests).withColumnRenamed("requested_at", "moment").select(*_CALL)
-        known_calls = rows_in(_read_near(status, new_attempts, -MINUTES_TO_ANSWER), new_attempts.select(*CALL_KEY))
+        known_calls = read_around(status, new_attempts, "moment", -MINUTES_TO_ANSWER, 0, CALL_KEY)
         with cached(new_calls.unionByName(known_calls.select(*_CALL)).distinct()) as calls:
-            status.upsert(_judged(calls, _read_near(log, calls, MINUTES_TO_ANSWER)))
+            status.upsert(_judged(calls, read_around(log, calls, "moment", 0, MINUTES_TO_ANSWER, CALL_KEY)))
 
 
 def _judged(calls: DataFrame, logged: DataFrame) -> DataFrame:
@@ -88,9 +90,3 @@ def _judged(calls: DataFrame, logged: DataFrame) -> DataFrame:
         .groupBy(*_CALL)
         .agg(F.count_distinct("response_id").alias("attempts"), (F.count_if("succeeded") > 0).alias("answered"))
     )
-
-
-def _read_near(table: Table, events: DataFrame, minutes: int) -> DataFrame:
-    """The partitions of a table that hold the events' moments, or the moments that lie `minutes` away."""
-    moments = F.array("moment", add_minutes(F.col("moment"), minutes))
-    return table.read_partitions_of(events.select(F.explode(moments).alias("moment")))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.lake import Lake, Table
 from skyledger.schemas import HOURLY_AIR, HOURLY_WEATHER, LOCATIONS, RESPONSES, RUN_REQUESTS
+from skyledger.session import STATE_ON_DISK
 from skyledger.streaming import bronze, current_forecast, episodes, feed_health, overdue_calls, rollups
 from skyledger.streaming.runner import Pace
 from tests.support.compare import tuples
@@ -89,6 +92,41 @@ def test_a_late_snapshot_changes_a_day_that_was_already_reported(lake, weather):
     assert tuples(summary, "total_precipitation", "date_retrieved") == [(2.5, "2025-12-02")]
 
 
+def test_a_stateful_stream_keeps_its_state_on_disk_and_writes_one_file_per_month(lake, weather):
+    weather.deliver(*(hourly_row(0, f"city{number}") for number in range(40)))
+    stream = rollups.start_weather_summary(lake, weather.path)
+    stream.awaitTermination()
+    assert "rocksdbSstFileSize" in stream.lastProgress.stateOperators[0].customMetrics
+    assert len(list(Path(lake.root, "silver").rglob("*.parquet"))) == 1
+    assert not any(lake.spark.conf.get(name, None) for name in STATE_ON_DISK)
+
+
+@pytest.mark.parametrize(
+    ("start", "feed", "mode"),
+    [(current_forecast.start_current_forecast, "weather", "upsert"), (episodes.start_pollution_episodes, "air", "replace")],
+)
+def test_one_city_is_merged_alone_and_rewrites_only_its_day_and_group(request, spark, tmp_path, monkeypatch, start, feed, mode):
+    lake, landing = Lake(spark, tmp_path / "lake", city_groups=8), request.getfixturevalue(feed)
+    rows = [hourly_row(24 * day, f"c{city}", f"2025-12-0{day}", temperature_2m=1.0, pm2_5=50.0) for day in (1, 2) for city in range(400)]
+    landing.deliver(*rows)
+    catch_up(start, lake, landing.path)
+    writes, write = [], getattr(Table, mode)
+    monkeypatch.setattr(Table, mode, lambda *arguments: writes.append(write(*arguments)))
+    landing.deliver(rows[0])
+    catch_up(start, lake, landing.path)
+    assert writes[0].rows_written().count() == 1 and writes[0].rows_in_new_files().count() < len(rows) / 10
+
+
+def test_one_response_is_counted_with_the_hours_around_it_only(lake, responses, monkeypatch):
+    responses.deliver(*(response(minute, minute=minute, body=None) for minute in range(3000)))
+    catch_up(feed_health.start_feed_health, lake, responses.path)
+    counted, count_windows = [], feed_health.sliding_health
+    monkeypatch.setattr(feed_health, "sliding_health", lambda rows: counted.append(rows.count()) or count_windows(rows))
+    responses.deliver(response(5000, minute=1445))
+    catch_up(feed_health.start_feed_health, lake, responses.path)
+    assert counted == [9 * 15 + 1]
+
+
 def test_a_day_is_scored_once_both_feeds_have_it_and_follows_its_leading_cell(lake, weather, air):
     job = rollups.start_scored_forecast, lake, weather.path, air.path
 

@@ -2,18 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.calls import call_succeeded
 from skyledger.lake import Lake
 from skyledger.lake.tables import LANDED_RESPONSES, REJECTED_REQUESTS
 from skyledger.operators.joins import rows_in, rows_not_in
+from skyledger.schemas import INT
 from skyledger.scratch import materialize
-from skyledger.sources.calls import CALL_KEY, Transport, plan_calls
+from skyledger.sources.calls import CALL_KEY, Transport, call_report, plan_calls
 from skyledger.sources.feeds import STANDARD_FEEDS, Feed
 from skyledger.sources.run_requests import rejected, resolve_requests
+from skyledger.sources.web import Endpoint, HttpTransport, StationCredentials, standard_endpoints
+
+# About this many calls land together, so that is the most that a stop can cost.
+CALLS_PER_BATCH = 5000
+
+# Makes the transport for the endpoints that a run may call, by feed name.
+Connect = Callable[[Mapping[str, Endpoint]], Transport]
+
+
+def fetch_and_land(
+    lake: Lake,
+    requests: DataFrame,
+    catalogue: DataFrame,
+    credentials: StationCredentials | None,
+    connect: Connect = HttpTransport,
+    run_number: int | None = None,
+) -> DataFrame:
+    """The fetching job: make the calls that are still due, land every attempt in the lake, and report on all calls.
+
+    Without credentials the station calls are `skipped`. They use no attempt, and a later run makes them.
+    """
+    endpoints = standard_endpoints(credentials)
+    calls = plan_calls(admit_requests(lake, requests, catalogue))
+    possible = F.col("feed").isin(list(endpoints))
+    landed = fetch_calls(lake, calls.where(possible), connect(endpoints), run_number=run_number)
+    return call_report(calls, landed, skipped=~possible)
 
 
 def admit_requests(lake: Lake, requests: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -23,16 +52,29 @@ def admit_requests(lake: Lake, requests: DataFrame, catalogue: DataFrame) -> Dat
     return resolved
 
 
-def fetch_calls(lake: Lake, calls: DataFrame, transport: Transport, retry_failed: bool = False) -> DataFrame:
+def fetch_calls(
+    lake: Lake,
+    calls: DataFrame,
+    transport: Transport,
+    retry_failed: bool = False,
+    run_number: int | None = None,
+    calls_per_batch: int = CALLS_PER_BATCH,
+) -> DataFrame:
     """Make the calls that have not landed yet, land every attempt, and return the whole response log.
 
-    A call whose attempts all failed has landed too, and is made again only with `retry_failed`.
+    Calls land feed by feed in batches, each visible before the next is made. A call whose attempts all failed has
+    landed too, and is made again only with `retry_failed`.
     """
     log = lake.table(LANDED_RESPONSES)
     landed = log.read_or_empty()
     done = landed.where(call_succeeded()) if retry_failed else landed
-    log.append(transport(rows_not_in(calls, done.select(*CALL_KEY))))
-    return log.read()
+    due = materialize(rows_not_in(calls, done.select(*CALL_KEY)), "calls")
+    for feed, count in sorted(due.groupBy("feed").count().collect()):
+        batches = math.ceil(count / calls_per_batch)
+        for batch in range(batches):
+            some = due.where((F.col("feed") == feed) & (F.pmod(F.xxhash64("request_id"), batches) == batch))
+            log.append(transport(some).withColumn("run_number", F.lit(run_number).cast(INT)))
+    return log.read_or_empty()
 
 
 def fetch_feeds(
@@ -40,9 +82,7 @@ def fetch_feeds(
 ) -> DataFrame:
     """Fetch what the requests still lack, and return the part of the log in which their answers lie.
 
-    One feed lands after the other, so that a stop loses little. Older bodies in the log are never read.
+    Older bodies in the log are never read.
     """
-    for feed in feeds:
-        fetch_calls(lake, plan_calls(resolved, [feed]), transport, retry_failed=True)
-    log = lake.table(LANDED_RESPONSES)
-    return log.read_partitions_of(rows_in(log.read(), resolved.select("request_id")))
+    landed = fetch_calls(lake, plan_calls(resolved, feeds), transport, retry_failed=True)
+    return lake.table(LANDED_RESPONSES).read_partitions_of(rows_in(landed, resolved.select("request_id")))

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.calls import call_succeeded
+from skyledger.operators.grouping import keep_first
 from skyledger.schemas import RESPONSES
 from skyledger.sources.feeds import STANDARD_FEEDS, Feed
 from skyledger.sources.payloads import OK
 from skyledger.sources.run_requests import ACCEPTED, accepted
 
 CALL_KEY = ["request_id", "feed"]
+ATTEMPT_ORDER = ["fetched_at", "response_id"]
+MAX_ATTEMPTS = 4
 
 # How far a call can get. Its best attempt decides.
 OUTCOMES = ("rejected", "unanswered", "failed", "unloadable", "delivered")
@@ -34,8 +37,33 @@ def replay_transport(log: DataFrame) -> Transport:
     return lambda calls: log.join(calls, CALL_KEY, "left_semi").select(*RESPONSES.names)
 
 
-def call_report(calls: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each call with what was asked, its number of attempts and the outcome of the last one."""
+def retrying_replay_transport(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Transport:
+    """A transport that tries each call until it succeeds, like the live one, with a log in place of the network.
+
+    Attempt n gets the call's n-th distinct response. Past the last one it gets nothing, a second after the one before.
+    """
+
+    def fetch(calls: DataFrame) -> DataFrame:
+        logged = replay_transport(log)(calls).select(*CALL_KEY, *ATTEMPT_ORDER, "status", "body").distinct()
+        turns = calls.withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(max_attempts))))
+        earlier = Window.partitionBy(*CALL_KEY).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+        last_heard = F.coalesce(F.max("fetched_at").over(earlier), "requested_at")
+        attempts = turns.join(keep_first(logged, CALL_KEY, ATTEMPT_ORDER, max_attempts), [*CALL_KEY, "position"], "left")
+        filled = {
+            "is_needed": F.count_if(call_succeeded()).over(earlier) == 0,
+            "fetched_at": F.coalesce("fetched_at", F.timestamp_add("SECOND", "position", last_heard)),
+            "response_id": F.coalesce("response_id", F.xxhash64(*CALL_KEY, "position")),
+        }
+        return attempts.withColumns(filled).where("is_needed").select(*RESPONSES.names)
+
+    return fetch
+
+
+def call_report(calls: DataFrame, responses: DataFrame, skipped: Column | bool = False) -> DataFrame:
+    """Each call with what was asked, its number of attempts and the outcome of the last one.
+
+    A call without any attempt is `unanswered`, or `skipped` where that condition holds.
+    """
     attempts = responses.select(
         *CALL_KEY, "fetched_at", "response_id", "status", F.length("body").cast("long").alias("body_chars")
     ).distinct()
@@ -44,9 +72,8 @@ def call_report(calls: DataFrame, responses: DataFrame) -> DataFrame:
         F.max(F.struct("fetched_at", "response_id", "status", "body_chars")).alias("last"),
     )
     asked = F.col("parameters")
-    outcome = (
-        F.when(F.col("attempts").isNull(), "unanswered").when(call_succeeded(), "fetched").otherwise("failed")
-    )
+    untried = F.when(F.lit(skipped), "skipped").otherwise("unanswered")
+    outcome = F.when(F.col("attempts").isNull(), untried).when(call_succeeded(), "fetched").otherwise("failed")
     return calls.join(answers.select(*CALL_KEY, "attempts", "last.*"), CALL_KEY, "left").select(
         *CALL_KEY,
         "latitude",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import http.client
-import math
 import os
 import secrets
 import sys
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.schemas import RESPONSES
+from skyledger.sources.calls import MAX_ATTEMPTS
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -106,8 +106,8 @@ class HttpTransport:
 
     endpoints: Mapping[str, Endpoint]
     parallel_calls: int = 8
-    calls_per_second: float = math.inf
-    max_attempts: int = 4
+    calls_per_second: float = 10.0
+    max_attempts: int = MAX_ATTEMPTS
     first_pause_seconds: float = 1.0
     open_client: Callable[[], KeepAliveClient] = KeepAliveClient
 

@@ -13,7 +13,7 @@ from skyledger import commands
 from skyledger.lake import TableNotFoundError
 from skyledger.plans.maintenance import LIVE_DAYS
 from skyledger.queries.index import all_queries
-from skyledger.session import STATE_ON_DISK, build_session
+from skyledger.session import build_session
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
     try:
-        result = options.command(spark or build_session(settings=STATE_ON_DISK), options)
+        result = options.command(spark or build_session(), options)
     except TableNotFoundError as error:
         raise SystemExit(f"skyledger: {error}") from error
     if options.output:
@@ -58,13 +58,16 @@ def build_parser() -> ArgumentParser:
 
     add("report", commands.report, _root_option, _city_option).add_argument("report", choices=commands.REPORTS)
     add("tables", commands.list_tables, _root_option)
-    show = add("show", commands.show, _root_option, _table_arguments, _city_option)
-    show.add_argument("--version", type=int, help="an earlier version of the table")
+    add("show", commands.show, _root_option, _table_arguments, _city_option)
 
     add("attach", commands.attach, _root_option, _table_arguments).add_argument("path")
     add("compact", commands.compact, _root_option, _table_arguments)
-    unused = add("unused", commands.unused, _root_option, _table_arguments)
-    unused.add_argument("--keep-versions", type=int, default=1, help="versions to keep readable (default: 1)")
+    add("unused", commands.unused, _root_option, _table_arguments)
+    add("regroup", commands.regroup, _root_option).add_argument("--city-groups", type=int, required=True)
+    add("repair", commands.repair, _root_option).add_argument("--dry-run", action="store_true", help="only audit")
+    recover = add("recover", commands.recover, _root_option)
+    recover.add_argument("--renamed", nargs=2, action="append", required=True, metavar=("NEW_NAME", "EXPECTED_NAME"))
+    recover.add_argument("--responses", help="Parquet log that the lake was loaded from, in place of its own")
     archive = add("archive", commands.archive, _root_option)
     archive.add_argument("feed", choices=commands.FEEDS)
     archive.add_argument("--live-days", type=int, default=LIVE_DAYS, help="days that stay (default: %(default)s)")

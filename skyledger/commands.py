@@ -16,9 +16,10 @@ from skyledger import schemas
 from skyledger.lake import Lake, TableSpec, tables
 from skyledger.literals import small_table
 from skyledger.operators import profiling, reports
-from skyledger.operators.selection import select_cities
 from skyledger.plans import daily_run, derived, incremental, maintenance
 from skyledger.plans.bronze import load_bronze
+from skyledger.plans.recovery import recover_answers
+from skyledger.plans.repair import repair_layers
 from skyledger.queries.index import all_queries
 from skyledger.queries.workspace import scratch_lake
 from skyledger.sources import web
@@ -26,12 +27,12 @@ from skyledger.sources.calls import Transport
 from skyledger.sources.catalogue import DEFAULT_CITIES, built_in_catalogue
 from skyledger.sources.feeds import STANDARD_FEEDS
 from skyledger.sources.run_requests import requests_for
-from skyledger.streaming.bronze import start_bronze_load
+from skyledger.streaming.bronze import LOADED_ANSWERS, start_bronze_load
 from skyledger.streaming.current_forecast import FORECAST_HOURS, start_current_forecast
 from skyledger.streaming.episodes import POLLUTED_RUNS, start_pollution_episodes
 from skyledger.streaming.feed_health import FEED_HEALTH, start_feed_health
 from skyledger.streaming.overdue_calls import CALL_STATUS, start_call_watch
-from skyledger.streaming.rollups import start_scored_forecast, start_weather_summary
+from skyledger.streaming.rollups import FORECAST_CELLS, start_scored_forecast, start_weather_summary
 from skyledger.streaming.runner import Pace
 
 logger = logging.getLogger(__name__)
@@ -76,14 +77,12 @@ def run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the bronze, silver and gold stages."""
     lake = _lake(spark, options)
     daily_run.run_stages(lake, *_extraction_inputs(spark, options))
-    return daily_run.table_sizes(lake, [*tables.CORE, *tables.REJECTED])
+    return daily_run.table_sizes(lake, [*tables.SILVER, tables.FORECAST_COMBINED, *tables.REJECTED])
 
 
 def bronze(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fetch the four feeds and overwrite their snapshots in bronze."""
-    lake = _lake(spark, options)
-    load_bronze(lake, *_extraction_inputs(spark, options))
-    return daily_run.table_sizes(lake, [*tables.BRONZE, *tables.REJECTED])
+    return daily_run.batch_sizes(load_bronze(_lake(spark, options), *_extraction_inputs(spark, options)).values())
 
 
 def silver(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -102,9 +101,7 @@ def gold(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def catch_up(spark: SparkSession, options: Namespace) -> DataFrame:
     """Bring silver and gold up to date, recomputing only the cities and days that changed."""
-    lake = _lake(spark, options)
-    incremental.catch_up_layers(lake)
-    return daily_run.table_sizes(lake, [*tables.SILVER, tables.FORECAST_COMBINED])
+    return daily_run.batch_sizes(incremental.catch_up_layers(_lake(spark, options)))
 
 
 def stream(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -129,9 +126,9 @@ def list_tables(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def show(spark: SparkSession, options: Namespace) -> DataFrame:
     """Read a stored table, in key order if it has a key."""
-    table = _lake(spark, options).open(options.layer, options.table)
-    rows = select_cities(table.read(options.version), options.cities)
-    return rows.orderBy(*table.spec.key) if table.spec.key else rows
+    lake = _lake(spark, options)
+    rows, key = lake.read(options.layer, options.table, options.cities), lake.open(options.layer, options.table).spec.key
+    return rows.orderBy(*key) if key else rows
 
 
 def attach(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -147,11 +144,30 @@ def compact(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def unused(spark: SparkSession, options: Namespace) -> DataFrame:
-    """List the folders that a table's newest versions do not need."""
-    folders = _lake(spark, options).open(options.layer, options.table).unused_folders(options.keep_versions)
+    """List a table's superseded folders."""
+    folders = _lake(spark, options).open(options.layer, options.table).unused_folders()
     return small_table(spark, [(folder,) for folder in folders], schemas.columns(folder=schemas.TEXT))
 
 
+def regroup(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Divide a new or existing lake into groups of cities, so that a write rewrites only those of its own."""
+    lake = _lake(spark, options)
+    maintenance.regroup(lake, options.city_groups)
+    return daily_run.table_sizes(lake)
+
+
+def repair(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Find and mend the silver and gold rows that do not follow from bronze."""
+    return repair_layers(_lake(spark, options), options.dry_run)
+
+
+def recover(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load the quarantined answers that pass once a variable's new name is known."""
+    lake = _lake(spark, options)
+    log = spark.read.parquet(options.responses) if options.responses else lake.table(tables.LANDED_RESPONSES).read()
+    return recover_answers(lake, log, dict(options.renamed)).groupBy("feed", "verdict", "effect").count()
+
+
 def archive(spark: SparkSession, options: Namespace) -> DataFrame:
     """Move a feed's old snapshots from bronze to the archive."""
     lake, spec = _lake(spark, options), FEEDS[options.feed].table
@@ -179,7 +195,8 @@ def query(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _lake(spark: SparkSession, options: Namespace) -> Lake:
-    return Lake(spark, options.root, [spec for job in STREAMS.values() for spec in job.writes])
+    streamed = [spec for job in STREAMS.values() for spec in job.writes]
+    return Lake(spark, options.root, [*streamed, LOADED_ANSWERS, FORECAST_CELLS])
 
 
 def _extraction_inputs(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame, DataFrame | Transport]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import present, total
 from skyledger.functions.thresholds import SAME_READING
 from skyledger.operators.grouping import union_all
-from skyledger.schemas import SNAPSHOT
+from skyledger.schemas import DOUBLE, SNAPSHOT
 
 
 def diff_versions(old: DataFrame, new: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -36,6 +36,26 @@ def diff_versions(old: DataFrame, new: DataFrame, key: Sequence[str], measures:
     return both.select(*key, change.alias("change"), *values).where(F.col("change").isNotNull())
 
 
+def audit_rows(stored: DataFrame, due: DataFrame, key: Sequence[str], ignored: Sequence[str] = ()) -> DataFrame:
+    """The keys whose stored row is `missing`, `orphaned` or `stale`, with that `finding` and the row that is `due`."""
+
+    def differs(name: str) -> Column:
+        found, wanted = F.col("stored")[name], F.col("due")[name]
+        unequal = ~found.eqNullSafe(wanted)
+        return F.coalesce(F.abs(found - wanted) > SAME_READING, unequal) if stored.schema[name].dataType == DOUBLE else unequal
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.struct(*key).alias("key"), F.struct(*stored.columns).alias(name))
+
+    finding = (
+        F.when(F.isnull("stored"), "missing")
+        .when(F.isnull("due"), "orphaned")
+        .when(reduce(operator.or_, (differs(name) for name in stored.columns if name not in ignored)), "stale")
+    )
+    both = side(stored, "stored").join(side(due, "due"), "key", "full")
+    return both.select("key.*", finding.alias("finding"), "due").where(F.isnotnull("finding"))
+
+
 def with_membership(rows: DataFrame, others: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """Add the flag `name`: whether a row's key occurs in `others`."""
     keys = others.select(*key).distinct().withColumn(name, F.lit(True))

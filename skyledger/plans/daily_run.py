@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.lake import Lake, TableSpec, tables
+from skyledger.lake import Lake, TableSpec, WriteResult, tables
 from skyledger.operators.grouping import stacked, union_all
 from skyledger.operators.profiling import reconcile_counts, table_size
 from skyledger.plans.bronze import load_bronze
@@ -39,12 +39,16 @@ def reconcile_rerun(lake: Lake, run: Callable[[], object]) -> DataFrame:
 
 def table_sizes(lake: Lake, specs: Sequence[TableSpec] = tables.CORE) -> DataFrame:
     """The rows, cities and columns of stored tables. One that was never written counts as empty."""
-    return union_all(
-        table_size(lake.table(spec).read_or_empty()).select(
-            F.lit(spec.layer).alias("layer"), F.lit(spec.name).alias("table_name"), "*"
-        )
-        for spec in specs
-    )
+    return union_all(_size(spec, lake.table(spec).read_or_empty()) for spec in specs)
+
+
+def batch_sizes(writes: Iterable[WriteResult]) -> DataFrame:
+    """The same figures for just what the writes brought, so that reporting costs no more than writing."""
+    return union_all(_size(write.table.spec, write.rows_written()) for write in writes)
+
+
+def _size(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    return table_size(rows).select(F.lit(spec.layer).alias("layer"), F.lit(spec.name).alias("table_name"), "*")
 
 
 def _row_counts(lake: Lake) -> DataFrame:

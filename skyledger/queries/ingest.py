@@ -3,24 +3,42 @@
 from __future__ import annotations
 
 import logging
+import os
 from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from skyledger.lake.tables import REJECTED_RESPONSES
+from skyledger.lake import Lake
+from skyledger.lake.tables import LANDED_RESPONSES, REJECTED_RESPONSES
+from skyledger.literals import small_table
 from skyledger.operators import monitoring
 from skyledger.operators.selection import with_flat_coordinates
-from skyledger.plans import backlog, bronze, extract
+from skyledger.plans import backlog, bronze, extract, recovery
 from skyledger.queries.workspace import scratch_lake
+from skyledger.schemas import RESPONSES
 from skyledger.scratch import materialize
 from skyledger.sources import feeds, web
-from skyledger.sources.calls import Transport, call_report, outcomes_by_day, plan_calls, replay_transport
+from skyledger.sources.calls import (
+    ATTEMPT_ORDER,
+    CALL_KEY,
+    call_report,
+    outcomes_by_day,
+    plan_calls,
+    replay_transport,
+    retrying_replay_transport,
+)
 from skyledger.sources.datasets import read_dataset
 from skyledger.sources.payloads import check_responses
 from skyledger.sources.run_requests import resolve_requests
 
 logger = logging.getLogger(__name__)
 
+ROOT_VARIABLE = "SKYLEDGER_ROOT"
+
+# The names that services have given to two hourly variables, with the names that the tables use.
+RENAMED_VARIABLES = {"wind_speed_10m": "windspeed_10m", "pm25": "pm2_5"}
+
 # A feed that the library does not know: describing it is all that a user has to do.
 POLLEN = feeds.hourly_feed("pollen", ["grass_pollen", "birch_pollen"])
 ALL_FEEDS = (*feeds.STANDARD_FEEDS, POLLEN)
@@ -36,19 +54,55 @@ def fetch_planned_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the whole fetching job without a network, as for a dry run or a backfill.
     """
-    return _fetch_and_report(spark, data_dir, replay_transport(read_dataset(spark, data_dir, "responses")))
+    lake, transport = scratch_lake(spark), replay_transport(read_dataset(spark, data_dir, "responses"))
+    calls = plan_calls(extract.admit_requests(lake, *_requests(spark, data_dir)))
+    return call_report(calls, extract.fetch_calls(lake, calls, transport))
+
+
+def fetch_live_feeds(
+    spark: SparkSession, data_dir: str, root: str | None = None, connect: extract.Connect = web.HttpTransport
+) -> DataFrame:
+    """Call the live services for each accepted request, land the answers under `root`, and report each call's outcome.
+
+    `root` defaults to the variable `SKYLEDGER_ROOT`. With no place to keep the answers, no quota is spent on them and
+    every call is `skipped`. Without station credentials, only the station calls are.
+    """
+    requests = _requests(spark, data_dir)
+    if root := root or os.environ.get(ROOT_VARIABLE):
+        return extract.fetch_and_land(Lake(spark, root), *requests, web.StationCredentials.from_environment(), connect)
+    logger.warning("no service is called: set %s to the lake that is to keep the answers", ROOT_VARIABLE)
+    return call_report(plan_calls(resolve_requests(*requests)), small_table(spark, [], RESPONSES), skipped=True)
 
 
-def fetch_live_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call the live services for each accepted request, land the answers, and report each call's outcome.
+def fetch_and_land_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempts that two runs of the fetching job land, with the response log in place of the network.
 
-    The services are only called once credentials are set. Without them every call stays `unanswered`.
+    The first run has no station credentials, and is stopped after its first batch and started again. The second has
+    them, and makes the calls that are still due.
     """
-    credentials = web.StationCredentials.from_environment()
-    if credentials is None:
-        logger.warning("no service is called: set %s and %s", web.HOST_VARIABLE, web.KEY_VARIABLE)
-    endpoints = web.standard_endpoints(credentials) if credentials else {}
-    return _fetch_and_report(spark, data_dir, web.HttpTransport(endpoints))
+    lake, requests = scratch_lake(spark), _requests(spark, data_dir)
+    log, replay = lake.table(LANDED_RESPONSES), retrying_replay_transport(read_dataset(spark, data_dir, "responses"))
+
+    def first_batch_only(calls: DataFrame) -> DataFrame:
+        if log.exists():
+            raise backlog.LoadStopped
+        return replay(calls)
+
+    with suppress(backlog.LoadStopped):
+        extract.fetch_and_land(lake, *requests, None, lambda _: first_batch_only, run_number=1)
+    for number, credentials in enumerate([None, web.StationCredentials("replay.invalid", "unused")], start=1):
+        extract.fetch_and_land(lake, *requests, credentials, lambda _: replay, run_number=number)
+    attempt = F.row_number().over(Window.partitionBy(*CALL_KEY).orderBy(*ATTEMPT_ORDER)).alias("attempt")
+    shown = "city", "latitude", "longitude", "run_number", "status", F.sha2("body", 256).alias("body_sha256")
+    return log.read_or_empty().select(*CALL_KEY, attempt, *shown)
+
+
+def recover_quarantined_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each quarantined hourly answer once two renamed variables are declared."""
+    lake, responses = scratch_lake(spark), read_dataset(spark, data_dir, "responses")
+    bronze.load_responses(lake, responses, feeds.HOURLY_FEEDS)
+    outcomes = recovery.recover_answers(lake, responses, RENAMED_VARIABLES)
+    return recovery.with_stored_totals(lake, outcomes, list(RENAMED_VARIABLES.values()))
 
 
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +175,6 @@ def _requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_dataset(spark, data_dir, "run_requests"), read_dataset(spark, data_dir, "locations")
 
 
-def _fetch_and_report(spark: SparkSession, data_dir: str, transport: Transport) -> DataFrame:
-    lake = scratch_lake(spark)
-    calls = plan_calls(extract.admit_requests(lake, *_requests(spark, data_dir)))
-    return call_report(calls, extract.fetch_calls(lake, calls, transport))
-
-
 def _load(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
     lake = scratch_lake(spark)
     bronze.load_responses(lake, read_dataset(spark, data_dir, "responses"), [feed])

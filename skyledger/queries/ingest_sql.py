@@ -187,3 +187,41 @@ FEED_OUTAGES = """
     SELECT feed, min(slot) AS outage_start, max(slot) + INTERVAL 5 MINUTE AS outage_end, count(*) AS calls,
            count(*) FILTER (failed) AS failures, count(DISTINCT request_id) FILTER (failed) AS requests_hit
     FROM calls JOIN bad USING (feed, slot) GROUP BY feed, run HAVING failures >= 3"""
+
+FETCH_AND_LAND_ANSWERS = f"""
+    SELECT request_id, feed, attempt::INT AS attempt, city, latitude, longitude,
+           CASE WHEN feed = 'nearest_stations' THEN 2 ELSE 1 END AS run_number, status, sha256(body) AS body_sha256
+    FROM (SELECT *, unnest([1, 2, 3, 4]) AS attempt FROM ({EXPECTED_CALLS}))
+    LEFT JOIN (SELECT request_id, feed, status, body,
+                      row_number() OVER (PARTITION BY request_id, feed ORDER BY fetched_at, response_id) AS attempt
+               FROM (SELECT DISTINCT * FROM responses))
+    USING (request_id, feed, attempt)
+    QUALIFY attempt <= coalesce(min(CASE WHEN status < 400 THEN attempt END) OVER (PARTITION BY request_id, feed), 4)"""
+
+
+def _recovered(feed: str, expected: str, other: str) -> str:
+    renamed = [other if name == expected else name for name in HOURLY_TABLES[feed]]
+    return f"""
+        WITH judged AS (
+            SELECT *, coalesce(json_type(doc, '$.hourly.{expected}'), 'NULL') = 'NULL' AS lacks_it,
+                   CASE WHEN status < 400 THEN {_VERDICTS[feed]} ELSE 'http_error' END AS before,
+                   CASE WHEN status < 400 AND lacks_it THEN {_hourly_verdict(renamed)} ELSE before END AS verdict,
+                   json_extract(doc, CASE WHEN lacks_it THEN '$.hourly.{other}' ELSE '$.hourly.{expected}' END) AS series
+            FROM {_ANSWERS} WHERE feed = '{feed}'),
+        settled AS (
+            SELECT *, CASE WHEN verdict <> 'ok' THEN 'quarantined'
+                           WHEN row_number() OVER (slot ORDER BY fetched_at DESC, response_id DESC) > 1 THEN 'superseded'
+                           WHEN bool_or(before = 'ok') OVER slot THEN 'replaced' ELSE 'added' END AS effect
+            FROM judged WINDOW slot AS (PARTITION BY city, latitude, longitude, date_retrieved, verdict))
+        SELECT response_id, feed, verdict, effect, len(stored) AS row_count, coalesce(list_sum(stored), 0) AS value_sum
+        FROM (SELECT *, (CASE WHEN effect IN ('replaced', 'added') THEN series ELSE '[]' END)::DOUBLE[] AS stored
+              FROM settled WHERE before <> 'ok')"""
+
+
+RECOVER_QUARANTINED_ANSWERS = union(
+    [
+        _recovered("forecast", "windspeed_10m", "wind_speed_10m"),
+        _recovered("historical", "windspeed_10m", "wind_speed_10m"),
+        _recovered("air_quality", "pm2_5", "pm25"),
+    ]
+)

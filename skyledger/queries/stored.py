@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.lake import WriteResult, tables
+from skyledger.lake import Lake, TableSpec, WriteResult, by_bucket, tables
 from skyledger.operators import changes, observations, rollups
 from skyledger.operators.grouping import stacked
 from skyledger.operators.joins import rows_not_in
 from skyledger.operators.scored_forecast import score_hourly_feeds
 from skyledger.operators.selection import with_flat_coordinates
 from skyledger.parallel import run_together
-from skyledger.plans import daily_run, derived, incremental, maintenance
+from skyledger.plans import daily_run, derived, incremental, maintenance, repair
 from skyledger.plans.bronze import load_bronze
 from skyledger.queries.workspace import scratch_lake
 from skyledger.schemas import DOUBLE, SNAPSHOT, TEXT, columns, measures_of
@@ -105,10 +106,29 @@ def rerun_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, cities and columns of the nine stored tables."""
-    lake = scratch_lake(spark, data_dir, tables.BRONZE)
-    run_together(spark, [partial(derivation.refresh, lake) for derivation in derived.SILVER])
-    derived.refresh_gold(lake)
-    return daily_run.table_sizes(lake)
+    return daily_run.table_sizes(_refreshed_lake(spark, data_dir, tables.BRONZE))
+
+
+def partition_lake_by_city(spark: SparkSession, data_dir: str, city_groups: int = 8) -> DataFrame:
+    """Divide the nine tables into groups of cities, take in the reload, and count the rows that it had to write."""
+    lake = _refreshed_lake(spark, data_dir, tables.BRONZE)
+    maintenance.regroup(lake, city_groups)
+    write = lake.table(tables.HISTORICAL).replace(read_dataset(spark, data_dir, "historical_reload"), SNAPSHOT)
+    stored = stacked({spec.name: lake.table(spec).read().select("city") for spec in tables.CORE}, "table_name")
+    written = stacked({tables.HISTORICAL.name: write.rows_in_new_files().select("city")}, "table_name")
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(written.withColumn("is_new", F.lit(True)))
+    group = by_bucket("city", city_groups).label().cast("int").alias("city_group")
+    return both.groupBy("table_name", "city", group).agg(
+        F.count_if(~F.col("is_new")).alias("row_count"), F.count_if("is_new").alias("rows_written")
+    )
+
+
+def repair_derived_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver and gold rows that a repair finds wrong after bronze took in a reload and had its spellings merged."""
+    lake = _refreshed_lake(spark, data_dir, tables.HOURLY_BRONZE)
+    lake.table(tables.HISTORICAL).replace(read_dataset(spark, data_dir, "historical_reload"), SNAPSHOT)
+    maintenance.normalize_cities(lake, tables.HOURLY_BRONZE)
+    return repair.repair_layers(lake)
 
 
 def upsert_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +185,7 @@ def summary_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     for hourly in (historical, kept.unionByName(batch)):
         write = table.overwrite(rollups.daily_weather(hourly))
     compared = ["temp_avg", "total_precipitation"]
-    return changes.diff_versions(table.read(write.previous.number), table.read(), table.spec.key, compared)
+    return changes.diff_versions(write.rows_before(), table.read(), table.spec.key, compared)
 
 
 def custom_transform_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,6 +223,13 @@ def quarantine_bad_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked({name: lake.read("quarantine", name).select(*shown) for name in tables.FAULTY_HOURS}, "table_name")
 
 
+def _refreshed_lake(spark: SparkSession, data_dir: str, bronze: Sequence[TableSpec]) -> Lake:
+    lake = scratch_lake(spark, data_dir, bronze)
+    run_together(spark, [partial(derivation.refresh, lake) for derivation in derived.SILVER])
+    derived.refresh_gold(lake)
+    return lake
+
+
 def _run_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_dataset(spark, data_dir, name) for name in ("run_requests", "locations", "responses")]
 

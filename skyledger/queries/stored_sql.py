@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql.types import StructField
+
+from skyledger.lake import TableSpec, tables
 from skyledger.queries import daily_sql
 from skyledger.queries.common_sql import (
     AIR,
@@ -20,6 +23,7 @@ from skyledger.queries.common_sql import (
 )
 from skyledger.queries.daily_sql import daily_air, daily_weather, hour_profile, leading, scored_forecast
 from skyledger.queries.ingest_sql import RESOLVE_RUN_REQUESTS, bronze_rows, flat_coordinates
+from skyledger.schemas import DOUBLE
 
 _SNAPSHOT = "date_retrieved, city"
 _IS_ACCEPTED = f"request_id IN (SELECT request_id FROM ({RESOLVE_RUN_REQUESTS}) WHERE verdict = 'accepted')"
@@ -168,3 +172,34 @@ ARCHIVE_OLD_SNAPSHOTS = """
     FROM forecast GROUP BY date_retrieved, city"""
 
 QUARANTINE_BAD_HOURS = union(_faults(table, measures) for table, measures in HOURLY_TABLES.items())
+
+
+def _findings(spec: TableSpec, stored: str, due: str) -> str:
+    def differs(field: StructField) -> str:
+        unequal = f"s.{field.name} IS DISTINCT FROM d.{field.name}"
+        return f"coalesce(abs(s.{field.name} - d.{field.name}) > 1e-6, {unequal})" if field.dataType == DOUBLE else unequal
+
+    compared = (differs(field) for field in spec.schema if field.name not in ("latitude", "longitude"))
+    return f"""
+        SELECT '{spec.name}' AS table_name, city, {"date" if "date" in spec.key else "printf('%02d', hour)"} AS period,
+               CASE WHEN s.city IS NULL THEN 'missing' WHEN d.city IS NULL THEN 'orphaned'
+                    WHEN {" OR ".join(compared)} THEN 'stale' END AS finding
+        FROM ({stored}) s FULL JOIN ({due}) d USING ({", ".join(spec.key)}) WHERE finding IS NOT NULL"""
+
+
+def _respelled(statement: str) -> str:
+    return f"(SELECT * REPLACE ({normalized('city')} AS city) FROM ({statement}))"
+
+
+_DUE = {
+    "weather_summary": leading(daily_weather(_respelled(_RELOADED))),
+    "weather_forecast": leading(daily_weather(_respelled("FROM forecast"))),
+    "air_quality_daily": leading(daily_air(_respelled("FROM air_quality"))),
+    "hourly_historical_analysis": hour_profile(_respelled(_RELOADED)),
+    "forecast_combined": scored_forecast(_respelled("FROM forecast"), _respelled("FROM air_quality")),
+}
+
+REPAIR_DERIVED_LAYERS = union(
+    _findings(spec, _SILVER.get(spec.name, daily_sql.FORECAST_COMBINED), _DUE[spec.name])
+    for spec in (*tables.SILVER, tables.FORECAST_COMBINED)
+)

@@ -118,4 +118,5 @@ NEAREST_STATIONS = Feed(
     point_column="query_coordinates",
 )
 
-STANDARD_FEEDS = (FORECAST, HISTORICAL, AIR_QUALITY, NEAREST_STATIONS)
+HOURLY_FEEDS = (FORECAST, HISTORICAL, AIR_QUALITY)
+STANDARD_FEEDS = (*HOURLY_FEEDS, NEAREST_STATIONS)

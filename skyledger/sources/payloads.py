@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import operator
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache, reduce
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -58,28 +59,30 @@ def json_object(name: str, body: Column, schema: StructType) -> tuple[Column, Co
     return F.from_json(wrapped, envelope, _STRICT_JSON), unwrapped
 
 
-def check_responses(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def check_responses(responses: DataFrame, feeds: Sequence[Feed], renamed: Mapping[str, str] | None = None) -> DataFrame:
     """Add a `verdict`, the `date_retrieved`, the `row_count` and one decoded payload column per feed.
 
     The verdict is the first of `http_error`, `unknown_feed`, `malformed`, `incomplete`, `ragged` and
     `empty` that applies, else `ok`. Only answers that are not ok keep their `body`. Cache the result
     before filtering on the verdict, or Spark decodes every body again for the filter.
+
+    `renamed` maps other names of hourly variables to the expected ones. They stand in where those are absent or null.
     """
     decoders = {_payload_column(feed): _decoder(feed) for feed in feeds}
     verdict = F.when(~call_succeeded(), "http_error")
     for decoder in decoders.values():
         verdict = verdict.when(decoder.applies, decoder.verdict)
-    return (
-        responses.withColumns({name: decoder.parsed for name, decoder in decoders.items()})
-        .withColumns({name: decoder.payload for name, decoder in decoders.items()})
-        .withColumn("verdict", verdict.otherwise("unknown_feed"))
-        .withColumns(
-            {
-                "body": F.when(F.col("verdict") != OK, F.col("body")),
-                "date_retrieved": day_text(F.col("fetched_at")),
-                "row_count": F.coalesce(*(decoder.row_count for decoder in decoders.values())).cast("long"),
-            }
-        )
+    decoded = responses.withColumns({name: decoder.parsed for name, decoder in decoders.items()})
+    decoded = decoded.withColumns({name: decoder.payload for name, decoder in decoders.items()})
+    for feed, (other, expected) in product(feeds, (renamed or {}).items()):
+        if f"hourly.{expected}" in feed.series:
+            decoded = _with_stand_in(decoded, feed, other, expected)
+    return decoded.withColumn("verdict", verdict.otherwise("unknown_feed")).withColumns(
+        {
+            "body": F.when(F.col("verdict") != OK, F.col("body")),
+            "date_retrieved": day_text(F.col("fetched_at")),
+            "row_count": F.coalesce(*(decoder.row_count for decoder in decoders.values())).cast("long"),
+        }
     )
 
 
@@ -112,6 +115,17 @@ def _decoder(feed: Feed) -> _Decoder:
     return _Decoder(applies, parsed, payload, _payload_verdict(feed), row_count)
 
 
+def _with_stand_in(decoded: DataFrame, feed: Feed, other: str, expected: str) -> DataFrame:
+    """Where a payload lacks a variable, read it under its other name. If that is mistyped, the answer is malformed."""
+    payload, stand_in = F.col(_payload_column(feed)), F.col("stand_in")
+    lacks_it = payload["hourly"].isNotNull() & payload["hourly"][expected].isNull()
+    schema = columns(hourly=columns(**{other: feed.payload_schema["hourly"].dataType[expected].dataType}))
+    for step in json_object("stand_in", F.when(lacks_it, F.col("body")), schema):
+        decoded = decoded.withColumn("stand_in", step)
+    completed = F.when(stand_in.isNotNull(), payload.withField(f"hourly.{expected}", stand_in["hourly"][other]))
+    return decoded.withColumn(_payload_column(feed), F.when(lacks_it, completed).otherwise(payload)).drop("stand_in")
+
+
 def _payload_column(feed: Feed) -> str:
     return f"{feed.name}_payload"
 

@@ -48,14 +48,13 @@ def test_tables_are_counted_shown_and_maintained(shown, root):
     assert "|gold|forecast_combined|1|1|19|" in shown("tables", *root)
     assert "|bronze|forecast|12|1|8|" in shown("compact", "bronze", "forecast", *root)
     assert "|archive|forecast|0|0|8|" in shown("archive", "forecast", *root)
-    assert "HIGH_ALERT" in shown("show", "gold", "forecast_combined", "--version", "1", *root)
+    assert "HIGH_ALERT" in shown("show", "gold", "forecast_combined", "--city", "salta", *root)
     assert "HIGH_ALERT" not in shown("show", "gold", "forecast_combined", "--city", "rosario", *root)
 
 
 def test_catching_up_supersedes_folders_that_are_then_listed_as_unused(shown, root):
     assert "|gold|forecast_combined|1|1|19|" in shown("catch-up", *root)
     assert shown("unused", "gold", "forecast_combined", *root).count("date_month=2025-12") == 1
-    assert "date_month" not in shown("unused", "gold", "forecast_combined", "--keep-versions", "2", *root)
 
 
 def test_queries_run_on_a_lake_without_changing_it(shown, root):

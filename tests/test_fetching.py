@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import dataclasses
 import http.client
 import json
+from dataclasses import replace
 from datetime import date
 from itertools import pairwise
 from unittest.mock import MagicMock
@@ -13,8 +13,9 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.lake import Lake
 from skyledger.plans.extract import fetch_calls, fetch_feeds
-from skyledger.queries.ingest import fetch_live_feeds
+from skyledger.queries.ingest import ROOT_VARIABLE, fetch_live_feeds
 from skyledger.schemas import LOCATIONS, RESPONSES, RUN_REQUESTS
 from skyledger.sources import web
 from skyledger.sources.calls import call_report, plan_calls, replay_transport
@@ -22,7 +23,8 @@ from skyledger.sources.catalogue import built_in_catalogue
 from skyledger.sources.feeds import FORECAST
 from skyledger.sources.run_requests import requests_for, resolve_requests
 from tests.support.compare import tuples
-from tests.support.rows import MIDNIGHT, NAN, frame, response
+from tests.support.failures import power_cut_after
+from tests.support.rows import MIDNIGHT, NAN, frame, response, write_extracts
 
 CREDENTIALS = web.StationCredentials("stations.example", "made-up-key")
 
@@ -43,7 +45,7 @@ def scripted_transport(statuses=None):
             pass
 
     endpoints = web.standard_endpoints(CREDENTIALS)
-    return web.HttpTransport(endpoints, parallel_calls=2, first_pause_seconds=0, open_client=ScriptedClient)
+    return web.HttpTransport(endpoints, 2, calls_per_second=1000, first_pause_seconds=0, open_client=ScriptedClient)
 
 
 @pytest.fixture
@@ -106,7 +108,7 @@ def test_only_passing_failures_are_retried_and_none_stops_the_others(lake, resol
 
 
 def test_attempts_keep_to_the_quota(resolved):
-    transport = dataclasses.replace(scripted_transport(), parallel_calls=1, calls_per_second=5)
+    transport = replace(scripted_transport(), parallel_calls=1, calls_per_second=5)
     moments = [moment for (moment,) in tuples(transport(plan_calls(resolved)), "fetched_at")]
     assert len(moments) == 4
     assert min((later - earlier).total_seconds() for earlier, later in pairwise(moments)) > 0.19
@@ -131,9 +133,34 @@ def test_a_run_does_not_read_the_bodies_of_earlier_weeks(spark, lake, resolved):
         assert len(landed.inputFiles()) == 1
 
 
-def test_without_credentials_the_live_query_calls_nothing(spark, awkward_dir, monkeypatch):
-    monkeypatch.delenv(web.KEY_VARIABLE, raising=False)
-    assert set(tuples(fetch_live_feeds(spark, awkward_dir), "attempts", "outcome")) == {(0, "unanswered")}
+def test_the_live_query_lands_under_the_callers_root_and_skips_only_what_it_cannot_call(spark, tmp_path, monkeypatch):
+    request = {"request_id": 1, "requested_at": MIDNIGHT, "city": "a", "latitude": 1.0, "longitude": 2.0}
+    extracts, root = write_extracts(tmp_path / "extracts", run_requests=[request]), str(tmp_path / "lake")
+
+    def outcomes(root) -> list[tuple]:
+        report = fetch_live_feeds(spark, extracts, root, lambda reachable: replace(scripted_transport(), endpoints=reachable))
+        return [outcome for _, outcome in tuples(report, "feed", "outcome")]
+
+    for name in (ROOT_VARIABLE, web.KEY_VARIABLE):
+        monkeypatch.delenv(name, raising=False)
+    assert outcomes(None) == ["skipped"] * 4
+    assert outcomes(root) == ["fetched", "fetched", "fetched", "skipped"]
+    monkeypatch.setenv(web.HOST_VARIABLE, CREDENTIALS.host)
+    monkeypatch.setenv(web.KEY_VARIABLE, CREDENTIALS.key)
+    assert outcomes(root) == ["fetched"] * 4
+    landed = tuples(Lake(spark, root).read("landing", "responses"), "feed", "body")
+    assert [json.loads(body)["authorised"] for _, body in landed] == [False, False, False, True]
+
+
+def test_a_stop_between_batches_keeps_what_landed_and_repeats_none_of_it(spark, lake):
+    requests = requests_for(spark, list("abcdefgh"), MIDNIGHT, point=(1.0, 2.0))
+    calls = plan_calls(resolve_requests(requests, built_in_catalogue(spark)), [FORECAST])
+    with power_cut_after(1):
+        fetch_calls(lake, calls, scripted_transport(), calls_per_batch=4)
+    first = set(tuples(lake.read("landing", "responses"), "response_id"))
+    landed = fetch_calls(lake, calls, scripted_transport(), calls_per_batch=4)
+    assert first and first < set(tuples(landed, "response_id"))
+    assert tuples(landed, "city") == list(zip("abcdefgh"))
 
 
 def test_the_client_keeps_its_connection_until_it_breaks(monkeypatch):

@@ -127,7 +127,8 @@ def list_tables(spark: SparkSession, options: Namespace) -> DataFrame:
 def show(spark: SparkSession, options: Namespace) -> DataFrame:
     """Read a stored table, in key order if it has a key."""
     lake = _lake(spark, options)
-    rows, key = lake.read(options.layer, options.table, options.cities), lake.open(options.layer, options.table).spec.key
+    rows = lake.read(options.layer, options.table, options.cities)
+    key = lake.open(options.layer, options.table).spec.key
     return rows.orderBy(*key) if key else rows
 
 

@@ -75,7 +75,7 @@ class Folders:
         return self._labelled(rows).hint("rebalance", *self._levels)
 
     def write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
-        """Write rows under a new write id, and return the folders that got any. With `rebalance` they are `arranged`."""
+        """Write rows under a new write id, `arranged` if `rebalance`, and return the folders that got any."""
         declared = {(field.name, field.dataType.simpleString()) for field in self._spec.schema}
         if mismatched := declared ^ set(rows.dtypes):
             raise ValueError(f"the rows and {self._spec.name} differ in the columns {sorted(mismatched)}")

@@ -25,7 +25,9 @@ class Lake:
     that of the Spark setting `spark.skyledger.cityGroups`, else 1. It never follows from the data.
     """
 
-    def __init__(self, spark: SparkSession, root: str, tables: Iterable[TableSpec] = (), city_groups: int | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, tables: Iterable[TableSpec] = (), city_groups: int | None = None
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)

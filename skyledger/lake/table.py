@@ -70,8 +70,8 @@ class WriteResult:
 
     def rows_in_new_files(self) -> DataFrame:
         """The batch, and the stored rows that have been copied since the write began."""
-        old = set(self.previous.folders)
-        return self.table.folders.read(Version(folders=[name for name in self.table.current().folders if name not in old]))
+        new = set(self.table.current().folders) - set(self.previous.folders)
+        return self.table.folders.read(Version(folders=sorted(new)))
 
 
 class Table:

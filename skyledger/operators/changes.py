@@ -42,7 +42,8 @@ def audit_rows(stored: DataFrame, due: DataFrame, key: Sequence[str], ignored: S
     def differs(name: str) -> Column:
         found, wanted = F.col("stored")[name], F.col("due")[name]
         unequal = ~found.eqNullSafe(wanted)
-        return F.coalesce(F.abs(found - wanted) > SAME_READING, unequal) if stored.schema[name].dataType == DOUBLE else unequal
+        is_measure = stored.schema[name].dataType == DOUBLE
+        return F.coalesce(F.abs(found - wanted) > SAME_READING, unequal) if is_measure else unequal
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(F.struct(*key).alias("key"), F.struct(*stored.columns).alias(name))

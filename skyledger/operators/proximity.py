@@ -41,7 +41,8 @@ def compared_cells(sites: DataFrame, candidates: DataFrame, radius_m: float) ->
         pairs = rows_not_in(compared.where("is_open"), compared.where("is_near").select("a", "b"))
         if pairs.isEmpty():
             return
-        undecided = rows_in(cells.select("cell", "size"), pairs.select(F.explode(F.array("a_key", "b_key")).alias("cell")))
+        ends = pairs.select(F.explode(F.array("a_key", "b_key")).alias("cell"))
+        undecided = rows_in(cells.select("cell", "size"), ends)
         side, key = side / 2, "parent"
         is_last = (F.col("size") <= _FEW_SITES) | F.lit(side < SLACK_M)
         part = F.when(is_last, F.xxhash64("site")).otherwise(cube_hash(F.col("site"), side))
@@ -59,7 +60,8 @@ def _cells(sites: DataFrame) -> DataFrame:
 def _compare(pairs: DataFrame, cells: DataFrame, key: str, radius_m: float) -> DataFrame:
     """Judge the cells whose `key` is that of one end of a pair against those of the other end."""
     for end in "ab":
-        pairs = pairs.join(cells.select(F.col(key).alias(f"{end}_key"), F.struct("*").alias(f"{end}_cell")), f"{end}_key")
+        keyed = cells.select(F.col(key).alias(f"{end}_key"), F.struct("*").alias(f"{end}_cell"))
+        pairs = pairs.join(keyed, f"{end}_key")
     a, b = F.col("a_cell"), F.col("b_cell")
     gaps = (F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0.0)) for axis in AXES)
     may_touch = F.sqrt(sum(gap * gap for gap in gaps)) <= chord_of_arc(radius_m) + SLACK_M

@@ -66,7 +66,8 @@ def estimate_positions(stations: DataFrame, min_points: int = 3) -> DataFrame:
         .where(F.col("point_count") >= min_points)
     )
     extents = materialize(extents, "extents")
-    starts = _pooled(look_up(sightings, extents, ["id"])).mapInArrow(_start_batches, "id string, phi double, lam double")
+    summaries = _pooled(look_up(sightings, extents, ["id"]))
+    starts = summaries.mapInArrow(_start_batches, "id string, phi double, lam double")
     trials = extents.drop("middle").join(starts, "id").withColumn("to_beat", F.lit(float("inf")))
 
     settled, improves = [], F.col("rms_error_m") + SETTLED_M < F.col("to_beat")
@@ -80,7 +81,7 @@ def estimate_positions(stations: DataFrame, min_points: int = 3) -> DataFrame:
 
 
 def _best_trials(sightings: DataFrame, trials: DataFrame) -> DataFrame:
-    """Per station, the trial position (`phi`, `lam`) of least `rms_error_m`, with the error's slope and curvature there."""
+    """Per station, the trial position (`phi`, `lam`) of least `rms_error_m`, with the slope and curvature there."""
     station = ["id", "point_count", "scale", "to_beat"]
     listed = trials.groupBy(*station).agg(F.collect_set(F.struct("phi", "lam")).alias("trials"))
     north, turn, phi = F.radians("north"), F.radians("east") - F.col("lam"), F.col("phi")

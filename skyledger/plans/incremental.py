@@ -60,7 +60,7 @@ def _catch_up_unplaced(lake: Lake, spec: TableSpec) -> WriteResult:
 
 @contextmanager
 def _taking_in(sources: list[Table], target: Table) -> Iterator[DataFrame | None]:
-    """The keys that the target has yet to take in, or `None` the first time. They are cleared if the block ends well."""
+    """The keys that the target has yet to take in, or `None` the first time. They go once the block ends well."""
     pending = [source.stale_keys_for(f"{target.spec.layer}_{target.spec.name}") for source in sources]
     stale = union_all(table.read_or_empty() for table in pending)
     yield stale if all(table.exists() for table in (target, *pending)) else None

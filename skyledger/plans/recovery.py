@@ -51,7 +51,7 @@ def recover_answers(
 def with_stored_totals(
     lake: Lake, outcomes: DataFrame, measures: Sequence[str], feeds: Sequence[Feed] = HOURLY_FEEDS
 ) -> DataFrame:
-    """Each outcome with the answer's `row_count` in bronze, and the `value_sum` of the first of `measures` that it has."""
+    """Each outcome with the answer's `row_count` in bronze, and the `value_sum` of its feed's one of `measures`."""
 
     def totals(feed: Feed) -> DataFrame:
         measure = next(name for name in measures if name in feed.table.columns)
@@ -70,9 +70,11 @@ def _effects(checked: DataFrame, log: DataFrame) -> DataFrame:
     slot = F.struct("feed", "city", F.array("latitude", "longitude").alias("requested_coordinates"), day).alias("slot")
     judged = checked.select(*ANSWER_ORDER, "feed", "verdict", slot)
     recovered = judged.where(F.col("verdict") == OK)
-    rivals = rows_not_in(rows_in(log.select(*ANSWER_ORDER, slot), recovered.select("slot")), judged.select("response_id"))
+    loadable = rows_not_in(log.select(*ANSWER_ORDER, slot), judged.select("response_id"))
+    rivals = rows_in(loadable, recovered.select("slot"))
     contests = union_all([recovered, rivals]).groupBy("slot").agg(
-        F.max(F.struct(*ANSWER_ORDER))["response_id"].alias("winner"), F.bool_or(F.isnull("verdict")).alias("was_filled")
+        F.max(F.struct(*ANSWER_ORDER))["response_id"].alias("winner"),
+        F.bool_or(F.isnull("verdict")).alias("was_filled"),
     )
     effect = (
         F.when(F.col("verdict") != OK, "quarantined")

@@ -206,11 +206,12 @@ def _recovered(feed: str, expected: str, other: str) -> str:
             SELECT *, coalesce(json_type(doc, '$.hourly.{expected}'), 'NULL') = 'NULL' AS lacks_it,
                    CASE WHEN status < 400 THEN {_VERDICTS[feed]} ELSE 'http_error' END AS before,
                    CASE WHEN status < 400 AND lacks_it THEN {_hourly_verdict(renamed)} ELSE before END AS verdict,
-                   json_extract(doc, CASE WHEN lacks_it THEN '$.hourly.{other}' ELSE '$.hourly.{expected}' END) AS series
+                   json_extract(doc, '$.hourly.' || if(lacks_it, '{other}', '{expected}')) AS series
             FROM {_ANSWERS} WHERE feed = '{feed}'),
         settled AS (
             SELECT *, CASE WHEN verdict <> 'ok' THEN 'quarantined'
-                           WHEN row_number() OVER (slot ORDER BY fetched_at DESC, response_id DESC) > 1 THEN 'superseded'
+                           WHEN row_number() OVER (slot ORDER BY fetched_at DESC, response_id DESC) > 1
+                           THEN 'superseded'
                            WHEN bool_or(before = 'ok') OVER slot THEN 'replaced' ELSE 'added' END AS effect
             FROM judged WINDOW slot AS (PARTITION BY city, latitude, longitude, date_retrieved, verdict))
         SELECT response_id, feed, verdict, effect, len(stored) AS row_count, coalesce(list_sum(stored), 0) AS value_sum

@@ -177,7 +177,8 @@ QUARANTINE_BAD_HOURS = union(_faults(table, measures) for table, measures in HOU
 def _findings(spec: TableSpec, stored: str, due: str) -> str:
     def differs(field: StructField) -> str:
         unequal = f"s.{field.name} IS DISTINCT FROM d.{field.name}"
-        return f"coalesce(abs(s.{field.name} - d.{field.name}) > 1e-6, {unequal})" if field.dataType == DOUBLE else unequal
+        apart = f"abs(s.{field.name} - d.{field.name}) > 1e-6"
+        return f"coalesce({apart}, {unequal})" if field.dataType == DOUBLE else unequal
 
     compared = (differs(field) for field in spec.schema if field.name not in ("latitude", "longitude"))
     return f"""

@@ -48,7 +48,8 @@ def retrying_replay_transport(log: DataFrame, max_attempts: int = MAX_ATTEMPTS)
         turns = calls.withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(max_attempts))))
         earlier = Window.partitionBy(*CALL_KEY).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
         last_heard = F.coalesce(F.max("fetched_at").over(earlier), "requested_at")
-        attempts = turns.join(keep_first(logged, CALL_KEY, ATTEMPT_ORDER, max_attempts), [*CALL_KEY, "position"], "left")
+        answered = keep_first(logged, CALL_KEY, ATTEMPT_ORDER, max_attempts)
+        attempts = turns.join(answered, [*CALL_KEY, "position"], "left")
         filled = {
             "is_needed": F.count_if(call_succeeded()).over(earlier) == 0,
             "fetched_at": F.coalesce("fetched_at", F.timestamp_add("SECOND", "position", last_heard)),

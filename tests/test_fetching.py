@@ -138,7 +138,7 @@ def test_the_live_query_lands_under_the_callers_root_and_skips_only_what_it_cann
     extracts, root = write_extracts(tmp_path / "extracts", run_requests=[request]), str(tmp_path / "lake")
 
     def outcomes(root) -> list[tuple]:
-        report = fetch_live_feeds(spark, extracts, root, lambda reachable: replace(scripted_transport(), endpoints=reachable))
+        report = fetch_live_feeds(spark, extracts, root, lambda known: replace(scripted_transport(), endpoints=known))
         return [outcome for _, outcome in tuples(report, "feed", "outcome")]
 
     for name in (ROOT_VARIABLE, web.KEY_VARIABLE):

@@ -39,7 +39,8 @@ def assert_verdicts(spark, feed: str, bodies: dict[str, list]) -> None:
 def test_hourly_verdicts(spark):
     not_one_object = [None, "", " ", "null", "7", "<html>", WEATHER[:-1], f"[{WEATHER}]", WEATHER.replace('"', "'")]
     trailing = [WEATHER + ending for ending in ("x", "}", "]", "]}", ",", ",null", WEATHER)]
-    trailing += [WEATHER + '],"x":[1', WEATHER + '],"closed":true} junk', WEATHER + ",{}]}", '{}],"items":[{},' + WEATHER]
+    trailing += [WEATHER + ending for ending in ('],"x":[1', '],"closed":true} junk', ",{}]}")]
+    trailing.append('{}],"items":[{},' + WEATHER)
     mistyped = [
         *(weather_with(precipitation=[1, value]) for value in ("2", "NaN", "", True, [2], float("nan"))),
         *(weather_with(time=["a", value]) for value in (5, 5.5, False, ["b"], {"c": "d"})),

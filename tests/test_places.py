@@ -88,10 +88,12 @@ def sites_of(spark, groups: dict[str, list[tuple]]):
 
 def test_crowded_groups_touch_exactly_if_their_closest_sites_do(spark):
     random = Random(5)
-    groups = {"west": square(random, 600, (0, 40), 0.2)} | {f"e{i}": square(random, 600, (0, 41.1), 0.2) for i in range(6)}
+    groups = {"west": square(random, 600, (0, 40), 0.2)}
+    groups |= {f"east{index}": square(random, 600, (0, 41.1), 0.2) for index in range(6)}
     closest = {name: distance_matrix(groups["west"], groups[name]).min() for name in groups if name != "west"}
     radius = float(np.median(list(closest.values())))
-    found = touching(sites_of(spark, groups), frame(spark, [("west", name) for name in closest], "a string, b string"), radius)
+    candidates = frame(spark, [("west", name) for name in closest], "a string, b string")
+    found = touching(sites_of(spark, groups), candidates, radius)
     assert {row.b for row in found.collect()} == {name for name, metres in closest.items() if metres <= radius}
 
 
@@ -109,7 +111,8 @@ def crowded_readings(spark, count: int):
     points, temperatures = square(random, count, (10, 20), 1.5), [random.randrange(300) / 10 for _ in range(count)]
     catalogue = frame(spark, [(f"{index:05d}", *point) for index, point in enumerate(points)], LOCATIONS)
     rows = [(f"{index:05d}", "2025-12-01", value, 24) for index, value in enumerate(temperatures)]
-    return points, np.array(temperatures), frame(spark, rows, "city string, date string, temp_avg double, temp_hours int"), catalogue
+    days = frame(spark, rows, "city string, date string, temp_avg double, temp_hours int")
+    return points, np.array(temperatures), days, catalogue
 
 
 def test_neighbour_medians_are_exact_in_a_crowd(spark):
@@ -151,7 +154,8 @@ def searched(sightings: list[tuple], best: np.ndarray, span: np.ndarray, grids:
     for nodes in grids:
         steps = np.stack(np.meshgrid(*[np.linspace(-1, 1, nodes)] * 2)).reshape(2, -1).T
         grid = best + steps * span
-        errors = np.concatenate([rms_errors(sightings, *part.T) for part in np.array_split(grid, 1 + len(sightings) // 50)])
+        parts = np.array_split(grid, 1 + len(sightings) // 50)
+        errors = np.concatenate([rms_errors(sightings, *part.T) for part in parts])
         best, span = grid[errors.argmin()], span * 4 / nodes
     return errors.min()
 
@@ -186,7 +190,8 @@ def test_stations_are_located_in_hard_geometries(spark):
     }
     for east in (60.0, 70.0, 80.0):
         right = sighted((10.0, east), scattered(random, 3000, (10.2, east), 0.2))
-        sightings[f"a fifth wrong {east}"] = [*right[600:], *((*seen[:2], random.uniform(0, 1e5)) for seen in right[:600])]
+        wrong = [(*seen[:2], random.uniform(0, 1e5)) for seen in right[:600]]
+        sightings[f"a fifth wrong {east}"] = [*right[600:], *wrong]
     listings = [(station, str(seen[:2]), seen[2]) for station, all_seen in sightings.items() for seen in all_seen]
     ignored = [("pole", "(91.0, 0.0)", 1.0), ("pole", "north", 1.0), ("pole", "(1.0, 1.0)", NAN)]
     ignored += [("two points", f"({north}, 1.0)", 5.0 + len(north)) for north in ("1.0", "1.00", "2.0")]

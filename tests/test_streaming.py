@@ -103,11 +103,18 @@ def test_a_stateful_stream_keeps_its_state_on_disk_and_writes_one_file_per_month
 
 @pytest.mark.parametrize(
     ("start", "feed", "mode"),
-    [(current_forecast.start_current_forecast, "weather", "upsert"), (episodes.start_pollution_episodes, "air", "replace")],
+    [
+        (current_forecast.start_current_forecast, "weather", "upsert"),
+        (episodes.start_pollution_episodes, "air", "replace"),
+    ],
 )
-def test_one_city_is_merged_alone_and_rewrites_only_its_day_and_group(request, spark, tmp_path, monkeypatch, start, feed, mode):
+def test_one_city_rewrites_only_its_day_and_group(request, spark, tmp_path, monkeypatch, start, feed, mode):
     lake, landing = Lake(spark, tmp_path / "lake", city_groups=8), request.getfixturevalue(feed)
-    rows = [hourly_row(24 * day, f"c{city}", f"2025-12-0{day}", temperature_2m=1.0, pm2_5=50.0) for day in (1, 2) for city in range(400)]
+    rows = [
+        hourly_row(24 * day, f"c{city}", f"2025-12-0{day}", temperature_2m=1.0, pm2_5=50.0)
+        for day in (1, 2)
+        for city in range(400)
+    ]
     landing.deliver(*rows)
     catch_up(start, lake, landing.path)
     writes, write = [], getattr(Table, mode)

@@ -29,8 +29,8 @@ def hours(spark, cities: str, value: float = 1.0, schema=HOURLY_WEATHER):
 
 
 def files_without(table, city: str) -> set[str]:
-    by_file = table.read().groupBy(F.col("_metadata.file_path").alias("file")).agg(F.collect_set("city").alias("cities"))
-    return {row.file for row in by_file.collect() if city not in row.cities}
+    by_file = table.read().groupBy("_metadata.file_path").agg(F.collect_set("city"))
+    return {file for file, cities in by_file.collect() if city not in cities}
 
 
 WRITES = {
@@ -86,7 +86,8 @@ def test_the_sample_reload_writes_only_the_groups_and_days_of_its_batch(spark, s
     statement = """
         WITH found AS (FROM result WHERE table_name = 'historical'),
         merged AS (SELECT city, date_retrieved, true AS in_batch FROM historical_reload UNION ALL
-                   SELECT city, date_retrieved, false FROM historical ANTI JOIN historical_reload USING (city, date_retrieved)),
+                   SELECT city, date_retrieved, false
+                   FROM historical ANTI JOIN historical_reload USING (city, date_retrieved)),
         placed AS (SELECT city, in_batch, bool_or(in_batch) OVER (PARTITION BY date_retrieved, city_group) AS touched
                    FROM merged LEFT JOIN found USING (city))
         SELECT bool_and(coalesce(row_count = total AND rows_written BETWEEN fewest AND most, false))
@@ -130,7 +131,8 @@ def test_a_repair_finds_and_mends_what_upserts_leave_behind(spark, lake):
 def test_renamed_answers_compete_with_the_loaded_ones(spark, lake):
     def renamed(number: int, latitude: float, minute: int = 0, **hourly) -> dict:
         payload = json.loads(body_for("forecast", [float(number)]).replace("windspeed_10m", "wind"))
-        return response(number, minute=minute, latitude=latitude, body=json.dumps(payload | {"hourly": payload["hourly"] | hourly}))
+        payload["hourly"] |= hourly
+        return response(number, minute=minute, latitude=latitude, body=json.dumps(payload))
 
     loaded = [response(number, values=[float(number)], minute=5, latitude=float(number)) for number in (1, 2)]
     held = [renamed(3, 1.0, 9), renamed(4, 2.0), renamed(5, 3.0, windspeed_10m=None)]
@@ -139,7 +141,8 @@ def test_renamed_answers_compete_with_the_loaded_ones(spark, lake):
     load_responses(lake, log, [FORECAST])
 
     def recover() -> list[tuple]:
-        return tuples(recover_answers(lake, log, {"wind": "windspeed_10m"}, [FORECAST]), "response_id", "verdict", "effect")
+        outcomes = recover_answers(lake, log, {"wind": "windspeed_10m"}, [FORECAST])
+        return tuples(outcomes, "response_id", "verdict", "effect")
 
     with power_cut_after(1):
         recover()

@@ -38,7 +38,7 @@ def find_links(sets: DataFrame, similarity: Similarity, group_sets: int = GROUP_
     placement = broadcast_if_small(materialize(_place(probes, group_sets), "placement"))
     groups = materialize(_with_unions(sets.join(placement, "set")), "groups")
     within = groups.where(F.size("members") > 1).select("members")
-    across = qualifying_queries(groups, _neighbours(probes.join(placement, "set")), similarity)
+    across = qualifying_queries(groups, _neighbours(probes.join(placement, "set"), similarity), similarity)
 
     def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,11 +93,14 @@ def _with_unions(placed: DataFrame) -> DataFrame:
     return groups.withColumn("union", F.array_distinct(F.flatten("members.tokens")))
 
 
-def _neighbours(placed_probes: DataFrame) -> DataFrame:
-    """Each pair of a `group` and a `target` whose members share a probe, once."""
-    entries = placed_probes.select("token", "group").distinct()
-    pairs = entries.join(entries.withColumnRenamed("group", "target"), "token").where("group < target")
-    return materialize(pairs.select("group", "target").distinct(), "neighbours")
+def _neighbours(placed_probes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each pair of a `group` and a `target`, once, in which sets of sizes that allow a link may share a probe."""
+    entries = placed_probes.groupBy("token", "group").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    smallest_partner = F.col("least") - similarity.slack(F.col("least"))
+    entries = entries.select("token", "group", smallest_partner.alias("needs"), "most")
+    pairs = entries.join(entries.toDF("token", "target", "target_needs", "target_most"), "token")
+    fitting = pairs.where("group < target AND needs <= target_most AND target_needs <= most")
+    return materialize(fitting.select("group", "target").distinct(), "neighbours")
 
 
 def _compare(queries: pa.Array | None, members: pa.Array, percent: int) -> np.ndarray:

@@ -4,6 +4,9 @@ Similar sets are put into groups of bounded size, and each group is stored with
 overlap with that union bounds its overlap with every member, so a group is opened only for the sets whose bound
 reaches the threshold. The bounds are not computed for all pairs: linked sets share one of their rarest tokens, so
 the matrix's entries for those tokens name the groups that are worth a look.
+
+A crowd of near copies fills many groups. Those of its sets that lie close to the crowd's common tokens are provably
+all linked with each other, so their groups are never opened for one another.
 """
 
 from __future__ import annotations
@@ -35,9 +38,10 @@ def find_links(sets: DataFrame, similarity: Similarity, group_sets: int = GROUP_
     `root` that they connect it to. The roots connect exactly the sets that the links do.
     """
     probes = materialize(_shared_probes(sets, similarity), "probes")
-    placement = broadcast_if_small(materialize(_place(probes, group_sets), "placement"))
+    cliques = materialize(_cliques(sets, probes.where(F.col("holders") > group_sets), similarity), "cliques")
+    placement = broadcast_if_small(materialize(_place(probes, cliques, group_sets), "placement"))
     groups = materialize(_with_unions(sets.join(placement, "set")), "groups")
-    within = groups.where(F.size("members") > 1).select("members")
+    within = groups.where((F.size("members") > 1) & F.isnull("clique")).select("members")
     across = qualifying_queries(groups, _neighbours(probes.join(placement, "set"), similarity), similarity)
 
     def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +50,8 @@ def find_links(sets: DataFrame, similarity: Similarity, group_sets: int = GROUP_
             found = [_compare(queries.values, members.values, similarity.percent) for queries, members in opened]
             yield pa.record_batch(list(np.hstack(found)), names=["set", "root", "links"])
 
-    return across.unionByName(within, allowMissingColumns=True).mapInArrow(open_groups, "set long, root long, links long")
+    tiles = across.unionByName(within, allowMissingColumns=True)
+    return tiles.mapInArrow(open_groups, "set long, root long, links long").unionByName(_clique_links(cliques))
 
 
 def qualifying_queries(groups: DataFrame, neighbours: DataFrame, similarity: Similarity) -> DataFrame:
@@ -67,7 +72,8 @@ def qualifying_queries(groups: DataFrame, neighbours: DataFrame, similarity: Sim
 def _shared_probes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Of each set's rarest tokens, one more than its slack, those that are also among another's, with `holders`."""
     postings = sets.select("set", F.explode("tokens").alias("token"))
-    frequent = broadcast_if_small(materialize(postings.groupBy("token").count().where(F.col("count") > RARE), "frequent"))
+    frequent = postings.groupBy("token").count().where(F.col("count") > RARE)
+    frequent = broadcast_if_small(materialize(frequent, "frequent"))
     ranked = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     tails = postings.join(frequent, "token").groupBy("set").agg(ranked.alias("tail"))
     tail, size = F.coalesce("tail", F.array()), F.size("tokens")
@@ -77,30 +83,70 @@ def _shared_probes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return look_up(probes, probes.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"), ["token"])
 
 
-def _place(probes: DataFrame, group_sets: int) -> DataFrame:
-    """Each set's `group`. Sets gather at their most widely held probe, so that it names few groups."""
-    anchor = F.max(F.struct("holders", "token"))["token"]
-    anchored = materialize(probes.groupBy("set", "size").agg(anchor.alias("anchor")), "anchors")
+def _cliques(sets: DataFrame, crowded_probes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `set` and `copies` of those in a `clique`, in which every set is linked with every other.
+
+    A crowd's centre is the tokens of most of its sets, so it is at most twice their mean size. Two sets overlap in at
+    least the centre less what each lacks of it, and their union is at most the centre and what each has besides. So
+    all are linked that use up no more than half of what the threshold allows.
+    """
+    anchored = crowded_probes.groupBy("set").agg(_most_held().alias("anchor"))
+    # A set that lacks the crowd's best known token follows the others that hold its own.
+    leads = crowded_probes.join(anchored, "set").groupBy("token").agg(F.max("anchor")["token"].alias("clique"))
+    crowds = materialize(look_up(anchored.select("set", "anchor.token"), leads, ["token"]).drop("token"), "crowds")
+    members = sets.join(broadcast_if_small(crowds), "set")
+    votes = members.select("clique", F.explode("tokens").alias("token")).groupBy("clique", "token").count()
+    majority = look_up(votes, crowds.groupBy("clique").agg(F.count("*").alias("sets")), ["clique"])
+    centres = majority.where("2 * count > sets").groupBy("clique").agg(F.collect_list("token").alias("centre"))
+
+    lacking, besides = F.size(F.array_except("centre", "tokens")), F.size(F.array_except("tokens", "centre"))
+    is_close = 2 * (100.0 * lacking + similarity.percent * besides) <= (100.0 - similarity.percent) * F.size("centre")
+    return look_up(members, centres, ["clique"]).where(is_close).select("set", "copies", "clique")
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("clique").agg(F.min("set").alias("root"), F.sum("copies").alias("total"))
+    return look_up(cliques, totals, ["clique"]).select("set", "root", (F.col("total") - F.col("copies")).alias("links"))
+
+
+def _place(probes: DataFrame, cliques: DataFrame, group_sets: int) -> DataFrame:
+    """Each set's `group` and `clique`. Other sets gather at their most widely held probe, so it names few groups."""
+    anchored = probes.groupBy("set", "size").agg(_most_held()["token"].alias("anchor")).join(cliques, "set", "left")
+    anchored = materialize(anchored.withColumn("anchor", F.coalesce(F.bitwise_not("clique"), "anchor")), "anchors")
     room_taken = F.greatest(F.col("size") / GROUP_TOKENS, F.lit(1 / group_sets))
     families = anchored.groupBy("anchor").agg(F.ceil(F.sum(room_taken)).alias("parts"))
     group = F.xxhash64("anchor", F.pmod(F.xxhash64("set"), F.col("parts")))
-    return look_up(anchored, families, ["anchor"]).select("set", group.alias("group"))
+    return look_up(anchored, families, ["anchor"]).select("set", group.alias("group"), "clique")
+
+
+def _most_held() -> Column:
+    return F.max(F.struct("holders", "token"))
 
 
 def _with_unions(placed: DataFrame) -> DataFrame:
     """The rows of the matrix: each `group` with its `members` and the `union` of their tokens."""
-    groups = placed.groupBy("group").agg(F.collect_list(F.struct("set", "copies", "tokens")).alias("members"))
+    groups = placed.groupBy("group", "clique").agg(F.collect_list(F.struct("set", "copies", "tokens")).alias("members"))
     return groups.withColumn("union", F.array_distinct(F.flatten("members.tokens")))
 
 
 def _neighbours(placed_probes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each pair of a `group` and a `target`, once, in which sets of sizes that allow a link may share a probe."""
-    entries = placed_probes.groupBy("token", "group").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    smallest_partner = F.col("least") - similarity.slack(F.col("least"))
-    entries = entries.select("token", "group", smallest_partner.alias("needs"), "most")
-    pairs = entries.join(entries.toDF("token", "target", "target_needs", "target_most"), "token")
-    fitting = pairs.where("group < target AND needs <= target_most AND target_needs <= most")
-    return materialize(fitting.select("group", "target").distinct(), "neighbours")
+    """Each pair of a `group` and a `target`, once, in which sets of sizes that allow a link may share a probe.
+
+    All groups of a clique enter the join as one unit, so that their pairs are not even listed.
+    """
+    placed = placed_probes.withColumn("unit", F.coalesce("clique", "group"))
+    smallest_partner = F.min("size") - similarity.slack(F.min("size"))
+    entries = placed.groupBy("token", "unit").agg(smallest_partner.alias("needs"), F.max("size").alias("most"))
+    pairs = (
+        entries.join(entries.toDF("token", "other", "other_needs", "other_most"), "token")
+        .where("unit < other AND needs <= other_most AND other_needs <= most")
+        .select(F.col("unit").alias("group"), F.col("other").alias("target"))
+        .distinct()
+    )
+    parts = placed.where(F.isnotnull("clique")).select("clique", "group").distinct()
+    for end in ("group", "target"):
+        pairs = pairs.join(parts.toDF(end, "part"), end, "left").withColumn(end, F.coalesce("part", end)).drop("part")
+    return materialize(pairs, "neighbours")
 
 
 def _compare(queries: pa.Array | None, members: pa.Array, percent: int) -> np.ndarray:

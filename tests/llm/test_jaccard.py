@@ -41,7 +41,8 @@ def hard_texts() -> list:
             words[random.randrange(len(words))] = prose(random, 1, "bb")
         return " ".join(words)
 
-    base, passage, chain, nested = prose(random, 100), prose(random, 60), [prose(random, 90)], prose(random, 130).split()
+    base, passage, nested = prose(random, 150), prose(random, 60), prose(random, 130).split()
+    chain = [prose(random, 90)]
     for _ in range(40):
         chain.append(edited(chain[-1], 1))
     texts = [
@@ -63,6 +64,15 @@ def test_every_link_is_found_also_between_groups(spark, similarity):
     assert tuples(found) == all_pairs(texts, similarity)
 
 
+def test_a_crowd_of_close_copies_is_linked_without_opening_groups_for_each_other(spark, monkeypatch):
+    pairs, bound = [], token_groups.qualifying_queries
+    monkeypatch.setattr(token_groups, "qualifying_queries", lambda *args: pairs.append(args[1].count()) or bound(*args))
+    words = prose(Random(2), 200).split()
+    texts = [" ".join([*words[: at % 200], f"edit{at}", *words[at % 200 + 1 :]]) for at in range(3000)]
+    found = jaccard.similarity_classes(documents(spark, texts), Similarity(3, 90))
+    assert bag(found, "component_id", "n_links") == {(0, 2999): 3000} and pairs == [0]
+
+
 def test_a_group_is_opened_only_for_sets_whose_bound_reaches_the_threshold(spark):
     schema = "group long, members array<struct<set: long, tokens: array<long>>>, union array<long>"
     asking = (1, [(10, [1, 2, 3, 4, 9]), (11, [1, 2, 3, 8, 9])], [1, 2, 3, 4, 8, 9])

@@ -9,6 +9,7 @@ rows are stored and not from what they say, so no word, source or group of copie
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +28,9 @@ _GATHER_BYTES = 24 << 20
 _PACK_BYTES = 2 << 20
 _PACKS = "block long, is_text boolean, pack binary"
 
+# Gives the answer to each of some keys.
+Lookup = Callable[[pa.Array], pa.Array]
+
 
 def in_blocks(docs: DataFrame, carry: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each row's `block` and `text`, and the columns of `carry` in the struct `carried`.
@@ -51,7 +55,7 @@ def requests(blocks: DataFrame, keys_of: Callable[[pa.Array], pa.Array], key: st
     name = key.split()[0]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for gathered in _gathered(batches):
+        for gathered in _releasing(_gathered(batches)):
             for block, rows in _by_block(gathered):
                 parts = (part for texts in rows["text"].chunks for part in arrays.chunks(texts.fill_null("")))
                 keys = pc.unique(pa.chunked_array([pc.unique(keys_of(part)) for part in parts]))
@@ -61,37 +65,41 @@ def requests(blocks: DataFrame, keys_of: Callable[[pa.Array], pa.Array], key: st
 
 
 def resolve(
-    blocks: DataFrame, answers: DataFrame, compute: Callable[[pa.Array, pa.Table], pa.Array], result: str
+    blocks: DataFrame, answers: DataFrame, compute: Callable[[pa.Array, Lookup], pa.Array], result: str
 ) -> DataFrame:
-    """The carried columns and `result`, a name and type: `compute` of some texts and all `answers` to their block."""
+    """The carried columns and `result`, a name and type: `compute` of some texts and the answers to their block.
+
+    `answers` has `block`, a key and a value, the last two in this order.
+    """
     field = StructType.fromDDL(result)[0]
     no_answers = answers.drop("block").limit(0).toArrow()
 
     def pack_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for gathered in _gathered(batches):
+        for gathered in _releasing(_gathered(batches)):
             for block, rows in _by_block(gathered.sort_by("block")):
                 yield _packed(block, False, rows)
 
     def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _releasing(batches):
             for block, rows in _by_block(pa.table(batch)):
                 sizes = pc.binary_length(rows["text"]).fill_null(0).to_numpy()
                 for start, end in arrays.chunk_bounds(sizes, _PACK_BYTES):
                     yield _packed(block, True, rows[start:end])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, known = None, []
-        for batch in batches:
+        current, known, look_up = None, [], None
+        for batch in _releasing(batches):
             for block, is_text, pack in zip(batch["block"].to_pylist(), batch["is_text"].to_pylist(), batch["pack"]):
                 rows = pa.ipc.open_stream(pack.as_buffer()).read_all()
                 if block != current:
-                    current, known = block, []
-                if is_text:
-                    known = [pa.concat_tables(known or [no_answers]).combine_chunks()]
-                    computed = compute(rows["text"].combine_chunks(), known[0])
-                    yield pa.record_batch({"carried": rows["carried"].combine_chunks(), "result": computed})
-                else:
+                    current, known, look_up = block, [], None
+                if not is_text:
                     known.append(rows)
+                    continue
+                if not look_up:
+                    known, look_up = [], _lookup(pa.concat_tables(known or [no_answers]))
+                computed = compute(rows["text"].combine_chunks(), look_up)
+                yield pa.record_batch({"carried": rows["carried"].combine_chunks(), "result": computed})
 
     packs = answers.mapInArrow(pack_answers, _PACKS).unionByName(blocks.mapInArrow(pack_texts, _PACKS))
     schema = StructType([blocks.schema["carried"]]).add("result", field.dataType)
@@ -99,12 +107,26 @@ def resolve(
     return met.select("carried.*", F.col("result").alias(field.name))
 
 
-def answer_rows(keys: pa.Array, answered: pa.ChunkedArray) -> pa.Array:
-    """Where each of the keys stands among those that were answered."""
-    rows = pc.index_in(keys, answered)
-    if rows.null_count:
-        raise ValueError("the documents changed between two scans; store them first")
-    return rows
+def _lookup(answers: pa.Table) -> Lookup:
+    """Index a block's answers once, for all its packs of texts."""
+    keys = (key for chunk in answers[0].chunks for key in chunk.to_numpy(zero_copy_only=False).tolist())
+    row_of, values = dict(zip(keys, count())), answers[1].combine_chunks()
+
+    def look_up(wanted: pa.Array) -> pa.Array:
+        encoded = wanted.dictionary_encode()
+        rows = pa.array(map(row_of.get, encoded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.int32())
+        if rows.null_count:
+            raise ValueError("the documents changed between two scans; store them first")
+        return values.take(rows).take(encoded.indices)
+
+    return look_up
+
+
+def _releasing(batches: Iterable) -> Iterator:
+    """The batches, with freed memory handed back after each. Arrow would keep it, and workers outlive their tasks."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
 
 
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

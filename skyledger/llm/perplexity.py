@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.blocks import answer_rows, in_blocks, requests, resolve
+from skyledger.llm.blocks import Lookup, in_blocks, requests, resolve
 from skyledger.llm.columns import broadcast_if_small, uniform
 from skyledger.llm.kneser_ney import ORDER, KneserNey, fit, ngrams
 from skyledger.scratch import materialize
@@ -68,9 +68,9 @@ def perplexities(docs: DataFrame, model: KneserNey, carry: Sequence[str] = ("doc
     """The columns of `carry` and the `perplexity` per byte of each whole `text`, its end included. Null without text."""
     order = model.order
 
-    def score(texts: pa.Array, known: pa.Table) -> pa.Array:
+    def score(texts: pa.Array, surprise_of: Lookup) -> pa.Array:
         grams, offsets = ngrams(texts.fill_null(""), order)
-        surprise = known["surprise"].take(answer_rows(pa.array(grams), known["gram"])).to_numpy()
+        surprise = surprise_of(pa.array(grams)).to_numpy()
         lengths = np.diff(offsets)
         return pa.array(np.exp(np.add.reduceat(surprise, offsets[:-1], dtype=float) / lengths), mask=lengths == 1)
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import arrays
-from skyledger.llm.blocks import answer_rows, in_blocks, requests, resolve
+from skyledger.llm.blocks import Lookup, in_blocks, requests, resolve
 from skyledger.llm.piece_model import ID_BITS, PieceModel
 
 # A path is one flat array, which Spark compares fast: its cost, and then for each piece this number plus its position
@@ -88,9 +88,9 @@ def _encoded(
     """The carried columns and `result`, which `finish` makes of some texts and their ids."""
     cutter = model.cutter
 
-    def assemble(texts: pa.Array, known: pa.Table) -> pa.Array:
+    def assemble(texts: pa.Array, ids_of: Lookup) -> pa.Array:
         words, offsets = cutter(texts.fill_null(""))
-        ids = known["ids"].take(answer_rows(words, known["word"])).combine_chunks()
+        ids = ids_of(words)
         return finish(texts, pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values, mask=texts.is_null()))
 
     placed = in_blocks(docs, carry)
@@ -109,7 +109,8 @@ def _cheapest_path(edges: Column, model: PieceModel) -> Column:
     def relax(best: Column, edge: Column) -> Column:
         before, steps, place = best[edge["start"]], edge["steps"], F.shiftleft(edge["start"].cast("long"), ID_BITS)
         if model.is_bpe:
-            path = F.sort_array(F.concat(before, F.transform(steps, lambda step: step + place)))
+            merged = F.sort_array(F.concat(before, F.transform(steps, lambda step: step + place)))
+            path = F.when(F.size(steps) > 1, merged).otherwise(F.array_append(before, steps[0] + place))
         else:
             path = F.concat(F.array(before[0] + steps[0]), F.slice(before, 2, F.size(before)), F.array(steps[1] + place))
         return F.array_append(F.slice(best, 1, edge["end"]), F.least(F.get(best, edge["end"]), path))

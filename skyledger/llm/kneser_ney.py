@@ -57,7 +57,7 @@ class KneserNey:
 
 
 def fit(texts: DataFrame, order: int = ORDER) -> KneserNey:
-    """Estimate a model from every whole `text`. Null and empty ones add nothing; without any, all bytes are as likely."""
+    """Estimate a model from every whole `text`. Null and empty ones add nothing; with none, all bytes are as likely."""
     if not 1 <= order <= 7:
         raise ValueError("the order must be from 1 to 7")
     levels = [materialize(_count(texts.select("text").where(F.col("text") != ""), order), "counts")]

@@ -97,7 +97,8 @@ class Scanner:
         sufficient = [chain for chain in chains if chain.covered >= self.min_coverage * self.sizes[chain.template]]
         claimed = set()
         # The best fit has the most covered words less missing ones.
-        for chain in sorted(sufficient, key=lambda chain: (self.sizes[chain.template] - 2 * chain.covered, chain.template)):
+        sufficient.sort(key=lambda chain: (self.sizes[chain.template] - 2 * chain.covered, chain.template))
+        for chain in sufficient:
             if claimed.isdisjoint(range(chain.start, chain.end)):
                 claimed.update(range(chain.start, chain.end))
                 chosen.append(chain)

@@ -53,7 +53,8 @@ def classify(
         .groupBy("lang", "step")
         .agg(F.count("*").alias("all"), F.count_if(F.col("trusted") & F.col("held_out")).alias("unseen"))
     )
-    reached = histogram.withColumns({"all": _reached("all", corpus_quantile), "unseen": _reached("unseen", trusted_quantile)})
+    quantiles = {"all": corpus_quantile, "unseen": trusted_quantile}
+    reached = histogram.withColumns({count: _reached(count, quantile) for count, quantile in quantiles.items()})
     last_steps = reached.groupBy(F.col("lang").alias("of")).agg(F.greatest(F.min("all"), F.min("unseen")).alias("last"))
     return scored.join(materialize(last_steps, "cutoffs"), F.col("lang").eqNullSafe(F.col("of")), "left").select(
         "doc_id",
@@ -65,7 +66,7 @@ def classify(
 
 
 def perplexities(docs: DataFrame, model: KneserNey, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns of `carry` and the `perplexity` per byte of each whole `text`, its end included. Null without text."""
+    """The columns of `carry` and the `perplexity` per byte of each whole `text` and its end. Null without text."""
     order = model.order
 
     def score(texts: pa.Array, surprise_of: Lookup) -> pa.Array:

@@ -11,19 +11,18 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
 from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.llm import arrays, pii_examples, pii_patterns
 from skyledger.llm.columns import uniform
 from skyledger.llm.pii_patterns import Span
-from skyledger.llm.skip_chain import Field, Graph
+from skyledger.llm.pii_tokens import Candidates, Tokens, character_classes
+from skyledger.llm.skip_chain import Field
 
 KINDS = (*pii_patterns.KINDS, "name", "secret")
 
@@ -37,83 +36,10 @@ MIN_PROBABILITY = 0.8
 # Label 0 is that of harmless tokens.
 _LABELS = {kind: label for label, kind in enumerate(KINDS, start=1)}
 
-_LOWER, _UPPER, _DIGIT, _AT, _PLUS, _DOT, _JOINER = (1 << bit for bit in range(7))
-_ALPHANUMERIC = _LOWER | _UPPER | _DIGIT
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "by_pattern": pa.bool_()})
 _RESULT = "array<struct<start: long, end: long, kind: string, by_pattern: boolean>>"
 
 
-class Tokens:
-    """The tokens of a chunk of texts that may be personal, as the nodes of a `graph`.
-
-    A token is a run of letters and digits, with single punctuation marks inside it and a plus before a number.
-    """
-
-    def __init__(self, texts: pa.Array, classes: np.ndarray):
-        self.matches = [pii_patterns.find(text) for text in texts.to_pylist()]
-        lines = arrays.as_lines(texts)
-        points, self.offsets = arrays.code_points(lines)
-        kinds = classes[points]
-        spelled = kinds & _ALPHANUMERIC != 0
-        joining = (kinds != 0) & np.roll(spelled, -1) & (np.roll(spelled, 1) | (kinds == _PLUS))
-        start, end = arrays.runs(spelled | joining)
-        text = arrays.owners(np.searchsorted(start, self.offsets))
-        folded = arrays.code_points(pc.utf8_lower(lines))[0]
-        word = arrays.word_hashes(folded[spelled], np.add.reduceat(spelled, start, dtype=np.int64))
-        holds = np.bitwise_or.reduceat(kinds * (spelled | joining), start)
-        form = holds.astype(np.int64) << 8 | kinds[start]
-        shape = form << 8 | np.minimum(end - start, 48)
-
-        nodes = np.flatnonzero((holds & (_DIGIT | _AT) != 0) | (kinds[start] == _UPPER))
-        self.start, self.end, self.text = start[nodes], end[nodes], text[nodes]
-        self.matched = self.labels_of(self.matches)
-
-        def beside(values: np.ndarray, step: int) -> np.ndarray:
-            others = np.clip(nodes + step, 0, len(values) - 1)
-            return values[others] * ((text[others] == self.text) & (others == nodes + step))
-
-        ends_phrase = np.isin(points[self.end[:-1]], [*map(ord, ".,;:!?\n")])
-        adjacent = np.flatnonzero((np.diff(nodes) == 1) & (np.diff(self.text) == 0) & ~ends_phrase)
-        alike = np.argsort(word[nodes], kind="stable")
-        spellings = arrays.run_starts(word[nodes][alike], self.text[alike])
-        first = np.repeat(alike[spellings], np.diff(spellings, append=len(nodes)))
-        edges = np.stack([adjacent, adjacent + 1]), np.stack([first, alike])[:, first != alike]
-        self.continues, repeats = (np.bincount(later, minlength=len(nodes)) > 0 for _, later in edges)
-
-        # Punctuation is told apart around a token, but white space is not.
-        before, after = (np.maximum(points[place], ord(" ")) for place in (start - 1, end))
-        own, numeric = form[nodes], holds[nodes] & _DIGIT
-        looks = [
-            (own,),
-            (shape[nodes],),
-            (word[nodes],),
-            (own, before[nodes], after[nodes]),
-            (own, beside(form, -1), self.continues),
-            (own, beside(form, 1), np.roll(self.continues, -1)),
-        ]
-        cues = [
-            (numeric, beside(word, -1)),
-            (numeric, beside(word, -1), beside(after, -1)),
-            (numeric, beside(word, -1), beside(word, -2)),
-            (self.matched,),
-        ]
-        features = np.array([_hashed(number, *parts) for number, parts in enumerate([*looks, *cues])])
-        # A repeat brings no new evidence by its looks, nor by the context that it had the last time.
-        features[:, alike[1:]] *= (np.diff(features[:, alike]) != 0) | ~repeats[alike[1:]]
-        features[: len(looks), repeats] = 0
-        features[-1, self.matched == 0] = 0
-        self.graph = Graph(features, edges)
-
-    def labels_of(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
-        """For each node the label of a span of its text that overlaps it, else 0."""
-        labels = np.zeros(len(self.start), np.int64)
-        for origin, found in zip(self.offsets, spans):
-            for start, end, kind in found:
-                first, last = np.searchsorted(self.end, origin + start, "right"), np.searchsorted(self.start, origin + end)
-                labels[first:last] = _LABELS[kind]
-        return labels
-
-
 @dataclass(frozen=True)
 class PiiModel:
     """A fitted random field, and the class of each code point."""
@@ -123,10 +49,10 @@ class PiiModel:
 
     def spans(self, texts: pa.Array) -> list[list[tuple[int, int, str, bool]]]:
         """Per text, the pattern matches and the runs of other tokens that the field gives one label."""
-        tokens = Tokens(texts, self.classes)
-        marginals = self.field.marginals(tokens.graph)
-        labels = marginals.argmax(axis=0) * (marginals.max(axis=0) >= MIN_PROBABILITY) * (tokens.matched == 0)
-        spans = [[(*match, True) for match in matches] for matches in tokens.matches]
+        tokens, matches, matched = _examine(texts, self.classes)
+        marginals = self.field.marginals(tokens.graph(matched))
+        labels = marginals.argmax(axis=0) * (marginals.max(axis=0) >= MIN_PROBABILITY) * (matched == 0)
+        spans = [[(*match, True) for match in found] for found in matches]
         first = arrays.run_starts(labels, np.cumsum(~tokens.continues))
         last = np.append(first, len(labels))[1:] - 1
         for opening, closing in zip(first[labels[first] > 0], last[labels[first] > 0]):
@@ -180,9 +106,9 @@ def fit_unlabelled(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_cha
 
 
 def _fit(examples: Sequence[tuple[str, Sequence[Span]]]) -> PiiModel:
-    tokens = Tokens(pa.array([text for text, _ in examples], pa.string()), _classes())
-    labels = tokens.labels_of([spans for _, spans in examples])
-    return PiiModel(Field.fit(tokens.graph, labels, len(KINDS) + 1), _classes())
+    tokens, _, matched = _examine(pa.array([text for text, _ in examples], pa.string()), character_classes())
+    labels = _labels(tokens, [spans for _, spans in examples])
+    return PiiModel(Field.fit(tokens.graph(matched), labels, len(KINDS) + 1), character_classes())
 
 
 def _sample(rows: DataFrame, total: int, most: int, longest: int) -> list[Row]:
@@ -192,11 +118,11 @@ def _sample(rows: DataFrame, total: int, most: int, longest: int) -> list[Row]:
     return likely.distinct().orderBy(draw).limit(most).collect()
 
 
-def _hashed(slot: int, *parts: np.ndarray) -> np.ndarray:
-    return reduce(lambda hashed, part: arrays.scramble(hashed + part.astype(np.uint64)), parts, np.uint64(slot << 56))
+def _examine(texts: pa.Array, classes: np.ndarray) -> tuple[Candidates, list[list[Span]], np.ndarray]:
+    """The candidates of the texts, each text's pattern matches, and the labels that those give the candidates."""
+    tokens, matches = Candidates(Tokens(texts, classes)), [pii_patterns.find(text) for text in texts.to_pylist()]
+    return tokens, matches, _labels(tokens, matches)
 
 
-@cache
-def _classes() -> np.ndarray:
-    letters = {r"[\p{L}\p{M}]": _LOWER, r"[\p{Lu}\p{Lt}]": _UPPER}
-    return arrays.character_table({**letters, r"\p{Nd}": _DIGIT, "@": _AT, r"\+": _PLUS, r"\.": _DOT, r"[_\-]": _JOINER})
+def _labels(tokens: Candidates, spans: Sequence[Sequence[Span]]) -> np.ndarray:
+    return tokens.labels([[(start, end, _LABELS[kind]) for start, end, kind in found] for found in spans])

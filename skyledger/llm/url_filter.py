@@ -30,7 +30,7 @@ class UrlRule:
 
 
 def site_rule(verdict: str, host: str, path: str = "/") -> UrlRule:
-    """A rule for a lower-case host and its subdomains, where the path starts with `path`. Its length is its priority."""
+    """A rule for a lower-case host and its subdomains, where the path starts with `path`. Longer rules go first."""
     name = host + path
     return UrlRule(name, verdict, (f"{escape(name)}**", f"*.{escape(name)}**"), len(name))
 

@@ -98,7 +98,8 @@ def test_a_model_learns_the_callers_own_labels(spark):
     random = Random(3)
     names = [prose(random, 1).title() for _ in range(60)]
     rows = [(f"patient {name} went to {name}ville", [(8, 8 + len(name), "name")]) for name in names]
-    labelled = frame(spark, [*rows, ("none", None)], "text string, pii array<struct<start: int, end: int, kind: string>>")
+    schema = "text string, pii array<struct<start: int, end: int, kind: string>>"
+    labelled = frame(spark, [*rows, ("none", None)], schema)
     assert findings(spark, pii.fit(labelled), "patient Zorn went to Bern") == [[("name", "Zorn")]]
 
 
@@ -114,7 +115,7 @@ def test_sample_documents_keep_their_pattern_matches_and_clean_ones_stay_clean(s
         matches = sorted(plain_matches(row.text), key=lambda span: span[0])
         listed = [f"{kind}:{start}:{end}" for start, end, kind in matches]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in PATTERNS] == [sum(span[2] == kind for span in matches) for kind in PATTERNS]
+        assert all(row[f"n_{kind}"] == sum(span[2] == kind for span in matches) for kind in PATTERNS)
         assert set(listed) <= set(row.spans.split(","))
     assert np.mean([bool(row.spans) for row in rows if not re.search("[0-9@]", row.text)]) < 0.003
     assert np.mean(["secret" in row.spans for row in rows if 'token = "' in row.text]) > 0.9

@@ -17,7 +17,11 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, mon
     random = Random(1)
     clean = [(100 + at, prose(random, 120, lang), lang, "news") for at, lang in enumerate(["aa", "bb"] * 10)]
     text = clean[0][1]
-    planted = [(200, "αβγ δεζ", None, "news"), (201, text.replace(" ", "", 1), "aa", "news"), (202, f"{text} lo", "aa", "news")]
+    planted = [
+        (200, "αβγ δεζ", None, "news"),
+        (201, text.replace(" ", "", 1), "aa", "news"),
+        (202, f"{text} lo", "aa", "news"),
+    ]
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *clean, *planted]))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
 

@@ -69,7 +69,7 @@ def test_each_stratum_gets_only_cutoffs_that_its_own_labels_certify(spark):
     signals = quality_rules.measure(docs)
 
     chosen = {row.stratum: row for row in quality_rules.calibrate(signals, labels).collect()}
-    assert {stratum: (row.pooled, row.n_good, row.good_rejected, row.bad_rejected) for stratum, row in chosen.items()} == {
+    assert {name: (row.pooled, row.n_good, row.good_rejected, row.bad_rejected) for name, row in chosen.items()} == {
         "clean": (False, 200, 0, 50),
         "code": (False, 200, 1, 50),
         "rare": (True, 100, 0, 5),

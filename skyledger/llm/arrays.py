@@ -19,7 +19,10 @@ CHUNK_BYTES = 1 << 19
 
 
 def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result: str) -> Column:
-    """`compute` applied to chunks of whole texts, with null read as empty. `result` is the type that it returns."""
+    """`compute` applied to chunks of whole texts, giving values of the type `result`.
+
+    Null is read as empty, and bytes that are not UTF-8 as U+FFFD.
+    """
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
@@ -27,7 +30,7 @@ def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result: str
         parts = [compute(chunk).cast(arrow_type) for chunk in chunks(texts.fill_null(""))]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
-    return F.arrow_udf(by_chunks, spark_type)(text)
+    return F.arrow_udf(by_chunks, spark_type)(F.make_valid_utf8(text))
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:

@@ -36,13 +36,14 @@ def in_blocks(docs: DataFrame, carry: Sequence[str], block_rows: int = BLOCK_ROW
     """Each row's `block` and `text`, and the columns of `carry` in the struct `carried`.
 
     A block is a range of rows of one Parquet file, so every scan and every retried task finds the same blocks.
-    Rows that do not come from such files are stored first.
+    Rows that do not come from such files are stored first. Bytes that are not UTF-8 become U+FFFD.
     """
 
     def placed(rows: DataFrame) -> DataFrame:
         place = rows.metadataColumn("_metadata")
         block = F.xxhash64(place["file_path"], F.floor(place["row_index"] / block_rows))
-        return rows.select(block.alias("block"), "text", F.struct(*carry).alias("carried"))
+        text = F.make_valid_utf8("text").alias("text")
+        return rows.select(block.alias("block"), text, F.struct(*carry).alias("carried"))
 
     try:
         return placed(docs)

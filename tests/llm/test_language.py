@@ -64,6 +64,12 @@ def test_odd_rows(odd_docs, model):
     assert bag(kept.where("doc_id IS NULL OR doc_id NOT IN (5, 6)"), "doc_id") == {(None,): 1, (4,): 1, (7,): 4}
 
 
+def test_bytes_that_are_not_utf8_only_separate_words(spark, model):
+    # The text is deliberately corrupted.
+    broken = spark.sql("SELECT concat('kalo', cast(X'FFC3' AS string), 'mira') AS text")
+    assert tuples(language.identify(broken, model), "spans") == [([(0, 10, "aa")],)]
+
+
 def test_chunks_without_any_word(spark, model):
     found = language.identify(documents(spark, [None, "", "12 + 3", "\u093e"]), model)
     assert tuples(found, "lang_pred", "score", "spans") == [("und", 0, [])] * 4

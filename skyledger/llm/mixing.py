@@ -2,8 +2,8 @@
 
 Each source first gives as many complete epochs as fit into its target. For the remainder, every document draws an
 exponential key divided by its quality weight, and documents are taken in key order until their running size is as
-near the target as it gets. Only the key at that point is needed. It is found from running totals over ranges of
-keys, and then over the keys of one range, so no task sorts a source and no text is sorted at all.
+near the target as it gets. Only the key at that point is needed. It is found from running totals over ever
+narrower ranges of keys, and at last over the keys of one range, so no task sorts a source and no text is sorted.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from skyledger.llm.columns import WORD, count_matches, row_hash, text_or_empty,
 from skyledger.operators.grouping import with_rows_before
 from skyledger.scratch import materialize
 
-# Ranges per unit of the key's logarithm. Whatever the weights, a range expects under 1/44,000 of a source's rows.
-RANGES = 16_384
+# A range of keys is divided into this many, a power of two, until it holds no more rows than that.
+FAN_OUT = 256
 
 QUALITY_BOUNDS = (1e-9, 1e9)
 
@@ -93,10 +93,7 @@ def _quotas(draws: DataFrame, recipe: Recipe) -> DataFrame:
         "epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     )
     remainder = F.col("target") - F.col("epochs") * F.col("source_size")
-    ranged = draws.withColumn("range", F.floor(F.log("key") * RANGES))
-    last_range = _crossing(ranged, "range", targets.select("source", remainder.alias("wanted")).where("wanted > 0"))
-    within = _by_source(ranged, last_range.select("source", "cut")).where(F.col("range") == F.col("cut"))
-    last_key = _crossing(within, "key", last_range.select("source", "wanted"))
+    last_key = _last_key(draws, targets.select("source", remainder.alias("wanted")).where("wanted > 0"))
     taken = F.round(F.col("wanted") / F.col("size") * F.col("tied")).cast("long")
     cuts = last_key.select("source", "cut", "tied", taken.alias("taken"))
     return materialize(_by_source(targets, cuts, "left"), "quotas")
@@ -121,6 +118,18 @@ def _targets(draws: DataFrame, recipe: Recipe) -> DataFrame:
         share = raised
 
 
+def _last_key(draws: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Like `_crossing` by key, but narrowing in on it. Only repeated rows can still crowd the finest range."""
+    for ranges_per_nat in (8 * FAN_OUT**level for level in range(5)):
+        ranged = draws.select("source", "size", "key", F.floor(F.log("key") * ranges_per_nat).alias("range"))
+        crossing = _crossing(ranged, "range", wanted)
+        draws = _by_source(ranged, crossing.select("source", "cut")).where(F.col("range") == F.col("cut"))
+        wanted = crossing.select("source", "wanted")
+        if crossing.where(F.col("tied") > FAN_OUT).isEmpty():
+            break
+    return _crossing(draws, "key", wanted)
+
+
 def _crossing(draws: DataFrame, order: str, wanted: DataFrame) -> DataFrame:
     """Per source, the value of `order` at which the running size passes what is `wanted`.
 

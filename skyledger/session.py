@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Recording a call site for every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches generate the same code again and again, and one job alone overflows the usual 100 entries.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

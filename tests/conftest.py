@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Every sort and broadcast takes a whole page, 32 MB by default, and tiny ones would fill the heap.
         "spark.buffer.pageSize": "1m",
+        # Thousands of tiny writes spend their time on marker files and renames.
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
         # Thousands of tiny jobs never run long enough to repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

@@ -44,7 +44,8 @@ def encode_checked(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     def with_check(texts: pa.Array, ids: pa.Array) -> pa.Array:
         n_pieces = ids.value_lengths().fill_null(0).cast(pa.int64())
-        return arrays.records(piece_ids=ids, n_pieces=n_pieces, round_trip=pc.equal(speller(ids), texts).fill_null(True))
+        round_trip = pc.equal(speller(ids), texts).fill_null(True)
+        return arrays.records(piece_ids=ids, n_pieces=n_pieces, round_trip=round_trip)
 
     result = "checked struct<piece_ids: array<int>, n_pieces: long, round_trip: boolean>"
     return _encoded(docs, model, ["doc_id"], with_check, result).select("doc_id", "checked.*")
@@ -63,8 +64,9 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .select("*", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)).alias("start"))
         .join(F.broadcast(table), word.substr(start + 1, end - start) == F.col("piece"), "left")
         .where(F.isnotnull("id") | (end == start + 1))
+        .select(word, F.struct(end, start, steps.alias("steps")).alias("edge"))
         .groupBy("word")
-        .agg(F.sort_array(F.collect_list(F.struct(end, start, steps.alias("steps")))).alias("edges"))
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     )
     return lattices.select(word, _ids_along(_cheapest_path(F.col("edges"), model), word, model).alias("ids"))
 
@@ -83,7 +85,7 @@ def decode(piece_ids: Column, model: PieceModel) -> Column:
 
 
 def _encoded(
-    docs: DataFrame, model: PieceModel, carry: Sequence[str], finish: Callable[[pa.Array, pa.Array], pa.Array], result: str
+    docs: DataFrame, model: PieceModel, carry: Sequence[str], finish: Callable[..., pa.Array], result: str
 ) -> DataFrame:
     """The carried columns and `result`, which `finish` makes of some texts and their ids."""
     cutter = model.cutter
@@ -112,7 +114,8 @@ def _cheapest_path(edges: Column, model: PieceModel) -> Column:
             merged = F.sort_array(F.concat(before, F.transform(steps, lambda step: step + place)))
             path = F.when(F.size(steps) > 1, merged).otherwise(F.array_append(before, steps[0] + place))
         else:
-            path = F.concat(F.array(before[0] + steps[0]), F.slice(before, 2, F.size(before)), F.array(steps[1] + place))
+            cost, earlier = F.array(before[0] + steps[0]), F.slice(before, 2, F.size(before))
+            path = F.concat(cost, earlier, F.array(steps[1] + place))
         return F.array_append(F.slice(best, 1, edge["end"]), F.least(F.get(best, edge["end"]), path))
 
     return F.element_at(F.aggregate(edges, F.lit([[0]]).cast("array<array<long>>"), relax), -1)

@@ -9,7 +9,8 @@ rows are stored and not from what they say, so no word, source or group of copie
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import count
+from itertools import count, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,9 +24,10 @@ from skyledger.scratch import materialize
 
 BLOCK_ROWS = 16_384
 
-# A task gathers this many bytes before it removes repeated keys or packs answers, and packs texts in smaller parts.
-_GATHER_BYTES = 24 << 20
+# A task gathers this many bytes of answers before it packs them, and packs texts in smaller parts.
+_GATHER_BYTES = 12 << 20
 _PACK_BYTES = 2 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _PACKS = "block long, is_text boolean, pack binary"
 
 # Gives the answer to each of some keys.
@@ -37,7 +39,12 @@ def in_blocks(docs: DataFrame, carry: Sequence[str], block_rows: int = BLOCK_ROW
 
     A block is a range of rows of one Parquet file, so every scan and every retried task finds the same blocks.
     Rows that do not come from such files are stored first. Bytes that are not UTF-8 become U+FFFD.
+
+    Unless the session has chosen a size for Arrow batches, this sets a small one. A task holds several copies of a
+    batch outside the executor's heap, which at Spark's 64 MB can exceed what a container allows.
     """
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, None) or _BATCH_BYTES)
 
     def placed(rows: DataFrame) -> DataFrame:
         place = rows.metadataColumn("_metadata")
@@ -56,11 +63,16 @@ def requests(blocks: DataFrame, keys_of: Callable[[pa.Array], pa.Array], key: st
     name = key.split()[0]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for gathered in _releasing(_gathered(batches)):
-            for block, rows in _by_block(gathered):
-                parts = (part for texts in rows["text"].chunks for part in arrays.chunks(texts.fill_null("")))
-                keys = pc.unique(pa.chunked_array([pc.unique(keys_of(part)) for part in parts]))
-                yield pa.record_batch({"block": pa.repeat(block, len(keys)), name: keys})
+        runs = (run for batch in _releasing(batches) for run in _by_block(pa.table(batch)))
+        for block, parts in groupby(runs, key=itemgetter(0)):
+            found = []
+            for _, rows in parts:
+                texts = rows["text"].combine_chunks().fill_null("")
+                found += [pc.unique(keys_of(chunk)) for chunk in arrays.chunks(texts)]
+                if sum(map(len, found)) > 3 * len(found[0]):
+                    found = [pc.unique(pa.chunked_array(found))]
+            keys = pc.unique(pa.chunked_array(found))
+            yield pa.record_batch({"block": pa.repeat(block, len(keys)), name: keys})
 
     return blocks.select("block", "text").mapInArrow(ask, f"block long, {key}")
 

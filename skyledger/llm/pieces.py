@@ -96,8 +96,8 @@ def _encoded(
         return finish(texts, pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values, mask=texts.is_null()))
 
     placed = in_blocks(docs, carry)
-    # Words are small and their lattices are not, so the partitions must not be merged by the size of their words.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A lattice is a hundred times the size of its word, so words go to more partitions, which are not merged again.
+    partitions = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked = requests(placed, lambda texts: cutter(texts)[0], "word string")
     asked = asked.where(F.isnotnull("word")).repartition(partitions, "word")
     # By reading `block` too, the vocabulary shares its scan and its shuffle with the join.

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import token_groups
-from skyledger.llm.columns import broadcast_if_small, row_hash
+from skyledger.llm.columns import row_hash
 from skyledger.llm.shingles import Similarity
+from skyledger.llm.sieve import join_sieved
 from skyledger.operators.components import with_component
 from skyledger.operators.grouping import keep_first
 from skyledger.operators.joins import look_up
@@ -37,10 +38,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     verdicts = linked.groupBy("key").agg(F.bool_or("kept").alias("any_kept"), F.bool_and("kept").alias("all_kept"))
     losing = materialize(verdicts.where(~F.col("all_kept")), "losing")
     rows = docs.select(F.struct("*").alias("row"), _key(), row_hash(docs).alias("tie"))
-    staying = rows.join(broadcast_if_small(losing), "key", "left_anti")
+    staying = join_sieved(rows, losing, "key", "left_anti")
     repeated = losing.where("any_kept")
     if not repeated.isEmpty():
-        once = keep_first(rows.join(broadcast_if_small(repeated), "key", "left_semi"), ["key"], ["tie"], 1)
+        once = keep_first(join_sieved(rows, repeated, "key", "left_semi"), ["key"], ["tie"], 1)
         staying = staying.unionByName(once.drop("position"))
     return staying.select("row.*")
 
@@ -53,7 +54,7 @@ def _classes(docs: DataFrame, similarity: Similarity, group_sets: int) -> DataFr
     first = F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key", "serial"))
     distinct = _may_link(rows).groupBy("digest").agg(first.alias("first"), F.count("*").alias("copies"))
     sets = materialize(distinct.withColumn("set", F.col("first.serial")), "sets")
-    chosen = texts.join(broadcast_if_small(sets.select("first.key", "set", "copies")), "key")
+    chosen = join_sieved(texts, sets.select("first.key", "set", "copies"), "key")
     tokens = keep_first(chosen, ["set"], ["copies"], 1).withColumn("tokens", similarity.tokens(F.col("text")))
     tokens = materialize(tokens.select("set", "copies", "tokens"), "tokens")
     links = materialize(token_groups.find_links(tokens, similarity, group_sets), "links")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.blocks import Lookup, in_blocks, requests, resolve
 from skyledger.llm.columns import broadcast_if_small, uniform
 from skyledger.llm.kneser_ney import ORDER, KneserNey, fit, ngrams
+from skyledger.llm.sieve import join_sieved
 from skyledger.scratch import materialize
 
 CORPUS_QUANTILE = 0.8
@@ -41,15 +42,15 @@ def classify(
     other, and a null id is never trusted. Documents tied at a cutoff are kept, and repeated rows get the same
     verdict. Other columns are ignored, and no rows give no rows.
     """
-    ids = broadcast_if_small(materialize(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct(), "trusted"))
+    ids = materialize(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct(), "trusted")
     docs = docs.select("doc_id", "lang", "text", (uniform(F.xxhash64("text")) < HELD_OUT_SHARE).alias("held_out"))
-    model = fit(docs.where(~F.col("held_out")).join(ids, "doc_id", "left_semi"), order)
+    model = fit(join_sieved(docs.where(~F.col("held_out")), ids, "doc_id", "left_semi"), order)
     scored = materialize(perplexities(docs, model, ("doc_id", "lang", "held_out")), "perplexities")
     scored = scored.withColumn("step", F.ceil(F.log("perplexity") * STEPS_PER_NAT))
 
     histogram = (
         scored.where(F.isnotnull("step"))
-        .join(ids, "doc_id", "left")
+        .join(broadcast_if_small(ids), "doc_id", "left")
         .groupBy("lang", "step")
         .agg(F.count("*").alias("all"), F.count_if(F.col("trusted") & F.col("held_out")).alias("unseen"))
     )

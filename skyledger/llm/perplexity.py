@@ -18,6 +18,9 @@ from skyledger.scratch import materialize
 CORPUS_QUANTILE = 0.8
 TRUSTED_QUANTILE = 0.99
 
+# Tukey's fence for far outliers lies this many interquartile ranges above the upper quartile.
+FENCE_RANGES = 3
+
 # This share of the trusted texts is kept from the model, to show how it scores good text that it has not seen.
 HELD_OUT_SHARE = 0.2
 
@@ -34,9 +37,9 @@ def classify(
 ) -> DataFrame:
     """One row per input row: `doc_id`, `lang`, `perplexity`, its language's `cutoff`, and `kept`.
 
-    `trusted` lists the `doc_id` of good documents. A language's cutoff is the greater of two quantiles of its
-    perplexities: of all its documents, and of its held-out trusted ones. So a clean corpus loses almost nothing, and
-    a language with little trusted text never loses more than the first quantile allows.
+    `trusted` lists the `doc_id` of good documents. A language's cutoff follows from quantiles of its perplexities:
+    of all its documents, and of its held-out trusted ones (see `cutoff_steps`). So a clean corpus loses almost
+    nothing, and a language with little trusted text never loses more than `corpus_quantile` allows.
 
     Null and empty texts have no perplexity and are not kept; long ones are scored whole. Null is a language like any
     other, and a null id is never trusted. Documents tied at a cutoff are kept, and repeated rows get the same
@@ -54,9 +57,7 @@ def classify(
         .groupBy("lang", "step")
         .agg(F.count("*").alias("all"), F.count_if(F.col("trusted") & F.col("held_out")).alias("unseen"))
     )
-    quantiles = {"all": corpus_quantile, "unseen": trusted_quantile}
-    reached = histogram.withColumns({count: _reached(count, quantile) for count, quantile in quantiles.items()})
-    last_steps = reached.groupBy(F.col("lang").alias("of")).agg(F.greatest(F.min("all"), F.min("unseen")).alias("last"))
+    last_steps = cutoff_steps(histogram, corpus_quantile, trusted_quantile).withColumnRenamed("lang", "of")
     return scored.join(materialize(last_steps, "cutoffs"), F.col("lang").eqNullSafe(F.col("of")), "left").select(
         "doc_id",
         "lang",
@@ -66,6 +67,25 @@ def classify(
     )
 
 
+def cutoff_steps(
+    histogram: DataFrame, corpus_quantile: float = CORPUS_QUANTILE, trusted_quantile: float = TRUSTED_QUANTILE
+) -> DataFrame:
+    """Per `lang`, the `last` step that is kept, from the counts of `all` and of `unseen` trusted documents per `step`.
+
+    It is the greatest of the two quantiles and of the fence that the trusted quartiles set. A few dozen documents
+    say little about their last percent, which would put the cutoff among good text, but enough about their quartiles.
+    """
+    quantiles = {
+        "corpus": _reached("all", corpus_quantile),
+        "trusted": _reached("unseen", trusted_quantile),
+        "lower": _reached("unseen", 0.25),
+        "upper": _reached("unseen", 0.75),
+    }
+    corpus, trusted, lower, upper = map(F.min, quantiles)
+    last = F.greatest(corpus, trusted, upper + FENCE_RANGES * (upper - lower))
+    return histogram.withColumns(quantiles).groupBy("lang").agg(last.alias("last"))
+
+
 def perplexities(docs: DataFrame, model: KneserNey, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns of `carry` and the `perplexity` per byte of each whole `text` and its end. Null without text."""
     order = model.order

@@ -78,6 +78,14 @@ def test_blocks_are_ranges_of_stored_rows_and_ask_for_each_key_once(spark, folde
     assert placed.inputFiles() == docs.inputFiles()
 
 
+def test_cutoffs_clear_the_good_documents_however_few_are_trusted(spark):
+    few = [("few", step, 1, int(step in (40, 45, 55, 60))) for step in (*range(1, 96), *range(500, 505))]
+    tailed = [("tailed", 10, 980, 98), ("tailed", 70, 10, 2), ("tailed", 500, 10, 0)]
+    untrusted = [(None, step, 1, 0) for step in range(1, 11)]
+    histogram = frame(spark, few + tailed + untrusted, "lang string, step long, all long, unseen long")
+    assert tuples(perplexity.cutoff_steps(histogram)) == [(None, 8), ("few", 100), ("tailed", 70)]
+
+
 def test_odd_rows(odd_docs):
     judged = perplexity.classify(odd_docs, odd_docs, order=2).collect()
     assert Counter(row.doc_id for row in judged) == Counter(row[0] for row in ODD_ROWS)

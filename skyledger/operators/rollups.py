@@ -79,6 +79,24 @@ def daily_cells(hourly: DataFrame, aggregates: Sequence[Column], also_by: Sequen
     )
 
 
+def tally_cells(hourly: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+    """What both `placed_cells` and `unplaced_snapshots` need, from one pass over the hourly rows."""
+    is_placed = F.isnotnull("date")
+    cell = F.when(is_placed, geohash_cell(F.col("latitude"), F.col("longitude"))).alias("cell")
+    unplaced_in = F.when(~is_placed, F.col("date_retrieved")).alias("unplaced_in")
+    return hourly.withColumns(_placement()).groupBy("date", "city", cell, unplaced_in).agg(*aggregates, *_origin())
+
+
+def placed_cells(tally: DataFrame) -> DataFrame:
+    """The rows of `daily_cells`."""
+    return tally.where("date IS NOT NULL").withColumns(_labels()).drop("cell", "unplaced_in")
+
+
+def unplaced_snapshots(tally: DataFrame) -> DataFrame:
+    """The `date_retrieved` and `city` of the snapshots with rows that `daily_cells` leaves out."""
+    return tally.where("date IS NULL").select(F.col("unplaced_in").alias("date_retrieved"), "city")
+
+
 def leading_cells(daily: DataFrame, key: Sequence[str] = DAY_KEY) -> DataFrame:
     """One row per date and city. Where a city has several grid cells, the one that appeared last leads."""
     return keep_greatest(daily, key, ["date_retrieved", "geohash"])

@@ -6,14 +6,25 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from skyledger.lake import Lake, TableSpec, WriteResult, tables
 from skyledger.operators.quality import faulty_hours
-from skyledger.operators.rollups import daily_air_quality, daily_weather, hour_of_day_profile, leading_cells
+from skyledger.operators.rollups import (
+    air_aggregates,
+    daily_air_quality,
+    daily_weather,
+    hour_of_day_profile,
+    leading_cells,
+    placed_cells,
+    tally_cells,
+    unplaced_snapshots,
+    weather_aggregates,
+)
 from skyledger.operators.scored_forecast import combine_forecast
 from skyledger.operators.selection import Cities, means_all_cities, select_cities
 from skyledger.parallel import run_together
+from skyledger.scratch import cached
 
 
 @dataclass(frozen=True)
@@ -57,10 +68,17 @@ GOLD = Derivation(
 
 
 def refresh_silver(lake: Lake, cities: Cities = None) -> None:
-    """The transformation job: upsert the four roll-ups, and set aside the rows that they cannot place."""
-    rollups = [partial(derivation.refresh, lake, cities) for derivation in SILVER]
-    rejects = [partial(_set_aside_unplaced, lake, spec.name, cities) for spec in tables.HOURLY_BRONZE]
-    run_together(lake.spark, [*rollups, *rejects])
+    """The transformation job: upsert the four roll-ups, and set aside the rows that they cannot place.
+
+    The daily roll-ups note which snapshots hold such rows, and only the partitions of those are read again.
+    """
+    daily = [
+        (WEATHER_SUMMARY, weather_aggregates()),
+        (WEATHER_FORECAST, weather_aggregates()),
+        (AIR_QUALITY_DAILY, air_aggregates()),
+    ]
+    rollups = [partial(_refresh_days, lake, derivation, aggregates, cities) for derivation, aggregates in daily]
+    run_together(lake.spark, [*rollups, partial(HOUR_PROFILES.refresh, lake, cities)])
 
 
 def refresh_gold(lake: Lake, cities: Cities = None) -> WriteResult:
@@ -68,9 +86,17 @@ def refresh_gold(lake: Lake, cities: Cities = None) -> WriteResult:
     return GOLD.refresh(lake, cities)
 
 
-def _set_aside_unplaced(lake: Lake, name: str, cities: Cities) -> WriteResult:
+def _refresh_days(lake: Lake, derivation: Derivation, aggregates: Sequence[Column], cities: Cities) -> None:
+    (name,), target = derivation.inputs, lake.table(derivation.target)
+    with cached(tally_cells(lake.read("bronze", name, cities), aggregates)) as tally:
+        days = leading_cells(placed_cells(tally)).select(*target.spec.columns)
+        rejects = partial(_set_aside_unplaced, lake, name, unplaced_snapshots(tally), cities)
+        run_together(lake.spark, [partial(target.upsert, days), rejects])
+
+
+def _set_aside_unplaced(lake: Lake, name: str, snapshots: DataFrame, cities: Cities) -> WriteResult:
     quarantine = lake.table(tables.UNPLACED_HOURS[name])
-    unplaced = faulty_hours(lake.read("bronze", name, cities), check_values=False)
+    unplaced = faulty_hours(select_cities(lake.open("bronze", name).read(snapshots), cities), check_values=False)
     if means_all_cities(cities):
         return quarantine.overwrite(unplaced)
     outdated = select_cities(quarantine.read_or_empty(), cities).select("city").distinct()

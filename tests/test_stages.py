@@ -8,6 +8,7 @@ import pytest
 
 from skyledger.lake import Lake, TableNotFoundError, tables
 from skyledger.operators.profiling import table_size
+from skyledger.operators.quality import faulty_hours
 from skyledger.plans import backlog, daily_run, derived, maintenance
 from skyledger.schemas import HOURLY_AIR, HOURLY_WEATHER, LOCATIONS, RESPONSES, RUN_REQUESTS
 from skyledger.sources.catalogue import built_in_catalogue
@@ -130,6 +131,24 @@ def test_a_refresh_of_some_cities_leaves_the_others(spark, lake):
     assert tuples(lake.read("quarantine", "forecast_unplaced"), "city") == [("b",)]
 
 
+def test_a_refresh_reads_again_only_the_days_with_unplaced_rows(spark, lake, monkeypatch):
+    def noting_files(hourly, check_values):
+        read_again.extend(hourly.inputFiles())
+        return faulty_hours(hourly, check_values)
+
+    read_again = []
+    monkeypatch.setattr(derived, "faulty_hours", noting_files)
+    clean = [{**hourly_row(0, "a"), "date_retrieved": f"2024-03-0{day}"} for day in (1, 2, 3)]
+    faulty = [{**clean[1], "time": "n/a"}, {**clean[1], "station_coordinates": [float("nan"), 1e300]}]
+    for spec in tables.HOURLY_BRONZE:
+        lake.table(spec).overwrite(frame(spark, clean + faulty if spec == tables.FORECAST else clean, spec.schema))
+    derived.refresh_silver(lake)
+    assert read_again and all("/forecast/" in name and "2024-03-02" in name for name in read_again)
+    assert tuples(lake.read("quarantine", "forecast_unplaced"), "reason") == [("bad_point",), ("bad_time",)]
+    assert lake.read("quarantine", "historical_unplaced").isEmpty()
+    assert tuples(lake.read("silver", "weather_forecast"), "city", "date_retrieved") == [("a", "2024-03-01")]
+
+
 @pytest.mark.parametrize("writes", [3, 12])
 def test_a_backlog_resumes_without_loading_finished_units_again(spark, lake, writes):
     units = [(feed.name, day) for feed in STANDARD_FEEDS for day in range(2)]

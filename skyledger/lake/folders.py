@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from skyledger.lake.layout import TableSpec
 from skyledger.lake.versions import EVERYWHERE, Labels, Place, Scope, Version, partition_of, place_of
 from skyledger.literals import small_table
 from skyledger.schemas import TEXT, extended
+from skyledger.writing import write_unsorted
 
 _WRITE_ID = "write_id"
 
@@ -74,8 +75,11 @@ class Folders:
         """Any rows with the partitioning columns, with each small partition in one task and a large one in many."""
         return self._labelled(rows).hint("rebalance", *self._levels)
 
-    def write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
-        """Write rows under a new write id, `arranged` if `rebalance`, and return the folders that got any."""
+    def write(self, rows: DataFrame, rebalance: bool = True, sort: bool = True) -> list[str]:
+        """Write rows under a new write id, `arranged` if `rebalance`, and return the folders that got any.
+
+        Without `sort`, rows go to their files in the order in which they come, and no task has to hold them.
+        """
         declared = {(field.name, field.dataType.simpleString()) for field in self._spec.schema}
         if mismatched := declared ^ set(rows.dtypes):
             raise ValueError(f"the rows and {self._spec.name} differ in the columns {sorted(mismatched)}")
@@ -83,17 +87,28 @@ class Folders:
         labelled = self._labelled(rows.select(*self._spec.columns))
         if rebalance:
             labelled = self.arranged(labelled)
-        if order := [*self._levels, *self._spec.sort_by]:
-            labelled = labelled.sortWithinPartitions(*order)
-        labelled.write.partitionBy(*self._levels).parquet(f"{self._path}/{write}")
+        if sort:
+            self._sorted(labelled).write.partitionBy(*self._levels).parquet(f"{self._path}/{write}")
+        else:
+            write_unsorted(labelled, f"{self._path}/{write}", self._levels)
         if not self._levels and self.read(Version(folders=[write])).isEmpty():
             return []
         return self._below([write])
 
+    def write_nested(self, nested: DataFrame, unnest: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Like `write`, but rows are shuffled while still nested, and also sorted if they have the columns for it."""
+        if set(self._spec.sort_by) <= set(nested.columns):
+            return self.write(unnest(self._sorted(self.arranged(nested))), rebalance=False, sort=False)
+        return self.write(unnest(self.arranged(nested)), rebalance=False)
+
     def on_disk(self) -> list[str]:
         """The folders of all writes, whether or not a version lists them."""
         return self._below([name for name in self._files.names(self._path) if name.startswith(f"{_WRITE_ID}=")])
 
+    def _sorted(self, labelled: DataFrame) -> DataFrame:
+        order = [*self._levels, *self._spec.sort_by]
+        return labelled.sortWithinPartitions(*order) if order else labelled
+
     def _below(self, folders: list[str]) -> list[str]:
         for level in self._levels:
             folders = [

@@ -19,6 +19,7 @@ from tests.support.writes import partitioned_writes
 
 WRITERS_OF_HOURS = [
     "load_historical",
+    "refresh_changed_days",
 ]
 
 

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrameWriter
 from skyledger.parallel import run_together
 from skyledger.plans.bronze import load_responses
 from skyledger.queries.index import all_queries
-from skyledger.schemas import RESPONSES
+from skyledger.schemas import HOURLY_WEATHER, RESPONSES
 from skyledger.sources import feeds
+from skyledger.streaming.current_forecast import FORECAST_HOURS, read_current_forecast, start_current_forecast
 from skyledger.writing import OPEN_FILES_SETTING, write_unsorted
-from tests.support.rows import frame, response
+from tests.support.compare import tuples
+from tests.support.rows import frame, hourly_row, response, write_parquet
 from tests.support.writes import partitioned_writes
 
 WRITERS_OF_HOURS = [
@@ -58,3 +60,19 @@ def test_files_stay_open_until_the_last_of_two_writes_ends(spark, monkeypatch):
     with pytest.raises(OSError, match="disk on fire"):
         run_together(session, [lambda: write("first"), lambda: write("second")])
     assert seen[0] > 1 and session.conf.get(OPEN_FILES_SETTING) == "0"
+
+
+def test_a_forecast_is_merged_in_one_shuffle_and_an_older_one_rewrites_nothing(lake, tmp_path):
+    def deliver(day):
+        row = hourly_row(0, retrieved=f"2025-11-{day}", temperature_2m=float(day))
+        write_parquet(tmp_path / "landing" / f"{day}.parquet", [row], HOURLY_WEATHER)
+        start_current_forecast(lake, str(tmp_path / "landing")).awaitTermination()
+        return lake.table(FORECAST_HOURS).current()
+
+    first = deliver(29)
+    assert deliver(28) == first
+    with partitioned_writes() as writes:
+        deliver(30)
+    merge = [line for line in writes[0].plan.splitlines() if "Exchange" in line and "REBALANCE" not in line]
+    assert len(merge) == 1
+    assert tuples(read_current_forecast(lake), "temperature_2m") == [(30.0,)]

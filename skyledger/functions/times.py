@@ -10,6 +10,8 @@ TIME_PATTERN = r"\A\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d\z"
 
 DEFAULT_LOOKBACK_DAYS = 7
 
+_WHOLE_HOURS = [f"T{hour:02d}:00" for hour in range(24)]
+
 
 def parse_time(text: Column) -> Column:
     """The timestamp that `text` names, or null if it is no valid time."""
@@ -17,8 +19,8 @@ def parse_time(text: Column) -> Column:
 
 
 def parse_day(text: Column) -> Column:
-    """Like `parse_time`, cut to the date."""
-    return parse_time(text).cast("date")
+    """Like `parse_time`, cut to the date. It builds no timestamp, so it is also the cheaper test of validity."""
+    return F.when(_is_day_and_whole_hour(text) | text.rlike(TIME_PATTERN), text.try_cast("date"))
 
 
 def day_text(moment: Column) -> Column:
@@ -65,3 +67,14 @@ def _looks_like_whole_hour(text: Column) -> Column:
     """A shortcut past the costly pattern for nearly all rows: text that passes this and a cast matches it."""
     has_separators = (F.instr(text, "-") == 5) & (F.instr(text, "T") == 11)
     return (F.octet_length(text) == 16) & text.endswith(":00") & has_separators
+
+
+def _is_day_and_whole_hour(text: Column) -> Column:
+    """The same shortcut for a cast to a date, which ignores whatever follows a space or a `T`."""
+
+    def piece(start: int, length: int) -> Column:
+        # Bytes are cut without counting the characters before them.
+        return F.substring(text.cast("binary"), start, length).cast("string")
+
+    has_dashes = (piece(5, 1) == "-") & (piece(8, 1) == "-")
+    return piece(11, 7).isin(_WHOLE_HOURS) & has_dashes & ~piece(10, 1).isin(" ", "T")

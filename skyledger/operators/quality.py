@@ -13,7 +13,7 @@ from skyledger.functions import bitsets
 from skyledger.functions.geo import geohash, geohash_cell, is_valid_point, unpack_point
 from skyledger.functions.measures import is_out_of_range, present
 from skyledger.functions.text import normalize_city
-from skyledger.functions.times import from_hour_number, hour_number, parse_time
+from skyledger.functions.times import from_hour_number, hour_number, parse_day, parse_time
 from skyledger.operators.grouping import computed_once, stacked, union_all, value_periods
 from skyledger.operators.joins import look_up
 from skyledger.schemas import SNAPSHOT, measures_of
@@ -25,7 +25,7 @@ def with_fault(hourly: DataFrame, check_values: bool = True) -> DataFrame:
 
     A missing measure is no fault. Without `check_values`, only time and point are judged.
     """
-    reason = F.when(parse_time(F.col("time")).isNull(), "bad_time").when(
+    reason = F.when(parse_day(F.col("time")).isNull(), "bad_time").when(
         ~is_valid_point(*unpack_point(F.col("station_coordinates"))), "bad_point"
     )
     if check_values:

@@ -19,7 +19,7 @@ from skyledger.functions import bitsets
 from skyledger.functions.geo import geohash, geohash_cell, is_valid_point, unpack_point
 from skyledger.functions.measures import present, total
 from skyledger.functions.scoring import simplified_aqi
-from skyledger.functions.times import day_number, day_text, parse_day, parse_time
+from skyledger.functions.times import day_number, day_text, parse_day
 from skyledger.operators.grouping import computed_once, keep_greatest
 
 DAY_KEY = ("date", "city")
@@ -106,9 +106,9 @@ def hour_of_day_profile(hourly: DataFrame) -> DataFrame:
     """Each city's weather by hour of the day, with the exact number of dates behind each hour."""
     temperature = present("temperature_2m")
     blocks = (
-        hourly.withColumn("moment", computed_once(parse_time(F.col("time"))))
-        .where(F.col("moment").isNotNull())
-        .withColumns({"hour": F.hour("moment"), "day": day_number(F.col("moment"))})
+        hourly.withColumn("day", computed_once(day_number(parse_day(F.col("time")))))
+        .where(F.col("day").isNotNull())
+        .withColumn("hour", F.substring("time", 12, 2).try_cast("int"))
         .groupBy("hour", "city", bitsets.block(F.col("day")))
         .agg(
             F.min(temperature).alias("temp_min"),

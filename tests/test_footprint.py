@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from skyledger.operators.quality import faulty_hours
+from skyledger.operators.rollups import daily_weather, hour_of_day_profile
 from skyledger.parallel import run_together
 from skyledger.plans.bronze import load_responses
 from skyledger.queries.index import all_queries
@@ -76,3 +78,12 @@ def test_a_forecast_is_merged_in_one_shuffle_and_an_older_one_rewrites_nothing(l
     merge = [line for line in writes[0].plan.splitlines() if "Exchange" in line and "REBALANCE" not in line]
     assert len(merge) == 1
     assert tuples(read_current_forecast(lake), "temperature_2m") == [(30.0,)]
+
+
+@pytest.mark.parametrize("operator", [daily_weather, hour_of_day_profile, faulty_hours])
+def test_passes_over_all_hours_build_no_timestamps(spark, tmp_path, capsys, operator):
+    write_parquet(tmp_path / "hours.parquet", [hourly_row(0), hourly_row("2025-12-01T24:00")], HOURLY_WEATHER)
+    result = operator(spark.read.parquet(str(tmp_path / "hours.parquet")))
+    result.explain()
+    assert "timestamp_ntz" not in capsys.readouterr().out
+    assert result.count() == 1

@@ -180,6 +180,8 @@ def test_no_slip_in_one_or_two_characters_is_taken_for_a_valid_time(check):
 
     texts = {twice for once in slips("2124-02-29T23:00") for twice in slips(once)}
     check(times.parse_time, {written: strictly_parsed(written) for written in texts}, "string")
+    days = {written: (moment := strictly_parsed(written)) and moment.date() for written in texts}
+    check(times.parse_day, days, "string")
 
 
 def test_hour_numbers_ignore_clock_changes(check):

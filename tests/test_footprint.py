@@ -25,6 +25,7 @@ WRITERS_OF_HOURS = [
     "load_historical",
     "refresh_changed_days",
     "stream_weather_summary",
+    "load_forecast",
 ]
 
 

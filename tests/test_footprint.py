@@ -26,6 +26,7 @@ WRITERS_OF_HOURS = [
     "refresh_changed_days",
     "stream_weather_summary",
     "load_forecast",
+    "load_air_quality",
 ]
 
 

@@ -14,7 +14,9 @@ WHITE_SPACE = (
 
 def normalize_city(name: Column) -> Column:
     """The catalogue's spelling: lower case without outer white space. Inner spaces and accents stay."""
-    return F.lower(F.btrim(name, F.lit(WHITE_SPACE)))
+    # Trimming by a list of characters is slow, and needless between two visible ASCII characters.
+    first, last = (F.substring(name.cast("binary"), end, 1).between(b"!", b"~") for end in (1, -1))
+    return F.lower(F.when(first & last, name).otherwise(F.btrim(name, F.lit(WHITE_SPACE))))
 
 
 def first_localized_name(names: Column) -> Column:

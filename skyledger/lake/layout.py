@@ -63,7 +63,8 @@ class TableSpec:
     """A table at `<root>/<layer>/<name>`.
 
     `key` names the columns that identify a row, if any do. A plain column name in `partition_by` means
-    `by_value`. Files are sorted by `sort_by`, so that filters on it skip Parquet row groups.
+    `by_value`. A batch is sorted by `sort_by`, so that filters on it skip Parquet row groups. Stored or attached
+    rows are not sorted again when they are copied.
 
     With `rebalance`, a batch is shuffled by partition before it is written. A table that only ever takes bulk
     copies of stored rows does better without: they come grouped already, and each task writes one large file.

@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from skyledger.lake import tables
 from skyledger.operators.quality import faulty_hours
 from skyledger.operators.rollups import daily_weather, hour_of_day_profile
 from skyledger.parallel import run_together
 from skyledger.plans.bronze import load_responses
 from skyledger.queries.index import all_queries
-from skyledger.schemas import HOURLY_WEATHER, RESPONSES
+from skyledger.schemas import HOURLY_WEATHER, RESPONSES, SNAPSHOT
 from skyledger.sources import feeds
 from skyledger.streaming.current_forecast import FORECAST_HOURS, read_current_forecast, start_current_forecast
 from skyledger.writing import OPEN_FILES_SETTING, write_unsorted
@@ -27,6 +28,7 @@ WRITERS_OF_HOURS = [
     "stream_weather_summary",
     "load_forecast",
     "load_air_quality",
+    "repair_derived_layers",
 ]
 
 
@@ -90,3 +92,14 @@ def test_passes_over_all_hours_build_no_timestamps(spark, tmp_path, capsys, oper
     result.explain()
     assert "timestamp_ntz" not in capsys.readouterr().out
     assert result.count() == 1
+
+
+def test_attached_data_is_no_longer_scanned_once_all_of_it_is_copied(spark, lake, tmp_path):
+    days = "2025-12-01", "2025-12-02"
+    rows = [hourly_row(0, city, day) for city in "ab" for day in days]
+    write_parquet(tmp_path / "extract.parquet", rows, HOURLY_WEATHER)
+    table = lake.table(tables.HISTORICAL).attach(str(tmp_path / "extract.parquet"))
+    for day, is_scanned in zip(days, (True, False), strict=True):
+        table.replace(frame(spark, [hourly_row(1, "a", day)], HOURLY_WEATHER), SNAPSHOT)
+        assert any(name.endswith("extract.parquet") for name in table.read().inputFiles()) == is_scanned
+        assert table.read().count() == len(rows)

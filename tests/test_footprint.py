@@ -29,6 +29,7 @@ WRITERS_OF_HOURS = [
     "load_forecast",
     "load_air_quality",
     "repair_derived_layers",
+    "recover_quarantined_answers",
 ]
 
 

@@ -31,6 +31,7 @@ WRITERS_OF_HOURS = [
     "repair_derived_layers",
     "recover_quarantined_answers",
     "overwrite_snapshots",
+    "refresh_changed_cities",
 ]
 
 

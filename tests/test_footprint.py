@@ -32,6 +32,7 @@ WRITERS_OF_HOURS = [
     "recover_quarantined_answers",
     "overwrite_snapshots",
     "refresh_changed_cities",
+    "stream_pollution_episodes",
 ]
 
 

@@ -117,10 +117,11 @@ def partition_lake_by_city(spark: SparkSession, data_dir: str, city_groups: int
     stored = stacked({spec.name: lake.table(spec).read().select("city") for spec in tables.CORE}, "table_name")
     written = stacked({tables.HISTORICAL.name: write.rows_in_new_files().select("city")}, "table_name")
     both = stored.withColumn("is_new", F.lit(False)).unionByName(written.withColumn("is_new", F.lit(True)))
-    group = by_bucket("city", city_groups).label().cast("int").alias("city_group")
-    return both.groupBy("table_name", "city", group).agg(
+    counts = both.groupBy("table_name", "city").agg(
         F.count_if(~F.col("is_new")).alias("row_count"), F.count_if("is_new").alias("rows_written")
     )
+    group = by_bucket("city", city_groups).label().cast("int").alias("city_group")
+    return counts.select("table_name", "city", group, "row_count", "rows_written")
 
 
 def repair_derived_layers(spark: SparkSession, data_dir: str) -> DataFrame:

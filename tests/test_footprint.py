@@ -33,6 +33,7 @@ WRITERS_OF_HOURS = [
     "overwrite_snapshots",
     "refresh_changed_cities",
     "stream_pollution_episodes",
+    "partition_lake_by_city",
 ]
 
 

@@ -18,3 +18,8 @@ def block(number: Column) -> Column:
 def members(number: Column) -> Column:
     """An aggregate with one bit set for each number of the block that occurs."""
     return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int")))
+
+
+def holds(bits: Column, number: Column) -> Column:
+    """Whether a number is among the `members` of its block."""
+    return F.getbit(bits, number.bitwiseAND(63).cast("int")) == 1

@@ -12,6 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most keys that one hash table is to hold.
+KEYS_PER_TASK = 500_000
+
+
+def hashed(keys: DataFrame) -> DataFrame:
+    """Cached or stored `keys`, counted and marked so that a join holds them and lets the other side stream past.
+
+    Beyond its broadcast limit, Spark would sort the other side, which may have hundreds of rows per key. As a hash
+    table cannot spill, that is still the way for keys that are too many even when split over all shuffle partitions.
+    """
+    count = keys.count()
+    if count <= KEYS_PER_TASK:
+        return F.broadcast(keys)
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keys.hint("shuffle_hash") if count <= KEYS_PER_TASK * partitions else keys
+
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """`rows` followed by the other columns of `table`, which has at most one row per key."""

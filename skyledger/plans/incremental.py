@@ -14,15 +14,18 @@ from contextlib import contextmanager
 from functools import partial, reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions import bitsets
+from skyledger.functions.times import day_number
 from skyledger.lake import Lake, Table, TableSpec, WriteResult, tables
 from skyledger.operators.grouping import union_all
-from skyledger.operators.joins import rows_in
+from skyledger.operators.joins import hashed, look_up, rows_in
 from skyledger.operators.quality import faulty_hours
 from skyledger.parallel import run_together
 from skyledger.plans.derived import GOLD, SILVER, Derivation
+from skyledger.scratch import materialize
 
 # The scans are told this many ranges of dates and cities, which together cover all stale days.
 _SCAN_RANGES = 32
@@ -69,10 +72,16 @@ def _taking_in(sources: list[Table], target: Table) -> Iterator[DataFrame | None
 
 
 def _rows_of_days(sources: list[Table], days: DataFrame) -> list[DataFrame]:
-    """The rows for those dates and cities. Each month's range of them reaches the scans, which skip other files."""
+    """The rows for those dates and cities. Each month's range of them reaches the scans, which skip other files.
+
+    The dates are joined as bits, 64 to a row, so that the keys stay few and the rows need no sort.
+    """
     extent = F.min("date"), F.concat(F.max("date"), F.lit("T23:59")), F.min("city"), F.max("city")
     months = sorted(row[1:] for row in days.groupBy(F.substring("date", 1, 7)).agg(*extent).collect())
     ranges = [tuple(zip(*some)) for some in batched(months, math.ceil(len(months) / _SCAN_RANGES) or 1)]
+    day = _day_of(F.col("date"))
+    blocks = days.groupBy("city", bitsets.block(day).alias("_block")).agg(bitsets.members(day).alias("_days"))
+    wanted = hashed(materialize(blocks, "stale-days"))
 
     def narrowed(rows: DataFrame) -> DataFrame:
         moment = F.col("date" if "date" in rows.columns else "time")
@@ -81,6 +90,13 @@ def _rows_of_days(sources: list[Table], days: DataFrame) -> list[DataFrame]:
             for first, last, lowest, highest in ranges
         )
         in_range = rows.where(reduce(operator.or_, covered, F.lit(False)))
-        return rows_in(in_range.withColumn("date", F.substring(moment, 1, 10)), days).select(*rows.columns)
+        numbered = in_range.withColumn("_day", _day_of(moment)).withColumn("_block", bitsets.block(F.col("_day")))
+        near = look_up(numbered, wanted, ["city", "_block"])
+        return near.where(bitsets.holds(F.col("_days"), F.col("_day"))).select(*rows.columns)
 
     return [narrowed(source.read(days.select("city"))) for source in sources]
+
+
+def _day_of(moment: Column) -> Column:
+    """The number of the day that a text begins with. Texts that begin with none share one, and are redone together."""
+    return F.coalesce(day_number(F.substring(moment, 1, 10).try_cast("date")), F.lit(0))

@@ -16,7 +16,9 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantT
 from skyledger.functions.calls import call_succeeded
 from skyledger.functions.times import day_text
 from skyledger.operators.grouping import keep_greatest
+from skyledger.operators.joins import hashed
 from skyledger.schemas import BOOLEAN, RESPONSES, TEXT, columns, extended
+from skyledger.scratch import materialize
 from skyledger.sources.feeds import Feed
 
 OK = "ok"
@@ -92,10 +94,17 @@ def unloadable(checked: DataFrame) -> DataFrame:
 
 
 def newest_answers(checked: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's latest loadable answer per city, requested point and day, ready for `feed.to_rows`."""
+    """The feed's latest loadable answer per city, requested point and day, ready for `feed.to_rows`.
+
+    Most answers have no rival. Hashes of the keys show which may have one, and only those are shuffled and sorted.
+    """
     loadable = checked.where((F.col("feed") == feed.name) & (F.col("verdict") == OK))
     answers = loadable.select(*ANSWER_KEY, *ANSWER_ORDER, F.col(_payload_column(feed)).alias("payload"))
-    return keep_greatest(answers, ANSWER_KEY, ANSWER_ORDER)
+    key = F.xxhash64(*ANSWER_KEY)
+    repeated = answers.groupBy(key.alias("contested")).count().where(F.col("count") > 1).drop("count")
+    contested = hashed(materialize(repeated, "contested"))
+    alone, rivals = (answers.join(contested, key == F.col("contested"), how) for how in ("left_anti", "left_semi"))
+    return alone.unionByName(keep_greatest(rivals, ANSWER_KEY, ANSWER_ORDER))
 
 
 class _Decoder(NamedTuple):

@@ -7,9 +7,10 @@ import pytest
 from skyledger.lake import Lake, tables
 from skyledger.operators import joins
 from skyledger.plans import derived, incremental
-from skyledger.schemas import HOURLY_WEATHER
+from skyledger.schemas import HOURLY_WEATHER, RESPONSES
+from skyledger.sources import feeds, payloads
 from tests.support.compare import tuples
-from tests.support.rows import frame, hourly_row
+from tests.support.rows import frame, hourly_row, response
 from tests.support.writes import partitioned_writes
 
 
@@ -36,3 +37,18 @@ def test_the_hours_of_stale_days_are_picked_without_a_sort(large_lake, monkeypat
     assert tuples(redone, "city", "date") == [("a", "2025-12-01"), ("a", "2025-12-03"), ("b", "2026-02-03")]
     plan = next(write.plan for write in writes if "/silver/" in write.path)
     assert join in plan and "SortMergeJoin" not in plan
+
+
+def test_only_answers_with_a_rival_are_ranked(spark, monkeypatch):
+    ranked, keep_greatest = [], payloads.keep_greatest
+
+    def noting_answers(answers, *arguments):
+        ranked.extend(answer.response_id for answer in answers.select("response_id").collect())
+        return keep_greatest(answers, *arguments)
+
+    monkeypatch.setattr(payloads, "keep_greatest", noting_answers)
+    latitudes = [(1, 5.0), (2, 6.0), (2, 6.0), (3, None), (4, None), (5, 0.0), (6, -0.0), (7, 7.0)]
+    log = frame(spark, [response(number, latitude=latitude) for number, latitude in latitudes], RESPONSES)
+    newest = payloads.newest_answers(payloads.check_responses(log, [feeds.FORECAST]), feeds.FORECAST)
+    assert tuples(newest, "response_id") == [(1,), (2,), (4,), (6,), (7,)]
+    assert sorted(ranked) == [2, 2, 3, 4, 5, 6]

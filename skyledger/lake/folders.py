@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from skyledger.files import Files
 from skyledger.lake.layout import TableSpec
@@ -21,6 +23,10 @@ _WRITE_ID = "write_id"
 # Two characters that no label holds, for writing the labels of all levels as one text.
 _SEPARATOR, _NO_LABEL = "\x1f", "\x00"
 
+# A counted batch gives a task about this many rows at most. It takes idle cores too, if each gets a fair share.
+ROWS_PER_TASK = 1_000_000
+_FAIR_SHARE = 50_000
+
 
 class Folders:
     """Reads and writes the folders under `path`. What is collected here is one row per folder."""
@@ -71,11 +77,24 @@ class Folders:
         """Those partitions; with `on`, all in which a row may agree with one of theirs in these columns."""
         return Scope.around(partitions, self._spec.levels_fixed_by(on or self._spec.columns))
 
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        """Any rows with the partitioning columns, with each small partition in one task and a large one in many."""
-        return self._labelled(rows).hint("rebalance", *self._levels)
+    def arranged(self, rows: DataFrame, row_count: int | None = None) -> DataFrame:
+        """Any rows with the partitioning columns, with each small partition in one task and a large one in many.
 
-    def write(self, rows: DataFrame, rebalance: bool = True, sort: bool = True) -> list[str]:
+        Spark judges that by compressed bytes, which say little about the memory of a sort. With a `row_count`, the
+        rows are sampled and cut into ranges of bounded size instead, also within one partition or city.
+        """
+        labelled = self._labelled(rows)
+        if row_count is None:
+            return labelled.hint("rebalance", *self._levels)
+        cores = min(self._spark.sparkContext.defaultParallelism, row_count // _FAIR_SHARE)
+        tasks = max(math.ceil(row_count / ROWS_PER_TASK), cores, 1)
+        order = [*self._levels, *(name for name in self._spec.sort_by if name in rows.columns)]
+        plain = (field.name for field in rows.schema if isinstance(field.dataType, NumericType | StringType))
+        return labelled.repartitionByRange(tasks, *order, F.xxhash64(F.lit(0), *plain))
+
+    def write(
+        self, rows: DataFrame, rebalance: bool = True, sort: bool = True, row_count: int | None = None
+    ) -> list[str]:
         """Write rows under a new write id, `arranged` if `rebalance`, and return the folders that got any.
 
         Without `sort`, rows go to their files in the order in which they come, and no task has to hold them.
@@ -86,7 +105,7 @@ class Folders:
         write = f"{_WRITE_ID}={uuid.uuid4().hex}"
         labelled = self._labelled(rows.select(*self._spec.columns))
         if rebalance:
-            labelled = self.arranged(labelled)
+            labelled = self.arranged(labelled, row_count)
         if sort:
             self._sorted(labelled).write.partitionBy(*self._levels).parquet(f"{self._path}/{write}")
         else:
@@ -95,11 +114,14 @@ class Folders:
             return []
         return self._below([write])
 
-    def write_nested(self, nested: DataFrame, unnest: Callable[[DataFrame], DataFrame]) -> list[str]:
+    def write_nested(
+        self, nested: DataFrame, unnest: Callable[[DataFrame], DataFrame], row_count: int | None = None
+    ) -> list[str]:
         """Like `write`, but rows are shuffled while still nested, and also sorted if they have the columns for it."""
+        arranged = self.arranged(nested, row_count)
         if set(self._spec.sort_by) <= set(nested.columns):
-            return self.write(unnest(self._sorted(self.arranged(nested))), rebalance=False, sort=False)
-        return self.write(unnest(self.arranged(nested)), rebalance=False)
+            return self.write(unnest(self._sorted(arranged)), rebalance=False, sort=False)
+        return self.write(unnest(arranged), rebalance=False)
 
     def on_disk(self) -> list[str]:
         """The folders of all writes, whether or not a version lists them."""

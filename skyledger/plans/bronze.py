@@ -16,7 +16,7 @@ from skyledger.schemas import SNAPSHOT
 from skyledger.scratch import cached
 from skyledger.sources.calls import Transport
 from skyledger.sources.feeds import STANDARD_FEEDS, Feed
-from skyledger.sources.payloads import check_responses, newest_answers, unloadable
+from skyledger.sources.payloads import OK, check_responses, newest_answers, unloadable
 from skyledger.sources.run_requests import accepted
 
 
@@ -57,6 +57,7 @@ def set_aside_unloadable(lake: Lake, checked: DataFrame) -> WriteResult:
     return lake.table(REJECTED_RESPONSES).insert_new(unloadable(checked))
 
 
-def store_snapshots(lake: Lake, checked: DataFrame, feed: Feed) -> WriteResult:
-    """Overwrite the snapshots for which the checked answers bring rows."""
-    return lake.table(feed.table).replace(newest_answers(checked, feed), SNAPSHOT, unnest=feed.to_rows)
+def store_snapshots(lake: Lake, checked: DataFrame, feed: Feed, on: Sequence[str] = SNAPSHOT) -> WriteResult:
+    """Overwrite the snapshots, or other groups of rows that agree in `on`, for which the answers bring rows."""
+    (rows,) = of_feeds(checked, [feed]).where(F.col("verdict") == OK).agg(F.sum("row_count")).first()
+    return lake.table(feed.table).replace(newest_answers(checked, feed), on, unnest=feed.to_rows, row_count=rows)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
-from skyledger.lake import Lake, tables
+from skyledger.lake import Lake, folders, tables
 from skyledger.operators import joins
-from skyledger.plans import derived, incremental
+from skyledger.plans import bronze, derived, incremental
 from skyledger.schemas import HOURLY_WEATHER, RESPONSES
 from skyledger.sources import feeds, payloads
 from tests.support.compare import tuples
@@ -52,3 +53,15 @@ def test_only_answers_with_a_rival_are_ranked(spark, monkeypatch):
     newest = payloads.newest_answers(payloads.check_responses(log, [feeds.FORECAST]), feeds.FORECAST)
     assert tuples(newest, "response_id") == [(1,), (2,), (4,), (6,), (7,)]
     assert sorted(ranked) == [2, 2, 3, 4, 5, 6]
+
+
+def rows_per_file(stored):
+    return [pq.read_metadata(name.removeprefix("file:")).num_rows for name in stored.inputFiles()]
+
+
+def test_the_answers_of_one_city_and_day_are_written_by_many_tasks(large_lake, monkeypatch):
+    monkeypatch.setattr(folders, "ROWS_PER_TASK", 10)
+    log = [response(number, "air_quality", latitude=float(number)) for number in range(30)]
+    bronze.load_responses(large_lake, frame(large_lake.spark, log, RESPONSES), [feeds.AIR_QUALITY])
+    sizes = rows_per_file(large_lake.table(tables.AIR_QUALITY).read())
+    assert sum(sizes) == 60 and max(sizes) <= 20

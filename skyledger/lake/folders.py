@@ -97,7 +97,7 @@ class Folders:
     ) -> list[str]:
         """Write rows under a new write id, `arranged` if `rebalance`, and return the folders that got any.
 
-        Without `sort`, rows go to their files in the order in which they come, and no task has to hold them.
+        Without `sort` or columns to sort by, rows go to their files as they come, and no task has to hold them.
         """
         declared = {(field.name, field.dataType.simpleString()) for field in self._spec.schema}
         if mismatched := declared ^ set(rows.dtypes):
@@ -106,7 +106,7 @@ class Folders:
         labelled = self._labelled(rows.select(*self._spec.columns))
         if rebalance:
             labelled = self.arranged(labelled, row_count)
-        if sort:
+        if sort and self._spec.sort_by:
             self._sorted(labelled).write.partitionBy(*self._levels).parquet(f"{self._path}/{write}")
         else:
             write_unsorted(labelled, f"{self._path}/{write}", self._levels)

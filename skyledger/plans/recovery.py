@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from skyledger.lake import Lake
 from skyledger.lake.tables import REJECTED_RESPONSES
 from skyledger.operators.grouping import union_all
-from skyledger.operators.joins import look_up, rows_in, rows_not_in
+from skyledger.operators.joins import hashed, look_up, rows_in, rows_not_in
 from skyledger.parallel import run_together
-from skyledger.plans.bronze import of_feeds
+from skyledger.plans.bronze import of_feeds, store_snapshots
 from skyledger.schemas import RESPONSES, SNAPSHOT
 from skyledger.scratch import cached, materialize
 from skyledger.sources.feeds import HOURLY_FEEDS, Feed
-from skyledger.sources.payloads import ANSWER_ORDER, OK, check_responses, newest_answers
+from skyledger.sources.payloads import ANSWER_ORDER, OK, check_responses
 
 _LOADED = ("replaced", "added")
 
@@ -38,12 +38,9 @@ def recover_answers(
     with cached(check_responses(held, feeds, renamed)) as checked:
         outcomes = materialize(_effects(checked, log), "recovered")
         winners = rows_in(checked, outcomes.where(F.col("effect").isin(*_LOADED)).select("response_id"))
-
-        def store(feed: Feed) -> None:
-            scope = [*SNAPSHOT, feed.point_column]
-            lake.table(feed.table).replace(newest_answers(winners, feed), scope, unnest=feed.to_rows)
-
-        run_together(lake.spark, [partial(store, feed) for feed in feeds])
+        with cached(winners):
+            writes = [partial(store_snapshots, lake, winners, feed, [*SNAPSHOT, feed.point_column]) for feed in feeds]
+            run_together(lake.spark, writes)
     quarantine.delete(outcomes.where(F.col("verdict") == OK).select(*REJECTED_RESPONSES.key))
     return outcomes
 
@@ -57,7 +54,8 @@ def with_stored_totals(
         measure = next(name for name in measures if name in feed.table.columns)
         loaded = outcomes.where((F.col("feed") == feed.name) & F.col("effect").isin(*_LOADED))
         points = loaded.select("response_id", "slot.*").drop("feed")
-        stored = look_up(lake.table(feed.table).read_partitions_of(points), points, [feed.point_column, *SNAPSHOT])
+        days = lake.table(feed.table).read_partitions_of(points)
+        stored = look_up(days, hashed(points), [feed.point_column, *SNAPSHOT])
         return stored.groupBy("response_id").agg(F.count("*").alias("row_count"), F.sum(measure).alias("value_sum"))
 
     shown = outcomes.select("response_id", "feed", "verdict", "effect")

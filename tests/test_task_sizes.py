@@ -7,11 +7,11 @@ import pytest
 
 from skyledger.lake import Lake, folders, tables
 from skyledger.operators import joins
-from skyledger.plans import bronze, derived, incremental
+from skyledger.plans import bronze, derived, incremental, recovery
 from skyledger.schemas import HOURLY_WEATHER, RESPONSES
 from skyledger.sources import feeds, payloads
 from tests.support.compare import tuples
-from tests.support.rows import frame, hourly_row, response
+from tests.support.rows import body_for, frame, hourly_row, response
 from tests.support.writes import partitioned_writes
 
 
@@ -65,3 +65,17 @@ def test_the_answers_of_one_city_and_day_are_written_by_many_tasks(large_lake, m
     bronze.load_responses(large_lake, frame(large_lake.spark, log, RESPONSES), [feeds.AIR_QUALITY])
     sizes = rows_per_file(large_lake.table(tables.AIR_QUALITY).read())
     assert sum(sizes) == 60 and max(sizes) <= 20
+
+
+def test_neither_quarantined_bodies_nor_recovered_hours_are_sorted(large_lake, capsys):
+    # A made-up answer in which the service has renamed a variable.
+    body = body_for("forecast").replace("windspeed_10m", "wind")
+    log, forecast = frame(large_lake.spark, [response(1, body=body)], RESPONSES), [feeds.FORECAST]
+    with partitioned_writes() as writes:
+        bronze.set_aside_unloadable(large_lake, payloads.check_responses(log, forecast))
+    assert [write.sorts for write in writes] == [[]]
+    outcomes = recovery.recover_answers(large_lake, log, {"wind": "windspeed_10m"}, forecast)
+    totals = recovery.with_stored_totals(large_lake, outcomes, ["windspeed_10m"], forecast)
+    totals.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Sort" in line and "city" in line]
+    assert tuples(totals, "effect", "row_count", "value_sum") == [("added", 2, 3.0)]

@@ -113,7 +113,8 @@ def partition_lake_by_city(spark: SparkSession, data_dir: str, city_groups: int
     """Divide the nine tables into groups of cities, take in the reload, and count the rows that it had to write."""
     lake = _refreshed_lake(spark, data_dir, tables.BRONZE)
     maintenance.regroup(lake, city_groups)
-    write = lake.table(tables.HISTORICAL).replace(read_dataset(spark, data_dir, "historical_reload"), SNAPSHOT)
+    batch = read_dataset(spark, data_dir, "historical_reload")
+    write = lake.table(tables.HISTORICAL).replace(batch, SNAPSHOT, row_count=batch.count())
     stored = stacked({spec.name: lake.table(spec).read().select("city") for spec in tables.CORE}, "table_name")
     written = stacked({tables.HISTORICAL.name: write.rows_in_new_files().select("city")}, "table_name")
     both = stored.withColumn("is_new", F.lit(False)).unionByName(written.withColumn("is_new", F.lit(True)))
@@ -127,7 +128,8 @@ def partition_lake_by_city(spark: SparkSession, data_dir: str, city_groups: int
 def repair_derived_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver and gold rows that a repair finds wrong after bronze took in a reload and had its spellings merged."""
     lake = _refreshed_lake(spark, data_dir, tables.HOURLY_BRONZE)
-    lake.table(tables.HISTORICAL).replace(read_dataset(spark, data_dir, "historical_reload"), SNAPSHOT)
+    batch = read_dataset(spark, data_dir, "historical_reload")
+    lake.table(tables.HISTORICAL).replace(batch, SNAPSHOT, row_count=batch.count())
     maintenance.normalize_cities(lake, tables.HOURLY_BRONZE)
     return repair.repair_layers(lake)
 
@@ -242,5 +244,6 @@ def _snapshot_origins(write: WriteResult) -> DataFrame:
 
 def _reloaded(spark: SparkSession, data_dir: str, on: tuple[str, ...]) -> DataFrame:
     table = scratch_lake(spark, data_dir, [tables.HISTORICAL]).table(tables.HISTORICAL)
-    table.replace(read_dataset(spark, data_dir, "historical_reload"), on)
+    batch = read_dataset(spark, data_dir, "historical_reload")
+    table.replace(batch, on, row_count=batch.count())
     return with_flat_coordinates(table.read())

@@ -8,10 +8,11 @@ import pytest
 from skyledger.lake import Lake, folders, tables
 from skyledger.operators import joins
 from skyledger.plans import bronze, derived, incremental, recovery
+from skyledger.queries.stored import overwrite_snapshots
 from skyledger.schemas import HOURLY_WEATHER, RESPONSES
 from skyledger.sources import feeds, payloads
 from tests.support.compare import tuples
-from tests.support.rows import body_for, frame, hourly_row, response
+from tests.support.rows import body_for, frame, hourly_row, response, write_extracts
 from tests.support.writes import partitioned_writes
 
 
@@ -79,3 +80,14 @@ def test_neither_quarantined_bodies_nor_recovered_hours_are_sorted(large_lake, c
     totals.explain()
     assert not [line for line in capsys.readouterr().out.splitlines() if "Sort" in line and "city" in line]
     assert tuples(totals, "effect", "row_count", "value_sum") == [("added", 2, 3.0)]
+
+
+def test_a_reload_is_sorted_in_bounded_parts_and_the_stored_rows_not_at_all(large_lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "ROWS_PER_TASK", 10)
+    stored, batch = [hourly_row(99, city) for city in "ab"], [hourly_row(hour) for hour in range(60)]
+    extracts = write_extracts(tmp_path / "extracts", historical=stored, historical_reload=batch)
+    with partitioned_writes() as writes:
+        table = overwrite_snapshots(large_lake.spark, extracts)
+    assert tuples(table, "city", "time") == [(row["city"], row["time"]) for row in (*batch, stored[1])]
+    assert max(rows_per_file(table)) <= 20
+    assert not [write.path for write in writes if "SortMergeJoin" in write.plan]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import normalize_city
 from skyledger.lake import Lake, TableSpec, WriteResult, tables
-from skyledger.operators.joins import rows_not_in
+from skyledger.operators.joins import hashed, rows_not_in
 from skyledger.operators.quality import city_spellings, clean_hours, faulty_hours
 from skyledger.parallel import run_together
 from skyledger.plans.derived import Derivation
@@ -28,8 +28,8 @@ def reload_snapshots(
     The cities come from the batch and not from what changed, so a run that stopped in between is completed
     by running it again.
     """
-    stored = lake.table(spec).replace(batch, SNAPSHOT).rows_written()
-    cities = materialize(stored.select("city").distinct(), "cities")
+    stored = lake.table(spec).replace(batch, SNAPSHOT, row_count=batch.count()).rows_written()
+    cities = hashed(materialize(stored.select("city").distinct(), "cities"))
     return run_together(lake.spark, [partial(derivation.refresh, lake, cities) for derivation in dependents])
 
 

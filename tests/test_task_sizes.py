@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 import pyarrow.parquet as pq
 import pytest
 
 from skyledger.lake import Lake, folders, tables
 from skyledger.operators import joins
-from skyledger.plans import bronze, derived, incremental, recovery
+from skyledger.plans import bronze, derived, incremental, maintenance, recovery
 from skyledger.queries.stored import overwrite_snapshots
 from skyledger.schemas import HOURLY_WEATHER, RESPONSES
 from skyledger.sources import feeds, payloads
@@ -91,3 +93,20 @@ def test_a_reload_is_sorted_in_bounded_parts_and_the_stored_rows_not_at_all(larg
     assert tuples(table, "city", "time") == [(row["city"], row["time"]) for row in (*batch, stored[1])]
     assert max(rows_per_file(table)) <= 20
     assert not [write.path for write in writes if "SortMergeJoin" in write.plan]
+
+
+def test_the_hours_of_reloaded_cities_are_picked_without_a_sort(large_lake, monkeypatch, capsys):
+    def explained(hourly):
+        hourly.explain()
+        return derived.HOUR_PROFILES.transform(hourly)
+
+    monkeypatch.setattr(folders, "ROWS_PER_TASK", 10)
+    table = large_lake.table(tables.HISTORICAL)
+    table.append(frame(large_lake.spark, [hourly_row(0, "b")], HOURLY_WEATHER))
+    batch = frame(large_lake.spark, [hourly_row(hour) for hour in range(48)], HOURLY_WEATHER)
+    profiles = dataclasses.replace(derived.HOUR_PROFILES, transform=explained)
+    (write,) = maintenance.reload_snapshots(large_lake, tables.HISTORICAL, batch, [profiles])
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Sort" not in plan
+    assert set(tuples(write.rows_written(), "city", "hour", "days_count")) == {("a", hour, 2) for hour in range(24)}
+    assert max(rows_per_file(table.read())) <= 20

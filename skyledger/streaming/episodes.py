@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +20,9 @@ from skyledger.streaming.runner import CATCH_UP, Pace, read_landing, start_strea
 # The PM2.5 level, in μg/m³, at which the simplified index reaches a high alert.
 POLLUTED_FROM = 18.75
 
+# A merge takes more tasks as it grows, so that each one's hours stay in memory.
+HOURS_PER_TASK = 300_000
+
 # Runs of any length, in hours since 1970: a late row may join two short ones into an episode.
 POLLUTED_RUNS = tables.snapshot_table(
     "silver", "polluted_runs", columns(city=TEXT, date_retrieved=TEXT, first=LONG, last=LONG, peak_pm2_5=DOUBLE)
@@ -56,7 +60,8 @@ def _merge_runs(lake: Lake, polluted: DataFrame, _: int) -> None:
     ).agg(F.max("pm2_5").alias("peak_pm2_5"))
     with cached(hours) as arrived:
         stored = table.read_matching(arrived.select(*SNAPSHOT).distinct())
-        table.replace(_united(arrived.unionByName(stored)), SNAPSHOT)
+        tasks = max(math.ceil(arrived.count() / HOURS_PER_TASK), lake.spark.sparkContext.defaultParallelism)
+        table.replace(_united(arrived.unionByName(stored).repartition(tasks, *SNAPSHOT)), SNAPSHOT)
 
 
 def _united(runs: DataFrame) -> DataFrame:

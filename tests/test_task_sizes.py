@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +12,11 @@ from skyledger.lake import Lake, folders, tables
 from skyledger.operators import joins
 from skyledger.plans import bronze, derived, incremental, maintenance, recovery
 from skyledger.queries.stored import overwrite_snapshots
-from skyledger.schemas import HOURLY_WEATHER, RESPONSES
+from skyledger.schemas import HOURLY_AIR, HOURLY_WEATHER, RESPONSES
 from skyledger.sources import feeds, payloads
+from skyledger.streaming import episodes
 from tests.support.compare import tuples
-from tests.support.rows import body_for, frame, hourly_row, response, write_extracts
+from tests.support.rows import body_for, frame, hourly_row, response, write_extracts, write_parquet
 from tests.support.writes import partitioned_writes
 
 
@@ -110,3 +112,14 @@ def test_the_hours_of_reloaded_cities_are_picked_without_a_sort(large_lake, monk
     assert "Join" in plan and "Sort" not in plan
     assert set(tuples(write.rows_written(), "city", "hour", "days_count")) == {("a", hour, 2) for hour in range(24)}
     assert max(rows_per_file(table.read())) <= 20
+
+
+def test_more_polluted_hours_are_merged_by_more_tasks(lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(episodes, "HOURS_PER_TASK", 3)
+    cities = 2 * lake.spark.sparkContext.defaultParallelism + 1
+    rows = [hourly_row(hour, str(city), pm2_5=20.0) for city in range(cities) for hour in range(3)]
+    write_parquet(tmp_path / "landing" / "hours.parquet", rows, HOURLY_AIR)
+    with partitioned_writes() as writes:
+        episodes.start_pollution_episodes(lake, str(tmp_path / "landing")).awaitTermination()
+    assert re.search(rf"hashpartitioning\(date_retrieved#\d+, city#\d+, {cities}\)", writes[0].plan)
+    assert tuples(episodes.read_pollution_episodes(lake), "hour_count") == [(3,)] * cities
